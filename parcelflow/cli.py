@@ -19,6 +19,21 @@ from parcelflow.sources.schemas import TOPICS
 from parcelflow.streaming.feeds import Feed, Files, Kafka, Replay
 
 
+def _tariff(text: str) -> Tariff:
+    return Tariff(**json.loads(text))
+
+
+# The option for each parameter that a job may have.
+_OPTIONS = {
+    "output_dir": ("--output", {"required": True, "help": "folder of the job's tables"}),
+    "star_dir": ("--star", {"help": "output folder of a star load or stream, to read in place of the bus"}),
+    "tariff": ("--tariff", {"type": _tariff, "help": "JSON object with the price list fields to change"}),
+    "database_url": ("--database-url", {"help": "JDBC URL of the target database"}),
+    "horizon": ("--horizon", {"help": "forget ids, and drop rows, older than this, e.g. '30 days'"}),
+    "table": ("--table", {"required": True, "help": "name of the table, as list_tables shows it"}),
+}
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of ``plans`` and ``streaming`` that take (spark, data_dir)."""
     modules = [
@@ -44,21 +59,14 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--input", dest="data_dir", required=True, help="folder of the input tables")
         command.add_argument("--result", help="new folder for the result as Parquet (default: show some rows)")
-        if "output_dir" in parameters:
-            command.add_argument("--output", dest="output_dir", required=True, help="folder of the job's tables")
-        if "tariff" in parameters:
-            command.add_argument("--tariff", type=_tariff, help="JSON object with the price list fields to change")
-        if "database_url" in parameters:
-            command.add_argument("--database-url", help="JDBC URL of the target database")
+        for parameter, (flag, details) in _OPTIONS.items():
+            if parameter in parameters:
+                command.add_argument(flag, dest=parameter, **details)
         if "feed" in parameters:
             _add_feed_options(command)
     return parser
 
 
-def _tariff(text: str) -> Tariff:
-    return Tariff(**json.loads(text))
-
-
 def _add_feed_options(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group()
     source.add_argument("--replay", type=int, metavar="N", help="replay the input in N batches, in arrival order")

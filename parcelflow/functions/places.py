@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,8 +43,9 @@ def city_code(city: ColumnOrName) -> Column:
     return look_up(name, CITY_CODES, unlisted)
 
 
-def location(city: ColumnOrName) -> Column:
-    """A struct of the four ``LOCATION_LEVELS`` for a city as customers type it.
+@cache
+def location(city: str) -> Column:
+    """A struct of the four ``LOCATION_LEVELS`` for the named column, which holds cities as customers type them.
 
     A city outside the gazetteer keeps its own spelling, titled 'Kota' (city) if it is not yet. It lies in
     the home province if it mentions the home city or its code.

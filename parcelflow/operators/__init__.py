@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where the data is kept."""
+"""Transformations from DataFrames to DataFrames. They know nothing of where input and output are kept."""

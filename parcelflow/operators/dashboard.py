@@ -1,8 +1,8 @@
-"""The management dashboard.
+"""The management dashboard: its single tiles, and the whole of it as one record.
 
-Every figure derives from *tallies*: counts and sums per ``facet`` (month, service, hub, courier or channel)
-and ``label``. One pass over a fact yields all its tallies, and tallies can be added and subtracted, so a
-stream can keep them current without reading the facts again.
+The record derives from *tallies*: counts and sums per ``facet`` (month, service, hub, courier or channel) and
+``label``. One pass over a fact yields all its tallies, and tallies can be added and subtracted, so a stream can
+keep them current without reading the facts again.
 """
 
 from __future__ import annotations
@@ -14,27 +14,65 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import named
 from parcelflow.functions.times import month_name
-from parcelflow.operators.shipments import NO_COURIER
+from parcelflow.operators.shipments import NO_COURIER, with_courier
 
 TALLY_MEASURES = ("items", "revenue", "timed", "hours", "earnings", "rating", "successes")
 
-# The columns of a shipment that the dashboard reads.
-SHIPMENT_INPUTS = (
-    "date_key",
-    "service_type",
-    "warehouse_id",
-    "courier_id",
-    "tarif_total",
-    "actual_duration_hours",
-    "driver_earnings",
-    "driver_rating",
-)
+_MONTH = "cast(date_key DIV 100 % 100 AS int)"
+
+
+def shipment_totals(shipments: DataFrame) -> DataFrame:
+    """The number of shipments, delivered or not, their revenue and their mean delivery time."""
+    figures = named(
+        total_delivery="count(*)", total_revenue="sum(tarif_total)", avg_duration_hours="avg(actual_duration_hours)"
+    )
+    return shipments.agg(*figures).fillna(0)
+
+
+def notification_totals(notifications: DataFrame) -> DataFrame:
+    """The number of notifications, from the fact or the send log, and the percentage that succeeded."""
+    figures = named(notification_count="count(*)", notification_success_rate="100 * avg(cast(success AS double))")
+    return notifications.agg(*figures).fillna(0)
+
+
+def driver_averages(shipments: DataFrame) -> DataFrame:
+    """Mean courier earnings and rating per shipment that has a courier."""
+    figures = named(driver_avg_earnings="avg(driver_earnings)", driver_avg_rating="avg(driver_rating)")
+    return with_courier(shipments).agg(*figures).fillna(0)
+
+
+def active_drivers(shipments: DataFrame) -> DataFrame:
+    """The exact number of couriers with a shipment."""
+    return with_courier(shipments).agg(*named(driver_active_count="count(DISTINCT courier_id)"))
+
+
+def monthly_volume(shipments: DataFrame) -> DataFrame:
+    """Shipments per month of the year, all years together."""
+    months = shipments.groupBy(*named(month_num=_MONTH)).agg(*named(volume="count(*)"))
+    return months.select("month_num", month_name("month_num").alias("month_name"), "volume")
+
+
+def service_mix(shipments: DataFrame) -> DataFrame:
+    """Shipments per service."""
+    return shipments.groupBy("service_type").agg(*named(shipments="count(*)"))
+
+
+def warehouse_load(shipments: DataFrame) -> DataFrame:
+    """Shipments per last known hub, delivered ones included."""
+    return shipments.groupBy("warehouse_id").agg(*named(shipments="count(*)"))
+
+
+def channel_reliability(notifications: DataFrame) -> DataFrame:
+    """The percentages of successful and of failed notifications per channel, from the fact or the send log."""
+    return notifications.groupBy("channel").agg(
+        *named(success_rate="100 * avg(cast(success AS double))", failure_rate="100 * avg(cast(NOT success AS double))")
+    )
 
 
 def shipment_tallies(shipments: DataFrame) -> DataFrame:
     """What each shipment adds to the tallies, before summing."""
     facets = f"""stack(4,
-        'month', lpad(date_key DIV 100 % 100, 2, '0'),
+        'month', lpad({_MONTH}, 2, '0'),
         'service', service_type,
         'hub', warehouse_id,
         'courier', nullif(courier_id, '{NO_COURIER}')) AS (facet, label)"""
@@ -91,77 +129,20 @@ def _series(facet: str, value: str) -> Column:
     return F.expr(f"sort_array({points}).value")
 
 
-_SHIPMENT_TOTALS = {
-    "total_delivery": _total("month", "items"),
-    "total_revenue": _total("month", "revenue"),
-    "avg_duration_hours": _mean("month", "hours", per="timed"),
-}
-_NOTIFICATION_TOTALS = {
-    "notification_count": _total("channel", "items"),
-    "notification_success_rate": f"100 * {_mean('channel', 'successes')}",
-}
-_DRIVER_AVERAGES = {
-    "driver_avg_earnings": _mean("courier", "earnings"),
-    "driver_avg_rating": _mean("courier", "rating"),
-}
-_ACTIVE_DRIVERS = {"driver_active_count": "count_if(facet = 'courier')"}
-_SUCCESS_RATE = "100 * (successes / items)"
-_FAILURE_RATE = "100 * ((items - successes) / items)"
-
-
-def shipment_totals(tallies: DataFrame) -> DataFrame:
-    """The number of shipments, delivered or not, their revenue and their mean delivery time."""
-    return tallies.agg(*named(**_SHIPMENT_TOTALS))
-
-
-def notification_totals(tallies: DataFrame) -> DataFrame:
-    """The number of notifications and the percentage that succeeded."""
-    return tallies.agg(*named(**_NOTIFICATION_TOTALS))
-
-
-def driver_averages(tallies: DataFrame) -> DataFrame:
-    """Mean courier earnings and rating per shipment that has a courier."""
-    return tallies.agg(*named(**_DRIVER_AVERAGES))
-
-
-def active_drivers(tallies: DataFrame) -> DataFrame:
-    """The exact number of couriers with a shipment."""
-    return tallies.agg(*named(**_ACTIVE_DRIVERS))
-
-
-def monthly_volume(tallies: DataFrame) -> DataFrame:
-    """Shipments per month of the year, all years together."""
-    months = tallies.where("facet = 'month'").selectExpr("cast(label AS int) AS month_num", "items AS volume")
-    return months.select("month_num", month_name("month_num").alias("month_name"), "volume")
-
-
-def service_mix(tallies: DataFrame) -> DataFrame:
-    """Shipments per service."""
-    return tallies.where("facet = 'service'").selectExpr("label AS service_type", "items AS shipments")
-
-
-def warehouse_load(tallies: DataFrame) -> DataFrame:
-    """Shipments per last known hub, delivered ones included."""
-    return tallies.where("facet = 'hub'").selectExpr("label AS warehouse_id", "items AS shipments")
-
-
-def channel_reliability(tallies: DataFrame) -> DataFrame:
-    """The percentages of successful and of failed notifications per channel."""
-    return tallies.where("facet = 'channel'").select(
-        *named(channel="label", success_rate=_SUCCESS_RATE, failure_rate=_FAILURE_RATE)
-    )
-
-
 def dashboard_metrics(tallies: DataFrame) -> DataFrame:
     """The whole dashboard as one record, each chart as parallel arrays. A figure over no rows is 0."""
     no_shipments = F.expr("count_if(facet = 'month') = 0")
     months = F.transform(_series("month", "try_cast(label AS int)"), lambda number: month_name(number))
     return tallies.agg(
         *named(
-            **_SHIPMENT_TOTALS,
-            **_NOTIFICATION_TOTALS,
-            **_DRIVER_AVERAGES,
-            **_ACTIVE_DRIVERS,
+            total_delivery=_total("month", "items"),
+            total_revenue=_total("month", "revenue"),
+            avg_duration_hours=_mean("month", "hours", per="timed"),
+            notification_count=_total("channel", "items"),
+            notification_success_rate=_mean("channel", "100 * successes"),
+            driver_avg_earnings=_mean("courier", "earnings"),
+            driver_avg_rating=_mean("courier", "rating"),
+            driver_active_count="count_if(facet = 'courier')",
             monthly_labels=F.when(no_shipments, F.expr("array('No Data')")).otherwise(months),
             monthly_volumes=F.when(no_shipments, F.expr("array(0L)")).otherwise(_series("month", "items")),
             service_types=_series("service", "label"),
@@ -169,7 +150,7 @@ def dashboard_metrics(tallies: DataFrame) -> DataFrame:
             warehouse_ids=_series("hub", "label"),
             warehouse_counts=_series("hub", "items"),
             notif_channels=_series("channel", "label"),
-            notif_success_rates=_series("channel", _SUCCESS_RATE),
-            notif_failure_rates=_series("channel", _FAILURE_RATE),
+            notif_success_rates=_series("channel", "100 * successes / items"),
+            notif_failure_rates=_series("channel", "100 * (items - successes) / items"),
         )
     )

@@ -1,4 +1,4 @@
-"""From raw bus messages to canonical events: decoding, merging the two payload shapes, de-duplication."""
+"""From raw bus messages to canonical events: decoding, and merging the two payload shapes."""
 
 from __future__ import annotations
 
@@ -146,30 +146,3 @@ def unusable_messages(interpreted: DataFrame) -> DataFrame:
 def normalize_events(messages: DataFrame) -> DataFrame:
     """Raw messages as canonical events. Repeats stay, and messages that cannot be used are left out."""
     return usable_events(interpret_events(decode_events(messages)))
-
-
-def deduplicate_events(events: DataFrame, *scope: str) -> DataFrame:
-    """Keep the earliest arrival of each ``event_id`` within ``scope``. Rows without an id all stay."""
-    identity = [*scope, "event_id"]
-    others = [name for name in events.columns if name not in identity]
-    keyed = events.withColumn("event_id", blank_as_null("event_id"))
-    firsts = keyed.groupBy(*identity, F.expr("if(event_id IS NULL, seq, NULL)")).agg(
-        *(F.expr(f"min_by({name}, seq) AS {name}") for name in others)
-    )
-    return firsts.selectExpr(*events.columns)
-
-
-def deduplicate_recent_events(events: DataFrame, delay: str) -> DataFrame:
-    """On a stream, drop repeats of an ``event_id`` that are received within ``delay`` of each other.
-
-    State stays bounded, unlike with ``deduplicate_events``, at the price that a later repeat passes and that
-    any one of a batch's repeats is kept. Rows without an id all stay.
-    """
-    keyed = events.withColumns(
-        {
-            "_received": F.col("received_at").cast("timestamp"),
-            "_lone": F.when(blank_as_null("event_id").isNull(), F.col("seq")),
-        }
-    )
-    kept = keyed.withWatermark("_received", delay).dropDuplicatesWithinWatermark(["event_id", "_lone"])
-    return kept.drop("_received", "_lone")

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from string import Formatter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import look_up, named
 from parcelflow.functions.text import null_as_blank
 from parcelflow.functions.times import hour_start, readable_time, wall_clock
-from parcelflow.operators.messages import deduplicate_events
+from parcelflow.operators.repeats import deduplicate_events
 from parcelflow.operators.skew import join_skewed
 
 MAX_ATTEMPTS = 5
@@ -20,10 +21,7 @@ HOURLY_LIMIT = 5
 
 @dataclass(frozen=True)
 class Template:
-    """The message for one event type.
-
-    In ``body``, ``%1$s`` is the waybill, ``%2$s`` the time, ``%3$s`` the location and ``%4$s`` the reason.
-    """
+    """The message for one event type. ``body`` may use ``{awb}``, ``{time}``, ``{location}`` and ``{reason}``."""
 
     channel: str
     subject: str
@@ -31,14 +29,14 @@ class Template:
 
 
 TEMPLATES = {
-    "order.created": Template("push", "Order received", "Your waybill is %1$s. A courier will call within a day."),
-    "package.picked_up": Template("push", "Parcel collected", "%2$s: a courier collected parcel %1$s."),
-    "package.in_transit": Template("push", "Parcel on its way", "Last scan of parcel %1$s: %3$s"),
-    "package.delivered": Template("push", "Parcel delivered", "Parcel %1$s has reached its recipient."),
-    "package.delivery_failed": Template("email", "We could not deliver", "Parcel %1$s is still with us: %4$s"),
+    "order.created": Template("push", "Order received", "Your waybill is {awb}. A courier will call within a day."),
+    "package.picked_up": Template("push", "Parcel collected", "{time}: a courier collected parcel {awb}."),
+    "package.in_transit": Template("push", "Parcel on its way", "Last scan of parcel {awb}: {location}"),
+    "package.delivered": Template("push", "Parcel delivered", "Parcel {awb} has reached its recipient."),
+    "package.delivery_failed": Template("email", "We could not deliver", "Parcel {awb} is still with us: {reason}"),
 }
 
-_MESSAGE_COLUMNS = ("event_id", "event_type", "user_id", "awb", "channel", "subject", "body")
+_MESSAGE_COLUMNS = ("seq", "received_at", "event_id", "event_type", "user_id", "awb", "channel", "subject", "body")
 
 
 def validate_notifications(decoded: DataFrame, templates: Mapping[str, Template] = TEMPLATES) -> DataFrame:
@@ -57,22 +55,28 @@ def validate_notifications(decoded: DataFrame, templates: Mapping[str, Template]
 
 
 def render_notifications(decoded: DataFrame, templates: Mapping[str, Template] = TEMPLATES) -> DataFrame:
-    """Each decoded message as a customer message, or as a row of nulls with its ``reject_reason``."""
-
-    def template(part: str):
-        return look_up("event_type", {kind: getattr(texts, part) for kind, texts in templates.items()})
-
-    details = ["awb", readable_time("local_time"), null_as_blank("meta_location"), null_as_blank("meta_reason")]
-    rendered = validate_notifications(decoded, templates).withColumns(
-        {
-            "event_id": null_as_blank("event_id"),
-            "channel": template("channel"),
-            "subject": template("subject"),
-            "body": F.printf(template("body"), *details),
-        }
-    )
-    content = (f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in _MESSAGE_COLUMNS)
-    return rendered.selectExpr("seq", "received_at", *content, "reject_reason")
+    """Each decoded message worded as a customer message, which may be sent unless it has a ``reject_reason``."""
+    details = {
+        "awb": F.col("awb"),
+        "time": readable_time("local_time"),
+        "location": null_as_blank("meta_location"),
+        "reason": null_as_blank("meta_reason"),
+    }
+
+    def filled(body: str) -> Column:
+        pieces = []
+        for text, detail, _, _ in Formatter().parse(body):
+            pieces += [F.lit(text), details[detail]] if detail else [F.lit(text)]
+        return F.concat(*pieces)
+
+    wording = {
+        "event_id": null_as_blank("event_id"),
+        "channel": look_up("event_type", {kind: template.channel for kind, template in templates.items()}),
+        "subject": look_up("event_type", {kind: template.subject for kind, template in templates.items()}),
+        "body": look_up("event_type", {kind: filled(template.body) for kind, template in templates.items()}),
+    }
+    rendered = validate_notifications(decoded, templates).withColumns(wording)
+    return rendered.selectExpr(*_MESSAGE_COLUMNS, "reject_reason")
 
 
 def accepted_notifications(decoded: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import named
 from parcelflow.functions.times import hours_between
-from parcelflow.operators.messages import deduplicate_events
+from parcelflow.operators.repeats import deduplicate_events
 from parcelflow.operators.shipments import (
     IS_DELIVERY,
     NO_COURIER,

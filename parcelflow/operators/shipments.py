@@ -34,6 +34,14 @@ SHIPMENT_SCHEMA = """
     driver_earnings double, driver_rating double, notification_count int"""
 SHIPMENT_COLUMNS = tuple(column.split()[0] for column in SHIPMENT_SCHEMA.split(","))
 
+# A progress row: the first and last order event, and the last known-courier pickup, scan and delivery.
+PROGRESS_SCHEMA = """
+    awb string, opened_seq bigint, last_order_seq bigint,
+    pickup struct<seq: bigint, courier_id: string, vehicle_type: string>,
+    scan struct<seq: bigint, status: string, hub: string>,
+    delivery struct<seq: bigint, local_time: timestamp_ntz>,
+    last_seq bigint, last_heard_at timestamp_ntz"""
+
 IS_DELIVERY = "topic = 'tracking' AND upper(status) = 'DELIVERED'"
 
 
@@ -48,8 +56,8 @@ def attach_couriers(events: DataFrame, couriers: DataFrame) -> DataFrame:
     return attached.fillna({"known_courier": False})
 
 
-def waybill_progress(events: DataFrame, couriers: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """One progress row per waybill, opened or not, from its events and its ``earlier`` progress row."""
+def waybill_progress(events: DataFrame, couriers: DataFrame) -> DataFrame:
+    """One progress row per waybill, opened or not."""
     steps = attach_couriers(events, couriers).selectExpr(
         "awb",
         "if(topic = 'order', seq, NULL) AS opened_seq",
@@ -60,8 +68,12 @@ def waybill_progress(events: DataFrame, couriers: DataFrame, earlier: DataFrame
         "seq AS last_seq",
         "received_at AS last_heard_at",
     )
-    if earlier is not None:
-        steps = steps.unionByName(earlier.selectExpr(*steps.columns))
+    return merge_progress(steps)
+
+
+def merge_progress(progress: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Reduce progress rows, and the ``earlier`` ones of other periods, to one per waybill."""
+    steps = progress if earlier is None else progress.union(earlier.selectExpr(*progress.columns))
     latest = {name: f"max({name})" for name in steps.columns if name not in ("awb", "opened_seq")}
     return steps.groupBy("awb").agg(*named(opened_seq="min(opened_seq)", **latest))
 
@@ -181,10 +193,10 @@ def with_courier(shipments: DataFrame) -> DataFrame:
 
 
 def fact_shipment(events: DataFrame, orders: DataFrame, couriers: DataFrame, parcels: DataFrame) -> DataFrame:
-    """The complete shipment rows in ``SHIPMENT_SCHEMA``, computed without storing anything."""
+    """The complete shipment rows, computed without storing anything."""
     states = with_hubs(shipment_states(waybill_progress(events, couriers), orders), parcels)
     counted = states.join(count_notifications(events, openings(events)), "awb", "left")
-    return as_shipment_rows(counted.fillna({"notification_count": 0}))
+    return counted.fillna({"notification_count": 0})
 
 
 def as_shipment_rows(shipments: DataFrame, *extra: str) -> DataFrame:

@@ -96,21 +96,18 @@ def recent_scans(scans: DataFrame, n: int = 100) -> DataFrame:
     return candidates.orderBy(recency.desc()).limit(n).select(position.alias("list_position"), "*")
 
 
-def hourly_hub_activity(scans: DataFrame, max_delay_hours: int = 24) -> DataFrame:
-    """Scans, arrivals, departures and deliveries per hub and hour, from posted scans in a batch or a stream.
+def live_scans(scans: DataFrame, max_delay_hours: int = 24) -> DataFrame:
+    """The accepted scans that were received within ``max_delay_hours`` of being made."""
+    return scans.where(f"received_at <= scanned_at + INTERVAL {int(max_delay_hours)} HOURS")
 
-    A scan received more than ``max_delay_hours`` after it was made is not live traffic and is left out.
-    """
-    live = accepted_scans(scans).where(f"received_at <= scanned_at + INTERVAL {int(max_delay_hours)} HOURS")
-    slotted = live.select(
-        "scan_id", "location_code", *named(hour_start=hour_start("scanned_at"), activity="upper(activity_code)")
-    )
-    hours = slotted.dropDuplicates(["scan_id"]).groupBy("location_code", "hour_start")
-    return hours.agg(
+
+def hourly_hub_activity(log: DataFrame) -> DataFrame:
+    """Scans, arrivals, departures and deliveries per hub and hour, in a batch or a stream."""
+    return log.groupBy("location_code", hour_start("scanned_at").alias("hour_start")).agg(
         *named(
             scans="count(*)",
-            arrivals="count_if(activity = 'AT_HUB')",
-            departures="count_if(activity = 'IN_TRANSIT')",
-            deliveries="count_if(activity = 'DELIVERED')",
+            arrivals="count_if(upper(activity_code) = 'AT_HUB')",
+            departures="count_if(upper(activity_code) = 'IN_TRANSIT')",
+            deliveries="count_if(upper(activity_code) = 'DELIVERED')",
         )
     )

@@ -1,4 +1,7 @@
-"""The management dashboard, as one published record and tile by tile."""
+"""The management dashboard, as one published record and tile by tile.
+
+Each job reads the star schema stored in ``star_dir``, or without one derives the facts from the bus.
+"""
 
 from __future__ import annotations
 
@@ -22,58 +25,52 @@ DASHBOARD = Table(
 )
 
 
-def dashboard_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, star_dir: str | None = None
+) -> DataFrame:
     """Compute all figures and chart series of the dashboard, and store them as one JSON document."""
-    views = ShipmentViews(spark, data_dir, decode_once=True)
+    views = ShipmentViews(spark, data_dir, star_dir, decode_once=True)
     tallies = dashboard.sum_tallies(
         dashboard.shipment_tallies(views.placed()), dashboard.notification_tallies(views.notifications())
     )
     return Store(spark, output_dir).save(DASHBOARD, dashboard.dashboard_metrics(tallies))
 
 
-def shipment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_totals(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Count all shipments, with their revenue and mean delivery time."""
-    return dashboard.shipment_totals(_shipment_tallies(spark, data_dir))
+    return dashboard.shipment_totals(ShipmentViews(spark, data_dir, star_dir).timed())
 
 
-def notification_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def notification_totals(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Count the notifications that the warehouse assumes, with their success rate."""
-    return dashboard.notification_totals(_notification_tallies(spark, data_dir))
+    return dashboard.notification_totals(ShipmentViews(spark, data_dir, star_dir).notifications())
 
 
-def driver_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_averages(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Average courier earnings and rating over the shipments that have a courier."""
-    return dashboard.driver_averages(_shipment_tallies(spark, data_dir))
+    return dashboard.driver_averages(ShipmentViews(spark, data_dir, star_dir).staffed())
 
 
-def active_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_drivers(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Count exactly the couriers who hold at least one shipment."""
-    return dashboard.active_drivers(_shipment_tallies(spark, data_dir))
+    return dashboard.active_drivers(ShipmentViews(spark, data_dir, star_dir).staffed())
 
 
-def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_volume(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Count shipments by month of the year, all years together, to show the seasons."""
-    return dashboard.monthly_volume(_shipment_tallies(spark, data_dir))
+    return dashboard.monthly_volume(ShipmentViews(spark, data_dir, star_dir).announced())
 
 
-def service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_mix(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Count shipments by service."""
-    return dashboard.service_mix(_shipment_tallies(spark, data_dir))
+    return dashboard.service_mix(ShipmentViews(spark, data_dir, star_dir).announced())
 
 
-def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_load(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Count shipments by the code of their last known hub."""
-    return dashboard.warehouse_load(_shipment_tallies(spark, data_dir))
+    return dashboard.warehouse_load(ShipmentViews(spark, data_dir, star_dir).placed())
 
 
-def channel_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_reliability(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Give the success and failure rates of each notification channel, as the warehouse assumes them."""
-    return dashboard.channel_reliability(_notification_tallies(spark, data_dir))
-
-
-def _shipment_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.sum_tallies(dashboard.shipment_tallies(ShipmentViews(spark, data_dir).placed()))
-
-
-def _notification_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.sum_tallies(dashboard.notification_tallies(ShipmentViews(spark, data_dir).notifications()))
+    return dashboard.channel_reliability(ShipmentViews(spark, data_dir, star_dir).notifications())

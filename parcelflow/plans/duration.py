@@ -1,4 +1,7 @@
-"""Jobs that train, apply and evaluate the delivery-time model."""
+"""Jobs that train, apply and evaluate the delivery-time model.
+
+They learn from the star schema stored in ``star_dir``, or without one derive the shipments from the bus.
+"""
 
 from __future__ import annotations
 
@@ -56,17 +59,20 @@ def heuristic_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated.select("awb", *FEATURES, "predicted_duration_hours")
 
 
-def duration_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_training_set(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Extract the features and the label of every delivered shipment, and the day its outcome was known."""
-    return duration.duration_training_set(ShipmentViews(spark, data_dir).staffed())
+    return duration.duration_training_set(ShipmentViews(spark, data_dir, star_dir).staffed())
 
 
-def duration_model_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def duration_model_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, star_dir: str | None = None
+) -> DataFrame:
     """Train the linear delivery-time model on all delivered shipments and store it.
 
     With too few deliveries the result is empty, and a model stored earlier stays in place.
     """
-    store, model = Store(spark, output_dir), duration.fit_duration_model(duration_training_set(spark, data_dir))
+    store = Store(spark, output_dir)
+    model = duration.fit_duration_model(duration_training_set(spark, data_dir, star_dir=star_dir))
     return store.save(MODEL, model_rows(spark, model)) if model else store.read_parts(MODEL, [])
 
 
@@ -77,27 +83,33 @@ def score_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return scored.select("awb", "method", "score_hours", "predicted_duration_hours")
 
 
-def duration_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def duration_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, star_dir: str | None = None
+) -> DataFrame:
     """Refresh the stored model, then predict the delivery time of every order with it."""
     model_dir = Store(spark, output_dir).root
-    duration_model_fit(spark, data_dir, model_dir)
+    duration_model_fit(spark, data_dir, model_dir, star_dir=star_dir)
     return score_orders(spark, data_dir, model_dir)
 
 
-def rolling_duration_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rolling_duration_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, star_dir: str | None = None
+) -> DataFrame:
     """Store a model for each order date, fitted on earlier deliveries only, and score its shipments with it."""
-    predictions = _rolling_predictions(spark, data_dir, output_dir)
+    predictions = _rolling_predictions(ShipmentViews(spark, data_dir, star_dir), Store(spark, output_dir))
     return predictions.select("awb", "order_date", "training_rows", "method", "score_hours")
 
 
-def duration_model_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def duration_model_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, star_dir: str | None = None
+) -> DataFrame:
     """Compare the daily refitted model with the rule of thumb on deliveries that it had not seen."""
-    return duration.backtest(_rolling_predictions(spark, data_dir, output_dir))
+    return duration.backtest(_rolling_predictions(ShipmentViews(spark, data_dir, star_dir), Store(spark, output_dir)))
 
 
-def _rolling_predictions(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+def _rolling_predictions(views: ShipmentViews, store: Store) -> DataFrame:
     order = ("awb", "created_at", "service_type", *FEATURES, "predicted_duration_hours")
     outcome = ("order_status", "delivered_at", "actual_duration_hours", "eta_prediction_error")
-    shipments = materialize(ShipmentViews(spark, data_dir).staffed().select(*order, *outcome))
-    models = Store(spark, output_dir).save(DAILY_MODELS, duration.daily_models(shipments))
+    shipments = materialize(views.staffed().select(*order, *outcome))
+    models = store.save(DAILY_MODELS, duration.daily_models(shipments))
     return duration.rolling_predictions(shipments, models)

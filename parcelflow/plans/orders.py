@@ -11,6 +11,7 @@ from parcelflow.operators.announcements import order_events
 from parcelflow.operators.messages import normalize_events
 from parcelflow.operators.reports import new_business_report
 from parcelflow.operators.shipments import SHIPMENT_SCHEMA, fact_shipment, unannounced_orders
+from parcelflow.sources.files import materialize
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.schemas import OPERATIONAL_SCHEMAS
 from parcelflow.sources.store import Mode, Store, Table
@@ -81,12 +82,12 @@ def intake_to_revenue(
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
     _book(tables, store, tariff)
     bookings = store.read(BOOKINGS).selectExpr("awb AS msg_key", "request_id")
-    last_seq = tables.messages.selectExpr("coalesce(max(seq), 0)").scalar()
+    last_seq = tables.read("bus_messages").selectExpr("coalesce(max(seq), 0)").scalar()
     seq = last_seq + 1 + F.col("request_id") - bookings.selectExpr("min(request_id)").scalar()
     announced = store.read(ORDER_MESSAGES).join(bookings, "msg_key")
     arrived = announced.select(seq.alias("seq"), F.expr("occurred_at AS received_at"), "topic", "msg_key", "payload")
     shipments = fact_shipment(
-        normalize_events(tables.messages.unionByName(arrived)),
+        materialize(normalize_events(tables.messages.unionByName(arrived))),
         tables.orders.unionByName(store.read(NEW_ORDERS)),
         tables.couriers,
         tables.parcels,

@@ -1,4 +1,7 @@
-"""Management reports and shipment audits, computed from the operational tables."""
+"""Management reports and shipment audits.
+
+Each reads the star schema stored in ``star_dir``, or without one derives the shipments from the bus.
+"""
 
 from __future__ import annotations
 
@@ -10,101 +13,101 @@ from parcelflow.plans.views import ShipmentViews
 from parcelflow.sources.files import materialize
 
 
-def revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Report shipment volume and revenue by month and service."""
-    return reports.revenue_report(ShipmentViews(spark, data_dir).announced())
+    return reports.revenue_report(ShipmentViews(spark, data_dir, star_dir).announced())
 
 
-def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_trend(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Report monthly revenue and its growth over the month before."""
-    return reports.revenue_trend(ShipmentViews(spark, data_dir).announced())
+    return reports.revenue_trend(ShipmentViews(spark, data_dir, star_dir).announced())
 
 
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Precompute volume and revenue for every drill-down by time, service, insurance and packing."""
-    return reports.revenue_cube(ShipmentViews(spark, data_dir).announced())
+    return reports.revenue_cube(ShipmentViews(spark, data_dir, star_dir).announced())
 
 
-def route_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Report volume and revenue from each origin province to each destination city."""
-    return reports.route_report(ShipmentViews(spark, data_dir).announced())
+    return reports.route_report(ShipmentViews(spark, data_dir, star_dir).announced())
 
 
-def destination_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def destination_volume(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Count shipments by recipient province, for the volume map."""
-    return reports.destination_volume(ShipmentViews(spark, data_dir).announced())
+    return reports.destination_volume(ShipmentViews(spark, data_dir, star_dir).announced())
 
 
-def driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Report courier earnings, ratings and head count by month and origin province."""
-    return reports.driver_report(ShipmentViews(spark, data_dir).staffed())
+    return reports.driver_report(ShipmentViews(spark, data_dir, star_dir).staffed())
 
 
-def courier_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def courier_payouts(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Produce each courier's monthly statement of earnings and delivery speed, ranked within the zone."""
-    views = ShipmentViews(spark, data_dir)
+    views = ShipmentViews(spark, data_dir, star_dir)
     return reports.rank_within_zone(materialize(reports.courier_statements(views.staffed(), views.tables.couriers)))
 
 
-def approx_active_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_couriers(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Estimate the number of active couriers per day, per month and overall."""
-    return reports.approx_active_couriers(ShipmentViews(spark, data_dir).staffed())
+    return reports.approx_active_couriers(ShipmentViews(spark, data_dir, star_dir).staffed())
 
 
-def hub_congestion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def hub_congestion_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Count shipments by last known hub and status, to find where parcels pile up."""
-    views = ShipmentViews(spark, data_dir)
+    views = ShipmentViews(spark, data_dir, star_dir)
     return reports.hub_congestion_report(views.placed(), views.tables.warehouses)
 
 
-def hub_throughput_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def hub_throughput_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Report parcel counts and mean weight by region, city and hub, with subtotals."""
-    views = ShipmentViews(spark, data_dir)
+    views = ShipmentViews(spark, data_dir, star_dir)
     return reports.hub_throughput_report(views.placed(), views.tables.warehouses)
 
 
-def eta_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def eta_accuracy_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Report how far predicted delivery times were from the actual ones, by month and service."""
-    return reports.eta_accuracy_report(ShipmentViews(spark, data_dir).timed())
+    return reports.eta_accuracy_report(ShipmentViews(spark, data_dir, star_dir).timed())
 
 
-def on_time_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def on_time_delivery(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Measure how often deliveries kept the promise made to the customer, by month and service."""
-    return reports.on_time_delivery(ShipmentViews(spark, data_dir).timed())
+    return reports.on_time_delivery(ShipmentViews(spark, data_dir, star_dir).timed())
 
 
-def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_percentiles(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Estimate median and tail delivery times for each service and pair of provinces."""
-    return reports.approx_duration_percentiles(ShipmentViews(spark, data_dir).timed())
+    return reports.approx_duration_percentiles(ShipmentViews(spark, data_dir, star_dir).timed())
 
 
-def measure_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_scorecard(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Sum up every measure of the two facts in one executive scorecard."""
-    views = ShipmentViews(spark, data_dir, decode_once=True)
+    views = ShipmentViews(spark, data_dir, star_dir, decode_once=True)
     return reports.measure_scorecard(views.complete(), views.notifications())
 
 
-def shipment_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_milestones(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Give every order the times at which it reached each stage from pickup to delivery."""
-    views = ShipmentViews(spark, data_dir)
+    views = ShipmentViews(spark, data_dir, star_dir)
     return shipment_audits.shipment_milestones(views.events, views.tables.orders)
 
 
-def shipment_rebuild_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_rebuild_by_event_time(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Rebuild shipment state in the order things happened, undoing late, early and repeated messages."""
-    views = ShipmentViews(spark, data_dir, decode_once=True)
+    views = ShipmentViews(spark, data_dir, star_dir, decode_once=True)
     tables = views.tables
     return shipment_audits.rebuild_by_event_time(views.events, tables.orders, tables.couriers, tables.parcels)
 
 
-def stalled_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stalled_shipments(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Find undelivered shipments that have been silent for over three days, and where they were last seen."""
-    views = ShipmentViews(spark, data_dir)
-    return shipment_audits.stalled_shipments(views.placed(), views.tables.messages)
+    views = ShipmentViews(spark, data_dir, star_dir)
+    return shipment_audits.stalled_shipments(views.placed(), views.tables.read("bus_messages"))
 
 
-def tracking_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracking_reconciliation(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Find the waybills on which the customers' tracking log and the warehouse disagree."""
-    views = ShipmentViews(spark, data_dir)
+    views = ShipmentViews(spark, data_dir, star_dir)
     log = ingest_scans(views.tables.tracking_scans, "awb", "scanned_at", "activity_code")
     return shipment_audits.reconcile_tracking(views.timed(), log)

@@ -7,11 +7,12 @@ the rows that its messages touch, and gives the same tables however the messages
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelflow.functions.columns import named
+from parcelflow.functions.places import LOCATION_LEVELS
 from parcelflow.operators import dimensions, shipments
 from parcelflow.operators.messages import decode_events, interpret_events, unusable_messages, usable_events
 from parcelflow.operators.skew import join_skewed
@@ -61,8 +62,10 @@ FACT_SHIPMENT = Table(
     destination_location_key bigint, warehouse_key bigint, service_key bigint, order_status string,
     courier_id string, tarif_total double, distance_km double, package_weight double, volumetric_weight double,
     predicted_duration_hours double, actual_duration_hours double, eta_prediction_error double,
-    driver_earnings double, driver_rating double, notification_count bigint, etl_loaded_at timestamp_ntz,
-    first_load int, last_load int""",
+    driver_earnings double, driver_rating double, notification_count bigint,
+    eta string, has_insurance boolean, has_packing boolean,
+    created_at timestamp_ntz, delivered_at timestamp_ntz, last_heard_at timestamp_ntz,
+    etl_loaded_at timestamp_ntz, first_load int, last_load int""",
 )
 FACT_NOTIFICATION = Table(
     "fact_notification",
@@ -91,11 +94,7 @@ WAYBILL_PROGRESS = Table(
     "state/waybill_progress",
     Mode.UPSERT,
     ("awb",),
-    """awb string, opened_seq bigint, last_order_seq bigint,
-    pickup struct<seq: bigint, courier_id: string, vehicle_type: string>,
-    scan struct<seq: bigint, status: string, hub: string>,
-    delivery struct<seq: bigint, local_time: timestamp_ntz>,
-    last_seq bigint, last_heard_at timestamp_ntz, notification_count bigint,
+    f"""{shipments.PROGRESS_SCHEMA}, notification_count bigint,
     inserted struct<shipment_key: bigint, etl_loaded_at: timestamp_ntz, first_load: int>""",
 )
 SERVICE_USAGE = Table(
@@ -110,7 +109,7 @@ SERVICE_USAGE = Table(
 # The star in a relational database, dimensions first.
 RELATIONS = (
     Relation(DIM_DATE, "date_key"),
-    Relation(DIM_LOCATION, "location_key", dimensions.LOCATION_LEVELS),
+    Relation(DIM_LOCATION, "location_key", LOCATION_LEVELS),
     Relation(DIM_WAREHOUSE, "warehouse_key", ("warehouse_id",)),
     Relation(DIM_SERVICE, "service_key", ("service_type",)),
     Relation(DIM_NOTIFICATION_TYPE, "notif_type_key", ("channel", "event_type")),
@@ -130,10 +129,12 @@ RELATIONS = (
 )
 
 
-def create_calendar(store: Store) -> None:
-    """Give a new star its calendar. Its other tables read as empty until they are first written."""
+def create_star(store: Store) -> None:
+    """Create the seven tables and fill the calendar, unless the star exists already."""
     if not store.parts(DIM_DATE):
-        store.save(DIM_DATE, dimensions.dim_date(dimensions.calendar_dates(store.spark)))
+        with store.load() as load:
+            load.write(DIM_DATE, dimensions.dim_date(dimensions.calendar_dates(store.spark)))
+            load.create(*(relation.table for relation in RELATIONS))
 
 
 def write_star(store: Store, messages: DataFrame, tables: OperationalTables) -> int:
@@ -145,19 +146,22 @@ def write_star(store: Store, messages: DataFrame, tables: OperationalTables) ->
 
 def merge_messages(load: Load, messages: DataFrame, tables: OperationalTables) -> None:
     """Apply new raw messages to all facts and dimensions, and quarantine the unusable ones."""
-    store, loaded_at = load.store, datetime.now(UTC)
-    log = log_messages(load, messages)
+    store, log = load.store, log_messages(load, messages)
     events = usable_events(log)
-    touched = load.cache(current_shipments(advance_waybills(load, events, tables, loaded_at), tables))
-    notifications = shipments.fact_notification(events)
+    states = advance_shipments(load, events, tables)
+    keyed = dimensions.resolve_dimension_keys(states).selectExpr("*", "inserted.*", f"{load.number} AS last_load")
+    for_dimensions = ("origin", "destination", "first_hub", "service_type", "opened_seq", "last_order_seq")
+    touched = load.cache(keyed.selectExpr(*FACT_SHIPMENT.schema.names, *for_dimensions))
+
+    notifications = shipments.fact_notification(events).withColumn("etl_loaded_at", _start_of(load))
     usage = dimensions.service_usage(touched, store.read(SERVICE_USAGE))
     dates = dimensions.fact_dates(touched, notifications)
     if not store.parts(DIM_DATE):
         dates = dates.union(dimensions.calendar_dates(store.spark))
     load.write_all(
         {
-            FACT_SHIPMENT: dimensions.resolve_dimension_keys(touched).withColumn("last_load", F.lit(load.number)),
-            FACT_NOTIFICATION: notification_rows(notifications, loaded_at),
+            FACT_SHIPMENT: touched,
+            FACT_NOTIFICATION: dimensions.with_notification_type_key(notifications),
             DIM_DATE: dimensions.dim_date(dates),
             DIM_LOCATION: dimensions.dim_location(touched),
             DIM_WAREHOUSE: dimensions.dim_warehouse(touched.select("first_hub"), events, tables.warehouses),
@@ -175,37 +179,44 @@ def log_messages(load: Load, messages: DataFrame) -> DataFrame:
     return load.write(MESSAGE_LOG, interpreted.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)")))
 
 
-def advance_waybills(
-    load: Load, events: DataFrame, tables: OperationalTables, loaded_at: datetime | None = None
-) -> DataFrame:
-    """Merge newly logged events into the stored progress rows, and return the rows that they touch.
+def advance_shipments(load: Load, events: DataFrame, tables: OperationalTables) -> DataFrame:
+    """Merge newly logged events into the stored progress, and return the shipments that they touch."""
+    progress = load.write(WAYBILL_PROGRESS, _advance_waybills(load, events, tables.couriers))
+    return shipments.with_hubs(shipments.shipment_states(progress, tables.orders), tables.parcels)
+
+
+def _start_of(load: Load) -> Column:
+    return F.lit(load.started_at.isoformat()).cast("timestamp_ntz")
+
+
+def _advance_waybills(load: Load, events: DataFrame, couriers: DataFrame) -> DataFrame:
+    """The progress rows that new events touch, with their running notification counts.
 
     A row is stamped as ``inserted`` when it opens. Its key is the arrival number of the opening event.
     """
-    store = load.store
+    store, countable = load.store, events.select("awb", "topic", "seq")
     earlier = store.read(WAYBILL_PROGRESS, only=events.select("awb").distinct())
-    countable = events.select("awb", "topic", "seq")
     if store.parts(WAYBILL_PROGRESS):
         earlier = load.cache(earlier)
-        countable = countable.unionByName(_overlooked_events(store, events, earlier))
-    opened = shipments.openings(events).select("awb", "opened_seq").union(earlier.select("awb", "opened_seq"))
-    added = shipments.count_notifications(countable, opened.groupBy("awb").agg(F.min("opened_seq").alias("opened_seq")))
+        countable = _with_overlooked(countable, store, earlier)
+    opened = earlier.select("awb", "opened_seq").union(events.where("topic = 'order'").select("awb", "seq"))
+    added = shipments.count_notifications(countable, opened.groupBy("awb").agg(*named(opened_seq="min(opened_seq)")))
     progress = (
-        shipments.waybill_progress(events, tables.couriers, earlier)
+        shipments.merge_progress(shipments.waybill_progress(events, couriers), earlier)
         .join(added, "awb", "left")
         .join(earlier.selectExpr("awb", "notification_count AS counted", "inserted"), "awb", "left")
     )
-    stamp = f"""struct(opened_seq AS shipment_key, {_literal(loaded_at)} AS etl_loaded_at,
-                       {load.number} AS first_load)"""
-    carried = {
-        "notification_count": F.expr("coalesce(counted, 0) + coalesce(notification_count, 0)"),
-        "inserted": F.expr(f"coalesce(inserted, if(opened_seq IS NULL, NULL, {stamp}))"),
-    }
-    return load.write(WAYBILL_PROGRESS, progress.withColumns(carried))
+    stamp = F.struct(*named(shipment_key="opened_seq", etl_loaded_at=_start_of(load), first_load=F.lit(load.number)))
+    return progress.withColumns(
+        {
+            "notification_count": F.expr("coalesce(counted, 0) + coalesce(notification_count, 0)"),
+            "inserted": F.coalesce("inserted", F.when(F.isnotnull("opened_seq"), stamp)),
+        }
+    )
 
 
-def _overlooked_events(store: Store, events: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Logged events that went uncounted because an order event older than they are is loaded only now.
+def _with_overlooked(events: DataFrame, store: Store, earlier: DataFrame) -> DataFrame:
+    """Add the logged events that went uncounted because an order event older than they are is loaded only now.
 
     That happens only if periods are loaded out of order, so the message log is normally not read at all.
     """
@@ -214,38 +225,18 @@ def _overlooked_events(store: Store, events: DataFrame, earlier: DataFrame) -> D
         .join(shipments.openings(events), "awb")
         .where("opened_seq < coalesce(counted_from, last_seq)")
     )
-    logged = usable_events(store.read_parts(MESSAGE_LOG, [] if backdated.isEmpty() else store.parts(MESSAGE_LOG)))
-    overlooked = join_skewed(logged, backdated, "awb").where("counted_from IS NULL OR seq < counted_from")
-    return overlooked.select("awb", "topic", "seq")
-
-
-def current_shipments(progress: DataFrame, tables: OperationalTables) -> DataFrame:
-    """The shipments of stored progress rows, with the columns that facts, dimensions and feeds are built from."""
-    states = shipments.with_hubs(shipments.shipment_states(progress, tables.orders), tables.parcels)
-    return states.selectExpr(
-        *shipments.SHIPMENT_COLUMNS,
-        *("inserted.*", "opened_seq", "last_order_seq", "last_seq"),
-        *("created_at", "origin", "destination", "first_hub", "has_insurance", "has_packing"),
-    )
-
-
-def notification_rows(notifications: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """Notifications with the dimension key and the load time that the stored fact adds."""
-    keyed = dimensions.with_notification_type_key(notifications)
-    return keyed.withColumn("etl_loaded_at", F.expr(_literal(loaded_at)))
-
-
-def _literal(loaded_at: datetime | None) -> str:
-    return f"TIMESTAMP_NTZ '{loaded_at or datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'"
+    if backdated.isEmpty():
+        return events
+    logged = join_skewed(usable_events(store.read(MESSAGE_LOG)), backdated, "awb")
+    return events.union(logged.where("counted_from IS NULL OR seq < counted_from").select(*events.columns))
 
 
-def read_shipments(read: Callable[[Table], DataFrame], *extra: str) -> DataFrame:
-    """The shipment fact with its keys resolved, and the ``extra`` SQL expressions. ``read`` fetches a table."""
+def resolved_shipments(read: Callable[[Table], DataFrame]) -> DataFrame:
+    """The shipment fact with the values that its dimension keys stand for. ``read`` fetches a table of the star."""
     fact, locations = read(FACT_SHIPMENT), read(DIM_LOCATION)
     for end in ("origin", "destination"):
         key = f"{end}_location_key"
         names = (f"location_key AS {key}", f"province AS {end}_province", f"city_kabupaten AS {end}_city")
         fact = join_skewed(fact, locations.selectExpr(*names), key)
     fact = join_skewed(fact, read(DIM_SERVICE).select("service_key", "service_type"), "service_key")
-    fact = join_skewed(fact, read(DIM_WAREHOUSE).select("warehouse_key", "warehouse_id"), "warehouse_key")
-    return shipments.as_shipment_rows(fact, *extra)
+    return join_skewed(fact, read(DIM_WAREHOUSE).select("warehouse_key", "warehouse_id"), "warehouse_key")

@@ -1,44 +1,62 @@
-"""Shipment rows derived straight from the operational tables, each view as cheap as its columns allow."""
+"""The shipments that reports read: from a stored star schema, or derived from the bus on the fly."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import shipments
-from parcelflow.operators.messages import normalize_events
+from parcelflow.operators.messages import normalize_events, usable_events
+from parcelflow.plans.star_tables import FACT_SHIPMENT, MESSAGE_LOG, resolved_shipments
 from parcelflow.sources.files import materialize
 from parcelflow.sources.operational import OperationalTables
+from parcelflow.sources.store import Store
 
 
 class ShipmentViews:
-    """Views over the tables in ``data_dir``. A job that reads several asks to ``decode_once`` for all."""
+    """Shipment rows at several levels of detail, so that a report derives no more than it needs.
 
-    def __init__(self, spark: SparkSession, data_dir: str, *, decode_once: bool = False) -> None:
+    With ``star_dir``, the output folder of a star load or stream, every view is the stored fact and no message is
+    decoded. Without it, a job that reads the events more than once asks to ``decode_once`` for all its readers.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, star_dir: str | None = None, *, decode_once: bool = False
+    ) -> None:
         self.tables = OperationalTables(spark, data_dir)
-        events = normalize_events(self.tables.messages)
-        self.events = materialize(events) if decode_once else events
+        self._star = Store(spark, star_dir) if star_dir else None
+        if self._star is None:
+            events = normalize_events(self.tables.messages)
+            self.events = materialize(events) if decode_once else events
+        elif FACT_SHIPMENT.name in self._star.tables:
+            self.events = usable_events(self._star.read(MESSAGE_LOG))
+        else:
+            raise ValueError(f"{star_dir} holds no star schema")
 
     def announced(self) -> DataFrame:
-        """Shipments with what their orders say. Reads only the order topic."""
-        return shipments.announced_orders(self.events, self.tables.orders)
+        """Shipments with what their orders say, which takes only the order topic."""
+        return self.complete() if self._star else shipments.announced_orders(self.events, self.tables.orders)
 
     def timed(self) -> DataFrame:
         """The same with delivery times."""
-        return shipments.timed_shipments(self.events, self.tables.orders)
+        return self.complete() if self._star else shipments.timed_shipments(self.events, self.tables.orders)
 
     def staffed(self) -> DataFrame:
         """The same with status and courier."""
+        if self._star:
+            return self.complete()
         progress = shipments.waybill_progress(self.events, self.tables.couriers)
         return shipments.shipment_states(progress, self.tables.orders)
 
     def placed(self) -> DataFrame:
         """The same with the last known hub."""
-        return shipments.with_hubs(self.staffed(), self.tables.parcels)
+        return self.complete() if self._star else shipments.with_hubs(self.staffed(), self.tables.parcels)
 
     def complete(self) -> DataFrame:
-        """Exactly the columns of the resolved shipment fact, which adds the notification count."""
+        """The same with the notification count."""
+        if self._star:
+            return resolved_shipments(self._star.read)
         return shipments.fact_shipment(self.events, self.tables.orders, self.tables.couriers, self.tables.parcels)
 
     def notifications(self) -> DataFrame:
-        """The rows of the resolved notification fact."""
+        """The rows of the notification fact, with channel and event type."""
         return shipments.fact_notification(self.events)

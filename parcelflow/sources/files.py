@@ -25,6 +25,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._entry()))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or under this path, and their bytes."""
+        summary = self._fs.getContentSummary(self._entry())
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))

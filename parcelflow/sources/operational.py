@@ -6,8 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelflow.sources.files import Folder
 from parcelflow.sources.schemas import COMMON_NAMES, OPERATIONAL_SCHEMAS
 
+_ROW_GROUP_BYTES = 128 * 2**20
+_MIN_BYTES_PER_TASK = 256 * 2**10
+
 
 def with_common_names(rows: DataFrame, table: str) -> DataFrame:
     """Rename an operational table's waybill to ``awb`` and its courier id to ``courier_id``."""
@@ -30,7 +34,6 @@ class OperationalTables:
 
     requests = _table("order_requests")
     orders = _table("parcel_orders")
-    messages = _table("bus_messages")
     couriers = _table("couriers")
     shipping_calls = _table("shipping_calls")
     pings = _table("courier_pings")
@@ -41,6 +44,18 @@ class OperationalTables:
     tracking_scans = _table("tracking_scans")
     send_attempts = _table("send_attempts")
 
+    @property
+    def messages(self) -> DataFrame:
+        """The table ``bus_messages``, ready to be decoded on all cores.
+
+        Decoding costs far more than a shuffle, and Parquet splits only between row groups. So a bus that
+        is too small to have a file or a row group for every core is dealt out first.
+        """
+        messages, cores = self.read("bus_messages"), self.spark.sparkContext.defaultParallelism
+        files, size = Folder(self.spark, f"{self.data_dir}/bus_messages.parquet").usage()
+        tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+        return messages.repartition(tasks, "seq") if tasks >= 2 * max(files, size // _ROW_GROUP_BYTES, 1) else messages
+
     def read(self, table: str) -> DataFrame:
         """One table with its declared schema."""
         reader = self.spark.read.schema(OPERATIONAL_SCHEMAS[table])

@@ -1,9 +1,9 @@
 """A job's output tables on plain files, changed by all-or-nothing loads.
 
-A load writes a new folder ``<table>/load=<number>-<attempt>`` for each table that it changes, and ends by
-creating ``_loads/<number>.json``, which lists the folders that now make up each table. Readers follow the
-newest list. So a load that dies half way is never seen and can simply be repeated, a fact is never visible
-before its dimensions, and no file is ever overwritten. One job writes to a store at a time.
+A load writes a new folder ``<table>/load=<number>-<attempt>`` for each table that it changes, and ends by creating
+``_loads/<number>.json``, which lists the folders that now make up each table. Readers follow the newest list. So a
+load that dies half way is never seen and can simply be repeated, a fact is never visible before its dimensions,
+and no file is ever overwritten. One job writes to a store at a time.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
-from enum import Enum
+from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
+from enum import StrEnum
 from functools import cached_property
 
 from pyspark import inheritable_thread_target
@@ -30,7 +31,7 @@ MAX_UPSERT_PARTS = 24
 _REMOVED = "_removed"
 
 
-class Mode(Enum):
+class Mode(StrEnum):
     """What the rows of a load do to those stored before."""
 
     APPEND = "append"
@@ -62,9 +63,17 @@ class Store:
         self.root = root.rstrip("/") if root else scratch_folder(spark)
         self._loads = Folder(spark, f"{self.root}/_loads")
         finished = self._loads.names()
-        empty = {"number": 0, "tables": {}, "notes": {}}
+        empty = {"number": 0, "tables": {}, "parts": {}, "notes": {}}
         self._state = json.loads(self._loads.read_text(finished[-1])) if finished else empty
 
+    @property
+    def tables(self) -> dict[str, Table]:
+        """The declarations of the tables that exist, by name."""
+        return {
+            name: Table(**fields | {"mode": Mode(fields["mode"]), "key": tuple(fields["key"])})
+            for name, fields in self._state["tables"].items()
+        }
+
     @property
     def notes(self) -> Mapping[str, object]:
         """Values that finished loads have recorded, such as the last batch of a stream."""
@@ -72,7 +81,7 @@ class Store:
 
     def parts(self, table: Table) -> list[str]:
         """The folders that make up a table, oldest first."""
-        return list(self._state["tables"].get(table.name, []))
+        return list(self._state["parts"].get(table.name, []))
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The current rows of a table, or ``only`` those that equal a given row in all its columns.
@@ -83,16 +92,12 @@ class Store:
 
     def read_parts(self, table: Table, parts: Sequence[str], only: DataFrame | None = None) -> DataFrame:
         """As ``read``, over just these parts."""
-        names = table.schema.names
         if not parts:
-            nulls = self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in names))
-            return nulls.to(table.schema).limit(0)
-        folder = f"{self.root}/{table.name}"
+            return self.spark.sql(f"SELECT inline(cast(NULL AS array<struct<{table.columns}>>)) LIMIT 0")
+        names, folder = table.schema.names, f"{self.root}/{table.name}"
+        paths = [f"{folder}/{part}" for part in parts]
         rows = self.spark.read.load(
-            [f"{folder}/{part}" for part in parts],
-            table.format,
-            f"{table.columns}, {_REMOVED} boolean, load string",
-            basePath=folder,
+            paths, table.format, f"{table.columns}, {_REMOVED} boolean, load string", basePath=folder
         )
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
@@ -106,9 +111,7 @@ class Store:
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key the table does not hold yet."""
-        if not self.parts(table):
-            return rows
-        return rows.join(self.read(table), list(table.key), "left_anti")
+        return rows.join(self.read(table), list(table.key), "left_anti") if self.parts(table) else rows
 
     def seeded(self, table: Table, initial: DataFrame) -> DataFrame:
         """The stored rows, and the ``initial`` rows of keys not stored yet, which are marked ``is_new``."""
@@ -129,26 +132,23 @@ class Store:
             yield load
         finally:
             load.release()
-        self._finish(load, notes)
+        state = {
+            "number": load.number,
+            "tables": self._state["tables"] | {table.name: asdict(table) for table in load.parts},
+            "parts": self._state["parts"] | {table.name: parts for table, parts in load.parts.items()},
+            "notes": self._state["notes"] | notes,
+        }
+        self._loads.create_text(f"{load.number:010d}.json", json.dumps(state, indent=1))
+        self._state = state
         for table, parts in load.parts.items():
             if table.mode is Mode.UPSERT and len(parts) > MAX_UPSERT_PARTS:
                 self.compact(table)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table as one part. The old parts stay on disk for readers that are still using them."""
-        load = Load(self, self._state["number"] + 1)
-        load.write(table, self.read(table))
-        load.parts[table] = load.parts[table][-1:]
-        self._finish(load, {})
-
-    def _finish(self, load: Load, notes: Mapping[str, object]) -> None:
-        state = {
-            "number": load.number,
-            "tables": self._state["tables"] | {table.name: parts for table, parts in load.parts.items()},
-            "notes": {**self.notes, **notes},
-        }
-        self._loads.create_text(f"{load.number:010d}.json", json.dumps(state, indent=1))
-        self._state = state
+        with self.load() as load:
+            load.write(table, self.read(table))
+            del load.parts[table][:-1]
 
 
 class Load:
@@ -157,40 +157,48 @@ class Load:
     def __init__(self, store: Store, number: int) -> None:
         self.store = store
         self.number = number
+        self.started_at = datetime.now(UTC)
         self.parts: dict[Table, list[str]] = {}
         self._part = f"load={number:010d}-{uuid.uuid4().hex[:12]}"
         self._cached: list[DataFrame] = []
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep rows that several writes need, until the load ends."""
-        self._cached.append(rows.persist())
-        return rows
-
-    def release(self) -> None:
-        """Free what ``cache`` kept."""
-        while self._cached:
-            self._cached.pop().unpersist()
+    def create(self, *tables: Table) -> None:
+        """Make tables exist, without rows unless they have some already."""
+        for table in tables:
+            self.parts.setdefault(table, self.store.parts(table))
 
     def write(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Write rows as the table's mode says, and return them as read back, for cheap further use.
 
         An upsert takes one row per key. It also deletes the keys in ``removed``, which must be other keys.
         """
-        rows = rows.selectExpr(*table.schema.names).to(table.schema)
-        if removed is not None:
-            gone = removed.selectExpr(*table.key, f"true AS {_REMOVED}")
-            rows = rows.unionByName(gone, allowMissingColumns=True)
-        rows.write.save(f"{self.store.root}/{table.name}/{self._part}", table.format)
-        earlier = [] if table.mode is Mode.REPLACE else self.store.parts(table)
-        self.parts[table] = [*earlier, self._part]
+        self._write(table, rows, removed)
         return self.store.read_parts(table, [self._part])
 
     def write_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Write several tables side by side, so that the small ones do not leave the cluster idle."""
         with ThreadPoolExecutor(len(contents)) as pool:
             writes = [
-                pool.submit(inheritable_thread_target(self.store.spark)(self.write), table, rows)
+                pool.submit(inheritable_thread_target(self.store.spark)(self._write), table, rows)
                 for table, rows in contents.items()
             ]
         for write in writes:
             write.result()
+
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Keep rows that several writes need, until the load ends."""
+        self._cached.append(rows.persist())
+        return rows
+
+    def release(self) -> None:
+        """Free what ``cache`` kept."""
+        while self._cached:
+            self._cached.pop().unpersist()
+
+    def _write(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        rows = rows.selectExpr(*table.schema.names).to(table.schema)
+        if removed is not None:
+            rows = rows.unionByName(removed.selectExpr(*table.key, f"true AS {_REMOVED}"), allowMissingColumns=True)
+        rows.write.save(f"{self.store.root}/{table.name}/{self._part}", table.format)
+        earlier = [] if table.mode is Mode.REPLACE else self.store.parts(table)
+        self.parts[table] = [*earlier, self._part]

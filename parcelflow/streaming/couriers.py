@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import positions
+from parcelflow.operators.repeats import drop_copies
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
 from parcelflow.streaming.feeds import Feed, Files, run_stream
@@ -46,13 +47,23 @@ def courier_positions(
 
 
 def stream_courier_shifts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Files()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = Files(),
+    horizon: str | None = None,
 ) -> DataFrame:
     """Cut each courier's pings into working shifts at silences of over 30 minutes.
 
     Spark's session windows close for good at a watermark. Here shifts live in a table instead, so a ping
-    that is stored days late can still extend one or join two.
+    that is stored days late can still extend one or join two. For ``horizon``, see ``drop_copies``.
     """
+
+    def distinct_pings(pings: DataFrame) -> DataFrame:
+        times = pings.where("courier_id <> ''").select("ping_id", "courier_id", "pinged_at")
+        return drop_copies(times, "ping_id", "pinged_at", horizon)
+
     store = Store(spark, output_dir)
     run_stream(
         "courier_shifts",
@@ -61,7 +72,7 @@ def stream_courier_shifts(
         "courier_pings",
         store,
         write_batch=_extend_shifts,
-        transform=lambda pings: pings.where("courier_id <> ''").drop("latitude", "longitude").dropDuplicates(["ping_id"]),
+        transform=distinct_pings,
     )
     return store.read(SHIFTS)
 

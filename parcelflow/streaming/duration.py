@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators import duration, least_squares
-from parcelflow.operators.messages import usable_events
+from parcelflow.operators.messages import normalize_events
 from parcelflow.operators.shipments import shipment_states
-from parcelflow.plans import star_tables
 from parcelflow.plans.duration import MODEL, model_rows, read_model
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
 from parcelflow.streaming.feeds import Feed, Replay, run_stream
+from parcelflow.streaming.progress import advance_progress
 
 ARRIVAL_PREDICTIONS = Table(
     "arrival_predictions",
@@ -42,19 +42,23 @@ def stream_model_retraining(
     """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
 
-    def score_and_retrain(load: Load, messages: DataFrame) -> None:
-        events = usable_events(star_tables.log_messages(load, messages))
-        progress = star_tables.advance_waybills(load, events, tables)
-        model = read_model(store)
-        arrived = tables.orders.join(progress.where(F.col("inserted.first_load") == load.number), "awb")
-        scored = duration.predict_durations(arrived, model)
-        load.write(ARRIVAL_PREDICTIONS, scored.withColumn("training_rows", F.lit(model.training_rows if model else 0)))
+    def score_and_retrain(load: Load, events: DataFrame) -> None:
+        progress = advance_progress(load, load.cache(events), tables.couriers)
+        _score(load, progress.where("opened_seq IS NOT NULL"), tables.orders)
         _retrain(load, duration.duration_training_set(shipment_states(progress, tables.orders)), progress)
 
-    run_stream("model_retraining", feed, tables, "bus_messages", store, score_and_retrain)
+    run_stream("model_retraining", feed, tables, "bus_messages", store, score_and_retrain, transform=normalize_events)
     return store.read(ARRIVAL_PREDICTIONS)
 
 
+def _score(load: Load, opened: DataFrame, orders: DataFrame) -> None:
+    """Predict, with the model as it was stored before this batch, the opened orders not scored yet."""
+    model = read_model(load.store)
+    arrived = opened.join(load.store.read(ARRIVAL_PREDICTIONS, only=opened.select("awb")), "awb", "left_anti")
+    scored = duration.predict_durations(orders.join(arrived, "awb"), model)
+    load.write(ARRIVAL_PREDICTIONS, scored.withColumn("training_rows", F.lit(model.training_rows if model else 0)))
+
+
 def _retrain(load: Load, training: DataFrame, touched: DataFrame) -> None:
     """Swap the touched waybills' old training rows for their new ones in the pooled moments, and refit."""
     store = load.store

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.functions.columns import named
 from parcelflow.operators import notifications
-from parcelflow.operators.messages import decode_events, deduplicate_events
+from parcelflow.operators.messages import decode_events
+from parcelflow.operators.repeats import deduplicate_events
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
 from parcelflow.streaming.feeds import Feed, Files, Replay, run_stream

@@ -1,0 +1,16 @@
+"""The per-waybill state of the streams that follow shipments without keeping a whole star schema."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from parcelflow.operators.shipments import PROGRESS_SCHEMA, merge_progress, waybill_progress
+from parcelflow.sources.store import Load, Mode, Table
+
+PROGRESS = Table("state/progress", Mode.UPSERT, ("awb",), PROGRESS_SCHEMA)
+
+
+def advance_progress(load: Load, events: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Merge a batch of events into the stored progress rows, and return the rows that it touched."""
+    earlier = load.store.read(PROGRESS, only=events.select("awb").distinct())
+    return load.write(PROGRESS, merge_progress(waybill_progress(events, couriers), earlier))

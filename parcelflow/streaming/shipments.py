@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from parcelflow.operators import dashboard
 from parcelflow.operators.messages import normalize_events, usable_events
 from parcelflow.operators.pickup_deadlines import watch_pickups
-from parcelflow.operators.shipments import fact_notification
+from parcelflow.operators.shipments import as_shipment_rows, fact_notification, shipment_states, with_hubs
 from parcelflow.operators.skew import join_skewed
 from parcelflow.plans import star_tables
 from parcelflow.plans.dashboard import DASHBOARD
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
 from parcelflow.streaming.feeds import Feed, Replay, run_stream
+from parcelflow.streaming.progress import advance_progress
 
 SHIPMENT_CHANGES = Table(
     "shipment_changes",
@@ -54,7 +55,7 @@ def star_schema_stream(
 ) -> DataFrame:
     """Keep all facts and dimensions of the star current as messages arrive."""
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
-    star_tables.create_calendar(store)
+    star_tables.create_star(store)
     run_stream(
         "star_schema",
         feed,
@@ -63,7 +64,7 @@ def star_schema_stream(
         store,
         write_batch=lambda load, messages: star_tables.merge_messages(load, messages, tables),
     )
-    return star_tables.read_shipments(store.read)
+    return as_shipment_rows(star_tables.resolved_shipments(store.read))
 
 
 def stream_shipment_state(
@@ -74,7 +75,7 @@ def stream_shipment_state(
 
     def emit_changes(load: Load, messages: DataFrame) -> None:
         events = usable_events(star_tables.log_messages(load, messages))
-        touched = star_tables.current_shipments(star_tables.advance_waybills(load, events, tables), tables)
+        touched = star_tables.advance_shipments(load, events, tables)
         load.write(SHIPMENT_CHANGES, touched.withColumn("change_number", F.lit(load.number)))
 
     run_stream("shipment_state", feed, tables, "bus_messages", store, emit_changes)
@@ -93,10 +94,9 @@ def stream_dashboard_metrics(
     """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
 
-    def refresh(load: Load, messages: DataFrame) -> None:
-        events = usable_events(star_tables.log_messages(load, messages))
-        progress = star_tables.advance_waybills(load, events, tables)
-        new = load.write(TALLIED_SHIPMENTS, star_tables.current_shipments(progress, tables))
+    def refresh(load: Load, events: DataFrame) -> None:
+        progress = advance_progress(load, load.cache(events), tables.couriers)
+        new = load.write(TALLIED_SHIPMENTS, with_hubs(shipment_states(progress, tables.orders), tables.parcels))
         old = store.read(TALLIED_SHIPMENTS, only=new.select("awb"))
         tallies = dashboard.sum_tallies(
             store.read(TALLIES),
@@ -106,7 +106,7 @@ def stream_dashboard_metrics(
         )
         load.write(DASHBOARD, dashboard.dashboard_metrics(load.write(TALLIES, tallies)))
 
-    run_stream("dashboard_metrics", feed, tables, "bus_messages", store, refresh)
+    run_stream("dashboard_metrics", feed, tables, "bus_messages", store, refresh, transform=normalize_events)
     return store.read(DASHBOARD)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import tracking
 from parcelflow.operators.messages import decode_events
+from parcelflow.operators.repeats import drop_copies
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Mode, Store, Table
 from parcelflow.streaming.feeds import Feed, Files, run_stream
@@ -43,9 +44,22 @@ def stream_scan_log(
 
 
 def stream_hub_throughput(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Files()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = Files(),
+    horizon: str | None = None,
 ) -> DataFrame:
-    """Keep the counts of arrivals, departures and deliveries per hub and hour current from device scans."""
+    """Keep the counts of arrivals, departures and deliveries per hub and hour current from device scans.
+
+    A scan that is posted twice counts once. For ``horizon``, see ``drop_copies``.
+    """
+
+    def count_hours(scans: DataFrame) -> DataFrame:
+        live = tracking.live_scans(tracking.accepted_scans(scans)).drop("awb", "photo_url")
+        return tracking.hourly_hub_activity(drop_copies(live, "scan_id", "received_at", horizon))
+
     store = Store(spark, output_dir)
     run_stream(
         "hub_throughput",
@@ -54,7 +68,7 @@ def stream_hub_throughput(
         "tracking_scans",
         store,
         write_batch=lambda load, hours: load.write(HUB_HOURS, hours),
-        transform=tracking.hourly_hub_activity,
+        transform=count_hours,
         output_mode="update",
     )
     return store.read(HUB_HOURS)
