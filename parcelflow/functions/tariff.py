@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from parcelflow.functions.columns import ColumnOrName, as_column, look_up
 
 CUBIC_CM_PER_KG = 6000
+IS_EXPRESS = "service_type = 'EXPRESS'"
 
 # Price factor by service; any other service pays the plain price.
 SERVICE_FACTORS = {"EXPRESS": 1.5, "CARGO": 0.8}

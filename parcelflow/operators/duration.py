@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import named
-from parcelflow.functions.tariff import volumetric_weight
+from parcelflow.functions.tariff import IS_EXPRESS, volumetric_weight
 from parcelflow.functions.times import month_start
 from parcelflow.operators import least_squares
 from parcelflow.operators.skew import join_skewed
@@ -37,7 +37,7 @@ def heuristic_durations(orders: DataFrame) -> DataFrame:
         {
             "distance_km": F.col("distance"),
             "volumetric_weight": volumetric_weight("package_length", "package_width", "package_height"),
-            "is_express": F.expr("service_type = 'EXPRESS'"),
+            "is_express": F.expr(IS_EXPRESS),
         }
     )
     hours = F.expr("greatest(distance_km / 50 * if(is_express, 2, 5) + package_weight / 2, 1)")

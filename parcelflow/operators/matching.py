@@ -64,7 +64,7 @@ def serve_in_order(pickups: DataFrame, spells: DataFrame, play: Play) -> DataFra
     unused, served = spells.limit(0), []
     for chapter in range((chapters.agg(F.max("chapter")).first()[0] or 0) + 1):
         current = F.col("chapter") == chapter
-        candidates = spells.selectExpr("*", "false AS handed_on").unionByName(unused.selectExpr("*", "true AS handed_on"))
+        candidates = spells.selectExpr("*", "false AS handed_on").union(unused.selectExpr(*spells.columns, "true"))
         offers = materialize(
             join_skewed(candidates, chapters.where(current), "zone")
             .where("free_from < last_call AND free_until > first_call")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions.columns import named
 from parcelflow.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector, whole_metres, z_order
 from parcelflow.operators.skew import in_order, join_skewed
 from parcelflow.sources.files import materialize

@@ -51,9 +51,8 @@ def assignment_distances(
         orders.select("awb", "sender_lat", "sender_lng"),
         "awb",
     )
-    matched = asof_join(
-        materialize(located), with_fix(pings).distinct(), ["courier_id"], ("event_time", "seq"), ("pinged_at", "ping_id")
-    )
+    fixes = with_fix(pings).distinct()
+    matched = asof_join(materialize(located), fixes, ["courier_id"], ("event_time", "seq"), ("pinged_at", "ping_id"))
     fresh = f"if(match.pinged_at >= event_time - INTERVAL {int(max_age_minutes)} MINUTES, match, NULL)"
     km = haversine_km("ping.latitude", "ping.longitude", "sender_lat", "sender_lng")
     return matched.withColumn("ping", F.expr(fresh)).select(

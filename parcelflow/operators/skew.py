@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from parcelflow.session import slice_rows
 _SAMPLES_PER_SLICE = 16
 _SLICES_PER_PARTITION = 8
 _SLICE = "_slice"
-_CARRY = "_carry"
 
 
 def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,27 +34,38 @@ def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+class _Step(NamedTuple):
+    """A window function in three parts: sum up a slice, pass summaries across slices, use what arrives within."""
+
+    name: str
+    summary: Column
+    across: Callable[[str, WindowSpec], Column]
+    within: Callable[[WindowSpec, Column], Column]
+
+
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows in a fixed order within each key, on which window functions can be chained. See ``in_order``.
 
     A hot key is cut into consecutive slices, and each window runs within a slice. What a slice needs from its
-    neighbours is one value, which is aggregated apart and joined back.
+    neighbours is one value, which is aggregated apart and joined back. As in ``withColumns``, functions are
+    evaluated together and cannot use each other's results, unless a ``where`` stands between them.
     """
 
     _frame: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
     _sliced: bool
+    _steps: tuple[_Step, ...] = ()
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._frame.drop(_SLICE)
+        return self._evaluate().drop(_SLICE)
 
     def where(self, condition: Column | str) -> OrderedRows:
-        """Keep some rows; later steps see only those, without another shuffle."""
-        return replace(self, _frame=self._frame.where(condition))
+        """Keep some rows; later functions see only those, without another shuffle."""
+        return replace(self, _frame=self._evaluate().where(condition), _steps=())
 
     def numbered(self, name: str) -> OrderedRows:
         """Add each row's position within its key, from 1."""
@@ -62,8 +73,8 @@ class OrderedRows:
 
     def running_sum(self, name: str, value: ColumnOrName) -> OrderedRows:
         """Add the sum of a non-null ``value`` up to and including each row."""
-        return self._add(
-            name,
+        return self._then(
+            name=name,
             summary=F.sum(value),
             across=lambda sums, slices: F.sum(sums).over(_up_to(slices, -1)),
             within=lambda rows, earlier: F.sum(value).over(_up_to(rows, 0)) + F.coalesce(earlier, F.lit(0)),
@@ -79,8 +90,8 @@ class OrderedRows:
 
     def last_known(self, name: str, value: ColumnOrName) -> OrderedRows:
         """Add the latest non-null ``value`` up to and including each row."""
-        return self._add(
-            name,
+        return self._then(
+            name=name,
             summary=F.max_by(value, F.when(F.isnotnull(value), F.struct(*self._order))),
             across=lambda values, slices: F.last(values, True).over(_up_to(slices, -1)),
             within=lambda rows, earlier: F.coalesce(F.last(value, True).over(_up_to(rows, 0)), earlier),
@@ -89,30 +100,33 @@ class OrderedRows:
     def _neighbour(self, name: str, value: ColumnOrName, shift: Callable, edge: Callable) -> OrderedRows:
         # The struct tells a neighbour whose value is null from no neighbour within the slice.
         boxed = F.struct(as_column(value).alias("value"))
-        return self._add(
-            name,
+        return self._then(
+            name=name,
             summary=edge(boxed, F.struct(*self._order)),
             across=lambda edges, slices: shift(edges).over(slices),
             within=lambda rows, beyond: F.coalesce(shift(boxed).over(rows), beyond)["value"],
         )
 
-    def _add(
-        self,
-        name: str,
-        summary: Column,
-        across: Callable[[str, WindowSpec], Column],
-        within: Callable[[WindowSpec, Column], Column],
-    ) -> OrderedRows:
-        """Sum up each slice, pass the summaries ``across`` slices, and use what arrives ``within`` each."""
-        frame, group, carry = self._frame, list(self._keys), F.lit(None)
-        if self._sliced:
-            group.append(_SLICE)
-            summaries = frame.where(F.isnotnull(_SLICE)).groupBy(*group).agg(summary.alias(_CARRY))
-            passed = summaries.withColumn(_CARRY, across(_CARRY, Window.partitionBy(*self._keys).orderBy(_SLICE)))
-            # One row per slice, and the number of slices is capped by _cut_points.
-            frame, carry = frame.join(F.broadcast(passed), group, "left"), F.col(_CARRY)
+    def _then(self, **step) -> OrderedRows:
+        return replace(self, _steps=(*self._steps, _Step(**step)))
+
+    def _evaluate(self) -> DataFrame:
+        frame, group = self._frame, [*self._keys, _SLICE] if self._sliced else list(self._keys)
         window = Window.partitionBy(*group).orderBy(*self._order)
-        return replace(self, _frame=frame.withColumn(name, within(window, carry)).drop(_CARRY))
+        if not (self._sliced and self._steps):
+            return frame.withColumns({step.name: step.within(window, F.lit(None)) for step in self._steps})
+        steps = {f"_carry_{step.name}": step for step in self._steps}
+        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
+        carries = (
+            frame.where(F.isnotnull(_SLICE))
+            .groupBy(*group)
+            .agg(*(step.summary.alias(carry) for carry, step in steps.items()))
+            .withColumns({carry: step.across(carry, slices) for carry, step in steps.items()})
+        )
+        # One row per slice, and _cut_points limits the number of slices.
+        joined = frame.join(F.broadcast(carries), group, "left")
+        added = {step.name: step.within(window, F.col(carry)) for carry, step in steps.items()}
+        return joined.withColumns(added).drop(*steps)
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import named
 from parcelflow.functions.places import LOCATION_LEVELS
+from parcelflow.functions.tariff import IS_EXPRESS
 from parcelflow.operators import dimensions, shipments
 from parcelflow.operators.messages import decode_events, interpret_events, unusable_messages, usable_events
 from parcelflow.operators.skew import join_skewed
@@ -238,5 +239,6 @@ def resolved_shipments(read: Callable[[Table], DataFrame]) -> DataFrame:
         key = f"{end}_location_key"
         names = (f"location_key AS {key}", f"province AS {end}_province", f"city_kabupaten AS {end}_city")
         fact = join_skewed(fact, locations.selectExpr(*names), key)
-    fact = join_skewed(fact, read(DIM_SERVICE).select("service_key", "service_type"), "service_key")
+    services = read(DIM_SERVICE).selectExpr("service_key", "service_type", f"{IS_EXPRESS} AS is_express")
+    fact = join_skewed(fact, services, "service_key")
     return join_skewed(fact, read(DIM_WAREHOUSE).select("warehouse_key", "warehouse_id"), "warehouse_key")

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from parcelflow.session import DATABASE_URL, is_local
 from parcelflow.sources.store import Mode, Store, Table
@@ -51,26 +52,44 @@ class Relation:
         types = {column.name: _SQL_TYPES[column.dataType.simpleString()] for column in self.table.schema}
         return types | ({_DIGEST: "VARCHAR(64)"} if self.unique else {})
 
-    def create_statement(self, name: str, constrained: bool) -> str:
-        """DDL for the table itself or, without constraints, for a staging copy of it."""
+    @property
+    def null_flags(self) -> dict[str, str]:
+        """The staging column that marks each text as null. Spark binds a null text as a CLOB, which Derby refuses."""
+        texts = (column.name for column in self.table.schema if column.dataType == StringType())
+        return {name: f"{name}_is_null" for name in texts}
+
+    def create_statement(self) -> str:
+        """DDL for the table with its constraints."""
         rules = {column: f"NOT NULL REFERENCES {target.name}" for column, target in self.references.items()}
         rules |= {self.primary_key: "NOT NULL PRIMARY KEY", _DIGEST: "NOT NULL UNIQUE"}
-        columns = (
-            f'"{column}" {sql_type} {rules.get(column, "") if constrained else ""}'
-            for column, sql_type in self.column_types.items()
-        )
-        return f"CREATE TABLE {name} ({', '.join(columns)})"
+        columns = (f'"{name}" {sql_type} {rules.get(name, "")}' for name, sql_type in self.column_types.items())
+        return f"CREATE TABLE {self.table.name} ({', '.join(columns)})"
+
+    def create_stage_statement(self, stage: str) -> str:
+        """DDL for a table that takes ``stage_rows``."""
+        types = self.column_types | dict.fromkeys(self.null_flags.values(), "BOOLEAN")
+        columns = (f'"{name}" {sql_type}' for name, sql_type in types.items())
+        return f"CREATE TABLE {stage} ({', '.join(columns)})"
+
+    def stage_rows(self, rows: DataFrame) -> DataFrame:
+        """The table's rows with their digest and null flags."""
+        if self.unique:
+            rows = rows.withColumn(_DIGEST, F.sha2(F.to_json(F.array(*self.unique)), 256))
+        return rows.withColumns({flag: F.isnull(name) for name, flag in self.null_flags.items()}).fillna("")
 
     def merge_statement(self, stage: str) -> str:
         """Insert the staged rows that are new and, unless the table is append-only, update the others."""
-        columns = [f'"{column}"' for column in self.column_types]
+        values = {name: f's."{name}"' for name in self.column_types}
+        for name, flag in self.null_flags.items():
+            values[name] = f'CASE WHEN s."{flag}" THEN NULL ELSE s."{name}" END'
         fixed = {self.primary_key, _DIGEST, *self.unique}
-        changes = ", ".join(f'"{column}" = s."{column}"' for column in self.column_types if column not in fixed)
+        changes = ", ".join(f'"{name}" = {value}' for name, value in values.items() if name not in fixed)
         update = f"WHEN MATCHED THEN UPDATE SET {changes}" if changes and self.table.mode is Mode.UPSERT else ""
+        columns = ", ".join(f'"{name}"' for name in values)
         return f"""
             MERGE INTO {self.table.name} t USING {stage} s ON t."{self.primary_key}" = s."{self.primary_key}"
             {update}
-            WHEN NOT MATCHED THEN INSERT ({", ".join(columns)}) VALUES ({", ".join(f"s.{c}" for c in columns)})"""
+            WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({", ".join(values.values())})"""
 
 
 @dataclass(frozen=True)
@@ -90,7 +109,7 @@ class Database:
         """
         with self._connect() as connection:
             existing = connection.table_names()
-            statements = {r.table.name: r.create_statement(r.table.name, constrained=True) for r in relations}
+            statements = {r.table.name: r.create_statement() for r in relations}
             statements[_LEDGER] = f"CREATE TABLE {_LEDGER} (part VARCHAR(255) NOT NULL PRIMARY KEY)"
             connection.transact(*(statement for name, statement in statements.items() if name not in existing))
             published = {part for (part,) in connection.fetch(f"SELECT part FROM {_LEDGER}")}
@@ -116,19 +135,17 @@ class Database:
     @contextmanager
     def _staged(self, connection: _Connection, relation: Relation, rows: DataFrame) -> Iterator[str]:
         """The name of a temporary table that holds each of ``rows`` exactly once."""
-        if relation.unique:
-            rows = rows.withColumn(_DIGEST, F.sha2(F.to_json(F.array(*relation.unique)), 256))
         with ExitStack() as cleanup:
 
             def new_stage() -> str:
                 name = f"stage_{uuid.uuid4().hex}"
-                connection.transact(relation.create_statement(name, constrained=False))
+                connection.transact(relation.create_stage_statement(name))
                 cleanup.callback(connection.transact, f"DROP TABLE {name}")
                 return name
 
             stage = new_stage()
             options = {"numPartitions": str(self.max_connections), "batchsize": "10000", **self.properties}
-            rows.write.jdbc(self.url, stage, "append", options)
+            relation.stage_rows(rows).write.jdbc(self.url, stage, "append", options)
             # A task whose executor is lost just after its commit runs again and stages its rows twice.
             [(repeats,)] = connection.fetch(f'SELECT COUNT(*) - COUNT(DISTINCT "{relation.primary_key}") FROM {stage}')
             if repeats:

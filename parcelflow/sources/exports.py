@@ -26,6 +26,7 @@ def read_export(spark: SparkSession, export_dir: str, table: str) -> tuple[DataF
 
     CSV is expected as databases write it: with a header, quotes doubled, null as an empty field and '' as
     two quotes. Its texts may span lines, so one task reads each file; export a large table as many files.
+    Texts are kept exactly, except that in a file whose records end in CRLF, Spark reads a quoted CRLF as LF.
     """
     file_format = EXPORT_FORMATS[table]
     reader = spark.read.format(file_format).schema(f"{OPERATIONAL_SCHEMAS[table]}, {_RAW} string")
@@ -33,7 +34,7 @@ def read_export(spark: SparkSession, export_dir: str, table: str) -> tuple[DataF
     if file_format == "csv":
         # Spark reads a quoted '' as null while nullValue is ''. With a value that no text has, only
         # the bare empty field is null.
-        reader = reader.options(header=True, multiLine=True, escape='"', lineSep="\n", nullValue=uuid.uuid4().hex)
+        reader = reader.options(header=True, multiLine=True, escape='"', enforceSchema=False, nullValue=uuid.uuid4().hex)
     records = reader.load(f"{export_dir}/{table}.{file_format}")
     columns = records.columns[:-1]
     unreadable = records.where(F.isnotnull(_RAW)).select(

@@ -46,15 +46,19 @@ class OperationalTables:
 
     @property
     def messages(self) -> DataFrame:
-        """The table ``bus_messages``, ready to be decoded on all cores.
+        """The table ``bus_messages``, ready to be decoded on all cores."""
+        return self.spread(self.read("bus_messages"), "bus_messages")
 
-        Decoding costs far more than a shuffle, and Parquet splits only between row groups. So a bus that
-        is too small to have a file or a row group for every core is dealt out first.
+    def spread(self, rows: DataFrame, table: str, share: float = 1.0) -> DataFrame:
+        """Deal ``rows``, which are a ``share`` of ``table``, over the cores if its files would leave most idle.
+
+        Parquet splits only between row groups, and decoding costs far more than a shuffle. A table large
+        enough to have a file or a row group for every core is left as it is.
         """
-        messages, cores = self.read("bus_messages"), self.spark.sparkContext.defaultParallelism
-        files, size = Folder(self.spark, f"{self.data_dir}/bus_messages.parquet").usage()
-        tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-        return messages.repartition(tasks, "seq") if tasks >= 2 * max(files, size // _ROW_GROUP_BYTES, 1) else messages
+        files, size = Folder(self.spark, f"{self.data_dir}/{table}.parquet").usage()
+        readers = max(1.0, share * max(files, size / _ROW_GROUP_BYTES))
+        tasks = min(self.spark.sparkContext.defaultParallelism, int(share * size / _MIN_BYTES_PER_TASK))
+        return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * readers else rows
 
     def read(self, table: str) -> DataFrame:
         """One table with its declared schema."""
@@ -67,4 +71,4 @@ class OperationalTables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The braces make the path a pattern, which unlike a plain path may also name a single file.
-        return with_common_names(reader.parquet(f"{self.data_dir}/{{{table}.parquet}}"), table)
+        return self.spread(with_common_names(reader.parquet(f"{self.data_dir}/{{{table}.parquet}}"), table), table)

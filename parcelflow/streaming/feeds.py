@@ -88,8 +88,8 @@ class Replay:
         shares = [n / self.instalments for n in range(self.instalments + 1)]
         lowest, *ends = log.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or (0, 0)
         for number, (after, end) in enumerate(pairwise([lowest - 1, *sorted(set(ends))]), start=len(earlier)):
-            draft = inbox.draft_name()
-            log.where((arrival > after) & (arrival <= end)).write.parquet(f"{inbox.path}/{draft}")
+            draft, instalment = inbox.draft_name(), log.where((arrival > after) & (arrival <= end))
+            tables.spread(instalment, table, 1 / self.instalments).write.parquet(f"{inbox.path}/{draft}")
             inbox.publish(draft, f"instalment-{number:06d}")
             yield Run(spark.readStream.schema(log.schema).parquet(delivered), _trigger(None))
 

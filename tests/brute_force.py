@@ -206,7 +206,8 @@ def _check_rolling_duration_predictions(rows, data_dir):
 
 
 def _check_duration_model_backtest(rows, data_dir):
-    tested = [row for row in _rolling(data_dir) if row["method"] == "model" and row["actual_duration_hours"] is not None]
+    delivered = [row for row in _rolling(data_dir) if row["actual_duration_hours"] is not None]
+    tested = [row for row in delivered if row["method"] == "model"]
     expected = []
     for (month, service), group in grouped(tested, "order_month", "service_type").items():
         expected.append(dict(order_month=month, service_type=service, measured=len(group)))
@@ -306,9 +307,11 @@ def verifiable(name: str) -> bool:
     return name in CHECKS or name in statement_names()
 
 
-def verify(name: str, result: DataFrame, data_dir: str) -> None:
-    """Assert that ``result`` is what the job ``name`` must return for the tables in ``data_dir``."""
+def verify(name: str, result: DataFrame, data_dir: str) -> list[dict]:
+    """Assert that ``result`` is what the job ``name`` must return for the tables in ``data_dir``; return its rows."""
+    rows = rows_of(result)
     if name in CHECKS:
-        CHECKS[name](rows_of(result), data_dir)
+        CHECKS[name](rows, data_dir)
     else:
-        assert_same_rows(result, stated(data_dir, name))
+        assert_same_rows(rows, stated(data_dir, name))
+    return rows

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -12,10 +13,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from parcelflow.plans.maintenance import read_table
 from parcelflow.sources.schemas import OPERATIONAL_SCHEMAS
 from parcelflow.sql import statement
 
@@ -60,10 +63,11 @@ def order(awb: str, **changes: object) -> dict:
             name=party, phone="0800", email=f"{party}@shop.example", address="Jl. Uji 1", city=city, lat=lat, lng=lng
         ).items()
     }
-    parcel = dict(package_length=30.0, package_width=20.0, package_height=10.0, package_weight=2.5)
+    size = dict(package_length=30.0, package_width=20.0, package_height=10.0)
+    weights = dict(package_weight=2.5, volumetric_weight=9.0)
     terms = dict(service_type="EXPRESS", has_insurance=True, has_packing=False, tarif_total=25000.0)
-    rest = dict(volumetric_weight=9.0, distance=150.5, eta="2 Hours", status="CREATED", created_at=START)
-    return {"awb": awb, **parties, **parcel, **terms, **rest, **changes}
+    rest = dict(distance=150.5, eta="2 Hours", status="CREATED", created_at=START)
+    return {"awb": awb, **parties, **size, **weights, **terms, **rest, **changes}
 
 
 def courier(courier_id: str, zone: str = "Bandung", status: str = "AVAILABLE", vehicle: str = "MOTORCYCLE") -> tuple:
@@ -143,3 +147,28 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def running_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[Callable[..., None]]:
+    """For a module fixture: start ``check`` for the parameters of each selected test that uses the fixture.
+
+    One small Spark job leaves most cores idle, so several cases run at a time. The fixture's value takes a
+    test's parameters, waits for that case and raises what it raised.
+    """
+    users = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in users if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    started = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+    yield lambda **case: started[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)
+
+
+def stored(spark: SparkSession, output_dir: str | Path, name: str) -> DataFrame:
+    """A table in a job's output folder."""
+    return read_table(spark, str(output_dir), table=name)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
