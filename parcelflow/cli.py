@@ -30,7 +30,7 @@ _OPTIONS = {
     "tariff": ("--tariff", {"type": _tariff, "help": "JSON object with the price list fields to change"}),
     "database_url": ("--database-url", {"help": "JDBC URL of the target database"}),
     "horizon": ("--horizon", {"help": "forget ids, and drop rows, older than this, e.g. '30 days'"}),
-    "table": ("--table", {"required": True, "help": "name of the table, as list_tables shows it"}),
+    "table": ("--table", {"help": "name of the table, as list_tables shows it"}),
 }
 
 
@@ -52,6 +52,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job, offering the options that this job takes."""
     parser = argparse.ArgumentParser(prog="parcelflow", description="Run a parcel logistics job on Spark.")
+    parser.set_defaults(kafka=None, replay=None, files=False, follow=None)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
         parameters, description = inspect.signature(job).parameters, inspect.getdoc(job)
@@ -59,41 +60,46 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--input", dest="data_dir", required=True, help="folder of the input tables")
         command.add_argument("--result", help="new folder for the result as Parquet (default: show some rows)")
-        for parameter, (flag, details) in _OPTIONS.items():
-            if parameter in parameters:
-                command.add_argument(flag, dest=parameter, **details)
+        for parameter in parameters.values():
+            if parameter.name in _OPTIONS:
+                flag, details = _OPTIONS[parameter.name]
+                needed = {"required": parameter.default is parameter.empty}
+                command.add_argument(flag, dest=parameter.name, **needed | details)
         if "feed" in parameters:
-            _add_feed_options(command)
+            source = command.add_mutually_exclusive_group()
+            source.add_argument("--files", action="store_true", help="read the input's files, oldest first")
+            source.add_argument("--replay", type=int, metavar="N", help="replay the input in N batches, by arrival")
+            source.add_argument("--kafka", metavar="SERVERS", help="read the bus from these Kafka brokers")
+            command.add_argument("--follow", metavar="INTERVAL", help="keep polling for input, e.g. every '5 seconds'")
+        if "bus" in parameters:
+            command.add_argument("--kafka", metavar="SERVERS", required=True, help="the Kafka brokers")
+        if "feed" in parameters or "bus" in parameters:
+            command.add_argument("--topic-prefix", default="", help="what precedes each topic's name on Kafka")
     return parser
 
 
-def _add_feed_options(command: argparse.ArgumentParser) -> None:
-    source = command.add_mutually_exclusive_group()
-    source.add_argument("--replay", type=int, metavar="N", help="replay the input in N batches, in arrival order")
-    source.add_argument("--kafka", metavar="SERVERS", help="read the bus from these Kafka brokers")
-    command.add_argument("--topic-prefix", default="", help="what precedes order, shipping and tracking on Kafka")
-    command.add_argument("--follow", metavar="INTERVAL", help="keep polling for input, e.g. every '5 seconds'")
+def _bus(arguments: argparse.Namespace) -> KafkaBus | None:
+    if not arguments.kafka:
+        return None
+    return KafkaBus(arguments.kafka, {topic: arguments.topic_prefix + topic for topic in TOPICS})
 
 
 def _feed(arguments: argparse.Namespace) -> Feed | None:
     if arguments.kafka:
-        names = {topic: arguments.topic_prefix + topic for topic in TOPICS}
-        return Kafka(KafkaBus(arguments.kafka, names), arguments.follow)
+        return Kafka(_bus(arguments), arguments.follow)
     if arguments.replay:
         return Replay(arguments.replay)
-    return Files(arguments.follow) if arguments.follow else None
+    return Files(arguments.follow) if arguments.files or arguments.follow else None
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
-    parameters = inspect.signature(arguments.job).parameters
-    if "feed" in parameters:
-        if arguments.replay and arguments.follow:
-            parser.error("a replay ends with its input, so it cannot be followed")
-        arguments.feed = _feed(arguments)
-    options = {name: value for name, value in vars(arguments).items() if name in parameters and value is not None}
+    if arguments.replay and arguments.follow:
+        parser.error("a replay ends with its input, so it cannot be followed")
+    given = vars(arguments) | {"bus": _bus(arguments), "feed": _feed(arguments)}
+    options = {name: given[name] for name in inspect.signature(arguments.job).parameters if given.get(name) is not None}
     result = arguments.job(build_session(f"parcelflow {arguments.job.__name__}"), **options)
     if arguments.result:
         result.write.parquet(arguments.result)

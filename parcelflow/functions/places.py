@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,16 +36,15 @@ GAZETTEER = {
 }
 
 
-def city_code(city: ColumnOrName) -> Column:
+def city_code(city: ColumnOrName, codes: Mapping[str, str] = CITY_CODES) -> Column:
     """Three characters for a city: its listed code, else its first three, else the home city's code."""
     name = F.upper(city)
     unlisted = F.when(F.length(name) >= 3, F.substring(name, 1, 3)).otherwise(CITY_CODES[HOME_CITY])
-    return look_up(name, CITY_CODES, unlisted)
+    return look_up(name, codes, unlisted)
 
 
-@cache
-def location(city: str) -> Column:
-    """A struct of the four ``LOCATION_LEVELS`` for the named column, which holds cities as customers type them.
+def location(city: ColumnOrName, gazetteer: Mapping[str, tuple[str, ...]] = GAZETTEER) -> Column:
+    """A struct of the four ``LOCATION_LEVELS`` for a city as customers type it.
 
     A city outside the gazetteer keeps its own spelling, titled 'Kota' (city) if it is not yet. It lies in
     the home province if it mentions the home city or its code.
@@ -59,7 +58,7 @@ def location(city: str) -> Column:
         UNKNOWN,
         UNKNOWN,
     )
-    return look_up(form, {known: _levels(*levels) for known, levels in GAZETTEER.items()}, unlisted)
+    return look_up(form, {known: _levels(*levels) for known, levels in gazetteer.items()}, unlisted)
 
 
 def _levels(*values: Column | str) -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import named
 from parcelflow.operators import greedy
-from parcelflow.operators.matching import match_closest_pairs, per_heat, serve_in_order
+from parcelflow.operators.matching import SMALLEST_ID, match_closest_pairs, serve_in_order
 from parcelflow.operators.nearest import nearest_join
 from parcelflow.operators.positions import latest_positions, with_fix
 from parcelflow.operators.roster import courier_roster, free_spells, initial_roster, roster_changes
@@ -56,11 +58,8 @@ def auto_dispatch(pickups: DataFrame, couriers: DataFrame) -> DataFrame:
 def replay_dispatch(calls: DataFrame, couriers: DataFrame) -> DataFrame:
     """Serve each pickup with the smallest id that is free in its zone at that point of the call log."""
     pickups = pickup_requests(calls)
-    served = serve_in_order(
-        pickups.where("awb <> ''").selectExpr("zone", "call_id", "1 AS load"),
-        free_spells(couriers, roster_changes(calls)),
-        lambda waiting, spells: per_heat(waiting, spells, greedy.serve_calls, greedy.SERVED_SCHEMA),
-    )
+    waiting = pickups.where("awb <> ''").selectExpr("zone", "call_id", "1 AS load")
+    served = serve_in_order(waiting, materialize(free_spells(couriers, roster_changes(calls))))
     return _outcomes(pickups.join(served.select("call_id", "courier_id"), "call_id", "left"))
 
 
@@ -74,13 +73,12 @@ def replay_nearest_dispatch(calls: DataFrame, couriers: DataFrame, orders: DataF
     spells = materialize(free_spells(couriers, roster_changes(calls)))
     sightings = materialize(_sightings(pings, spells, located))
 
-    def play(waiting: DataFrame, offered: DataFrame) -> DataFrame:
-        seen = _sightings_during(sightings, waiting, offered)
-        offers = offered.unionByName(seen, allowMissingColumns=True)
-        return per_heat(waiting, offers, greedy.serve_calls_by_distance, greedy.SERVED_SCHEMA)
+    def with_sightings(waiting: DataFrame, offered: DataFrame) -> DataFrame:
+        return offered.unionByName(_sightings_during(sightings, waiting, offered), allowMissingColumns=True)
 
+    nearest_first = replace(SMALLEST_ID, match=greedy.serve_by_distance, equip=with_sightings)
     loads = sightings.groupBy("call_id").agg(*named(load=f"1 + count(*) DIV {_SIGHTINGS_PER_LOAD}"))
-    served = serve_in_order(located.join(loads, "call_id", "left").fillna({"load": 1}), spells, play)
+    served = serve_in_order(located.join(loads, "call_id", "left").fillna({"load": 1}), spells, nearest_first)
     return _outcomes(pickups.join(served.select("call_id", "courier_id", "distance_m"), "call_id", "left"))
 
 

@@ -26,11 +26,18 @@ PAIRED_SCHEMA = "call_id bigint, zone string, courier_id string, distance_m bigi
 _RADIUS_M = 1000 * EARTH_RADIUS_KM
 
 
-def serve_calls(pickups: pa.Table, spells: pa.Table, sightings: pa.Table | None = None) -> pa.Table:
-    """Give each pickup, in call order, an open and unused spell.
+def serve_by_id(pickups: pa.Table, spells: pa.Table) -> pa.Table:
+    """Give each pickup, in call order, the open and unused spell of the smallest courier id."""
+    return _serve(pickups, spells, None)
 
-    It takes the nearest courier among those that ``sightings`` locate, and failing that the smallest id.
-    """
+
+def serve_by_distance(pickups: pa.Table, offers: pa.Table) -> pa.Table:
+    """As ``serve_by_id``, but prefer the nearest courier. The ``offers`` with a ``seen_at`` are positions."""
+    seen = pc.is_valid(offers["seen_at"])
+    return _serve(pickups, offers.filter(pc.invert(seen)), offers.filter(seen))
+
+
+def _serve(pickups: pa.Table, spells: pa.Table, sightings: pa.Table | None) -> pa.Table:
     pickups = pickups.sort_by("call_id")
     ids = pc.unique(spells["courier_id"]).sort()
     owners = pc.index_in(spells["courier_id"], ids).to_pylist()
@@ -65,12 +72,6 @@ def serve_calls(pickups: pa.Table, spells: pa.Table, sightings: pa.Table | None
     return _as_table(matches, pickups, spells.select(["zone", "courier_id", "free_from"]))
 
 
-def serve_calls_by_distance(pickups: pa.Table, offers: pa.Table) -> pa.Table:
-    """``serve_calls`` for spells and sightings that arrive as one table, the latter with a ``seen_at``."""
-    seen = pc.is_valid(offers["seen_at"])
-    return serve_calls(pickups, offers.filter(pc.invert(seen)), offers.filter(seen))
-
-
 def pair_closest(pickups: pa.Table, couriers: pa.Table) -> pa.Table:
     """Repeatedly match the closest remaining pair; ties go to the smaller call id, then courier id.
 

@@ -1,66 +1,75 @@
 """Exact greedy matching of pickups with couriers, in tasks of bounded size.
 
-Zones are independent, and one with at most ``spark.parcelflow.matchRows`` rows per side is matched in one
-task. A larger zone is taken in several passes, which rest on one property of greedy matching: a candidate who
-stays unmatched among some of its rivals also stays unmatched among all of them. So a large side can be split
-into *heats* that each meet the whole small side, and only the winners go on.
+Zones are independent, and one with at most ``spark.parcelflow.matchRows`` rows per side is matched in one task. A
+larger zone is taken in several passes, which rest on one property of greedy matching: a candidate who stays
+unmatched among some of its rivals also stays unmatched among all of them. So a large side can be split into
+*heats* that each meet the whole small side, and only the winners go on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 from itertools import cycle
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import named
 from parcelflow.operators import greedy
 from parcelflow.operators.nearest import nearest_join
 from parcelflow.operators.skew import in_order, join_skewed
-from parcelflow.session import match_rows
+from parcelflow.session import match_rows, shuffle_partitions
 from parcelflow.sources.files import materialize
 
-# Matches pickups with couriers within each ``zone`` and ``heat``.
-Play = Callable[[DataFrame, DataFrame], DataFrame]
-
-_SPELL_KEY = ["courier_id", "free_from"]
+_MIN_ROWS_PER_TASK = 5000
 _PAIR_ORDER = ["distance_m", "call_id", "courier_id"]
 
 
-def per_heat(pickups: DataFrame, couriers: DataFrame, match: Callable, schema: str) -> DataFrame:
-    """Run one of the ``greedy`` functions on each zone and heat."""
-    # An explicit number, because adaptive execution would merge these small but slow partitions into one.
-    tasks = int(pickups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+@dataclass(frozen=True)
+class Rule:
+    """How the pickups of a heat choose among its couriers.
+
+    ``match`` is one of the ``greedy`` functions and ``schema`` that of its result. ``courier_key`` identifies a row
+    of the courier side. ``equip`` takes both sides, and may add rows that ``match`` needs to the courier side.
+    """
+
+    match: Callable[[pa.Table, pa.Table], pa.Table]
+    schema: str
+    courier_key: list[str]
+    equip: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+
+
+SMALLEST_ID = Rule(greedy.serve_by_id, greedy.SERVED_SCHEMA, ["courier_id", "free_from"])
+_CLOSEST_PAIR = Rule(greedy.pair_closest, greedy.PAIRED_SCHEMA, ["courier_id"])
+
 
-    def grouped(rows: DataFrame):
-        fresh = rows.selectExpr(*(f"{name} AS {name}" for name in rows.columns))
-        return fresh.repartition(tasks, "zone", "heat").groupBy("zone", "heat")
+class _Extent(NamedTuple):
+    """The rows in all zones, and the most rows that any zone has on one side."""
 
-    return grouped(pickups).cogroup(grouped(couriers)).applyInArrow(lambda left, right: match(left, right), schema)
+    total: int
+    larger_side: int
 
 
-def serve_in_order(pickups: DataFrame, spells: DataFrame, play: Play) -> DataFrame:
-    """Let pickups take ``free_spells`` in call order, as ``play`` chooses. A pickup counts as ``load`` rows.
+def serve_in_order(pickups: DataFrame, spells: DataFrame, rule: Rule = SMALLEST_ID) -> DataFrame:
+    """Let pickups take from a materialized table of ``free_spells`` in call order. A pickup counts as ``load`` rows.
 
-    A call depends on all earlier ones of its zone, so the calls of a large zone are cut into chapters that
-    follow one another. Only the spells that are still open and unused are handed on, through a table.
+    A call depends on all earlier ones of its zone, so the calls of a large zone are cut into chapters that follow
+    one another. Only the spells that are still open and unused are handed on, through a table.
     """
-    limit = match_rows(pickups.sparkSession)
-    if _zone_sizes(pickups, spells, "load").where(F.greatest("pickups", "couriers") > limit).isEmpty():
-        return _final(pickups, spells, play)
+    limit, extent = match_rows(pickups.sparkSession), _extent(_zone_sizes(pickups, spells, "load"))
+    if extent.larger_side <= limit:
+        return _play(_in_one_heat(pickups), _in_one_heat(spells), rule, extent)
 
-    chapter_size = limit // 2
-    weighed = pickups.withColumn("load", F.least("load", F.lit(chapter_size)))
-    summed = in_order(weighed, ["zone"], ["call_id"]).running_sum("total", "load").rows
-    pickups = materialize(summed.withColumn("chapter", F.expr(f"(total - load) DIV {chapter_size}")).drop("total"))
+    pickups = materialize(_with_chapters(pickups, limit // 2))
     chapters = materialize(
         pickups.groupBy("zone", "chapter")
         .agg(*named(first_call="min(call_id)", last_call="max(call_id)"))
         .selectExpr("*", "lag(last_call) OVER (PARTITION BY zone ORDER BY chapter) AS call_before")
     )
-    spells = materialize(spells)
     unused, served = spells.limit(0), []
     for chapter in range((chapters.agg(F.max("chapter")).first()[0] or 0) + 1):
         current = F.col("chapter") == chapter
@@ -71,11 +80,17 @@ def serve_in_order(pickups: DataFrame, spells: DataFrame, play: Play) -> DataFra
             .where("handed_on OR call_before IS NULL OR free_from > call_before")
             .select(*spells.columns)
         )
-        served.append(materialize(_knock_out(pickups.where(current), offers, _SPELL_KEY, play)))
-        unused = offers.join(served[-1], _SPELL_KEY, "left_anti")
+        served.append(materialize(_knock_out(pickups.where(current), offers, rule)))
+        unused = offers.join(served[-1], rule.courier_key, "left_anti")
     return reduce(DataFrame.union, served)
 
 
+def _with_chapters(pickups: DataFrame, size: int) -> DataFrame:
+    weighed = pickups.withColumn("load", F.least("load", F.lit(size)))
+    summed = in_order(weighed, ["zone"], ["call_id"]).running_sum("total", "load").rows
+    return summed.withColumn("chapter", F.expr(f"(total - load) DIV {size}")).drop("total")
+
+
 def match_closest_pairs(pickups: DataFrame, couriers: DataFrame) -> DataFrame:
     """The result of repeatedly matching the closest pickup and courier of a zone and removing both.
 
@@ -84,85 +99,88 @@ def match_closest_pairs(pickups: DataFrame, couriers: DataFrame) -> DataFrame:
     limit = match_rows(pickups.sparkSession)
     pickups, couriers, paired = materialize(pickups), materialize(couriers), []
     for pickups_lead in cycle((False, True)):
-        sizes = _zone_sizes(pickups, couriers).where(F.greatest("pickups", "couriers") > limit)
-        smaller_side = sizes.agg(F.max(F.least("pickups", "couriers"))).first()[0]
-        if smaller_side is None:
-            paired.append(_final(pickups, couriers, _pair_closest))
-            break
-        if smaller_side <= limit // 2:
-            paired.append(_knock_out(pickups, couriers, ["courier_id"], _pair_closest))
+        sizes = _zone_sizes(pickups, couriers)
+        crowded = sizes.where(f"greatest(pickups, couriers) > {limit} AND least(pickups, couriers) > {limit // 2}")
+        if crowded.isEmpty():
             break
-        crowded = materialize(sizes.where(F.least("pickups", "couriers") > limit // 2).select("zone"))
-        sides = (join_skewed(side, crowded, "zone", "left_semi") for side in (pickups, couriers))
+        zones = materialize(crowded.select("zone"))
+        sides = (join_skewed(side, zones, "zone", "left_semi") for side in (pickups, couriers))
         paired.append(materialize(_certain_pairs(*sides, pickups_lead, limit // 2)))
         pickups = materialize(pickups.join(paired[-1], "call_id", "left_anti"))
         couriers = materialize(couriers.join(paired[-1], "courier_id", "left_anti"))
-    return reduce(DataFrame.unionByName, paired)
-
-
-def _pair_closest(pickups: DataFrame, couriers: DataFrame) -> DataFrame:
-    return per_heat(pickups, couriers, greedy.pair_closest, greedy.PAIRED_SCHEMA)
+    return reduce(DataFrame.unionByName, paired, _knock_out(pickups, couriers, _CLOSEST_PAIR))
 
 
 def _certain_pairs(pickups: DataFrame, couriers: DataFrame, pickups_lead: bool, front_size: int) -> DataFrame:
     """Pairs that belong to the greedy matching whatever the rest does; at least one in each zone.
 
-    Mutual nearest neighbours do, and they are most pairs where the sides are mixed. Where they are not, as
-    around one big merchant, the front of one side is matched alone: the ``front_size`` rows that are nearest
-    to the other side. Its pairs are certain as long as they beat the best pair of the first row left out.
+    Mutual nearest neighbours do, and they are most pairs where the sides are mixed. Where they are not, as around
+    one big merchant, the front of one side is matched alone: the ``front_size`` rows that are nearest to the other
+    side. Its pairs are certain as long as they beat the best pair of the first row left out.
     """
     pair = ["zone", *_PAIR_ORDER]
     from_pickups = materialize(nearest_join(pickups, couriers, "courier_id"))
     from_couriers = materialize(nearest_join(couriers, pickups, "call_id"))
+    mutual = from_pickups.select(*pair).join(from_couriers, ["call_id", "courier_id"], "left_semi")
+
     ranked = in_order(from_pickups if pickups_lead else from_couriers, ["zone"], _PAIR_ORDER).numbered("place").rows
     ranked = materialize(ranked.where(F.col("place") <= front_size + 1))
     front = ranked.where(F.col("place") <= front_size)
     sides = (front.select(*pickups.columns), couriers) if pickups_lead else (pickups, front.select(*couriers.columns))
     rivals = ranked.where(F.col("place") > front_size).select("zone", F.struct(*_PAIR_ORDER).alias("rival"))
-    unrivalled = join_skewed(_knock_out(*sides, ["courier_id"], _pair_closest), rivals, "zone").where(
-        F.struct(*_PAIR_ORDER) < F.col("rival")
-    )
-    mutual = from_pickups.select(*pair).join(from_couriers, ["call_id", "courier_id"], "left_semi")
+    contested = join_skewed(_knock_out(*sides, _CLOSEST_PAIR), rivals, "zone")
+    unrivalled = contested.where(F.struct(*_PAIR_ORDER) < F.col("rival"))
     return unrivalled.select(*pair).unionByName(mutual).dropDuplicates(["call_id"])
 
 
-def _knock_out(pickups: DataFrame, couriers: DataFrame, courier_key: Sequence[str], play: Play) -> DataFrame:
-    """Match zones that have at most half the row limit on one side. Each set of heats halves the other."""
+def _knock_out(pickups: DataFrame, couriers: DataFrame, rule: Rule) -> DataFrame:
+    """Match zones that fit a task or have at most half the limit on one side. Each set of heats halves the other."""
     limit = match_rows(pickups.sparkSession)
-    while True:
-        heats = materialize(
-            _zone_sizes(pickups, couriers)
-            .where("pickups > 0 AND couriers > 0")
-            .selectExpr("zone", f"ceil(pickups / {limit}) AS pickups", f"ceil(couriers / {limit}) AS couriers")
-        )
-        seated_pickups = _seat(pickups, ["call_id"], heats.selectExpr("zone", "pickups AS own", "couriers AS other"))
-        seated_couriers = _seat(couriers, courier_key, heats.selectExpr("zone", "couriers AS own", "pickups AS other"))
-        matches = play(seated_pickups, seated_couriers)
-        if heats.where("pickups > 1 OR couriers > 1").isEmpty():
-            return matches
-        winners = materialize(matches)
-        pickups = _advance(pickups, ["call_id"], heats.where("pickups = 1"), winners)
-        couriers = _advance(couriers, courier_key, heats.where("couriers = 1"), winners)
-
-
-def _seat(rows: DataFrame, key: Sequence[str], heats: DataFrame) -> DataFrame:
+    while (extent := _extent(sizes := _zone_sizes(pickups, couriers))).larger_side > limit:
+        counts = (f"ceil({side} / {limit}) AS {side}" for side in ("pickups", "couriers"))
+        heats = materialize(sizes.where("pickups > 0 AND couriers > 0").selectExpr("zone", *counts))
+        pickup_heats = heats.selectExpr("zone", "pickups AS own", "couriers AS other")
+        courier_heats = heats.selectExpr("zone", "couriers AS own", "pickups AS other")
+        seated = _seat(pickups, ["call_id"], pickup_heats), _seat(couriers, rule.courier_key, courier_heats)
+        winners = materialize(_play(*seated, rule, extent))
+        pickups = _advance(pickups, ["call_id"], pickup_heats, winners)
+        couriers = _advance(couriers, rule.courier_key, courier_heats, winners)
+    return _play(_in_one_heat(pickups), _in_one_heat(couriers), rule, extent)
+
+
+def _seat(rows: DataFrame, key: list[str], heats: DataFrame) -> DataFrame:
     """Deal a side into its ``own`` number of heats, or enter it in each heat of the ``other`` side."""
     heat = f"explode(if(own > 1, array(pmod(xxhash64({', '.join(key)}), own)), sequence(0L, other - 1))) AS heat"
     return join_skewed(rows, heats, "zone").selectExpr(*rows.columns, heat)
 
 
-def _advance(rows: DataFrame, key: Sequence[str], undivided: DataFrame, winners: DataFrame) -> DataFrame:
+def _in_one_heat(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "0L AS heat")
+
+
+def _advance(rows: DataFrame, key: list[str], heats: DataFrame, winners: DataFrame) -> DataFrame:
     """The rows that go on: the winners, and all rows of the zones in which this side was not divided."""
-    zones = undivided.select("zone")
-    through = join_skewed(rows, zones, "zone", "left_anti").join(winners.select(*key), list(key), "left_semi")
-    return materialize(join_skewed(rows, zones, "zone", "left_semi").unionByName(through))
+    judged = join_skewed(rows, heats, "zone").join(winners.selectExpr(*key, "true AS won").distinct(), key, "left")
+    return materialize(judged.where("won OR own = 1").select(*rows.columns))
+
 
+def _play(pickups: DataFrame, couriers: DataFrame, rule: Rule, extent: _Extent) -> DataFrame:
+    """Run the rule on each zone and heat."""
+    # Adaptive execution sizes tasks by their bytes, and would put these small but slow groups into a single one.
+    tasks = min(shuffle_partitions(pickups.sparkSession), 1 + extent.total // _MIN_ROWS_PER_TASK)
 
-def _final(pickups: DataFrame, couriers: DataFrame, play: Play) -> DataFrame:
-    return play(pickups.selectExpr("*", "0L AS heat"), couriers.selectExpr("*", "0L AS heat"))
+    def by_heat(rows: DataFrame) -> GroupedData:
+        return rows.toDF(*rows.columns).repartition(tasks, "zone", "heat").groupBy("zone", "heat")
+
+    offers = rule.equip(pickups, couriers) if rule.equip else couriers
+    return by_heat(pickups).cogroup(by_heat(offers)).applyInArrow(rule.match, rule.schema)
 
 
 def _zone_sizes(pickups: DataFrame, couriers: DataFrame, pickup_weight: str = "1") -> DataFrame:
     sides = pickups.selectExpr("zone", f"{pickup_weight} AS pickups", "0 AS couriers")
     sides = sides.union(couriers.selectExpr("zone", "0", "1"))
     return sides.groupBy("zone").agg(*named(pickups="sum(pickups)", couriers="sum(couriers)"))
+
+
+def _extent(sizes: DataFrame) -> _Extent:
+    return _Extent(*sizes.selectExpr("sum(pickups + couriers)", "max(greatest(pickups, couriers))").fillna(0).first())

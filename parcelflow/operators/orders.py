@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from parcelflow.functions.columns import named
 from parcelflow.functions.places import city_code
 from parcelflow.functions.promises import after_stated_duration, stated_time
-from parcelflow.functions.tariff import CURRENT_TARIFF, Tariff
 from parcelflow.functions.times import compact_time
-from parcelflow.operators.pricing import price_requests
 from parcelflow.operators.skew import in_order, join_skewed
 
 # A waybill is a prefix (city code and yyMMddHHmmss) and a serial number of four base-36 digits.
@@ -19,34 +17,30 @@ SERIAL_DIGITS = 4
 SERIALS_PER_PREFIX = 36**SERIAL_DIGITS
 
 
-def create_orders(requests: DataFrame, issued: DataFrame, tariff: Tariff = CURRENT_TARIFF) -> DataFrame:
-    """One order per distinct request, with its ``request_id``. No waybill is among the ``issued`` ones."""
-    priced = price_requests(requests, tariff).withColumn("status", F.lit("Shipment Created"))
-    return assign_waybills(priced, issued)
+def create_orders(priced: DataFrame, issued: DataFrame) -> DataFrame:
+    """One order for each row of ``price_requests``. No waybill is among the ``issued`` ones."""
+    return assign_waybills(priced, issued).withColumn("status", F.lit("Shipment Created"))
 
 
 def assign_waybills(orders: DataFrame, issued: DataFrame) -> DataFrame:
     """Add ``awb_prefix`` and ``awb``: in request order, the lowest serials of each prefix not ``issued`` yet.
 
     The n-th free serial is n plus the number of issued serials that have at most n free ones below them. So
-    sorting orders and issued waybills together finds it in one shuffle, and no draw can collide. A window
-    per prefix is safe here because the waybill format limits its size.
+    sorting orders and issued waybills together finds it, and unlike a random draw it cannot collide. A window per
+    prefix is safe here because the waybill format limits its size.
     """
     prefix = F.concat(city_code("sender_city"), F.substring(compact_time("created_at"), 3, 12))
-    taken = issued.where(F.col("awb").rlike(rf"(?s)\A.{{{PREFIX_LENGTH}}}[0-9A-Z]{{{SERIAL_DIGITS}}}\z")).selectExpr(
-        f"left(awb, {PREFIX_LENGTH}) AS awb_prefix",
-        f"cast(conv(right(awb, {SERIAL_DIGITS}), 36, 10) AS int) AS _taken",
-    )
-    claims = orders.withColumn("awb_prefix", prefix).unionByName(taken, allowMissingColumns=True)
-    is_order = F.isnull("_taken")
+    prefixed = orders.withColumn("awb_prefix", prefix)
+    taken = _issued_serials(issued).join(prefixed.select("awb_prefix"), "awb_prefix", "left_semi")
+    claims = prefixed.unionByName(taken, allowMissingColumns=True).repartition("awb_prefix")
+
+    is_order, nth = F.isnull("_taken"), F.col("_nth")
     own_kind = Window.partitionBy("awb_prefix", is_order).orderBy(F.coalesce("_taken", "request_id"))
-    free_below = F.when(is_order, F.col("_nth")).otherwise(F.col("_taken") - F.col("_nth"))
+    free_below = F.when(is_order, nth).otherwise(F.col("_taken") - nth)
     so_far = Window.partitionBy("awb_prefix").orderBy(free_below, is_order).rowsBetween(Window.unboundedPreceding, 0)
-    skipped = F.max(F.when(is_order, 0).otherwise(F.col("_nth") + 1)).over(so_far)
     numbered = (
-        claims.repartition("awb_prefix")
-        .withColumn("_nth", F.dense_rank().over(own_kind) - 1)
-        .withColumn("_serial", F.col("_nth") + skipped)
+        claims.withColumn("_nth", F.dense_rank().over(own_kind) - 1)
+        .withColumn("_serial", nth + F.max(F.when(is_order, 0).otherwise(nth + 1)).over(so_far))
         .where(is_order)
     )
     awb = f"""if(_serial < {SERIALS_PER_PREFIX},
@@ -55,6 +49,14 @@ def assign_waybills(orders: DataFrame, issued: DataFrame) -> DataFrame:
     return numbered.withColumn("awb", F.expr(awb)).drop("_taken", "_nth", "_serial")
 
 
+def _issued_serials(issued: DataFrame) -> DataFrame:
+    """The prefix and serial of each waybill that has the current format; no other can collide with a new one."""
+    well_formed = issued.where(F.col("awb").rlike(rf"(?s)\A.{{{PREFIX_LENGTH}}}[0-9A-Z]{{{SERIAL_DIGITS}}}\z"))
+    return well_formed.selectExpr(
+        f"left(awb, {PREFIX_LENGTH}) AS awb_prefix", f"cast(conv(right(awb, {SERIAL_DIGITS}), 36, 10) AS int) AS _taken"
+    )
+
+
 def promised_times(orders: DataFrame) -> DataFrame:
     """Add the deadline ``promised_at`` that an order's ``eta`` text states, and the ``basis`` it was read on.
 

@@ -9,6 +9,8 @@ periods merge in any order. Whether an event came after the opening is checked o
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,13 +95,7 @@ def count_notifications(events: DataFrame, opened: DataFrame) -> DataFrame:
 
 def order_facts(orders: DataFrame) -> DataFrame:
     """Add what a shipment takes from its order alone: date, both locations, weights and predicted hours."""
-    located = heuristic_durations(orders).withColumns(
-        {
-            "date_key": date_key("created_at"),
-            "origin": location("sender_city"),
-            "destination": location("recipient_city"),
-        }
-    )
+    located = heuristic_durations(orders).withColumns(_date_and_locations())
     return located.selectExpr(
         "*",
         "origin.province AS origin_province",
@@ -109,6 +105,15 @@ def order_facts(orders: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _date_and_locations() -> dict[str, Column]:
+    return {
+        "date_key": date_key("created_at"),
+        "origin": location("sender_city"),
+        "destination": location("recipient_city"),
+    }
+
+
 def announced_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
     """The shipments with their ``order_facts`` only. Only the order topic is decoded for these."""
     return order_facts(orders.join(openings(events), "awb"))
@@ -121,7 +126,8 @@ def unannounced_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 def timed_shipments(events: DataFrame, orders: DataFrame) -> DataFrame:
     """The shipments with their ``order_facts`` and ``delivery_outcomes``, for which no courier is needed."""
-    relevant = events.where(f"topic = 'order' OR {IS_DELIVERY}").groupBy("awb")
+    # The first filter is implied by the second, but only it can be applied before decoding.
+    relevant = events.where("topic <> 'shipping'").where(f"topic = 'order' OR {IS_DELIVERY}").groupBy("awb")
     deliveries = relevant.agg(
         *named(
             opened_seq="min(if(topic = 'order', seq, NULL))",

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import ColumnOrName, as_column
-from parcelflow.session import slice_rows
+from parcelflow.session import shuffle_partitions, slice_rows
 
 _SAMPLES_PER_SLICE = 16
 _SLICES_PER_PARTITION = 8
+_HOT = "_hot"
 _SLICE = "_slice"
 
 
@@ -61,7 +62,7 @@ class OrderedRows:
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._evaluate().drop(_SLICE)
+        return self._evaluate().drop(_HOT, _SLICE)
 
     def where(self, condition: Column | str) -> OrderedRows:
         """Keep some rows; later functions see only those, without another shuffle."""
@@ -118,7 +119,7 @@ class OrderedRows:
         steps = {f"_carry_{step.name}": step for step in self._steps}
         slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
         carries = (
-            frame.where(F.isnotnull(_SLICE))
+            frame.where(_HOT)
             .groupBy(*group)
             .agg(*(step.summary.alias(carry) for carry, step in steps.items()))
             .withColumns({carry: step.across(carry, slices) for carry, step in steps.items()})
@@ -143,8 +144,10 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     if cuts is None:
         return OrderedRows(rows, tuple(keys), tuple(order), False)
     table, longest = cuts
-    sliced = rows.join(F.broadcast(table), list(keys), "left").withColumn(_SLICE, F.when(F.isnotnull("_cuts"), 0))
+    joined = rows.join(F.broadcast(table), list(keys), "left")
+    sliced = joined.selectExpr("*", f"_cuts IS NOT NULL AS {_HOT}", f"0 AS {_SLICE}")
     # A binary search for the number of cut points before the row, unrolled so that it stays in generated code.
+    # Never filter on its result: Catalyst would inline the steps, which doubles the expression with each of them.
     for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
         passed = f"get(_cuts, {_SLICE} + {step - 1}) < struct({', '.join(order)})"
         sliced = sliced.withColumn(_SLICE, F.expr(f"{_SLICE} + if({passed}, {step}, 0)"))
@@ -159,7 +162,7 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
     spark = rows.sparkSession
     share = min(1.0, _SAMPLES_PER_SLICE / slice_rows(spark))
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows(spark))
-    sample_limit = samples_per_slice * _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sample_limit = samples_per_slice * _SLICES_PER_PARTITION * shuffle_partitions(spark)
     # Unlike a random draw, a hash is pushed down to the scan and repeats after a task is lost.
     draw = f"xxhash64({', '.join([*keys, *order])}) / pow(2, 64) + 0.5 AS _draw"
     sample = rows.selectExpr(*keys, *order, draw).where(F.col("_draw") <= share).persist()

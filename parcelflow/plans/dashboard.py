@@ -48,12 +48,12 @@ def notification_totals(spark: SparkSession, data_dir: str, *, star_dir: str | N
 
 def driver_averages(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Average courier earnings and rating over the shipments that have a courier."""
-    return dashboard.driver_averages(ShipmentViews(spark, data_dir, star_dir).staffed())
+    return dashboard.driver_averages(ShipmentViews(spark, data_dir, star_dir).assigned())
 
 
 def active_drivers(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Count exactly the couriers who hold at least one shipment."""
-    return dashboard.active_drivers(ShipmentViews(spark, data_dir, star_dir).staffed())
+    return dashboard.active_drivers(ShipmentViews(spark, data_dir, star_dir).assigned())
 
 
 def monthly_volume(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:

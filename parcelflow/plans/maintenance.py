@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelflow.sources.files import Folder
 from parcelflow.sources.store import Store
 
 
@@ -29,3 +30,17 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         if len(store.parts(table)) > 1:
             store.compact(table)
     return list_tables(spark, data_dir)
+
+
+def list_unused_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the folders that failed, replaced or compacted loads left in a job's output folder.
+
+    Nothing is deleted. They can be removed once no job and no older reader is running.
+    """
+    store = Store(spark, data_dir)
+    paths = [
+        (f"{store.root}/{name}/{part}",)
+        for name, table in store.tables.items()
+        for part in sorted(set(Folder(spark, f"{store.root}/{name}").names()) - set(store.parts(table)))
+    ]
+    return spark.createDataFrame(paths, "path string")

@@ -40,7 +40,7 @@ def destination_volume(spark: SparkSession, data_dir: str, *, star_dir: str | No
 
 def driver_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Report courier earnings, ratings and head count by month and origin province."""
-    return reports.driver_report(ShipmentViews(spark, data_dir, star_dir).staffed())
+    return reports.driver_report(ShipmentViews(spark, data_dir, star_dir).assigned())
 
 
 def courier_payouts(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def courier_payouts(spark: SparkSession, data_dir: str, *, star_dir: str | None
 
 def approx_active_couriers(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Estimate the number of active couriers per day, per month and overall."""
-    return reports.approx_active_couriers(ShipmentViews(spark, data_dir, star_dir).staffed())
+    return reports.approx_active_couriers(ShipmentViews(spark, data_dir, star_dir).assigned())
 
 
 def hub_congestion_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import named
@@ -130,6 +130,14 @@ RELATIONS = (
 )
 
 
+def open_star(spark: SparkSession, star_dir: str) -> Store:
+    """The star that a load or stream keeps in ``star_dir``."""
+    store = Store(spark, star_dir)
+    if FACT_SHIPMENT.name not in store.tables:
+        raise ValueError(f"{star_dir} holds no star schema")
+    return store
+
+
 def create_star(store: Store) -> None:
     """Create the seven tables and fill the calendar, unless the star exists already."""
     if not store.parts(DIM_DATE):

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import shipments
 from parcelflow.operators.messages import normalize_events, usable_events
-from parcelflow.plans.star_tables import FACT_SHIPMENT, MESSAGE_LOG, resolved_shipments
+from parcelflow.plans.star_tables import MESSAGE_LOG, open_star, resolved_shipments
 from parcelflow.sources.files import materialize
 from parcelflow.sources.operational import OperationalTables
-from parcelflow.sources.store import Store
 
 
 class ShipmentViews:
@@ -23,29 +22,29 @@ class ShipmentViews:
         self, spark: SparkSession, data_dir: str, star_dir: str | None = None, *, decode_once: bool = False
     ) -> None:
         self.tables = OperationalTables(spark, data_dir)
-        self._star = Store(spark, star_dir) if star_dir else None
-        if self._star is None:
-            events = normalize_events(self.tables.messages)
-            self.events = materialize(events) if decode_once else events
-        elif FACT_SHIPMENT.name in self._star.tables:
+        self._star = open_star(spark, star_dir) if star_dir else None
+        if self._star:
             self.events = usable_events(self._star.read(MESSAGE_LOG))
         else:
-            raise ValueError(f"{star_dir} holds no star schema")
+            events = normalize_events(self.tables.messages)
+            self.events = materialize(events) if decode_once else events
 
     def announced(self) -> DataFrame:
         """Shipments with what their orders say, which takes only the order topic."""
         return self.complete() if self._star else shipments.announced_orders(self.events, self.tables.orders)
 
+    def assigned(self) -> DataFrame:
+        """Shipments with their date, origin and courier, which does not take the large tracking topic."""
+        states = self._states(self.events.where("topic <> 'tracking'"))
+        return states.select("awb", "date_key", "origin_province", "courier_id", "driver_earnings", "driver_rating")
+
     def timed(self) -> DataFrame:
-        """The same with delivery times."""
+        """The announced shipments with their delivery times."""
         return self.complete() if self._star else shipments.timed_shipments(self.events, self.tables.orders)
 
     def staffed(self) -> DataFrame:
         """The same with status and courier."""
-        if self._star:
-            return self.complete()
-        progress = shipments.waybill_progress(self.events, self.tables.couriers)
-        return shipments.shipment_states(progress, self.tables.orders)
+        return self._states(self.events)
 
     def placed(self) -> DataFrame:
         """The same with the last known hub."""
@@ -60,3 +59,8 @@ class ShipmentViews:
     def notifications(self) -> DataFrame:
         """The rows of the notification fact, with channel and event type."""
         return shipments.fact_notification(self.events)
+
+    def _states(self, events: DataFrame) -> DataFrame:
+        if self._star:
+            return self.complete()
+        return shipments.shipment_states(shipments.waybill_progress(events, self.tables.couriers), self.tables.orders)

@@ -44,6 +44,11 @@ def match_rows(spark: SparkSession) -> int:
     return max(2, int(spark.conf.get(MATCH_ROWS, "200000")))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process, so that they share its disk and memory."""
     master = spark.conf.get("spark.master")

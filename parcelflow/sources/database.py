@@ -30,7 +30,9 @@ _SQL_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
 }
 _DIGEST = "natural_key_digest"
-_LEDGER = "published_parts"
+
+# The database table that lists the stored parts which it has received.
+LEDGER = "published_parts"
 
 
 @dataclass(frozen=True)
@@ -110,14 +112,14 @@ class Database:
         with self._connect() as connection:
             existing = connection.table_names()
             statements = {r.table.name: r.create_statement() for r in relations}
-            statements[_LEDGER] = f"CREATE TABLE {_LEDGER} (part VARCHAR(255) NOT NULL PRIMARY KEY)"
+            statements[LEDGER] = f"CREATE TABLE {LEDGER} (part VARCHAR(255) NOT NULL PRIMARY KEY)"
             connection.transact(*(statement for name, statement in statements.items() if name not in existing))
-            published = {part for (part,) in connection.fetch(f"SELECT part FROM {_LEDGER}")}
+            published = {part for (part,) in connection.fetch(f"SELECT part FROM {LEDGER}")}
             for relation in relations:
                 name = relation.table.name
                 parts = [part for part in store.parts(relation.table) if f"{name}/{part}" not in published]
                 if parts:
-                    notes = [f"INSERT INTO {_LEDGER} VALUES ('{name}/{part}')" for part in parts]
+                    notes = [f"INSERT INTO {LEDGER} VALUES ('{name}/{part}')" for part in parts]
                     with self._staged(connection, relation, store.read_parts(relation.table, parts)) as stage:
                         connection.transact(relation.merge_statement(stage), *notes)
 

@@ -32,9 +32,10 @@ def read_export(spark: SparkSession, export_dir: str, table: str) -> tuple[DataF
     reader = spark.read.format(file_format).schema(f"{OPERATIONAL_SCHEMAS[table]}, {_RAW} string")
     reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=_RAW)
     if file_format == "csv":
-        # Spark reads a quoted '' as null while nullValue is ''. With a value that no text has, only
-        # the bare empty field is null.
-        reader = reader.options(header=True, multiLine=True, escape='"', enforceSchema=False, nullValue=uuid.uuid4().hex)
+        reader = reader.options(header=True, enforceSchema=False, multiLine=True, escape='"')
+        # Spark reads a quoted '' as null while nullValue is ''. With a value that no text has, only the bare empty
+        # field is null.
+        reader = reader.option("nullValue", uuid.uuid4().hex)
     records = reader.load(f"{export_dir}/{table}.{file_format}")
     columns = records.columns[:-1]
     unreadable = records.where(F.isnotnull(_RAW)).select(

@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from parcelflow.sources.files import Folder, scratch_folder
 
@@ -111,7 +111,13 @@ class Store:
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key the table does not hold yet."""
-        return rows.join(self.read(table), list(table.key), "left_anti") if self.parts(table) else rows
+        if not self.parts(table):
+            return rows
+        stored, leading = self.read(table), table.key[0]
+        if table.schema[leading].dataType == LongType():
+            # Log ids rise with time, so Parquet's statistics let this skip nearly all of a long history.
+            stored = stored.where(F.col(leading) >= rows.select(F.min(leading)).scalar())
+        return rows.join(stored, list(table.key), "left_anti")
 
     def seeded(self, table: Table, initial: DataFrame) -> DataFrame:
         """The stored rows, and the ``initial`` rows of keys not stored yet, which are marked ``is_new``."""

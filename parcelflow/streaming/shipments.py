@@ -129,8 +129,7 @@ def _watch_batch(load: Load, messages: DataFrame) -> None:
     waybills = events.select("awb").distinct()
     shipped = events.where("topic = 'shipping'").select("awb", "received_at")
     before = load.cache(store.read(WATCHED_ORDERS, only=waybills.union(store.read(WAITING_ORDERS))))
-    candidates = shipped.union(store.read(EARLY_PICKUPS, only=waybills))
-    watched = load.write(WATCHED_ORDERS, watch_pickups(events, before, candidates, now))
+    watched = load.write(WATCHED_ORDERS, watch_pickups(events, before, shipped.union(store.read(EARLY_PICKUPS)), now))
     redeemed = watched.where("outcome <> 'missed'").join(before.where("outcome = 'missed'"), "awb", "left_semi")
     load.write(MISSED_PICKUPS, watched.where("outcome = 'missed'"), removed=redeemed)
     load.write_all(

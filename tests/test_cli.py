@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from parcelflow.cli import jobs, main
+from parcelflow.sources.kafka import KafkaBus
 from parcelflow.sources.store import Store
 from tests.support import add_rows, at, by_key, message
 
@@ -35,3 +36,13 @@ def test_a_replayed_stream_leaves_a_table_that_can_be_read(spark, tmp_path, caps
     capsys.readouterr()
     main(["read_table", "--input", output, "--table", "bus_scan_log"])
     assert "W3" in capsys.readouterr().out
+
+
+def test_each_outgoing_message_is_relayed_once(tmp_path, monkeypatch):
+    records, hubs, relay = [], str(tmp_path / "hubs"), str(tmp_path / "relay")
+    monkeypatch.setattr(KafkaBus, "publish", lambda bus, messages: records.extend(bus.to_records(messages).collect()))
+    for scan_id, awb in enumerate("AB"):
+        data = add_rows(tmp_path, hub_scans=[(scan_id, at(), awb, "H", None)])
+        main(["inbound_event_publish", "--input", data, "--output", hubs])
+        main(["relay_messages", "--input", hubs, "--output", relay, "--kafka", "unused", "--topic-prefix", "parcels."])
+    assert [(record.topic, record.key) for record in records] == [("parcels.tracking", "A"), ("parcels.tracking", "B")]

@@ -149,4 +149,4 @@ def test_a_full_prefix_fails_rather_than_repeat_a_waybill(spark, monkeypatch):
     monkeypatch.setattr(orders, "SERIALS_PER_PREFIX", 2)
     requests = frame(spark, OPERATIONAL_SCHEMAS["order_requests"], map(request, range(3)))
     with pytest.raises(Exception, match="no waybill is left for the prefix BDG250305080000"):
-        orders.create_orders(requests, frame(spark, "awb string", [])).select("awb").collect()
+        orders.create_orders(pricing.price_requests(requests), frame(spark, "awb string", [])).select("awb").collect()

@@ -64,6 +64,13 @@ def test_no_task_gets_most_of_a_hot_key(lopsided):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
 
+def test_thousands_of_slices_keep_the_plan_small(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 512, "spark.sql.adaptive.coalescePartitions.enabled": True}):
+        numbered = in_order(spark.range(40_000).selectExpr("id DIV 40000 AS key", "id"), ["key"], ["id"]).numbered("n")
+        wrong = numbered.rows.where("n <> id + 1")
+        assert len(final_plan(wrong)) < 100_000 and wrong.isEmpty()
+
+
 def test_a_hot_key_is_split_where_a_plain_join_would_not_split_it(spark):
     events = spark.range(200_000, numPartitions=8).selectExpr("if(id % 10 > 0, -1, id % 997) AS key", "hash(id) AS seq")
     firsts = events.groupBy("key").agg(F.min("seq").alias("first"))

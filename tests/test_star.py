@@ -8,7 +8,9 @@ from pytest import approx
 from parcelflow.cli import jobs
 from parcelflow.operators.shipments import SHIPMENT_SCHEMA
 from parcelflow.plans import star_tables
+from parcelflow.plans.publish import publish_star
 from parcelflow.plans.star import star_schema_load, upgrade_shipment_fact
+from parcelflow.sources.database import open_database
 from parcelflow.sources.store import Store
 from tests.brute_force import verify
 from tests.messy import messy_tables
@@ -127,6 +129,13 @@ def test_reports_are_the_same_from_a_stored_star(check_on_star, name):
     check_on_star(name=name)
 
 
+def test_a_stored_star_is_published_whole(spark, merged):
+    with open_database(spark) as database:
+        publish_star(spark, merged["store"].root, database_url=database.url)
+        for relation in star_tables.RELATIONS:
+            assert_same_rows(database.read(relation.table.name), rows_of(merged["store"].read(relation.table)))
+
+
 def test_a_folder_without_a_star_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="holds no star schema"):
         jobs()["revenue_report"](spark, add_rows(tmp_path), star_dir=str(tmp_path / "typo"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from parcelflow.plans.maintenance import compact_tables
+from parcelflow.plans.maintenance import compact_tables, list_unused_parts
 from parcelflow.sources import store as store_module
 from parcelflow.sources.files import materialize, scratch_folder
 from parcelflow.sources.store import Mode, Store, Table
@@ -67,6 +67,8 @@ def test_logs_are_compacted_on_request(spark, tmp_path):
         store.save(LOG, frame(spark, COLUMNS, [row]))
     assert by_key(compact_tables(spark, store.root), "name", "parts") == {LOG.name: 1}
     assert contents(store, LOG) == {1: "a", 2: "b"}
+    unused = [row.path for row in list_unused_parts(spark, store.root).collect()]
+    assert unused == [f"{tmp_path}/{LOG.name}/{part}" for part in store.parts(LOG)]
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
