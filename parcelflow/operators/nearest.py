@@ -16,7 +16,8 @@ from parcelflow.sources.files import materialize
 
 FANOUT = 16
 
-_SITE = ["zone", "latitude", "longitude"]
+# The zone comes last because a sort is fastest when its first column tells most rows apart.
+_SITE = ["latitude", "longitude", "zone"]
 _AXES = "xyz"
 
 # Points up to a metre farther than the nearest can round to the same distance and then win by their id.
@@ -37,22 +38,13 @@ def nearest_join(probes: DataFrame, points: DataFrame, point_id: str) -> DataFra
     searching = searching.selectExpr("*", "0L AS parent", "2D AS reach")
     for size in reversed(box_sizes):
         searching = _descend(searching, _boxes(leaves, size))
-
-    found = leaves.selectExpr("zone", f"leaf DIV {FANOUT} AS parent", point_id, "latitude AS lat", "longitude AS lng")
-    metres = whole_metres(haversine_km("latitude", "longitude", "lat", "lng")).alias("distance_m")
-    nearest = (
-        join_skewed(searching, found, ["zone", "parent"])
-        .groupBy(*_SITE)
-        .agg(F.min(F.struct(metres, point_id)).alias("best"))
-        .select(*_SITE, f"best.{point_id}", "best.distance_m")
-    )
-    return join_skewed(probes, nearest, _SITE, "left")
+    return join_skewed(probes, _nearest_leaves(searching, leaves, point_id), _SITE, "left")
 
 
 def _leaves(points: DataFrame, point_id: str) -> DataFrame:
     """The distinct spots of each zone, numbered from 0 along the curve."""
     sites = points.groupBy(*_SITE).agg(F.min(point_id).alias(point_id))
-    curved = sites.withColumn("curve", z_order("latitude", "longitude"))
+    curved = materialize(sites.withColumn("curve", z_order("latitude", "longitude")))
     numbered = in_order(curved, ["zone"], ["curve", "latitude", "longitude"]).numbered("place").rows
     return numbered.selectExpr(*_SITE, point_id, "place - 1 AS leaf").withColumns(unit_vector("latitude", "longitude"))
 
@@ -77,7 +69,23 @@ def _descend(searching: DataFrame, boxes: DataFrame) -> DataFrame:
     """Replace each open box by those of its children that lie within ``reach``, the best distance seen."""
     to_box = " + ".join(f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0), 2)" for axis in _AXES)
     to_sample = " + ".join(f"pow(sample_{axis} - {axis}, 2)" for axis in _AXES)
-    within_reach = f"sqrt({to_box}) <= reach + {_TIE_MARGIN!r}"
-    reach = F.min(F.expr(f"least(reach, sqrt({to_sample}))")).over(Window.partitionBy(*_SITE))
-    children = join_skewed(searching, boxes, ["zone", "parent"]).where(within_reach)
-    return children.withColumn("reach", reach).where(within_reach).selectExpr(*_SITE, *_AXES, "box AS parent", "reach")
+    children = join_skewed(searching, boxes, ["zone", "parent"]).selectExpr(
+        *_SITE, *_AXES, "box AS parent", f"least(reach, sqrt({to_sample})) AS reach", f"sqrt({to_box}) AS gap"
+    )
+    within_reach = f"gap <= reach + {_TIE_MARGIN!r}"
+    narrowed = children.where(within_reach).withColumn("reach", F.min("reach").over(Window.partitionBy(*_SITE)))
+    return narrowed.where(within_reach).drop("gap")
+
+
+def _nearest_leaves(searching: DataFrame, leaves: DataFrame, point_id: str) -> DataFrame:
+    """The best leaf of each spot's open boxes. Only those within reach get the costly exact distance."""
+    found = leaves.selectExpr("zone", f"leaf DIV {FANOUT} AS parent", f"struct({', '.join(leaves.columns)}) AS point")
+    to_point = " + ".join(f"pow(point.{axis} - {axis}, 2)" for axis in _AXES)
+    metres = whole_metres(haversine_km("latitude", "longitude", "point.latitude", "point.longitude"))
+    return (
+        join_skewed(searching, found, ["zone", "parent"])
+        .where(f"sqrt({to_point}) <= reach + {_TIE_MARGIN!r}")
+        .groupBy(*_SITE)
+        .agg(F.min(F.struct(metres.alias("distance_m"), f"point.{point_id}")).alias("best"))
+        .select(*_SITE, f"best.{point_id}", "best.distance_m")
+    )

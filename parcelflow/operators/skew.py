@@ -32,7 +32,7 @@ def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.xxhash64(*keys)
     left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 class _Step(NamedTuple):
@@ -164,7 +164,7 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows(spark))
     sample_limit = samples_per_slice * _SLICES_PER_PARTITION * shuffle_partitions(spark)
     # Unlike a random draw, a hash is pushed down to the scan and repeats after a task is lost.
-    draw = f"xxhash64({', '.join([*keys, *order])}) / pow(2, 64) + 0.5 AS _draw"
+    draw = f"xxhash64({', '.join(order)}) / pow(2, 64) + 0.5 AS _draw"
     sample = rows.selectExpr(*keys, *order, draw).where(F.col("_draw") <= share).persist()
     try:
         sampled = sample.count()
