@@ -55,7 +55,7 @@ def validate_notifications(decoded: DataFrame, templates: Mapping[str, Template]
 
 
 def render_notifications(decoded: DataFrame, templates: Mapping[str, Template] = TEMPLATES) -> DataFrame:
-    """Each decoded message worded as a customer message, which may be sent unless it has a ``reject_reason``."""
+    """Each decoded message worded as a customer message, or with its ``reject_reason`` and ``payload``."""
     details = {
         "awb": F.col("awb"),
         "time": readable_time("local_time"),
@@ -76,12 +76,14 @@ def render_notifications(decoded: DataFrame, templates: Mapping[str, Template] =
         "body": look_up("event_type", {kind: filled(template.body) for kind, template in templates.items()}),
     }
     rendered = validate_notifications(decoded, templates).withColumns(wording)
-    return rendered.selectExpr(*_MESSAGE_COLUMNS, "reject_reason")
+    return rendered.selectExpr(
+        *_MESSAGE_COLUMNS, "topic", "reject_reason", "if(reject_reason IS NULL, NULL, payload) AS payload"
+    )
 
 
 def accepted_notifications(decoded: DataFrame) -> DataFrame:
     """The customer messages of the events that pass validation."""
-    return render_notifications(decoded).where("reject_reason IS NULL").drop("reject_reason")
+    return render_notifications(decoded).where("reject_reason IS NULL").selectExpr(*_MESSAGE_COLUMNS)
 
 
 def log_notifications(attempts: DataFrame, outbox: DataFrame) -> DataFrame:
@@ -157,7 +159,7 @@ def with_hour(outbox: DataFrame) -> DataFrame:
 def throttle_notifications(
     hourly: DataFrame, already_sent: DataFrame | None = None, limit: int = HOURLY_LIMIT
 ) -> DataFrame:
-    """Mark as ``suppressed`` all but a user's first ``limit`` messages of each hour; see ``with_hour``.
+    """Keep only a user's first ``limit`` messages of each hour; see ``with_hour``.
 
     ``already_sent`` has the number ``sent`` earlier for a user and hour. Spark cuts each input partition to
     ``limit`` rows per user and hour before ranking, so a flooded user costs no more than any other.
@@ -167,7 +169,7 @@ def throttle_notifications(
     allowed = hourly.select(*key, "seq", place.alias("place")).where(F.col("place") <= limit)
     if already_sent is not None:
         allowed = allowed.join(already_sent, key, "left").where(F.expr("place + coalesce(sent, 0)") <= limit)
-    return hourly.join(allowed.selectExpr("seq", "false AS suppressed"), "seq", "left").fillna({"suppressed": True})
+    return hourly.join(allowed, "seq", "left_semi")
 
 
 def notification_floods(outbox: DataFrame, min_share: float = 0.005) -> DataFrame:

@@ -193,6 +193,12 @@ def with_hubs(shipments: DataFrame, parcels: DataFrame) -> DataFrame:
     return placed.withColumn("warehouse_id", F.coalesce("scanned_hub", "first_hub"))
 
 
+def touched_shipments(progress: DataFrame, orders: DataFrame, parcels: DataFrame) -> DataFrame:
+    """``shipment_states`` with their hubs, for the stored ``progress`` rows that one load has touched."""
+    # An outer join cannot broadcast its few left rows, and would shuffle all parcels. A semi join can.
+    return with_hubs(shipment_states(progress, orders), parcels.join(progress, "awb", "left_semi"))
+
+
 def with_courier(shipments: DataFrame) -> DataFrame:
     """The shipments to which a courier was assigned."""
     return shipments.where(F.col("courier_id") != NO_COURIER)

@@ -48,7 +48,7 @@ def notification_log(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
     with store.load() as load:
-        judged = load.cache(_judge(tables, store.unseen(NOTIFICATION_LOG, tables.send_attempts)))
+        judged = load.stage(_judge(tables, store.unseen(NOTIFICATION_LOG, tables.send_attempts)))
         load.write_all(
             {
                 NOTIFICATION_LOG: judged.where("reject_reason IS NULL"),
@@ -90,7 +90,7 @@ def dead_letters(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Schedule the events that could not be sent for a retry, or declare them dead after five attempts."""
     store = Store(spark, output_dir)
     with store.load() as load:
-        failed = load.cache(notifications.dead_letters(OperationalTables(spark, data_dir).send_attempts))
+        failed = load.stage(notifications.dead_letters(OperationalTables(spark, data_dir).send_attempts))
         load.write_all({RETRIES: failed.where("state = 'retry'"), DEAD_LETTERS: failed.where("state = 'dead'")})
     return store.read(RETRIES).union(store.read(DEAD_LETTERS))
 

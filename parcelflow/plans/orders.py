@@ -69,7 +69,7 @@ def _book(tables: OperationalTables, store: Store, tariff: Tariff) -> None:
     issued = tables.orders.select("awb").union(store.read(NEW_ORDERS).select("awb"))
     unbooked = store.unseen(BOOKINGS, pricing.price_requests(tables.requests, tariff))
     with store.load() as load:
-        booked = load.cache(orders.create_orders(unbooked, issued))
+        booked = load.stage(orders.create_orders(unbooked, issued))
         load.write_all({NEW_ORDERS: booked, BOOKINGS: booked, ORDER_MESSAGES: order_events(booked)})
 
 

@@ -160,7 +160,7 @@ def merge_messages(load: Load, messages: DataFrame, tables: OperationalTables) -
     states = advance_shipments(load, events, tables)
     keyed = dimensions.resolve_dimension_keys(states).selectExpr("*", "inserted.*", f"{load.number} AS last_load")
     for_dimensions = ("origin", "destination", "first_hub", "service_type", "opened_seq", "last_order_seq")
-    touched = load.cache(keyed.selectExpr(*FACT_SHIPMENT.schema.names, *for_dimensions))
+    touched = load.stage(keyed.selectExpr(*FACT_SHIPMENT.schema.names, *for_dimensions))
 
     notifications = shipments.fact_notification(events).withColumn("etl_loaded_at", _start_of(load))
     usage = dimensions.service_usage(touched, store.read(SERVICE_USAGE))
@@ -189,9 +189,12 @@ def log_messages(load: Load, messages: DataFrame) -> DataFrame:
 
 
 def advance_shipments(load: Load, events: DataFrame, tables: OperationalTables) -> DataFrame:
-    """Merge newly logged events into the stored progress, and return the shipments that they touch."""
+    """Merge newly logged events into the stored progress, and return the shipments that they touch.
+
+    If an order is stored only after its announcement was loaded, its shipment appears with the next event.
+    """
     progress = load.write(WAYBILL_PROGRESS, _advance_waybills(load, events, tables.couriers))
-    return shipments.with_hubs(shipments.shipment_states(progress, tables.orders), tables.parcels)
+    return shipments.touched_shipments(progress, tables.orders, tables.parcels)
 
 
 def _start_of(load: Load) -> Column:
@@ -206,7 +209,7 @@ def _advance_waybills(load: Load, events: DataFrame, couriers: DataFrame) -> Dat
     store, countable = load.store, events.select("awb", "topic", "seq")
     earlier = store.read(WAYBILL_PROGRESS, only=events.select("awb").distinct())
     if store.parts(WAYBILL_PROGRESS):
-        earlier = load.cache(earlier)
+        earlier = load.stage(earlier)
         countable = _with_overlooked(countable, store, earlier)
     opened = earlier.select("awb", "opened_seq").union(events.where("topic = 'order'").select("awb", "seq"))
     added = shipments.count_notifications(countable, opened.groupBy("awb").agg(*named(opened_seq="min(opened_seq)")))

@@ -20,6 +20,8 @@ _SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One batch of a stream runs dozens of small plans. Keep their compiled code for the next batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

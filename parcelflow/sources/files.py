@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.session import is_local
@@ -66,12 +69,22 @@ class Folder:
         self._fs.deleteOnExit(self._entry(name))
         return f"{self.path}/{name}"
 
-    def _entry(self, name: str = ""):
+    @contextmanager
+    def create_for_block(self) -> Iterator[str]:
+        """Make a subfolder with a new name, which is removed when the block ends."""
+        name = f"parcelflow-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._entry(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._entry(name), True)
+
+    def _entry(self, name: str = "") -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir``: all executors reach it, and it outlives each of them."""
+def checkpoint_folder(spark: SparkSession) -> Folder:
+    """The folder named in ``spark.checkpoint.dir``: all executors reach it, and it outlives each of them."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -79,16 +92,21 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelflow-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared).create_until_exit()
+    return Folder(spark, shared)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the checkpoint folder, which lasts as long as the application."""
+    return checkpoint_folder(spark).create_until_exit()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new table in ``folder``, by default a scratch folder, and return that table.
 
     This cuts the lineage as a checkpoint does. Being Parquet, the table also lets each of its readers skip
     columns, and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from parcelflow.sources.files import Folder, scratch_folder
+from parcelflow.sources.files import Folder, checkpoint_folder, materialize, scratch_folder
 
 # An upserted table is rewritten as one part once it has more parts than this.
 MAX_UPSERT_PARTS = 24
@@ -133,11 +133,9 @@ class Store:
     @contextmanager
     def load(self, **notes: object) -> Iterator[Load]:
         """Open a load. All its writes and ``notes`` become visible when the block ends without an error."""
-        load = Load(self, self._state["number"] + 1)
-        try:
+        with checkpoint_folder(self.spark).create_for_block() as scratch:
+            load = Load(self, self._state["number"] + 1, scratch)
             yield load
-        finally:
-            load.release()
         state = {
             "number": load.number,
             "tables": self._state["tables"] | {table.name: asdict(table) for table in load.parts},
@@ -160,13 +158,13 @@ class Store:
 class Load:
     """One change to a store, writing each table at most once. Until it ends, ``store`` reads as before."""
 
-    def __init__(self, store: Store, number: int) -> None:
+    def __init__(self, store: Store, number: int, scratch: str) -> None:
         self.store = store
         self.number = number
         self.started_at = datetime.now(UTC)
         self.parts: dict[Table, list[str]] = {}
         self._part = f"load={number:010d}-{uuid.uuid4().hex[:12]}"
-        self._cached: list[DataFrame] = []
+        self._scratch = scratch
 
     def create(self, *tables: Table) -> None:
         """Make tables exist, without rows unless they have some already."""
@@ -191,15 +189,9 @@ class Load:
         for write in writes:
             write.result()
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep rows that several writes need, until the load ends."""
-        self._cached.append(rows.persist())
-        return rows
-
-    def release(self) -> None:
-        """Free what ``cache`` kept."""
-        while self._cached:
-            self._cached.pop().unpersist()
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows that several writes need, for as long as the load lasts."""
+        return materialize(rows, self._scratch)
 
     def _write(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
         rows = rows.selectExpr(*table.schema.names).to(table.schema)

@@ -78,9 +78,9 @@ def stream_courier_shifts(
 
 
 def _extend_shifts(load: Load, pings: DataFrame) -> None:
-    pings = load.cache(pings)
-    earlier = load.cache(load.store.read(SHIFTS, only=pings.select("courier_id").distinct()))
-    shifts = load.cache(positions.courier_shifts(pings, earlier))
+    pings = load.stage(pings)
+    earlier = load.stage(load.store.read(SHIFTS, only=pings.select("courier_id").distinct()))
+    shifts = load.stage(positions.courier_shifts(pings, earlier))
     load.write(
         SHIFTS,
         shifts.join(earlier, earlier.columns, "left_anti"),

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators import duration, least_squares
-from parcelflow.operators.messages import normalize_events
 from parcelflow.operators.shipments import shipment_states
 from parcelflow.plans.duration import MODEL, model_rows, read_model
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
 from parcelflow.streaming.feeds import Feed, Replay, run_stream
-from parcelflow.streaming.progress import advance_progress
+from parcelflow.streaming.progress import advance_progress, stage_events
 
 ARRIVAL_PREDICTIONS = Table(
     "arrival_predictions",
@@ -42,12 +41,12 @@ def stream_model_retraining(
     """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
 
-    def score_and_retrain(load: Load, events: DataFrame) -> None:
-        progress = advance_progress(load, load.cache(events), tables.couriers)
+    def score_and_retrain(load: Load, messages: DataFrame) -> None:
+        progress = advance_progress(load, stage_events(load, messages), tables.couriers)
         _score(load, progress.where("opened_seq IS NOT NULL"), tables.orders)
         _retrain(load, duration.duration_training_set(shipment_states(progress, tables.orders)), progress)
 
-    run_stream("model_retraining", feed, tables, "bus_messages", store, score_and_retrain, transform=normalize_events)
+    run_stream("model_retraining", feed, tables, "bus_messages", store, score_and_retrain)
     return store.read(ARRIVAL_PREDICTIONS)
 
 
@@ -62,8 +61,8 @@ def _score(load: Load, opened: DataFrame, orders: DataFrame) -> None:
 def _retrain(load: Load, training: DataFrame, touched: DataFrame) -> None:
     """Swap the touched waybills' old training rows for their new ones in the pooled moments, and refit."""
     store = load.store
-    old = load.cache(store.read(TRAINING_ROWS, only=touched.select("awb")))
-    new = load.cache(training.select(*old.columns))
+    old = load.stage(store.read(TRAINING_ROWS, only=touched.select("awb")))
+    new = load.stage(training.select(*old.columns))
     load.write(TRAINING_ROWS, new, removed=old.join(new, "awb", "left_anti"))
     changes = new.selectExpr("*", "1 AS step").union(old.selectExpr("*", "2"))
     steps = (

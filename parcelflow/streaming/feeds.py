@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.sources.files import Folder
@@ -85,14 +85,19 @@ class Replay:
         if earlier:
             last = spark.read.schema(log.schema).parquet(delivered).agg(F.max(arrival)).first()[0]
             log = log if last is None else log.where(arrival > last)
-        shares = [n / self.instalments for n in range(self.instalments + 1)]
-        lowest, *ends = log.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or (0, 0)
-        for number, (after, end) in enumerate(pairwise([lowest - 1, *sorted(set(ends))]), start=len(earlier)):
-            draft, instalment = inbox.draft_name(), log.where((arrival > after) & (arrival <= end))
-            tables.spread(instalment, table, 1 / self.instalments).write.parquet(f"{inbox.path}/{draft}")
+        for number, in_range in enumerate(self._ranges(log, arrival), start=len(earlier)):
+            draft = inbox.draft_name()
+            tables.spread(log.where(in_range), table, 1 / self.instalments).write.parquet(f"{inbox.path}/{draft}")
             inbox.publish(draft, f"instalment-{number:06d}")
             yield Run(spark.readStream.schema(log.schema).parquet(delivered), _trigger(None))
 
+    def _ranges(self, log: DataFrame, arrival: Column) -> list[Column]:
+        """Conditions that divide the log. The cuts are estimates, so the first and last range are open-ended."""
+        shares = [n / self.instalments for n in range(1, self.instalments)]
+        cuts = shares and log.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
+        up_to = [F.lit(False), *(arrival <= cut for cut in sorted(set(cuts or []))), F.lit(True)]
+        return [~before & through for before, through in pairwise(up_to)]
+
 
 def run_stream(
     name: str,

@@ -19,7 +19,12 @@ OUTBOX = Table(
     """seq bigint, event_id string, event_type string, user_id string, awb string, channel string,
     subject string, body string""",
 )
-REJECTED_MESSAGES = Table("rejected_messages", Mode.APPEND, ("seq",), "seq bigint, reject_reason string")
+REJECTED_MESSAGES = Table(
+    "rejected_messages",
+    Mode.APPEND,
+    ("seq",),
+    "seq bigint, topic string, received_at timestamp_ntz, reject_reason string, payload string",
+)
 THROTTLED_OUTBOX = Table("throttled_outbox", Mode.APPEND, ("seq",), f"{OUTBOX.columns}, hour_start timestamp_ntz")
 SUPPRESSED_MESSAGES = Table(
     "suppressed_messages",
@@ -47,7 +52,7 @@ def notification_service(
     """Validate each event of the three topics and word it as a customer message on the right channel."""
 
     def sort_out(load: Load, rendered: DataFrame) -> None:
-        rendered = load.cache(rendered)
+        rendered = load.stage(rendered)
         load.write_all(
             {
                 OUTBOX: rendered.where("reject_reason IS NULL"),
@@ -65,7 +70,8 @@ def notification_service(
         write_batch=sort_out,
         transform=lambda messages: notifications.render_notifications(decode_events(messages)),
     )
-    return store.read(OUTBOX).unionByName(store.read(REJECTED_MESSAGES), allowMissingColumns=True)
+    rejected = store.read(REJECTED_MESSAGES).select("seq", "reject_reason")
+    return store.read(OUTBOX).unionByName(rejected, allowMissingColumns=True)
 
 
 def stream_notification_throttle(
@@ -88,15 +94,13 @@ def stream_notification_throttle(
 
 
 def _throttle(load: Load, messages: DataFrame) -> None:
-    hourly = load.cache(notifications.with_hour(messages))
-    sent = load.cache(load.store.read(SENT_PER_HOUR, only=hourly.select(*SENT_PER_HOUR.key).distinct()))
-    judged = load.cache(notifications.throttle_notifications(hourly, sent))
-    passed = judged.where("NOT suppressed")
+    hourly = load.stage(notifications.with_hour(messages))
+    sent = load.store.read(SENT_PER_HOUR, only=hourly.select(*SENT_PER_HOUR.key).distinct())
+    passed = load.write(THROTTLED_OUTBOX, notifications.throttle_notifications(hourly, sent))
     counts = passed.selectExpr(*SENT_PER_HOUR.key, "1L AS sent").union(sent).groupBy(*SENT_PER_HOUR.key)
     load.write_all(
         {
-            THROTTLED_OUTBOX: passed,
-            SUPPRESSED_MESSAGES: judged.where("suppressed"),
+            SUPPRESSED_MESSAGES: hourly.join(passed, "seq", "left_anti"),
             SENT_PER_HOUR: counts.agg(*named(sent="sum(sent)")),
         }
     )
@@ -112,7 +116,7 @@ def stream_event_dedup(
     """
 
     def keep_first(load: Load, messages: DataFrame) -> None:
-        firsts = load.cache(deduplicate_events(messages))
+        firsts = load.stage(deduplicate_events(messages))
         identified = firsts.where("event_id IS NOT NULL")
         seen = load.store.read(UNIQUE_MESSAGES, only=identified.select("event_id"))
         fresh = identified.join(seen, "event_id", "left_anti")

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from parcelflow.operators.messages import normalize_events
 from parcelflow.operators.shipments import PROGRESS_SCHEMA, merge_progress, waybill_progress
 from parcelflow.sources.store import Load, Mode, Table
 
 PROGRESS = Table("state/progress", Mode.UPSERT, ("awb",), PROGRESS_SCHEMA)
 
 
+def stage_events(load: Load, messages: DataFrame) -> DataFrame:
+    """Decode a batch once, keeping of its events what shipments and notifications are built from."""
+    return load.stage(normalize_events(messages).drop("event_id", "event_time"))
+
+
 def advance_progress(load: Load, events: DataFrame, couriers: DataFrame) -> DataFrame:
     """Merge a batch of events into the stored progress rows, and return the rows that it touched."""
     earlier = load.store.read(PROGRESS, only=events.select("awb").distinct())

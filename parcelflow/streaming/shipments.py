@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from parcelflow.operators import dashboard
 from parcelflow.operators.messages import normalize_events, usable_events
 from parcelflow.operators.pickup_deadlines import watch_pickups
-from parcelflow.operators.shipments import as_shipment_rows, fact_notification, shipment_states, with_hubs
+from parcelflow.operators.shipments import as_shipment_rows, fact_notification, touched_shipments
 from parcelflow.operators.skew import join_skewed
 from parcelflow.plans import star_tables
 from parcelflow.plans.dashboard import DASHBOARD
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
 from parcelflow.streaming.feeds import Feed, Replay, run_stream
-from parcelflow.streaming.progress import advance_progress
+from parcelflow.streaming.progress import advance_progress, stage_events
 
 SHIPMENT_CHANGES = Table(
     "shipment_changes",
@@ -94,9 +94,10 @@ def stream_dashboard_metrics(
     """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
 
-    def refresh(load: Load, events: DataFrame) -> None:
-        progress = advance_progress(load, load.cache(events), tables.couriers)
-        new = load.write(TALLIED_SHIPMENTS, with_hubs(shipment_states(progress, tables.orders), tables.parcels))
+    def refresh(load: Load, messages: DataFrame) -> None:
+        events = stage_events(load, messages)
+        progress = advance_progress(load, events, tables.couriers)
+        new = load.write(TALLIED_SHIPMENTS, touched_shipments(progress, tables.orders, tables.parcels))
         old = store.read(TALLIED_SHIPMENTS, only=new.select("awb"))
         tallies = dashboard.sum_tallies(
             store.read(TALLIES),
@@ -106,7 +107,7 @@ def stream_dashboard_metrics(
         )
         load.write(DASHBOARD, dashboard.dashboard_metrics(load.write(TALLIES, tallies)))
 
-    run_stream("dashboard_metrics", feed, tables, "bus_messages", store, refresh, transform=normalize_events)
+    run_stream("dashboard_metrics", feed, tables, "bus_messages", store, refresh)
     return store.read(DASHBOARD)
 
 
@@ -125,10 +126,10 @@ def _watch_batch(load: Load, messages: DataFrame) -> None:
     times = messages.select("received_at").union(store.read(BUS_CLOCK))
     now = load.write(BUS_CLOCK, times.selectExpr("max(received_at) AS received_at")).scalar()
     events = normalize_events(messages.where("topic <> 'tracking'"))
-    events = load.cache(events.select("seq", "topic", "received_at", "awb"))
+    events = load.stage(events.select("seq", "topic", "received_at", "awb"))
     waybills = events.select("awb").distinct()
     shipped = events.where("topic = 'shipping'").select("awb", "received_at")
-    before = load.cache(store.read(WATCHED_ORDERS, only=waybills.union(store.read(WAITING_ORDERS))))
+    before = load.stage(store.read(WATCHED_ORDERS, only=waybills.union(store.read(WAITING_ORDERS))))
     watched = load.write(WATCHED_ORDERS, watch_pickups(events, before, shipped.union(store.read(EARLY_PICKUPS)), now))
     redeemed = watched.where("outcome <> 'missed'").join(before.where("outcome = 'missed'"), "awb", "left_semi")
     load.write(MISSED_PICKUPS, watched.where("outcome = 'missed'"), removed=redeemed)

@@ -59,7 +59,7 @@ def messy_tables(seed: int = 1) -> dict[str, list]:
     return dict(
         order_requests=dice.with_copies([_request(dice, number) for number in dice.ids(40)]),
         parcel_orders=[_order(dice, awb) for awb in [*WAYBILLS[:-7], *WAYBILLS[-5:], *_taken_waybills()]],
-        bus_messages=[_message(dice, seq) for seq in dice.ids(900)],
+        bus_messages=[*(_message(dice, seq) for seq in dice.ids(900)), *_quiet_announcements()],
         couriers=[courier(c, dice.skewed(ZONES), dice.skewed(statuses), dice.choice(vehicles)) for c in COURIERS[:-1]],
         shipping_calls=[_shipping_call(dice, number) for number in dice.ids(260)],
         courier_pings=dice.with_copies(
@@ -87,6 +87,15 @@ def _taken_waybills() -> list[str]:
     return [f"BDG250309023000{serial}" for serial in ("0000", "0002", "0003", "00a1", "ZZZZ")]
 
 
+def _quiet_announcements() -> list[tuple]:
+    """The newest message of all, and orders last heard of exactly and just over three days before it."""
+    silences = [timedelta(), timedelta(hours=72), timedelta(hours=72, microseconds=1)]
+    return [
+        (2**54 + number, datetime(2025, 4, 1, 4) - silence, "order", awb, json.dumps({"awb": awb}))
+        for number, (awb, silence) in enumerate(zip(_taken_waybills(), silences))
+    ]
+
+
 def _request(dice: _Dice, number: int) -> tuple:
     def party() -> dict | None:
         coordinate = dice.spoil(dict(zip(("latitude", "longitude"), map(dice.spoil, dice.spot()))))

@@ -78,3 +78,9 @@ def test_a_replay_sorts_its_input_into_batches_and_continues_later(spark, tmp_pa
     assert kept(11, 8) == {1: "E1", 2: "E2", 8: "E3"}
     with pytest.raises(ValueError, match="belongs to the stream 'event_dedup from replay'"):
         stream_event_dedup(spark, str(tmp_path), output, feed=Files())
+
+
+def test_a_replay_loses_no_row_whose_arrival_number_a_double_cannot_hold(spark, tmp_path):
+    arrivals = [2**62 - 3, 2**62 + 3, 2**62 + 5000, 2**62 + 10_243]
+    data = add_rows(tmp_path, bus_messages=[message(seq, "order", at()) for seq in arrivals])
+    assert sorted(by_key(stream_event_dedup(spark, data, feed=Replay(2)), "seq", "topic")) == arrivals
