@@ -29,7 +29,6 @@ _OPTIONS = {
     "star_dir": ("--star", {"help": "output folder of a star load or stream, to read in place of the bus"}),
     "tariff": ("--tariff", {"type": _tariff, "help": "JSON object with the price list fields to change"}),
     "database_url": ("--database-url", {"help": "JDBC URL of the target database"}),
-    "horizon": ("--horizon", {"help": "forget ids, and drop rows, older than this, e.g. '30 days'"}),
     "table": ("--table", {"help": "name of the table, as list_tables shows it"}),
 }
 

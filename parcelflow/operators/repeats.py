@@ -17,15 +17,3 @@ def deduplicate_events(events: DataFrame, *scope: str) -> DataFrame:
         *(F.expr(f"min_by({name}, seq) AS {name}") for name in others)
     )
     return firsts.selectExpr(*events.columns)
-
-
-def drop_copies(rows: DataFrame, row_id: str, clock: str, horizon: str | None = None) -> DataFrame:
-    """Keep one of the identical rows that share a ``row_id``, in a batch or a stream.
-
-    A stream remembers every id for ever. A ``horizon`` such as '30 days' bounds that state by a watermark on the
-    time column ``clock``, at the price of losing the rows that come later than that.
-    """
-    if horizon is None:
-        return rows.dropDuplicates([row_id])
-    marked = rows.withColumn("_clock", F.col(clock).cast("timestamp")).withWatermark("_clock", horizon)
-    return marked.dropDuplicatesWithinWatermark([row_id]).drop("_clock")

@@ -1,11 +1,12 @@
 """Management reports over shipment rows.
 
-Unless a docstring asks for more, the rows need only the columns of the stored shipment fact with its keys
-resolved. So each report runs on a stored star as well as on shipments derived on the fly.
+The rows need only columns of the stored shipment fact with its keys resolved. So each report runs on a stored star
+as well as on shipments derived on the fly.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -68,8 +69,7 @@ def revenue_trend(shipments: DataFrame) -> DataFrame:
 def revenue_cube(shipments: DataFrame) -> DataFrame:
     """Volume and revenue for every time grain combined with every subset of the three product options.
 
-    Needs the order's ``has_insurance`` and ``has_packing``. The 32 groupings are taken from the finest one,
-    so each shipment is aggregated once and not 32 times.
+    The 32 groupings are taken from the finest one, so each shipment is aggregated once and not 32 times.
     """
     time, options = ["year", "quarter", "month_num"], ["service_type", "has_insurance", "has_packing"]
     groupings = [
@@ -200,7 +200,7 @@ def approx_duration_percentiles(shipments: DataFrame, accuracy: int = 2000) -> D
 def on_time_delivery(shipments: DataFrame) -> DataFrame:
     """How often deliveries kept their promise, by month and service.
 
-    Needs ``eta``, ``created_at`` and ``delivered_at``. A label such as '2-3 Hari' allows its upper number.
+    A label such as '2-3 Hari' allows its upper number.
     """
     promised = promised_times(shipments.where("delivered_at IS NOT NULL AND eta <> ''"))
     deadline = F.coalesce(after_labelled_days("eta", "created_at"), "promised_at")
@@ -220,9 +220,7 @@ def notification_report(**sources: DataFrame) -> DataFrame:
     labelled = [
         rows.select(F.lit(name).alias("source"), "channel", "event_type", "success") for name, rows in sources.items()
     ]
-    notifications = labelled[0]
-    for rows in labelled[1:]:
-        notifications = notifications.union(rows)
+    notifications = reduce(DataFrame.union, labelled)
     counts = notifications.groupBy("source", "channel", "event_type").agg(
         *named(total="count(*)", successes="count_if(success)", failures="count(*) - count_if(success)")
     )

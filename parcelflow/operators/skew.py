@@ -157,7 +157,8 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
     """The sorted ``_cuts`` of each hot key and the length of the longest list, or None if no key is hot.
 
-    There are at most about ``_SLICES_PER_PARTITION`` cuts per shuffle partition, whatever the size of the data.
+    The sample is thinned to ``_SLICES_PER_PARTITION`` cuts per shuffle partition and limited to twice that, which
+    bounds what is fetched and broadcast whatever the size of the data.
     """
     spark = rows.sparkSession
     share = min(1.0, _SAMPLES_PER_SLICE / slice_rows(spark))
@@ -172,6 +173,7 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
             return None
         cuts = (
             sample.where(F.col("_draw") <= share * min(1.0, sample_limit / sampled))
+            .limit(2 * sample_limit)
             .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .where(F.col("_nth") % samples_per_slice == 0)
             .groupBy(*keys)

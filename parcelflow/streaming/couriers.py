@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import positions
-from parcelflow.operators.repeats import drop_copies
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
 from parcelflow.streaming.feeds import Feed, Files, run_stream
+from parcelflow.streaming.state import drop_copies
 
 POSITIONS = Table(
     "courier_positions",
@@ -22,6 +22,9 @@ SHIFTS = Table(
     ("courier_id", "started_at"),
     "courier_id string, started_at timestamp_ntz, ended_at timestamp_ntz, pings bigint",
 )
+COUNTED_PINGS = Table(
+    "state/counted_pings", Mode.APPEND, ("ping_id",), "ping_id bigint, courier_id string, pinged_at timestamp_ntz"
+)
 
 
 def courier_positions(
@@ -47,23 +50,13 @@ def courier_positions(
 
 
 def stream_courier_shifts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    feed: Feed = Files(),
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Files()
 ) -> DataFrame:
     """Cut each courier's pings into working shifts at silences of over 30 minutes.
 
-    Spark's session windows close for good at a watermark. Here shifts live in a table instead, so a ping
-    that is stored days late can still extend one or join two. For ``horizon``, see ``drop_copies``.
+    Spark's session windows close for good at a watermark. Here shifts live in a table instead, so a ping that is
+    stored days late can still extend one or join two.
     """
-
-    def distinct_pings(pings: DataFrame) -> DataFrame:
-        times = pings.where("courier_id <> ''").select("ping_id", "courier_id", "pinged_at")
-        return drop_copies(times, "ping_id", "pinged_at", horizon)
-
     store = Store(spark, output_dir)
     run_stream(
         "courier_shifts",
@@ -72,15 +65,15 @@ def stream_courier_shifts(
         "courier_pings",
         store,
         write_batch=_extend_shifts,
-        transform=distinct_pings,
+        transform=lambda pings: pings.where("courier_id <> ''").select(*COUNTED_PINGS.schema.names),
     )
     return store.read(SHIFTS)
 
 
 def _extend_shifts(load: Load, pings: DataFrame) -> None:
-    pings = load.stage(pings)
-    earlier = load.stage(load.store.read(SHIFTS, only=pings.select("courier_id").distinct()))
-    shifts = load.stage(positions.courier_shifts(pings, earlier))
+    new = drop_copies(load, COUNTED_PINGS, pings)
+    earlier = load.stage(load.store.read(SHIFTS, only=new.select("courier_id").distinct()))
+    shifts = load.stage(positions.courier_shifts(new, earlier))
     load.write(
         SHIFTS,
         shifts.join(earlier, earlier.columns, "left_anti"),

@@ -11,7 +11,7 @@ from parcelflow.plans.duration import MODEL, model_rows, read_model
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
 from parcelflow.streaming.feeds import Feed, Replay, run_stream
-from parcelflow.streaming.progress import advance_progress, stage_events
+from parcelflow.streaming.state import advance_progress, stage_events
 
 ARRIVAL_PREDICTIONS = Table(
     "arrival_predictions",

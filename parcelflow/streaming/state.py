@@ -1,4 +1,7 @@
-"""The per-waybill state of the streams that follow shipments without keeping a whole star schema."""
+"""State that streams keep in stored tables, where a batch is aggregated before it meets the state.
+
+Spark's own de-duplication and custom state operators send every row of a key to one task, however many they are.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,11 @@ from parcelflow.sources.store import Load, Mode, Table
 PROGRESS = Table("state/progress", Mode.UPSERT, ("awb",), PROGRESS_SCHEMA)
 
 
+def drop_copies(load: Load, seen: Table, rows: DataFrame) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch had. They are appended to ``seen``."""
+    return load.write(seen, load.store.unseen(seen, rows.distinct()))
+
+
 def stage_events(load: Load, messages: DataFrame) -> DataFrame:
     """Decode a batch once, keeping of its events what shipments and notifications are built from."""
     return load.stage(normalize_events(messages).drop("event_id", "event_time"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelflow.operators import tracking
 from parcelflow.operators.messages import decode_events
-from parcelflow.operators.repeats import drop_copies
 from parcelflow.sources.operational import OperationalTables
-from parcelflow.sources.store import Mode, Store, Table
+from parcelflow.sources.store import Load, Mode, Store, Table
 from parcelflow.streaming.feeds import Feed, Files, run_stream
+from parcelflow.streaming.state import drop_copies
 
 BUS_SCAN_LOG = Table(
     "bus_scan_log",
@@ -24,6 +25,12 @@ HUB_HOURS = Table(
     """location_code string, hour_start timestamp_ntz, scans bigint, arrivals bigint, departures bigint,
     deliveries bigint""",
 )
+COUNTED_SCANS = Table(
+    "state/counted_scans",
+    Mode.APPEND,
+    ("scan_id",),
+    "scan_id bigint, location_code string, activity_code string, scanned_at timestamp_ntz",
+)
 
 
 def stream_scan_log(
@@ -44,31 +51,23 @@ def stream_scan_log(
 
 
 def stream_hub_throughput(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    feed: Feed = Files(),
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Files()
 ) -> DataFrame:
     """Keep the counts of arrivals, departures and deliveries per hub and hour current from device scans.
 
-    A scan that is posted twice counts once. For ``horizon``, see ``drop_copies``.
+    Copies of a scan count once, and a scan received over a day after it was made is no live traffic.
     """
 
-    def count_hours(scans: DataFrame) -> DataFrame:
-        live = tracking.live_scans(tracking.accepted_scans(scans)).drop("awb", "photo_url")
-        return tracking.hourly_hub_activity(drop_copies(live, "scan_id", "received_at", horizon))
+    def live(scans: DataFrame) -> DataFrame:
+        return tracking.live_scans(tracking.accepted_scans(scans)).select(*COUNTED_SCANS.schema.names)
 
     store = Store(spark, output_dir)
-    run_stream(
-        "hub_throughput",
-        feed,
-        OperationalTables(spark, data_dir),
-        "tracking_scans",
-        store,
-        write_batch=lambda load, hours: load.write(HUB_HOURS, hours),
-        transform=count_hours,
-        output_mode="update",
-    )
+    run_stream("hub_throughput", feed, OperationalTables(spark, data_dir), "tracking_scans", store, _add_to_hours, live)
     return store.read(HUB_HOURS)
+
+
+def _add_to_hours(load: Load, scans: DataFrame) -> None:
+    added = tracking.hourly_hub_activity(drop_copies(load, COUNTED_SCANS, scans))
+    hours = added.unionByName(load.store.read(HUB_HOURS, only=added.select(*HUB_HOURS.key)))
+    totals = (F.sum(name).alias(name) for name in hours.drop(*HUB_HOURS.key).columns)
+    load.write(HUB_HOURS, hours.groupBy(*HUB_HOURS.key).agg(*totals))

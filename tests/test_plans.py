@@ -7,8 +7,9 @@ import re
 import pytest
 
 from parcelflow.cli import jobs
+from parcelflow.operators.notifications import throttle_notifications
 from parcelflow.sources.operational import OperationalTables
-from tests.support import settings
+from tests.support import final_plan, settings
 
 
 @pytest.fixture
@@ -60,6 +61,11 @@ def test_shipment_state_is_combined_before_the_shuffle_and_needs_no_window(plan_
     assert "partial_min(opened_seq" in plan and "Window" not in plan
 
 
+def test_the_throttle_cuts_a_flood_before_the_shuffle(spark):
+    hourly = spark.range(100).selectExpr("id AS seq", "string(id % 2) AS user_id", "id DIV 50 AS hour_start")
+    assert re.search(r"WindowGroupLimit .* 5, Partial", final_plan(throttle_notifications(hourly)))
+
+
 def test_only_a_bus_that_would_leave_cores_idle_is_dealt_out(spark, sample_data):
     def is_shuffled(scale: str) -> bool:
         messages = OperationalTables(spark, str(sample_data / scale)).messages

@@ -28,13 +28,14 @@ def test_a_late_ping_joins_two_shifts(spark, tmp_path):
     assert shifts(30, 45, -30) == {at(minutes=-30): (at(minutes=61), 5)}
 
 
-def test_a_horizon_trades_late_rows_for_bounded_state(spark, tmp_path):
-    def hours(*scan_hours: int) -> dict:
-        data = add_rows(tmp_path, tracking_scans=[(n, at(n), "W", "H", "AT_HUB", None, at(n)) for n in scan_hours])
-        return by_key(stream_hub_throughput(spark, data, str(tmp_path / "out"), horizon="1 day"), "hour_start", "scans")
-
-    assert hours(100, 100) == {at(100): 1}
-    assert hours(100, 90, 10) == {at(100): 1, at(90): 1}
+def test_a_scan_counts_once_however_late_it_or_its_copy_is_read(spark, tmp_path):
+    def hours(*minutes: int) -> dict:
+        scans = [(n, at(minutes=n), "W", "H", "AT_HUB", None, None) for n in minutes]
+        counted = stream_hub_throughput(spark, add_rows(tmp_path, tracking_scans=scans), str(tmp_path / "out"))
+        return by_key(counted, "hour_start", "scans")
+
+    assert hours(1, 1, 60_000) == {at(0): 1, at(1000): 1}
+    assert hours(0, 1, 60_000) == {at(0): 2, at(1000): 1}
 
 
 def test_missed_pickups_follow_the_clock_of_the_bus(spark, tmp_path):
