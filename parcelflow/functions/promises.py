@@ -17,7 +17,7 @@ OTHER_ETA_LABEL = "5-7 Hari"
 UNIT_SECONDS = {"hour": 3600, "day": 86400, "min": 60}
 
 _DATE = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:[0-5]\d)?\z"
-_AMOUNT_AND_UNIT = r"(?U)\A\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s+(\S+)"
+_AMOUNT_AND_UNIT = r"(?U)\A\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s+(\S+)"
 _DAYS_LABEL = r"\A(?:\d\d?-)?(\d\d?) Hari\z"
 _MICROS_IN_CALENDAR = 10_000 * 366 * 86400 * 10**6
 

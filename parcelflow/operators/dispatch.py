@@ -118,17 +118,20 @@ def roster_after(calls: DataFrame, couriers: DataFrame, outcomes: DataFrame) ->
     return courier_roster(initial_roster(couriers), roster_changes(calls).unionByName(taken, allowMissingColumns=True))
 
 
-def dispatch_state(assigned: DataFrame, confirms: DataFrame, stored: DataFrame) -> DataFrame:
-    """The dispatches that assignments and confirm calls touch, after applying those to their ``stored`` rows.
+def with_confirmations(assigned: DataFrame, calls: DataFrame) -> DataFrame:
+    """Assignments together with the confirm calls, which name a dispatch but no courier."""
+    confirms = calls.where("kind = 'confirm' AND dispatch_id IS NOT NULL").select("dispatch_id", "call_id")
+    return assigned.unionByName(confirms, allowMissingColumns=True)
+
+
+def dispatch_state(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The dispatches that assignments and confirmations touch, after applying those to their ``stored`` rows.
 
     The first assignment fixes the courier. Each one sets the route and the status ASSIGNED, and a later
     confirmation sets PICKED_UP. Calls up to a stored row's ``last_call_id`` are in it already and are skipped.
     """
-    calls = assigned.select("dispatch_id", "call_id", "awb", "courier_id", "route_instruction").unionByName(
-        confirms.where("dispatch_id IS NOT NULL").select("dispatch_id", "call_id"), allowMissingColumns=True
-    )
     news = (
-        join_skewed(calls, stored.select("dispatch_id", "last_call_id"), "dispatch_id", "left")
+        join_skewed(changes, stored.select("dispatch_id", "last_call_id"), "dispatch_id", "left")
         .where("last_call_id IS NULL OR call_id > last_call_id")
         .withColumn("assigned_by", F.expr("if(courier_id IS NULL, NULL, call_id)"))
         .groupBy("dispatch_id")

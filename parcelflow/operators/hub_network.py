@@ -92,7 +92,8 @@ def fastest_routes(links: DataFrame) -> DataFrame:
     """The quickest chain of ``leg_times`` links between all connected hubs; fewer hops break ties.
 
     Each pass joins the best routes end to end, which doubles the number of hops covered. Every part of a
-    best route is itself a best route, so the search is over once none uses all the hops allowed.
+    best route is itself a best route, so the search is over once none uses all the hops allowed. Its work
+    depends only on the number of hubs in the master table, not on the traffic.
     """
     routes = materialize(
         links.selectExpr(

@@ -136,7 +136,11 @@ def _certain_pairs(pickups: DataFrame, couriers: DataFrame, pickups_lead: bool,
 def _knock_out(pickups: DataFrame, couriers: DataFrame, rule: Rule) -> DataFrame:
     """Match zones that fit a task or have at most half the limit on one side. Each set of heats halves the other."""
     limit = match_rows(pickups.sparkSession)
-    while (extent := _extent(sizes := _zone_sizes(pickups, couriers))).larger_side > limit:
+    while True:
+        sizes = _zone_sizes(pickups, couriers)
+        extent = _extent(sizes)
+        if extent.larger_side <= limit:
+            return _play(_in_one_heat(pickups), _in_one_heat(couriers), rule, extent)
         counts = (f"ceil({side} / {limit}) AS {side}" for side in ("pickups", "couriers"))
         heats = materialize(sizes.where("pickups > 0 AND couriers > 0").selectExpr("zone", *counts))
         pickup_heats = heats.selectExpr("zone", "pickups AS own", "couriers AS other")
@@ -145,7 +149,6 @@ def _knock_out(pickups: DataFrame, couriers: DataFrame, rule: Rule) -> DataFrame
         winners = materialize(_play(*seated, rule, extent))
         pickups = _advance(pickups, ["call_id"], pickup_heats, winners)
         couriers = _advance(couriers, rule.courier_key, courier_heats, winners)
-    return _play(_in_one_heat(pickups), _in_one_heat(couriers), rule, extent)
 
 
 def _seat(rows: DataFrame, key: list[str], heats: DataFrame) -> DataFrame:

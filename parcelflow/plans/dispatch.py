@@ -84,7 +84,7 @@ def auto_dispatch(spark: SparkSession, data_dir: str, output_dir: str | None = N
         newcomers = couriers.where("is_new").join(assigned, "courier_id", "left_anti")
         load.write_all(
             {
-                DISPATCHES: dispatch.dispatch_state(assigned, assigned.limit(0), store.read(DISPATCHES)),
+                DISPATCHES: dispatch.dispatch_state(assigned, store.read(DISPATCHES)),
                 ROSTER: chosen.unionByName(newcomers),
                 DISPATCH_MESSAGES: dispatch_events(assigned),
                 UNSERVED_PICKUPS: outcomes.where("outcome <> 'assigned'"),
@@ -108,7 +108,7 @@ def dispatch_state(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
     calls = tables.shipping_calls
     assigned = dispatch.assignments(dispatch.replay_dispatch(calls, tables.couriers))
-    touched = dispatch.dispatch_state(assigned, calls.where("kind = 'confirm'"), store.read(DISPATCHES))
+    touched = dispatch.dispatch_state(dispatch.with_confirmations(assigned, calls), store.read(DISPATCHES))
     return store.save(DISPATCHES, touched).drop("last_call_id")
 
 

@@ -36,6 +36,15 @@ def load_exports(spark: SparkSession, data_dir: str, output_dir: str | None = No
     scans = loaded("tracking_scans").groupBy("awb").agg(*named(scan_documents="count(*)"))
     orders = loaded("parcel_orders").join(scans, "awb", "left").fillna({"scan_documents": 0})
     return enrich_orders(orders, loaded("inbound_packages"), loaded("warehouses")).select(
-        *("awb", "sender_city", "recipient_city", "recipient_address", "has_insurance", "distance", "created_at"),
-        *("warehouse_id", "warehouse_name", "special_handling", "scan_documents"),
+        "awb",
+        "sender_city",
+        "recipient_city",
+        "recipient_address",
+        "has_insurance",
+        "distance",
+        "created_at",
+        "warehouse_id",
+        "warehouse_name",
+        "special_handling",
+        "scan_documents",
     )

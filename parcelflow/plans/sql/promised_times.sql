@@ -5,7 +5,7 @@ WITH readings AS (
                 THEN try_cast(eta AS TIMESTAMP) END AS stated,
            CASE WHEN 'hour' IN word[2] THEN 3600 WHEN 'day' IN word[2] THEN 86400 WHEN 'min' IN word[2] THEN 60 END
                AS unit,
-           CASE WHEN regexp_full_match(word[1], '[+-]?(\d+\.?\d*|\.\d+)')
+           CASE WHEN regexp_full_match(word[1], '[+-]?\d+(\.\d+)?')
                 THEN try(created_at + to_microseconds(round(word[1]::DOUBLE * unit * 1e6)::BIGINT)) END AS counted
     FROM parcel_orders
 )

@@ -31,7 +31,11 @@ _SESSION_DEFAULTS = {
 def build_session(
     name: str = "parcelflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    The few defaults above win over ``spark-submit --conf``, and ``settings`` win over them. Jobs also run on a
+    session built any other way.
+    """
     builder = SparkSession.builder.appName(name).config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelflow.sources.files import Folder
 from parcelflow.sources.schemas import COMMON_NAMES, OPERATIONAL_SCHEMAS
 
+BUS = "bus_messages"
+
 _ROW_GROUP_BYTES = 128 * 2**20
 _MIN_BYTES_PER_TASK = 256 * 2**10
 
@@ -47,14 +49,16 @@ class OperationalTables:
     @property
     def messages(self) -> DataFrame:
         """The table ``bus_messages``, ready to be decoded on all cores."""
-        return self.spread(self.read("bus_messages"), "bus_messages")
+        return self.spread(self.read(BUS), BUS)
 
     def spread(self, rows: DataFrame, table: str, share: float = 1.0) -> DataFrame:
-        """Deal ``rows``, which are a ``share`` of ``table``, over the cores if its files would leave most idle.
+        """Deal ``rows``, which are a ``share`` of ``table``, over the cores if decoding would leave most idle.
 
-        Parquet splits only between row groups, and decoding costs far more than a shuffle. A table large
-        enough to have a file or a row group for every core is left as it is.
+        Only the bus is decoded, which costs far more than a shuffle. Parquet splits only between row groups, so
+        this helps a small bus. One that has a file or a row group for every core is left as it is.
         """
+        if table != BUS:
+            return rows
         files, size = Folder(self.spark, f"{self.data_dir}/{table}.parquet").usage()
         readers = max(1.0, share * max(files, size / _ROW_GROUP_BYTES))
         tasks = min(self.spark.sparkContext.defaultParallelism, int(share * size / _MIN_BYTES_PER_TASK))

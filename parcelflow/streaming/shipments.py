@@ -121,7 +121,7 @@ def stream_pickup_deadline(
 
 
 def _watch_batch(load: Load, messages: DataFrame) -> None:
-    """Judge the orders that the batch names and those still waiting, whose time may have run out."""
+    """Revisit the orders that the batch names and those still waiting, whose time may have run out."""
     store = load.store
     times = messages.select("received_at").union(store.read(BUS_CLOCK))
     now = load.write(BUS_CLOCK, times.selectExpr("max(received_at) AS received_at")).scalar()

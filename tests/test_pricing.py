@@ -99,6 +99,7 @@ def test_promise_texts(spark):
         "2-3 Hari": default,
         "48hours": default,
         "1e2 hours": default,
+        ".5 days": default,
         "2025-02-29": default,
         "2025-04-01 24:00:00": default,
         "0000-01-01": default,
