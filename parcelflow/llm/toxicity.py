@@ -30,7 +30,7 @@ _BUCKET_BITS = 22
 _SLICE_BYTES = 256 << 10
 # Evidence is divided by the root of a text's length in thousands of characters. The upper bound keeps a long clean
 # text from drowning a toxic passage.
-_LENGTH_BOUNDS = (0.3, 8.0)
+_LENGTH_BOUNDS = (0.3, 2.0)
 
 
 @dataclass(frozen=True)
