@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -26,7 +27,7 @@ class Vocabulary:
 
     normalizers: tuple[Callable[[str], str], ...]
     word_pattern: regex.Pattern
-    added_pattern: regex.Pattern
+    added_pattern: re.Pattern
     added_ids: dict[str, int]
     byte_ids: np.ndarray
     final_byte_ids: np.ndarray
@@ -65,11 +66,11 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     ids, added_ids = model["vocab"], {token["content"]: token["id"] for token in added}
     alphabet, suffix = _byte_alphabet(), model.get("end_of_word_suffix") or ""
     rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
-    longest_first = map(regex.escape, sorted(added_ids, key=len, reverse=True))
+    longest_first = map(re.escape, sorted(added_ids, key=len, reverse=True))
     return Vocabulary(
         normalizers=tuple(map(_normalizer, _steps(spec["normalizer"], "normalizers"))),
         word_pattern=regex.compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers"))),
-        added_pattern=regex.compile(f"({'|'.join(longest_first) or '(?!)'})"),
+        added_pattern=re.compile(f"({'|'.join(longest_first) or '(?!)'})"),
         added_ids=added_ids,
         byte_ids=np.array([ids[letter] for letter in alphabet], np.int32),
         final_byte_ids=np.array([ids[letter + suffix] for letter in alphabet], np.int32),
