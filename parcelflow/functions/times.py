@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import ColumnOrName, as_column
 
-_CLOCK = r"\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:[0-5]\d(?:\.\d+)?"
+_DATE, _CLOCK = r"\d{4}-\d\d-\d\d", r"\d\d:\d\d:[0-5]\d(?:\.\d+)?"
 _ZONE = r"(?:[Zz]|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 
 
-def wall_clock(text: ColumnOrName, *, zone_required: bool = False) -> Column:
-    """The clock as written in an RFC 3339 text, cut to microseconds; null if the text is not valid."""
-    pattern = rf"\A({_CLOCK}){_ZONE}{'' if zone_required else '?'}\z"
+def wall_clock(text: ColumnOrName, *, strict: bool = False) -> Column:
+    """The clock as written in an RFC 3339 text, cut to microseconds; null if the text is not valid.
+
+    Unless ``strict``, the zone may be missing and a space may stand for the T.
+    """
+    pattern = rf"\A({_DATE}[Tt]{_CLOCK}){_ZONE}\z" if strict else rf"\A({_DATE}[Tt ]{_CLOCK}){_ZONE}?\z"
     return F.replace(F.regexp_extract(text, pattern, 1), F.lit("t"), F.lit("T")).try_cast("timestamp_ntz")
 
 

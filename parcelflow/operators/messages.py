@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -55,6 +56,12 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# No sender can know this text, so no payload contains it.
+_SEAL = f"seal{uuid.uuid4().hex[:16]}"
+_SEEMS_TO_HOLD_A_FLOAT = r"[.eE](?<=\d.)[-+]?\d++\s*+[,}\]]"
+# All that lies between the last match and the next number outside a string, and that number.
+_NEXT_NUMBER = r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)((?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?))(?!\s*:)"""
+
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """Add the typed envelope to each message of the three topics, and flag the ``malformed`` ones.
@@ -74,21 +81,34 @@ def decode_events(messages: DataFrame) -> DataFrame:
 def _payload() -> Column:
     """An array holding the parsed payload as its only element, or null.
 
-    ``from_json`` stops after the first value and so accepts trailing text. Framing the payload in a larger
-    document makes the parser read to its end.
+    The parser would round a number to a double. So in the rare payload with a float, the numbers go through it as
+    sealed strings, and are unsealed afterwards.
+    """
+    sealed = _parse(F.regexp_replace("payload", _NEXT_NUMBER, f'$1"{_SEAL}$2"'))
+    unsealed = F.regexp_replace(F.to_json(sealed), rf'(?:\\")?{_SEAL}([-+.\deE]+)(?:\\")?', "$1")
+    has_float = F.col("payload").rlike(_SEEMS_TO_HOLD_A_FLOAT)
+    return F.array(F.when(has_float, F.from_json(unsealed, PAYLOAD_SCHEMA)).otherwise(_parse(F.col("payload"))))
+
+
+def _parse(payload: Column) -> Column:
+    """The fields of a text that is exactly one JSON object, else null.
+
+    ``from_json`` stops after the first value and so accepts trailing text. The payload is therefore put in a list
+    before a sealed end mark, under a sealed name. The mark is the list's second element only if the payload is one
+    whole value.
     """
-    framed = F.concat(F.lit('{"body":['), "payload", F.lit('],"complete":true}'))
-    frame = f"struct<body: array<{PAYLOAD_SCHEMA}>, complete: boolean, corrupt: string>"
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"awb":"{_SEAL}"}}]}}'))
+    frame = f"struct<{_SEAL}: array<{PAYLOAD_SCHEMA}>, corrupt: string>"
     # Metadata that is no object fails the schema but not the message. Only failed rows are parsed again.
-    without_metadata = F.from_json(framed, frame.replace("metadata:", "`(none)`:"), _STRICT_JSON).cast(frame)
+    without_metadata = F.from_json(framed, frame.replace("metadata:", f"{_SEAL}:"), _STRICT_JSON).cast(frame)
 
     def body(parsed: Column) -> Column:
-        whole = parsed["corrupt"].isNull() & parsed["complete"] & (F.array_size(parsed["body"]) == 1)
-        return F.when(whole, parsed["body"][0])
+        whole = parsed["corrupt"].isNull() & (F.get(parsed[_SEAL], 1)["awb"] == _SEAL)
+        return F.when(whole, parsed[_SEAL][0])
 
     parsed = F.array(F.from_json(framed, frame, _STRICT_JSON))
     retried = F.transform(parsed, lambda first: F.when(first["corrupt"].isNull(), first).otherwise(without_metadata))
-    return F.transform(retried, body)
+    return F.transform(retried, body)[0]
 
 
 def interpret_events(decoded: DataFrame) -> DataFrame:

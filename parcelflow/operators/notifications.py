@@ -44,7 +44,7 @@ def validate_notifications(decoded: DataFrame, templates: Mapping[str, Template]
 
     This is stricter than the warehouse load: it reads only the new payload shape, and a time needs a zone.
     """
-    timed = decoded.withColumn("local_time", wall_clock("occurred_at", zone_required=True))
+    timed = decoded.withColumn("local_time", wall_clock("occurred_at", strict=True))
     reason = (
         F.when(F.expr("malformed OR (occurred_at IS NOT NULL AND local_time IS NULL)"), "malformed")
         .when(null_as_blank("user_id") == "", "no_user")
@@ -56,6 +56,13 @@ def validate_notifications(decoded: DataFrame, templates: Mapping[str, Template]
 
 def render_notifications(decoded: DataFrame, templates: Mapping[str, Template] = TEMPLATES) -> DataFrame:
     """Each decoded message worded as a customer message, or with its ``reject_reason`` and ``payload``."""
+    rendered = _worded(validate_notifications(decoded, templates), templates).fillna("", ["event_id"])
+    return rendered.selectExpr(
+        *_MESSAGE_COLUMNS, "topic", "reject_reason", "if(reject_reason IS NULL, NULL, payload) AS payload"
+    )
+
+
+def _worded(validated: DataFrame, templates: Mapping[str, Template]) -> DataFrame:
     details = {
         "awb": F.col("awb"),
         "time": readable_time("local_time"),
@@ -70,15 +77,11 @@ def render_notifications(decoded: DataFrame, templates: Mapping[str, Template] =
         return F.concat(*pieces)
 
     wording = {
-        "event_id": null_as_blank("event_id"),
         "channel": look_up("event_type", {kind: template.channel for kind, template in templates.items()}),
         "subject": look_up("event_type", {kind: template.subject for kind, template in templates.items()}),
         "body": look_up("event_type", {kind: filled(template.body) for kind, template in templates.items()}),
     }
-    rendered = validate_notifications(decoded, templates).withColumns(wording)
-    return rendered.selectExpr(
-        *_MESSAGE_COLUMNS, "topic", "reject_reason", "if(reject_reason IS NULL, NULL, payload) AS payload"
-    )
+    return validated.withColumns(wording)
 
 
 def accepted_notifications(decoded: DataFrame) -> DataFrame:
@@ -86,17 +89,21 @@ def accepted_notifications(decoded: DataFrame) -> DataFrame:
     return render_notifications(decoded).where("reject_reason IS NULL").selectExpr(*_MESSAGE_COLUMNS)
 
 
-def log_notifications(attempts: DataFrame, outbox: DataFrame) -> DataFrame:
+def log_notifications(attempts: DataFrame, decoded: DataFrame) -> DataFrame:
     """Each send attempt with the message that it carried, or with the ``reject_reason`` for not logging it.
 
-    An attempt for an event carries the first message of ``outbox`` with that id. Others are direct messages.
+    An attempt for an event carries the first valid message with that id; others are direct messages. Events without
+    an attempt are left out first, and the wording comes last, so that no subject or body is shuffled.
     """
     content = ["user_id", "awb", "channel", "event_type", "subject", "body"]
     answer = ["attempt_id", "coalesce(success, false) AS success", "attempted_at AS created_at"]
-    originals = deduplicate_events(outbox.where("event_id <> ''").select("event_id", "seq", *content))
-    for_events = join_skewed(
-        attempts.where("event_id <> ''").drop(*content), originals, "event_id", "left"
-    ).selectExpr(*answer, *content, "if(seq IS NULL, 'no_message', NULL) AS reject_reason")
+    details = ["event_id", "seq", "user_id", "awb", "event_type", "local_time", "meta_location", "meta_reason"]
+    tried = attempts.where("event_id <> ''").drop(*content)
+    valid = validate_notifications(decoded).where("reject_reason IS NULL").select(*details)
+    originals = deduplicate_events(join_skewed(valid, tried.select("event_id").distinct(), "event_id", "left_semi"))
+    for_events = _worded(join_skewed(tried, originals, "event_id", "left"), TEMPLATES).selectExpr(
+        *answer, *content, "if(seq IS NULL, 'no_message', NULL) AS reject_reason"
+    )
     direct = (
         attempts.where("coalesce(event_id, '') = ''")
         .fillna("", ["user_id", "awb"])
@@ -156,20 +163,14 @@ def with_hour(outbox: DataFrame) -> DataFrame:
     return outbox.withColumn("hour_start", hour_start("received_at"))
 
 
-def throttle_notifications(
-    hourly: DataFrame, already_sent: DataFrame | None = None, limit: int = HOURLY_LIMIT
-) -> DataFrame:
+def throttle_notifications(hourly: DataFrame, limit: int = HOURLY_LIMIT) -> DataFrame:
     """Keep only a user's first ``limit`` messages of each hour; see ``with_hour``.
 
-    ``already_sent`` has the number ``sent`` earlier for a user and hour. Spark cuts each input partition to
-    ``limit`` rows per user and hour before ranking, so a flooded user costs no more than any other.
+    Spark cuts each input partition to ``limit`` rows per user and hour before ranking, so a flooded user costs no
+    more than any other.
     """
-    key = ["user_id", "hour_start"]
-    place = F.row_number().over(Window.partitionBy(*key).orderBy("seq"))
-    allowed = hourly.select(*key, "seq", place.alias("place")).where(F.col("place") <= limit)
-    if already_sent is not None:
-        allowed = allowed.join(already_sent, key, "left").where(F.expr("place + coalesce(sent, 0)") <= limit)
-    return hourly.join(allowed, "seq", "left_semi")
+    place = F.row_number().over(Window.partitionBy("user_id", "hour_start").orderBy("seq"))
+    return hourly.withColumn("place", place).where(F.col("place") <= limit).drop("place")
 
 
 def notification_floods(outbox: DataFrame, min_share: float = 0.005) -> DataFrame:

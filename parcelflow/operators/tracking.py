@@ -45,7 +45,7 @@ def refused_scans(scans: DataFrame) -> DataFrame:
 def scans_from_messages(decoded: DataFrame) -> DataFrame:
     """The tracking messages that are valid old-shape scans, with their time in UTC."""
     scans = decoded.where("topic = 'tracking' AND resi_id <> ''")
-    stated = wall_clock("timestamp_text", zone_required=True) - utc_offset("timestamp_text")
+    stated = wall_clock("timestamp_text", strict=True) - utc_offset("timestamp_text")
     timed = scans.withColumn("scanned_at", F.when(F.isnull("timestamp_text"), F.col("received_at")).otherwise(stated))
     return timed.where("scanned_at IS NOT NULL").selectExpr("seq", "resi_id AS awb", *_SCAN_CONTENT, "scanned_at")
 

@@ -71,8 +71,7 @@ def notification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judge(tables: OperationalTables, attempts: DataFrame) -> DataFrame:
-    outbox = notifications.accepted_notifications(decode_events(tables.messages))
-    return notifications.log_notifications(attempts, outbox)
+    return notifications.log_notifications(attempts, decode_events(tables.messages))
 
 
 def _logged(tables: OperationalTables) -> DataFrame:

@@ -7,7 +7,7 @@ WITH templates(event_type, channel, subject, wording) AS (
            ('package.delivered', 'push', 'Parcel delivered', 'Parcel {0} has reached its recipient.'),
            ('package.delivery_failed', 'email', 'We could not deliver', 'Parcel {0} is still with us: {3}')
 ), judged AS (
-    SELECT *, CASE WHEN malformed OR (occurred_at IS NOT NULL AND zoned IS NOT TRUE) THEN 'malformed'
+    SELECT *, CASE WHEN malformed OR (occurred_at IS NOT NULL AND is_strict IS NOT TRUE) THEN 'malformed'
                    WHEN coalesce(user_id, '') = '' THEN 'no_user'
                    WHEN coalesce(awb, '') = '' THEN 'no_awb'
                    WHEN channel IS NULL THEN 'unknown_type' END AS reject_reason
