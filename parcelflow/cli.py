@@ -15,20 +15,26 @@ from parcelflow import plans, streaming
 from parcelflow.functions.tariff import Tariff
 from parcelflow.session import build_session
 from parcelflow.sources.kafka import KafkaBus
+from parcelflow.sources.operational import ServiceDatabases
 from parcelflow.sources.schemas import TOPICS
-from parcelflow.streaming.feeds import Feed, Files, Kafka, Replay
+from parcelflow.streaming.feeds import ROWS_PER_BATCH, Feed, Files, Kafka
 
 
 def _tariff(text: str) -> Tariff:
     return Tariff(**json.loads(text))
 
 
+def _databases(text: str) -> ServiceDatabases:
+    return ServiceDatabases(**json.loads(text))
+
+
 # The option for each parameter that a job may have.
 _OPTIONS = {
     "output_dir": ("--output", {"required": True, "help": "folder of the job's tables"}),
     "star_dir": ("--star", {"help": "output folder of a star load or stream, to read in place of the bus"}),
     "tariff": ("--tariff", {"type": _tariff, "help": "JSON object with the price list fields to change"}),
     "database_url": ("--database-url", {"help": "JDBC URL of the target database"}),
+    "databases": ("--databases", {"type": _databases, "help": "JSON object of JDBC URLs: orders, couriers, hubs"}),
     "table": ("--table", {"help": "name of the table, as list_tables shows it"}),
 }
 
@@ -51,7 +57,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job, offering the options that this job takes."""
     parser = argparse.ArgumentParser(prog="parcelflow", description="Run a parcel logistics job on Spark.")
-    parser.set_defaults(kafka=None, replay=None, files=False, follow=None)
+    parser.set_defaults(kafka=None, batch_rows=None, fetch_files=None, follow=None)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
         parameters, description = inspect.signature(job).parameters, inspect.getdoc(job)
@@ -66,9 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, dest=parameter.name, **needed | details)
         if "feed" in parameters:
             source = command.add_mutually_exclusive_group()
-            source.add_argument("--files", action="store_true", help="read the input's files, oldest first")
-            source.add_argument("--replay", type=int, metavar="N", help="replay the input in N batches, by arrival")
+            source.add_argument("--fetch-files", type=int, metavar="N", help="sort at most N new files at a time")
             source.add_argument("--kafka", metavar="SERVERS", help="read the bus from these Kafka brokers")
+            command.add_argument("--batch-rows", type=int, metavar="N", help="take at most N rows in one batch")
             command.add_argument("--follow", metavar="INTERVAL", help="keep polling for input, e.g. every '5 seconds'")
         if "bus" in parameters:
             command.add_argument("--kafka", metavar="SERVERS", required=True, help="the Kafka brokers")
@@ -84,19 +90,17 @@ def _bus(arguments: argparse.Namespace) -> KafkaBus | None:
 
 
 def _feed(arguments: argparse.Namespace) -> Feed | None:
+    rows = ROWS_PER_BATCH if arguments.batch_rows is None else arguments.batch_rows
     if arguments.kafka:
-        return Kafka(_bus(arguments), arguments.follow)
-    if arguments.replay:
-        return Replay(arguments.replay)
-    return Files(arguments.follow) if arguments.files or arguments.follow else None
+        return Kafka(_bus(arguments), arguments.follow, rows)
+    if {arguments.follow, arguments.fetch_files, arguments.batch_rows} == {None}:
+        return None
+    return Files(interval=arguments.follow, files_per_fetch=arguments.fetch_files, rows_per_batch=rows)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
-    parser = build_parser()
-    arguments = parser.parse_args(argv)
-    if arguments.replay and arguments.follow:
-        parser.error("a replay ends with its input, so it cannot be followed")
+    arguments = build_parser().parse_args(argv)
     given = vars(arguments) | {"bus": _bus(arguments), "feed": _feed(arguments)}
     options = {name: given[name] for name in inspect.signature(arguments.job).parameters if given.get(name) is not None}
     result = arguments.job(build_session(f"parcelflow {arguments.job.__name__}"), **options)

@@ -22,11 +22,10 @@ def watch_pickups(
     """
     allowed = F.expr(f"INTERVAL {int(hours)} HOURS")
     announced = events.where("topic = 'order'").selectExpr("awb", "seq AS order_seq", "received_at AS ordered_at")
-    orders = (
-        watched.unionByName(announced, allowMissingColumns=True)
-        .groupBy("awb")
-        .agg(*named(order_seq="min(order_seq)", ordered_at="min_by(ordered_at, order_seq)", known="min(picked_up_at)"))
+    first = named(
+        order_seq="min(order_seq)", ordered_at="min_by(ordered_at, order_seq)", known="min_by(picked_up_at, order_seq)"
     )
+    orders = watched.unionByName(announced, allowMissingColumns=True).groupBy("awb").agg(*first)
     in_time = F.abs(F.col("received_at") - F.col("ordered_at")) <= allowed
     matched = (
         join_skewed(shipped, orders.select("awb", "ordered_at"), "awb")

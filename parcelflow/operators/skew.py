@@ -20,6 +20,7 @@ _SAMPLES_PER_SLICE = 16
 _SLICES_PER_PARTITION = 8
 _HOT = "_hot"
 _SLICE = "_slice"
+_ALL = "_all"
 
 
 def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,7 +51,7 @@ class OrderedRows:
 
     A hot key is cut into consecutive slices, and each window runs within a slice. What a slice needs from its
     neighbours is one value, which is aggregated apart and joined back. As in ``withColumns``, functions are
-    evaluated together and cannot use each other's results, unless a ``where`` stands between them.
+    evaluated together and cannot use each other's results, unless ``then`` or ``where`` stands between them.
     """
 
     _frame: DataFrame
@@ -62,7 +63,11 @@ class OrderedRows:
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._evaluate().drop(_HOT, _SLICE)
+        return self._evaluate().drop(_HOT, _SLICE, _ALL)
+
+    def then(self) -> OrderedRows:
+        """Let later functions use the columns added so far, without another shuffle."""
+        return replace(self, _frame=self._evaluate(), _steps=())
 
     def where(self, condition: Column | str) -> OrderedRows:
         """Keep some rows; later functions see only those, without another shuffle."""
@@ -74,13 +79,22 @@ class OrderedRows:
 
     def running_sum(self, name: str, value: ColumnOrName) -> OrderedRows:
         """Add the sum of a non-null ``value`` up to and including each row."""
-        return self._then(
+        return self._with_step(
             name=name,
             summary=F.sum(value),
             across=lambda sums, slices: F.sum(sums).over(_up_to(slices, -1)),
             within=lambda rows, earlier: F.sum(value).over(_up_to(rows, 0)) + F.coalesce(earlier, F.lit(0)),
         )
 
+    def running_max(self, name: str, value: ColumnOrName) -> OrderedRows:
+        """Add the largest ``value`` up to and including each row."""
+        return self._with_step(
+            name=name,
+            summary=F.max(value),
+            across=lambda peaks, slices: F.max(peaks).over(_up_to(slices, -1)),
+            within=lambda rows, earlier: F.greatest(F.max(value).over(_up_to(rows, 0)), earlier),
+        )
+
     def previous(self, name: str, value: ColumnOrName) -> OrderedRows:
         """Add the ``value`` of the row before, or null in a key's first row."""
         return self._neighbour(name, value, F.lag, F.max_by)
@@ -91,7 +105,7 @@ class OrderedRows:
 
     def last_known(self, name: str, value: ColumnOrName) -> OrderedRows:
         """Add the latest non-null ``value`` up to and including each row."""
-        return self._then(
+        return self._with_step(
             name=name,
             summary=F.max_by(value, F.when(F.isnotnull(value), F.struct(*self._order))),
             across=lambda values, slices: F.last(values, True).over(_up_to(slices, -1)),
@@ -101,14 +115,14 @@ class OrderedRows:
     def _neighbour(self, name: str, value: ColumnOrName, shift: Callable, edge: Callable) -> OrderedRows:
         # The struct tells a neighbour whose value is null from no neighbour within the slice.
         boxed = F.struct(as_column(value).alias("value"))
-        return self._then(
+        return self._with_step(
             name=name,
             summary=edge(boxed, F.struct(*self._order)),
             across=lambda edges, slices: shift(edges).over(slices),
             within=lambda rows, beyond: F.coalesce(shift(boxed).over(rows), beyond)["value"],
         )
 
-    def _then(self, **step) -> OrderedRows:
+    def _with_step(self, **step) -> OrderedRows:
         return replace(self, _steps=(*self._steps, _Step(**step)))
 
     def _evaluate(self) -> DataFrame:
@@ -138,8 +152,12 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     """Prepare exact window functions per key, ascending by ``order``, however large a key is.
 
     Keys must not be null, and no two rows of a key may be equal in ``order``. A sample of the rows is read
-    at once to find the hot keys; it decides only how the work is divided, never the result.
+    at once to find the hot keys; it decides only how the work is divided, never the result. Without keys, all
+    rows form one sequence.
     """
+    if not keys:
+        # A literal would be folded away, and the joins below left without a key.
+        rows, keys = rows.withColumn(_ALL, F.xxhash64(order[0]) % 1), [_ALL]
     cuts = _cut_points(rows, keys, order)
     if cuts is None:
         return OrderedRows(rows, tuple(keys), tuple(order), False)

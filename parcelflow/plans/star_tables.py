@@ -146,11 +146,12 @@ def create_star(store: Store) -> None:
             load.create(*(relation.table for relation in RELATIONS))
 
 
-def write_star(store: Store, messages: DataFrame, tables: OperationalTables) -> int:
-    """Merge those of ``messages`` that the star has not seen, and return the number of that load."""
-    with store.load() as load:
-        merge_messages(load, store.unseen(MESSAGE_LOG, messages), tables)
-    return load.number
+def write_star(store: Store, messages: DataFrame, tables: OperationalTables) -> None:
+    """Merge those of ``messages`` that the star has not seen. If there are none, a stored star stays as it is."""
+    unseen = store.unseen(MESSAGE_LOG, messages)
+    if not (store.parts(MESSAGE_LOG) and unseen.isEmpty()):
+        with store.load() as load:
+            merge_messages(load, unseen, tables)
 
 
 def merge_messages(load: Load, messages: DataFrame, tables: OperationalTables) -> None:
@@ -207,9 +208,8 @@ def _advance_waybills(load: Load, events: DataFrame, couriers: DataFrame) -> Dat
     A row is stamped as ``inserted`` when it opens. Its key is the arrival number of the opening event.
     """
     store, countable = load.store, events.select("awb", "topic", "seq")
-    earlier = store.read(WAYBILL_PROGRESS, only=events.select("awb").distinct())
+    earlier = load.look_up(WAYBILL_PROGRESS, events)
     if store.parts(WAYBILL_PROGRESS):
-        earlier = load.stage(earlier)
         countable = _with_overlooked(countable, store, earlier)
     opened = earlier.select("awb", "opened_seq").union(events.where("topic = 'order'").select("awb", "seq"))
     added = shipments.count_notifications(countable, opened.groupBy("awb").agg(*named(opened_seq="min(opened_seq)")))

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager, suppress
-from dataclasses import dataclass, field
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext, suppress
+from dataclasses import dataclass, field, replace
+from datetime import datetime
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,9 @@ from pyspark.sql.types import StringType
 from parcelflow.session import DATABASE_URL, is_local
 from parcelflow.sources.store import Mode, Store, Table
 
+# The type for a text of any length is TEXT, but for these JDBC subprotocols. Derby has none that it can compare.
+_TEXT_TYPES = {"sqlserver": "NVARCHAR(MAX)", "h2": "VARCHAR", "derby": "VARCHAR(32672)"}
 _SQL_TYPES = {
-    "string": "VARCHAR(32672)",
     "boolean": "BOOLEAN",
     "smallint": "SMALLINT",
     "int": "INTEGER",
@@ -47,11 +50,17 @@ class Relation:
     primary_key: str
     unique: Sequence[str] = ()
     references: Mapping[str, Table] = field(default_factory=dict)
+    text_type: str = "TEXT"
+
+    def for_database(self, url: str) -> Relation:
+        """The relation with the longest text type of the database at a JDBC ``url``."""
+        return replace(self, text_type=_TEXT_TYPES.get(url.split(":")[1], self.text_type))
 
     @property
     def column_types(self) -> dict[str, str]:
         """The SQL type of each column in the database."""
-        types = {column.name: _SQL_TYPES[column.dataType.simpleString()] for column in self.table.schema}
+        sql_types = _SQL_TYPES | {"string": self.text_type}
+        types = {column.name: sql_types[column.dataType.simpleString()] for column in self.table.schema}
         return types | ({_DIGEST: "VARCHAR(64)"} if self.unique else {})
 
     @property
@@ -109,6 +118,7 @@ class Database:
         A table's rows and the note that they were published commit together, so an interrupted publication
         carries on where it stopped and a finished one sends nothing. Deletions are not passed on.
         """
+        relations = [relation.for_database(self.url) for relation in relations]
         with self._connect() as connection:
             existing = connection.table_names()
             statements = {r.table.name: r.create_statement() for r in relations}
@@ -124,15 +134,26 @@ class Database:
                         connection.transact(relation.merge_statement(stage), *notes)
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
-        """A table, read over several connections if ``split_by`` names an integer column."""
-        options = {"url": self.url, "dbtable": name, "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        if split_by:
-            with self._connect() as connection:
-                [(low, high)] = connection.fetch(f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {name}')
-            if low != high:
-                options |= {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-                options |= {"numPartitions": self.max_connections}
-        return self.spark.read.format("jdbc").options(**options, **self.properties).load().drop(_DIGEST)
+        """A table, read over several connections if ``split_by`` names an integer or timestamp column.
+
+        Filters stay in Spark, since a database may ignore case or trailing blanks when it compares texts.
+        """
+        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", "pushDownPredicate": "false", **self.properties}
+        ranges = self._ranges(name, split_by) if split_by else None
+        return self.spark.read.jdbc(self.url, name, predicates=ranges, properties=options).drop(_DIGEST)
+
+    def _ranges(self, name: str, split_by: str) -> list[str] | None:
+        """Conditions of which every row meets exactly one, or None if the column has too few values to divide."""
+        with self._connect() as connection:
+            column = connection.quoted_column(name, split_by)
+            [bounds] = connection.fetch(f"SELECT MIN({column}), MAX({column}) FROM {name}")
+        if bounds[0] is None or self.max_connections < 2:
+            return None
+        low, high = (bound if isinstance(bound, int) else datetime.fromisoformat(str(bound)) for bound in bounds)
+        values = sorted({low + (high - low) * n // self.max_connections for n in range(1, self.max_connections)})
+        cuts = [value if isinstance(value, int) else f"{{ts '{value}'}}" for value in values]
+        inner = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
 
     @contextmanager
     def _staged(self, connection: _Connection, relation: Relation, rows: DataFrame) -> Iterator[str]:
@@ -190,6 +211,13 @@ class _Connection:
         result = self._statement.executeQuery(query)
         return self._rows(result, range(1, result.getMetaData().getColumnCount() + 1))
 
+    def quoted_column(self, table: str, column: str) -> str:
+        """A column's name in the case and with the quotes that the database uses."""
+        columns = self._statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+        names = map(columns.getColumnName, range(1, columns.getColumnCount() + 1))
+        quote = self._connection.getMetaData().getIdentifierQuoteString()
+        return quote + {name.lower(): name for name in names}[column] + quote
+
     def table_names(self) -> set[str]:
         result = self._connection.getMetaData().getTables(None, self._connection.getSchema(), "%", None)
         return {name.lower() for (name,) in self._rows(result, ["TABLE_NAME"])}
@@ -203,17 +231,15 @@ class _Connection:
         return rows
 
 
-@contextmanager
-def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
-    """The database at ``url``, or else at the session's ``spark.parcelflow.databaseUrl``.
-
-    With neither, a local session gets a throwaway Derby database in its own memory, for trying things out.
-    The executors of a cluster could not reach such a database, so there a URL is required.
-    """
+def open_database(spark: SparkSession, url: str | None = None) -> AbstractContextManager[Database]:
+    """The database at ``url``, or else at the session's ``spark.parcelflow.databaseUrl``, or else a throwaway one."""
     url = url or spark.conf.get(DATABASE_URL, None)
-    if url:
-        yield Database(spark, url)
-        return
+    return nullcontext(Database(spark, url)) if url else throwaway_database(spark)
+
+
+@contextmanager
+def throwaway_database(spark: SparkSession) -> Iterator[Database]:
+    """An empty Derby database in a local session's own memory, for trying things out. A cluster cannot use one."""
     if not is_local(spark):
         raise ValueError(f"pass a JDBC URL or set {DATABASE_URL} to a database that all executors can reach")
     java, url = spark._jvm.java, f"jdbc:derby:memory:parcelflow{uuid.uuid4().hex}"

@@ -28,11 +28,6 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._entry()))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files at or under this path, and their bytes."""
-        summary = self._fs.getContentSummary(self._entry())
-        return summary.getFileCount(), summary.getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))
@@ -110,3 +105,11 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder or scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_apart(rows: DataFrame, number: str, folder: str) -> Iterator[tuple[int, DataFrame]]:
+    """Compute ``rows`` once into a table for each value of the integer column ``number``, and yield those in order."""
+    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    rows.write.partitionBy(number).parquet(path)
+    for value in sorted(int(name.removeprefix(f"{number}=")) for name in Folder(spark, path).names()):
+        yield value, spark.read.schema(rows.drop(number).schema).parquet(f"{path}/{number}={value}")

@@ -9,12 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import look_up
+from parcelflow.operators.skew import in_order
 from parcelflow.sources.schemas import TOPICS
 
-# An arrival number packs, from the top: milliseconds since 2020, the topic, the partition and the offset.
-_EPOCH_MILLIS = 1_577_836_800_000
-_TOPIC_SLOTS, _PARTITION_SLOTS, _OFFSET_SLOTS = 4, 256, 8192
-
 
 @dataclass(frozen=True)
 class KafkaBus:
@@ -24,7 +21,7 @@ class KafkaBus:
     topic_names: Mapping[str, str] = field(default_factory=lambda: {topic: topic for topic in TOPICS})
 
     def read_events(self, spark: SparkSession, **options: str) -> DataFrame:
-        """All three topics from their earliest offsets, as a stream with the columns of ``bus_messages``."""
+        """All three topics from their earliest offsets, as a stream of the rows of ``to_messages``."""
         subscription = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": ",".join(self.topic_names.values()),
@@ -38,25 +35,28 @@ class KafkaBus:
         writer.option("kafka.bootstrap.servers", self.bootstrap_servers).save()
 
     def to_messages(self, records: DataFrame) -> DataFrame:
-        """Kafka records as bus messages.
-
-        Kafka has no order across partitions, so ``seq`` follows the records' timestamps, which the topics
-        should set on append. It is unique for up to 256 partitions per topic and 8192 records per partition
-        and millisecond; the order within one millisecond is arbitrary.
-        """
+        """Kafka records as bus messages, with their ``partition`` and ``offset`` in place of an arrival number."""
         topic = look_up("topic", {name: topic for topic, name in self.topic_names.items()})
-        rank = look_up("topic", {self.topic_names[topic]: rank for rank, topic in enumerate(TOPICS)})
-        partition = F.expr(f"if(partition < {_PARTITION_SLOTS}, partition, raise_error('too many partitions'))")
-        lane = ((F.unix_millis("timestamp") - _EPOCH_MILLIS) * _TOPIC_SLOTS + rank) * _PARTITION_SLOTS + partition
         return records.select(
-            (lane * _OFFSET_SLOTS + F.col("offset") % _OFFSET_SLOTS).alias("seq"),
             F.expr("timestampadd(MICROSECOND, unix_micros(timestamp), TIMESTAMP_NTZ '1970-01-01') AS received_at"),
             topic.alias("topic"),
             F.expr("make_valid_utf8(cast(key AS string)) AS msg_key"),
             F.expr("make_valid_utf8(cast(value AS string)) AS payload"),
+            "partition",
+            "offset",
         )
 
     def to_records(self, messages: DataFrame) -> DataFrame:
         """Outgoing messages as Kafka records, keyed by waybill so that its messages share a partition."""
         topic = look_up("topic", self.topic_names)
         return messages.select(topic.alias("topic"), F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+
+
+def in_arrival_order(messages: DataFrame) -> DataFrame:
+    """Add each message's ``place``, from 1, in one order over all topics and partitions.
+
+    A partition's messages always follow their offsets. Kafka has no order across partitions, so those are merged by
+    time, in which a timestamp that runs backwards counts as the latest one before it.
+    """
+    clocked = in_order(messages, ["topic", "partition"], ["offset"]).running_max("clock", "received_at").rows
+    return in_order(clocked, [], ["clock", "topic", "partition", "offset"]).numbered("place").rows.drop("clock")

@@ -1,18 +1,31 @@
-"""The carrier's operational tables, read from one folder of Parquet files."""
+"""The carrier's operational tables, read from one folder of Parquet files or from the services' databases."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from parcelflow.sources.files import Folder
+from parcelflow.sources.database import Database
 from parcelflow.sources.schemas import COMMON_NAMES, OPERATIONAL_SCHEMAS
 
-BUS = "bus_messages"
+# The service whose database holds a table, and the column along which several connections share the reading.
+_DATABASE_TABLES = {
+    "parcel_orders": ("orders", "created_at"),
+    "couriers": ("couriers", None),
+    "inbound_packages": ("hubs", "created_at"),
+    "warehouses": ("hubs", None),
+}
 
-_ROW_GROUP_BYTES = 128 * 2**20
-_MIN_BYTES_PER_TASK = 256 * 2**10
+
+@dataclass(frozen=True)
+class ServiceDatabases:
+    """The JDBC URLs of the order, courier and hub services. The tables of a service without one are read as files."""
+
+    orders: str | None = None
+    couriers: str | None = None
+    hubs: str | None = None
 
 
 def with_common_names(rows: DataFrame, table: str) -> DataFrame:
@@ -28,12 +41,14 @@ def _table(name: str) -> property:
 class OperationalTables:
     """The tables in ``data_dir``. Each is a Parquet file, or a folder of them, named ``<table>.parquet``.
 
-    Files are listed anew at each access, so a stream that asks per batch sees newly stored rows.
+    Tables are read anew at each access, so a stream that asks per batch sees newly stored rows.
     """
 
     spark: SparkSession
     data_dir: str
+    databases: ServiceDatabases = ServiceDatabases()
 
+    messages = _table("bus_messages")
     requests = _table("order_requests")
     orders = _table("parcel_orders")
     couriers = _table("couriers")
@@ -46,28 +61,14 @@ class OperationalTables:
     tracking_scans = _table("tracking_scans")
     send_attempts = _table("send_attempts")
 
-    @property
-    def messages(self) -> DataFrame:
-        """The table ``bus_messages``, ready to be decoded on all cores."""
-        return self.spread(self.read(BUS), BUS)
-
-    def spread(self, rows: DataFrame, table: str, share: float = 1.0) -> DataFrame:
-        """Deal ``rows``, which are a ``share`` of ``table``, over the cores if decoding would leave most idle.
-
-        Only the bus is decoded, which costs far more than a shuffle. Parquet splits only between row groups, so
-        this helps a small bus. One that has a file or a row group for every core is left as it is.
-        """
-        if table != BUS:
-            return rows
-        files, size = Folder(self.spark, f"{self.data_dir}/{table}.parquet").usage()
-        readers = max(1.0, share * max(files, size / _ROW_GROUP_BYTES))
-        tasks = min(self.spark.sparkContext.defaultParallelism, int(share * size / _MIN_BYTES_PER_TASK))
-        return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * readers else rows
-
     def read(self, table: str) -> DataFrame:
-        """One table with its declared schema."""
-        reader = self.spark.read.schema(OPERATIONAL_SCHEMAS[table])
-        return with_common_names(reader.parquet(f"{self.data_dir}/{table}.parquet"), table)
+        """One table with its declared schema. A column that a database lacks, such as the hubs' lanes, is null."""
+        service, split_by = _DATABASE_TABLES.get(table, (None, None))
+        if url := service and getattr(self.databases, service):
+            rows = Database(self.spark, url).read(table, split_by).to(StructType.fromDDL(OPERATIONAL_SCHEMAS[table]))
+        else:
+            rows = self.spark.read.schema(OPERATIONAL_SCHEMAS[table]).parquet(f"{self.data_dir}/{table}.parquet")
+        return with_common_names(rows, table)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """One table as a stream of its files, oldest first."""
@@ -75,4 +76,4 @@ class OperationalTables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The braces make the path a pattern, which unlike a plain path may also name a single file.
-        return self.spread(with_common_names(reader.parquet(f"{self.data_dir}/{{{table}.parquet}}"), table), table)
+        return with_common_names(reader.parquet(f"{self.data_dir}/{{{table}.parquet}}"), table)

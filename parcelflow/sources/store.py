@@ -18,17 +18,24 @@ from datetime import UTC, datetime
 from enum import StrEnum
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from parcelflow.sources.files import Folder, checkpoint_folder, materialize, scratch_folder
 
-# An upserted table is rewritten as one part once it has more parts than this.
-MAX_UPSERT_PARTS = 24
+# So many parts that stand for equally many loads are merged into one. The number of a table's parts, and how often
+# a row is rewritten, then grow only with the logarithm of the number of loads.
+PARTS_PER_MERGE = 16
 
-_REMOVED = "_removed"
+REMOVED = "_removed"
+_MERGED = "-m"
+
+
+class DamagedStoreError(ValueError):
+    """The newest list of a store's parts cannot be read."""
 
 
 class Mode(StrEnum):
@@ -64,7 +71,11 @@ class Store:
         self._loads = Folder(spark, f"{self.root}/_loads")
         finished = self._loads.names()
         empty = {"number": 0, "tables": {}, "parts": {}, "notes": {}}
-        self._state = json.loads(self._loads.read_text(finished[-1])) if finished else empty
+        try:
+            state = json.loads(self._loads.read_text(finished[-1])) if finished else empty
+            self._state = {name: state[name] for name in empty}
+        except (Py4JJavaError, ValueError, KeyError, TypeError) as error:
+            raise DamagedStoreError(f"cannot read {self._loads.path}/{finished[-1]}") from error
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -83,32 +94,34 @@ class Store:
         """The folders that make up a table, oldest first."""
         return list(self._state["parts"].get(table.name, []))
 
-    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+    def read(self, table: Table, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows of a table, or ``only`` those that equal a given row in all its columns.
 
-        For an upserted table those columns must belong to the key. A table never written is empty.
+        For an upserted table those columns must belong to the key. ``where`` reaches the scan, so if it holds for
+        one version of a row it must hold for all later ones. A table never written is empty.
         """
-        return self.read_parts(table, self.parts(table), only)
+        return self.read_parts(table, self.parts(table), only, where)
 
-    def read_parts(self, table: Table, parts: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+    def read_parts(
+        self, table: Table, parts: Sequence[str], only: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """As ``read``, over just these parts."""
-        if not parts:
-            return self.spark.sql(f"SELECT inline(cast(NULL AS array<struct<{table.columns}>>)) LIMIT 0")
-        names, folder = table.schema.names, f"{self.root}/{table.name}"
-        paths = [f"{folder}/{part}" for part in parts]
-        rows = self.spark.read.load(
-            paths, table.format, f"{table.columns}, {_REMOVED} boolean, load string", basePath=folder
-        )
+        names, rows = table.schema.names, self.changes(table, parts)
+        if where is not None:
+            rows = rows.where(where)
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         if table.mode is Mode.UPSERT:
-            if len(parts) > 1:
-                values = ", ".join(name for name in [*names, _REMOVED] if name not in table.key)
-                newest = F.expr(f"max_by(struct({values}), load) AS newest")
-                rows = rows.groupBy(*table.key).agg(newest).selectExpr(*table.key, "newest.*")
-            rows = rows.where(f"{_REMOVED} IS NULL")
+            rows = (_newest(table, rows) if len(parts) > 1 else rows).where(f"{REMOVED} IS NULL")
         return rows.selectExpr(*names)
 
+    def changes(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        """All rows of these parts, removals included, each with the name of its ``load``, which sorts by age."""
+        columns, folder = f"{table.columns}, {REMOVED} boolean, load string", f"{self.root}/{table.name}"
+        if not parts:
+            return self.spark.sql(f"SELECT inline(cast(NULL AS array<struct<{columns}>>)) LIMIT 0")
+        return self.spark.read.load([f"{folder}/{part}" for part in parts], table.format, columns, basePath=folder)
+
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key the table does not hold yet."""
         if not self.parts(table):
@@ -131,41 +144,63 @@ class Store:
         return self.read(table)
 
     @contextmanager
-    def load(self, **notes: object) -> Iterator[Load]:
+    def load(self, kind: type[Load] | None = None, **notes: object) -> Iterator[Load]:
         """Open a load. All its writes and ``notes`` become visible when the block ends without an error."""
         with checkpoint_folder(self.spark).create_for_block() as scratch:
-            load = Load(self, self._state["number"] + 1, scratch)
+            load = (kind or Load)(self, self._state["number"] + 1, scratch, notes)
             yield load
         state = {
             "number": load.number,
             "tables": self._state["tables"] | {table.name: asdict(table) for table in load.parts},
             "parts": self._state["parts"] | {table.name: parts for table, parts in load.parts.items()},
-            "notes": self._state["notes"] | notes,
+            "notes": self._state["notes"] | load.notes,
         }
         self._loads.create_text(f"{load.number:010d}.json", json.dumps(state, indent=1))
         self._state = state
         for table, parts in load.parts.items():
-            if table.mode is Mode.UPSERT and len(parts) > MAX_UPSERT_PARTS:
-                self.compact(table)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one part. The old parts stay on disk for readers that are still using them."""
+            depths = [part.count(_MERGED) for part in parts[-PARTS_PER_MERGE:]]
+            if len(depths) == PARTS_PER_MERGE and len(set(depths)) == 1:
+                self.compact(table, len(parts) - PARTS_PER_MERGE)
+
+    def compact(self, table: Table, spared: int = 0) -> None:
+        """Rewrite all parts but the ``spared`` oldest as one. They stay on disk for readers that still use them."""
+        parts = self.parts(table)
+        rows = self.changes(table, parts[spared:])
+        if table.mode is Mode.UPSERT:
+            rows = _newest(table, rows).where(F.isnull(REMOVED) | F.lit(spared > 0))
         with self.load() as load:
-            load.write(table, self.read(table))
-            del load.parts[table][:-1]
+            merged = load.part + _MERGED * (1 + parts[spared].count(_MERGED))
+            rows.select(*table.schema.names, REMOVED).write.save(f"{self.root}/{table.name}/{merged}", table.format)
+            load.parts[table] = [*parts[:spared], merged]
+
+
+def _newest(table: Table, changes: DataFrame) -> DataFrame:
+    values = ", ".join(name for name in [*table.schema.names, REMOVED] if name not in table.key)
+    newest = changes.groupBy(*table.key).agg(F.expr(f"max_by(struct({values}), load) AS newest"))
+    return newest.selectExpr(*table.key, "newest.*")
 
 
 class Load:
     """One change to a store, writing each table at most once. Until it ends, ``store`` reads as before."""
 
-    def __init__(self, store: Store, number: int, scratch: str) -> None:
+    def __init__(self, store: Store, number: int, scratch: str, notes: dict[str, object]) -> None:
         self.store = store
         self.number = number
+        self.notes = notes
         self.started_at = datetime.now(UTC)
+        self.part = f"load={number:010d}-{uuid.uuid4().hex[:12]}"
         self.parts: dict[Table, list[str]] = {}
-        self._part = f"load={number:010d}-{uuid.uuid4().hex[:12]}"
         self._scratch = scratch
 
+    def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that a table had before this load for the keys in ``keys``, staged for cheap further use."""
+        rows = self.store.read(table, only=keys.select(*table.key).distinct())
+        return self.stage(rows) if self.store.parts(table) else rows
+
+    def clear(self, *tables: Table) -> None:
+        """Let tables start anew with this load."""
+        self.parts |= {table: [] for table in tables}
+
     def create(self, *tables: Table) -> None:
         """Make tables exist, without rows unless they have some already."""
         for table in tables:
@@ -177,7 +212,7 @@ class Load:
         An upsert takes one row per key. It also deletes the keys in ``removed``, which must be other keys.
         """
         self._write(table, rows, removed)
-        return self.store.read_parts(table, [self._part])
+        return self.store.read_parts(table, [self.part])
 
     def write_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Write several tables side by side, so that the small ones do not leave the cluster idle."""
@@ -196,7 +231,8 @@ class Load:
     def _write(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
         rows = rows.selectExpr(*table.schema.names).to(table.schema)
         if removed is not None:
-            rows = rows.unionByName(removed.selectExpr(*table.key, f"true AS {_REMOVED}"), allowMissingColumns=True)
-        rows.write.save(f"{self.store.root}/{table.name}/{self._part}", table.format)
-        earlier = [] if table.mode is Mode.REPLACE else self.store.parts(table)
-        self.parts[table] = [*earlier, self._part]
+            known = [name for name in table.schema.names if name in removed.columns]
+            rows = rows.unionByName(removed.selectExpr(*known, f"true AS {REMOVED}"), allowMissingColumns=True)
+        rows.write.save(f"{self.store.root}/{table.name}/{self.part}", table.format)
+        earlier = [] if table.mode is Mode.REPLACE else self.parts.get(table, self.store.parts(table))
+        self.parts[table] = [*earlier, self.part]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelflow.operators import positions
 from parcelflow.sources.operational import OperationalTables
@@ -20,7 +21,7 @@ SHIFTS = Table(
     "courier_shifts",
     Mode.UPSERT,
     ("courier_id", "started_at"),
-    "courier_id string, started_at timestamp_ntz, ended_at timestamp_ntz, pings bigint",
+    "courier_id string, started_at timestamp_ntz, ended_at timestamp_ntz, pings bigint, ended_on date",
 )
 COUNTED_PINGS = Table(
     "state/counted_pings", Mode.APPEND, ("ping_id",), "ping_id bigint, courier_id string, pinged_at timestamp_ntz"
@@ -43,8 +44,7 @@ def courier_positions(
         "courier_pings",
         store,
         write_batch=lambda load, moved: load.write(POSITIONS, moved),
-        transform=newest,
-        output_mode="update",
+        aggregate=newest,
     )
     return store.read(POSITIONS)
 
@@ -58,22 +58,17 @@ def stream_courier_shifts(
     stored days late can still extend one or join two.
     """
     store = Store(spark, output_dir)
-    run_stream(
-        "courier_shifts",
-        feed,
-        OperationalTables(spark, data_dir),
-        "courier_pings",
-        store,
-        write_batch=_extend_shifts,
-        transform=lambda pings: pings.where("courier_id <> ''").select(*COUNTED_PINGS.schema.names),
-    )
-    return store.read(SHIFTS)
+    run_stream("courier_shifts", feed, OperationalTables(spark, data_dir), "courier_pings", store, _extend_shifts)
+    return store.read(SHIFTS).drop("ended_on")
 
 
 def _extend_shifts(load: Load, pings: DataFrame) -> None:
-    new = drop_copies(load, COUNTED_PINGS, pings)
-    earlier = load.stage(load.store.read(SHIFTS, only=new.select("courier_id").distinct()))
-    shifts = load.stage(positions.courier_shifts(new, earlier))
+    """Only shifts that ended near or after the batch's first ping are read; the files' statistics skip the rest."""
+    new = drop_copies(load, COUNTED_PINGS, pings.where("courier_id <> ''").select(*COUNTED_PINGS.schema.names))
+    reach = new.selectExpr(f"to_date(min(pinged_at) - INTERVAL {positions.SHIFT_GAP_MINUTES} MINUTES)").first()[0]
+    earlier = load.stage(load.store.read(SHIFTS, new.select("courier_id").distinct(), F.col("ended_on") >= reach))
+    shifts = positions.courier_shifts(new, earlier.drop("ended_on"))
+    shifts = load.stage(shifts.withColumn("ended_on", F.to_date("ended_at")))
     load.write(
         SHIFTS,
         shifts.join(earlier, earlier.columns, "left_anti"),

@@ -3,74 +3,43 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from parcelflow.operators import duration, least_squares
-from parcelflow.operators.shipments import shipment_states
+from parcelflow.operators import retraining
+from parcelflow.operators.messages import normalize_events
 from parcelflow.plans.duration import MODEL, model_rows, read_model
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
 from parcelflow.streaming.feeds import Feed, Replay, run_stream
-from parcelflow.streaming.state import advance_progress, stage_events
 
 ARRIVAL_PREDICTIONS = Table(
     "arrival_predictions",
     Mode.APPEND,
-    ("awb",),
-    """awb string, opened_seq bigint, method string, training_rows bigint, score_hours double,
-    predicted_duration_hours double""",
-)
-TRAINING_ROWS = Table(
-    "state/training_rows",
-    Mode.UPSERT,
-    ("awb",),
-    "awb string, " + ", ".join(f"{name} double" for name in duration.VARIABLES),
-)
-TRAINING_MOMENTS = Table(
-    "state/training_moments", Mode.REPLACE, (), "n bigint, means array<double>, covariances array<double>"
+    ("seq",),
+    "seq bigint, awb string, method string, training_rows bigint, score_hours double, predicted_duration_hours double",
 )
+STANDINGS = Table("state/standings", Mode.UPSERT, ("awb",), "awb string, order_status string, hours double")
 
 
 def stream_model_retraining(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay()
 ) -> DataFrame:
-    """Score each arriving order with the newest stored model, and retrain that model after every batch.
+    """Refit the delivery-time model after every delivery event, and score each order event with the newest model.
 
-    An order is scored once, by a model that knows only earlier batches, or by the rule of thumb while there
-    is none. After each batch the stored model equals a fit on all deliveries so far.
+    The model knows the shipments that stood as delivered at that moment; until there are three, the rule of thumb
+    applies. The size of the batches does not change any score. A message that is stored only after later ones were
+    read takes effect when it is read.
     """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
 
     def score_and_retrain(load: Load, messages: DataFrame) -> None:
-        progress = advance_progress(load, stage_events(load, messages), tables.couriers)
-        _score(load, progress.where("opened_seq IS NOT NULL"), tables.orders)
-        _retrain(load, duration.duration_training_set(shipment_states(progress, tables.orders)), progress)
+        events = load.stage(normalize_events(messages).drop("event_id", "event_type", "hub", "event_time"))
+        earlier = load.look_up(STANDINGS, events)
+        steps = retraining.training_steps(events, tables.orders, tables.couriers, earlier, load.stage)
+        before = retraining.Learned(store.notes.get("training_sums", ()), read_model(store))
+        scores, after = retraining.score_order_events(steps, before, load.stage)
+        load.notes["training_sums"] = after.sums
+        model = {MODEL: model_rows(spark, after.model)} if after.model else {}
+        load.write_all({ARRIVAL_PREDICTIONS: scores, STANDINGS: retraining.standings(steps)} | model)
 
     run_stream("model_retraining", feed, tables, "bus_messages", store, score_and_retrain)
     return store.read(ARRIVAL_PREDICTIONS)
-
-
-def _score(load: Load, opened: DataFrame, orders: DataFrame) -> None:
-    """Predict, with the model as it was stored before this batch, the opened orders not scored yet."""
-    model = read_model(load.store)
-    arrived = opened.join(load.store.read(ARRIVAL_PREDICTIONS, only=opened.select("awb")), "awb", "left_anti")
-    scored = duration.predict_durations(orders.join(arrived, "awb"), model)
-    load.write(ARRIVAL_PREDICTIONS, scored.withColumn("training_rows", F.lit(model.training_rows if model else 0)))
-
-
-def _retrain(load: Load, training: DataFrame, touched: DataFrame) -> None:
-    """Swap the touched waybills' old training rows for their new ones in the pooled moments, and refit."""
-    store = load.store
-    old = load.stage(store.read(TRAINING_ROWS, only=touched.select("awb")))
-    new = load.stage(training.select(*old.columns))
-    load.write(TRAINING_ROWS, new, removed=old.join(new, "awb", "left_anti"))
-    changes = new.selectExpr("*", "1 AS step").union(old.selectExpr("*", "2"))
-    steps = (
-        least_squares.moments(changes, duration.VARIABLES, "step")
-        .withColumn("n", F.expr("if(step = 1, n, -n)"))
-        .unionByName(store.read(TRAINING_MOMENTS).selectExpr("*", "0 AS step"))
-    )
-    pooled = least_squares.running_moments(steps, len(duration.VARIABLES), "step").orderBy(F.desc("step")).limit(1)
-    model = duration.model_from_moments(load.write(TRAINING_MOMENTS, pooled.where("n > 0")))
-    if model:
-        load.write(MODEL, model_rows(store.spark, model))

@@ -1,102 +1,133 @@
-"""The ways in which a stream gets its input, and the loop that stores each of its batches exactly once."""
+"""The ways in which a stream gets its input, and the loop that stores each of its batches exactly once.
+
+Spark's checkpoint remembers which files or offsets were fetched, so a row is taken however late it is stored. A fetch
+that is too large for one batch is numbered in arrival order and cut by that number. Each batch is a load of its own,
+which records how far into the fetch it came.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.sources.files import Folder
-from parcelflow.sources.kafka import KafkaBus
+from parcelflow.operators.skew import in_order
+from parcelflow.sources.files import Folder, checkpoint_folder, materialize, materialize_apart
+from parcelflow.sources.kafka import KafkaBus, in_arrival_order
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Store
+from parcelflow.streaming.state import StreamLoad
+
+ROWS_PER_BATCH = 5_000_000
+_ARRIVALS_PER_FETCH = 2**32
+
+
+class Fetch(NamedTuple):
+    """What Spark read in one trigger, how many of those rows are stored already, and a folder for sorting them."""
+
+    rows: DataFrame
+    number: int
+    done: int
+    scratch: str
 
 
-class Run(NamedTuple):
-    """One start of a streaming query: its source, and the arguments of its trigger."""
+class Batch(NamedTuple):
+    """The rows of one load, and how many of their fetch are ``done`` with them; None if that is all."""
 
-    source: DataFrame
-    trigger: dict[str, object]
+    rows: DataFrame
+    done: int | None
 
 
 class Feed(Protocol):
-    """Supplies a table as a stream. Feeds with the same ``origin`` can carry on from each other."""
+    """Supplies a table as a stream. Feeds with the same ``origin`` can carry on from each other.
 
-    origin: str
+    A feed stops when it has caught up with its input, unless it polls at an ``interval``.
+    """
 
-    def runs(self, tables: OperationalTables, table: str, store: Store) -> Iterator[Run]:
-        """The runs to make, each of which is finished before the next is asked for."""
+    origin: str
+    interval: str | None
+    rows_per_batch: int | None
 
+    def open(self, tables: OperationalTables, table: str) -> DataFrame:
+        """The streaming source."""
 
-def _trigger(interval: str | None) -> dict[str, object]:
-    return {"processingTime": interval} if interval else {"availableNow": True}
+    def batches(self, fetch: Fetch) -> Iterator[Batch]:
+        """The rest of a fetch, in batches that have the table's columns."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Files:
-    """Reads the table's files, oldest first. It stops after the last one unless it polls at an ``interval``."""
+    """Reads each of the table's files once, oldest first. Files may be added, but not changed or renamed."""
 
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_fetch: int | None = None
+    rows_per_batch: int | None = None
+    min_batches: int = 1
     origin = "files"
 
-    def runs(self, tables: OperationalTables, table: str, store: Store) -> Iterator[Run]:
-        """A single run."""
-        yield Run(tables.stream(table, self.files_per_batch), _trigger(self.interval))
+    def __post_init__(self) -> None:
+        if self.min_batches < 1 or (self.rows_per_batch is not None and self.rows_per_batch < 1):
+            raise ValueError("rows_per_batch and min_batches must be positive")
+
+    def open(self, tables: OperationalTables, table: str) -> DataFrame:
+        """The table's files."""
+        return tables.stream(table, self.files_per_fetch)
+
+    def batches(self, fetch: Fetch) -> Iterator[Batch]:
+        """At least ``min_batches`` of at most ``rows_per_batch``, in the order of the table's first column."""
+        if self.rows_per_batch or self.min_batches > 1 or fetch.done:
+            total = fetch.rows.count()
+            size = min(self.rows_per_batch or total, math.ceil(total / self.min_batches))
+            if size < total or fetch.done:
+                return _cut(in_order(fetch.rows, [], fetch.rows.columns[:1]).numbered("place").rows, total, size, fetch)
+        return iter([Batch(fetch.rows, None)])
+
+
+@dataclass(frozen=True, kw_only=True)
+class Replay(Files):
+    """Replays an archived log in arrival order, whatever order its files are in, and always in several batches."""
+
+    rows_per_batch: int | None = ROWS_PER_BATCH
+    min_batches: int = 3
 
 
 @dataclass(frozen=True)
 class Kafka:
-    """Reads the bus from Kafka. It stops at the newest offsets unless it polls at an ``interval``."""
+    """Reads the bus from Kafka. A message's arrival number is made of its fetch's number and its place in that."""
 
     bus: KafkaBus
     interval: str | None = None
+    rows_per_batch: int = ROWS_PER_BATCH
     origin = "kafka"
 
-    def runs(self, tables: OperationalTables, table: str, store: Store) -> Iterator[Run]:
-        """A single run."""
+    def __post_init__(self) -> None:
+        if not 0 < self.rows_per_batch <= _ARRIVALS_PER_FETCH // 2:
+            raise ValueError(f"rows_per_batch must be from 1 to {_ARRIVALS_PER_FETCH // 2}")
+
+    def open(self, tables: OperationalTables, table: str) -> DataFrame:
+        """The three topics."""
         if table != "bus_messages":
             raise ValueError(f"{table} is not carried by the bus")
-        yield Run(self.bus.read_events(tables.spark), _trigger(self.interval))
-
+        return self.bus.read_events(tables.spark, maxOffsetsPerTrigger=str(self.rows_per_batch))
 
-@dataclass(frozen=True)
-class Replay:
-    """Replays an archived log in arrival order, in ``instalments`` of about equal size.
+    def batches(self, fetch: Fetch) -> Iterator[Batch]:
+        """Normally one. Spark takes at least a record from every partition, which can exceed its limit."""
+        messages = materialize(fetch.rows, fetch.scratch)
+        seq = (F.col("place").cast("long") + fetch.number * _ARRIVALS_PER_FETCH).alias("seq")
+        numbered = in_arrival_order(messages).select(seq, "*").drop("partition", "offset")
+        return _cut(numbered, messages.count(), self.rows_per_batch, fetch)
 
-    The files of an archive are in no particular order, so each range of arrival numbers is copied into the
-    store's inbox and processed as one batch. A later replay continues after the last copied row.
-    """
 
-    instalments: int = 3
-    origin = "replay"
-
-    def runs(self, tables: OperationalTables, table: str, store: Store) -> Iterator[Run]:
-        """One run per instalment."""
-        spark, log = tables.spark, tables.read(table)
-        arrival = F.col(log.columns[0])
-        inbox = Folder(spark, f"{store.root}/inbox")
-        delivered = f"{inbox.path}/instalment-*"
-        earlier = inbox.names()
-        if earlier:
-            last = spark.read.schema(log.schema).parquet(delivered).agg(F.max(arrival)).first()[0]
-            log = log if last is None else log.where(arrival > last)
-        for number, in_range in enumerate(self._ranges(log, arrival), start=len(earlier)):
-            draft = inbox.draft_name()
-            tables.spread(log.where(in_range), table, 1 / self.instalments).write.parquet(f"{inbox.path}/{draft}")
-            inbox.publish(draft, f"instalment-{number:06d}")
-            yield Run(spark.readStream.schema(log.schema).parquet(delivered), _trigger(None))
-
-    def _ranges(self, log: DataFrame, arrival: Column) -> list[Column]:
-        """Conditions that divide the log. The cuts are estimates, so the first and last range are open-ended."""
-        shares = [n / self.instalments for n in range(1, self.instalments)]
-        cuts = shares and log.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
-        up_to = [F.lit(False), *(arrival <= cut for cut in sorted(set(cuts or []))), F.lit(True)]
-        return [~before & through for before, through in pairwise(up_to)]
+def _cut(numbered: DataFrame, total: int, size: int, fetch: Fetch) -> Iterator[Batch]:
+    rest = numbered.where(F.col("place") > fetch.done)
+    rest = rest.withColumn("batch", F.expr(f"(place - {fetch.done + 1}) DIV {size}")).drop("place")
+    for number, rows in materialize_apart(rest, "batch", fetch.scratch):
+        done = fetch.done + (number + 1) * size
+        yield Batch(rows, done if done < total else None)
 
 
 def run_stream(
@@ -106,32 +137,35 @@ def run_stream(
     table: str,
     store: Store,
     write_batch: Callable[[Load, DataFrame], object],
-    transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    output_mode: str = "append",
+    aggregate: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Stream ``table`` through ``transform`` and hand each batch to ``write_batch``, in a load of its own.
+    """Hand each batch of ``table``, or the rows that it changes in a running ``aggregate``, to ``write_batch``.
 
-    The load records its batch id, so a batch that Spark repeats after a crash is not stored twice.
+    What Spark fetches again after a crash is not stored twice, even if the size of the batches has changed.
     """
     stream = f"{name} from {feed.origin}"
     if store.notes.get("stream", stream) != stream:
         raise ValueError(f"{store.root} belongs to the stream {store.notes['stream']!r}, not to {stream!r}")
     checkpoint = Folder(store.spark, f"{store.root}/_checkpoint")
-    if "batch_id" in store.notes and not checkpoint.names():
+    if "stream" in store.notes and not checkpoint.names():
         raise ValueError(f"{checkpoint.path} is missing, so the stream cannot tell where it stopped")
 
-    def store_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.notes.get("batch_id", -1):
+    def store_once(rows: DataFrame, number: int) -> None:
+        done = store.notes["done"] if store.notes.get("fetch") == number else 0
+        if done is None:
             # Stateful operators save their state only when their output is consumed.
-            batch.write.format("noop").mode("append").save()
+            rows.write.format("noop").mode("append").save()
             return
-        with store.load(stream=stream, batch_id=batch_id) as load:
-            write_batch(load, batch)
-
-    for source, trigger in feed.runs(tables, table, store):
-        writer = transform(source).writeStream.outputMode(output_mode).foreachBatch(store_once)
-        query = writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with checkpoint_folder(store.spark).create_for_block() as scratch:
+            for batch in feed.batches(Fetch(rows, number, done, scratch)):
+                with store.load(StreamLoad, stream=stream, fetch=number, done=batch.done) as load:
+                    write_batch(load, batch.rows)
+
+    source = feed.open(tables, table)
+    writer = aggregate(source).writeStream.outputMode("update") if aggregate else source.writeStream
+    trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
+    query = writer.foreachBatch(store_once).option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

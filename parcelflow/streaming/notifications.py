@@ -32,12 +32,15 @@ SUPPRESSED_MESSAGES = Table(
     ("seq",),
     "seq bigint, user_id string, awb string, channel string, hour_start timestamp_ntz",
 )
-SENT_PER_HOUR = Table(
-    "state/sent_per_hour",
+PASSED_PER_HOUR = Table(
+    "state/passed_per_hour",
     Mode.UPSERT,
     ("user_id", "hour_start"),
-    "user_id string, hour_start timestamp_ntz, sent bigint",
+    "user_id string, hour_start timestamp_ntz, arrivals array<bigint>",
 )
+FIRST_ARRIVALS = Table("state/first_arrivals", Mode.UPSERT, ("event_id",), "event_id string, seq bigint")
+# Messages that were passed on, but lost their place to an earlier one that was stored only afterwards.
+OVERTAKEN_MESSAGES = Table("overtaken_messages", Mode.APPEND, ("seq",), "seq bigint")
 UNIQUE_MESSAGES = Table(
     "unique_messages",
     Mode.APPEND,
@@ -51,25 +54,16 @@ def notification_service(
 ) -> DataFrame:
     """Validate each event of the three topics and word it as a customer message on the right channel."""
 
-    def sort_out(load: Load, rendered: DataFrame) -> None:
-        rendered = load.stage(rendered)
-        load.write_all(
-            {
-                OUTBOX: rendered.where("reject_reason IS NULL"),
-                REJECTED_MESSAGES: rendered.where("reject_reason IS NOT NULL"),
-            }
-        )
+    def sort_out(load: Load, messages: DataFrame) -> None:
+        rendered = notifications.render_notifications(decode_events(messages)).persist()
+        try:
+            load.write(OUTBOX, rendered.where("reject_reason IS NULL"))
+            load.write(REJECTED_MESSAGES, rendered.where("reject_reason IS NOT NULL"))
+        finally:
+            rendered.unpersist()
 
     store = Store(spark, output_dir)
-    run_stream(
-        "notification_service",
-        feed,
-        OperationalTables(spark, data_dir),
-        "bus_messages",
-        store,
-        write_batch=sort_out,
-        transform=lambda messages: notifications.render_notifications(decode_events(messages)),
-    )
+    run_stream("notification_service", feed, OperationalTables(spark, data_dir), "bus_messages", store, sort_out)
     rejected = store.read(REJECTED_MESSAGES).select("seq", "reject_reason")
     return store.read(OUTBOX).unionByName(rejected, allowMissingColumns=True)
 
@@ -77,31 +71,30 @@ def notification_service(
 def stream_notification_throttle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay()
 ) -> DataFrame:
-    """Let only a user's first five notifications of each hour into the outbox, and record the others."""
+    """Let only a user's first five notifications of each hour into the outbox, and record the others.
+
+    If one of the first five is stored late, the message that it pushes out is listed as overtaken, and counts as
+    suppressed from then on.
+    """
     store = Store(spark, output_dir)
-    run_stream(
-        "notification_throttle",
-        feed,
-        OperationalTables(spark, data_dir),
-        "bus_messages",
-        store,
-        write_batch=_throttle,
-        transform=lambda messages: notifications.accepted_notifications(decode_events(messages)),
-    )
-    suppressed = store.read(SUPPRESSED_MESSAGES)
-    passed = store.read(THROTTLED_OUTBOX).selectExpr(*suppressed.columns, "false AS suppressed")
-    return passed.union(suppressed.selectExpr("*", "true"))
+    run_stream("notification_throttle", feed, OperationalTables(spark, data_dir), "bus_messages", store, _throttle)
+    suppressed, overtaken = store.read(SUPPRESSED_MESSAGES), store.read(OVERTAKEN_MESSAGES)
+    passed = store.read(THROTTLED_OUTBOX).join(overtaken.selectExpr("seq", "true AS overtaken"), "seq", "left")
+    judged = passed.selectExpr(*suppressed.columns, "overtaken IS NOT NULL AS suppressed")
+    return judged.union(suppressed.selectExpr("*", "true"))
 
 
 def _throttle(load: Load, messages: DataFrame) -> None:
-    hourly = load.stage(notifications.with_hour(messages))
-    sent = load.store.read(SENT_PER_HOUR, only=hourly.select(*SENT_PER_HOUR.key).distinct())
-    passed = load.write(THROTTLED_OUTBOX, notifications.throttle_notifications(hourly, sent))
-    counts = passed.selectExpr(*SENT_PER_HOUR.key, "1L AS sent").union(sent).groupBy(*SENT_PER_HOUR.key)
+    key = PASSED_PER_HOUR.key
+    hourly = load.stage(notifications.with_hour(notifications.accepted_notifications(decode_events(messages))))
+    earlier = load.look_up(PASSED_PER_HOUR, hourly).selectExpr(*key, "explode(arrivals) AS seq")
+    allowed = load.stage(notifications.throttle_notifications(hourly.select(*earlier.columns).union(earlier)))
     load.write_all(
         {
-            SUPPRESSED_MESSAGES: hourly.join(passed, "seq", "left_anti"),
-            SENT_PER_HOUR: counts.agg(*named(sent="sum(sent)")),
+            THROTTLED_OUTBOX: hourly.join(allowed, "seq", "left_semi"),
+            SUPPRESSED_MESSAGES: hourly.join(allowed, "seq", "left_anti"),
+            OVERTAKEN_MESSAGES: earlier.join(allowed, "seq", "left_anti"),
+            PASSED_PER_HOUR: allowed.groupBy(*key).agg(*named(arrivals="collect_list(seq)")),
         }
     )
 
@@ -111,25 +104,24 @@ def stream_event_dedup(
 ) -> DataFrame:
     """Pass on only the first message with each event id, however much later the repeats come.
 
-    The output table itself is the memory of seen ids. ``dropDuplicates`` would keep any one of a batch's
-    repeats, and they can differ in content.
+    ``dropDuplicates`` would keep any one of a batch's repeats, and they can differ in content. If the first is stored
+    only after a repeat was passed on, it is passed on too, and the repeat is listed as overtaken and left out here.
     """
+    store = Store(spark, output_dir)
+    run_stream("event_dedup", feed, OperationalTables(spark, data_dir), "bus_messages", store, _keep_first)
+    return store.read(UNIQUE_MESSAGES).join(store.read(OVERTAKEN_MESSAGES), "seq", "left_anti")
 
-    def keep_first(load: Load, messages: DataFrame) -> None:
-        firsts = load.stage(deduplicate_events(messages))
-        identified = firsts.where("event_id IS NOT NULL")
-        seen = load.store.read(UNIQUE_MESSAGES, only=identified.select("event_id"))
-        fresh = identified.join(seen, "event_id", "left_anti")
-        load.write(UNIQUE_MESSAGES, fresh.unionByName(firsts.where("event_id IS NULL")))
 
-    store = Store(spark, output_dir)
-    run_stream(
-        "event_dedup",
-        feed,
-        OperationalTables(spark, data_dir),
-        "bus_messages",
-        store,
-        write_batch=keep_first,
-        transform=lambda raw: decode_events(raw).where("NOT malformed").select(*UNIQUE_MESSAGES.schema.names),
+def _keep_first(load: Load, messages: DataFrame) -> None:
+    columns = UNIQUE_MESSAGES.schema.names
+    firsts = load.stage(deduplicate_events(decode_events(messages).where("NOT malformed").select(*columns)))
+    identified = firsts.where("event_id IS NOT NULL")
+    seen = load.look_up(FIRST_ARRIVALS, identified).selectExpr("event_id", "seq AS seen_seq")
+    earliest = identified.join(seen, "event_id", "left").where("seen_seq IS NULL OR seq < seen_seq")
+    load.write_all(
+        {
+            UNIQUE_MESSAGES: earliest.select(*columns).union(firsts.where("event_id IS NULL")),
+            FIRST_ARRIVALS: earliest,
+            OVERTAKEN_MESSAGES: earliest.where("seen_seq IS NOT NULL").selectExpr("seen_seq AS seq"),
+        }
     )
-    return store.read(UNIQUE_MESSAGES)

@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.operators import dashboard
+from parcelflow.operators import dashboard, shipments
 from parcelflow.operators.messages import normalize_events, usable_events
-from parcelflow.operators.pickup_deadlines import watch_pickups
-from parcelflow.operators.shipments import as_shipment_rows, fact_notification, touched_shipments
-from parcelflow.operators.skew import join_skewed
+from parcelflow.operators.pickup_deadlines import PICKUP_HOURS, watch_pickups
 from parcelflow.plans import star_tables
 from parcelflow.plans.dashboard import DASHBOARD
-from parcelflow.sources.operational import OperationalTables
+from parcelflow.sources.operational import OperationalTables, ServiceDatabases
 from parcelflow.sources.store import Load, Mode, Store, Table
 from parcelflow.streaming.feeds import Feed, Replay, run_stream
-from parcelflow.streaming.state import advance_progress, stage_events
 
 SHIPMENT_CHANGES = Table(
     "shipment_changes",
@@ -24,6 +21,7 @@ SHIPMENT_CHANGES = Table(
     """awb string, order_status string, warehouse_id string, courier_id string, actual_duration_hours double,
     notification_count int, last_seq bigint, change_number int""",
 )
+PROGRESS = Table("state/progress", Mode.UPSERT, ("awb",), shipments.PROGRESS_SCHEMA)
 TALLIED_SHIPMENTS = Table(
     "state/tallied_shipments",
     Mode.UPSERT,
@@ -46,15 +44,20 @@ WATCHED_ORDERS = Table(
 )
 MISSED_PICKUPS = Table("missed_pickups", Mode.UPSERT, ("awb",), "awb string, ordered_at timestamp_ntz")
 WAITING_ORDERS = Table("state/waiting_orders", Mode.REPLACE, ("awb",), "awb string")
-EARLY_PICKUPS = Table("state/early_pickups", Mode.APPEND, (), "awb string, received_at timestamp_ntz")
+PICKUP_TIMES = Table("state/pickup_times", Mode.APPEND, (), "awb string, received_at timestamp_ntz, received_on date")
 BUS_CLOCK = Table("state/bus_clock", Mode.REPLACE, (), "received_at timestamp_ntz")
 
 
 def star_schema_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = Replay(),
+    databases: ServiceDatabases = ServiceDatabases(),
 ) -> DataFrame:
     """Keep all facts and dimensions of the star current as messages arrive."""
-    tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
+    tables, store = OperationalTables(spark, data_dir, databases), Store(spark, output_dir)
     star_tables.create_star(store)
     run_stream(
         "star_schema",
@@ -64,7 +67,7 @@ def star_schema_stream(
         store,
         write_batch=lambda load, messages: star_tables.merge_messages(load, messages, tables),
     )
-    return as_shipment_rows(star_tables.resolved_shipments(store.read))
+    return shipments.as_shipment_rows(star_tables.resolved_shipments(store.read))
 
 
 def stream_shipment_state(
@@ -95,15 +98,16 @@ def stream_dashboard_metrics(
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
 
     def refresh(load: Load, messages: DataFrame) -> None:
-        events = stage_events(load, messages)
-        progress = advance_progress(load, events, tables.couriers)
-        new = load.write(TALLIED_SHIPMENTS, touched_shipments(progress, tables.orders, tables.parcels))
-        old = store.read(TALLIED_SHIPMENTS, only=new.select("awb"))
+        events = load.stage(normalize_events(messages).drop("event_id", "event_time"))
+        progress = shipments.waybill_progress(events, tables.couriers)
+        progress = load.write(PROGRESS, shipments.merge_progress(progress, load.look_up(PROGRESS, events)))
+        new = load.write(TALLIED_SHIPMENTS, shipments.touched_shipments(progress, tables.orders, tables.parcels))
+        old = load.look_up(TALLIED_SHIPMENTS, new)
         tallies = dashboard.sum_tallies(
             store.read(TALLIES),
             dashboard.retracted(dashboard.shipment_tallies(old)),
             dashboard.shipment_tallies(new),
-            dashboard.notification_tallies(fact_notification(events)),
+            dashboard.notification_tallies(shipments.fact_notification(events)),
         )
         load.write(DASHBOARD, dashboard.dashboard_metrics(load.write(TALLIES, tallies)))
 
@@ -127,15 +131,17 @@ def _watch_batch(load: Load, messages: DataFrame) -> None:
     now = load.write(BUS_CLOCK, times.selectExpr("max(received_at) AS received_at")).scalar()
     events = normalize_events(messages.where("topic <> 'tracking'"))
     events = load.stage(events.select("seq", "topic", "received_at", "awb"))
-    waybills = events.select("awb").distinct()
-    shipped = events.where("topic = 'shipping'").select("awb", "received_at")
-    before = load.stage(store.read(WATCHED_ORDERS, only=waybills.union(store.read(WAITING_ORDERS))))
-    watched = load.write(WATCHED_ORDERS, watch_pickups(events, before, shipped.union(store.read(EARLY_PICKUPS)), now))
+    before = load.look_up(WATCHED_ORDERS, events.select("awb").union(store.read(WAITING_ORDERS)))
+    shipped = events.where("topic = 'shipping'").selectExpr("awb", "received_at", "to_date(received_at) AS received_on")
+    watched = load.write(WATCHED_ORDERS, watch_pickups(events, before, shipped.union(_near_orders(store, events)), now))
     redeemed = watched.where("outcome <> 'missed'").join(before.where("outcome = 'missed'"), "awb", "left_semi")
     load.write(MISSED_PICKUPS, watched.where("outcome = 'missed'"), removed=redeemed)
-    load.write_all(
-        {
-            WAITING_ORDERS: watched.where("outcome = 'waiting'"),
-            EARLY_PICKUPS: join_skewed(shipped, watched.select("awb"), "awb", "left_anti"),
-        }
-    )
+    load.write_all({WAITING_ORDERS: watched.where("outcome = 'waiting'"), PICKUP_TIMES: shipped})
+
+
+def _near_orders(store: Store, events: DataFrame) -> DataFrame:
+    """The stored shipping events of the days around a batch's orders. The files' statistics skip all other days."""
+    allowed = f"INTERVAL {PICKUP_HOURS} HOURS"
+    days = f"to_date(min(received_at) - {allowed})", f"to_date(max(received_at) + {allowed})"
+    first_day, last_day = events.where("topic = 'order'").selectExpr(*days).first()
+    return store.read(PICKUP_TIMES, where=F.col("received_on").between(first_day, last_day))

@@ -1,30 +1,59 @@
-"""State that streams keep in stored tables, where a batch is aggregated before it meets the state.
+"""What a stream remembers between batches, at a cost that follows the batch and not the history.
 
-Spark's own de-duplication and custom state operators send every row of a key to one task, however many they are.
+A stream's state lies in stored tables, so that it changes together with the output. Scanning those tables for each
+batch would take ever longer, so their rows are also kept in Spark's state store, where they are fetched by key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-
-from parcelflow.operators.messages import normalize_events
-from parcelflow.operators.shipments import PROGRESS_SCHEMA, merge_progress, waybill_progress
-from parcelflow.sources.store import Load, Mode, Table
-
-PROGRESS = Table("state/progress", Mode.UPSERT, ("awb",), PROGRESS_SCHEMA)
+from pyspark.sql import functions as F
+
+from parcelflow.sources.files import Folder
+from parcelflow.sources.store import REMOVED, Load, Table
+
+
+class StreamLoad(Load):
+    """A load that looks rows up in a streaming aggregation, which holds the newest version of each key."""
+
+    def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Feed the aggregation the parts stored since its last use, and an empty row for each wanted key.
+
+        In update mode it answers with the current row of every key that it was fed. It only ever sees finished loads,
+        and seeing one twice changes nothing, so a crash cannot leave it ahead of the tables. If its checkpoint is
+        lost, it is rebuilt from them.
+        """
+        parts, note = self.store.parts(table), f"indexed {table.name}"
+        if not parts:
+            return self.store.read(table)
+        checkpoint = Folder(self.store.spark, f"{self.store.root}/lookups/{table.name}/checkpoint")
+        indexed = self.store.notes.get(note, "") if checkpoint.names() else ""
+        news = self.store.changes(table, [part for part in parts if part > indexed])
+        row = F.when(F.isnull(REMOVED), F.struct(*table.schema.names)).alias("row")
+        keys = keys.select(*table.key).distinct()
+        request = news.select(*table.key, row, "load").unionByName(keys, allowMissingColumns=True)
+        answer = self._newest_rows(table, request, checkpoint)
+        self.notes[note] = parts[-1]
+        return answer.join(keys, list(table.key), "left_semi").select(*table.schema.names)
+
+    def _newest_rows(self, table: Table, request: DataFrame, checkpoint: Folder) -> DataFrame:
+        spark, answers = self.store.spark, []
+
+        def keep(updated: DataFrame, _: int) -> None:
+            answers.append(self.stage(updated.where("row IS NOT NULL").select("row.*")))
+
+        requests = Folder(spark, f"{self.store.root}/lookups/{table.name}/requests")
+        with requests.create_for_block() as folder:
+            request.write.mode("append").parquet(folder)
+            # The request of a failed attempt is gone when Spark repeats it, and this one holds all that it held.
+            source = spark.readStream.schema(request.schema).option("ignoreMissingFiles", True)
+            newest = source.parquet(f"{requests.path}/*").groupBy(*table.key).agg(F.max_by("row", "load").alias("row"))
+            writer = newest.writeStream.outputMode("update").foreachBatch(keep).trigger(availableNow=True)
+            writer.option("checkpointLocation", checkpoint.path).start().awaitTermination()
+        # A stateful stream's own session runs without adaptive execution, so the answer is read anew.
+        return spark.read.schema(table.schema).parquet(*answers[-1].inputFiles())
 
 
 def drop_copies(load: Load, seen: Table, rows: DataFrame) -> DataFrame:
     """The distinct rows of a batch that no earlier batch had. They are appended to ``seen``."""
     return load.write(seen, load.store.unseen(seen, rows.distinct()))
-
-
-def stage_events(load: Load, messages: DataFrame) -> DataFrame:
-    """Decode a batch once, keeping of its events what shipments and notifications are built from."""
-    return load.stage(normalize_events(messages).drop("event_id", "event_time"))
-
-
-def advance_progress(load: Load, events: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Merge a batch of events into the stored progress rows, and return the rows that it touched."""
-    earlier = load.store.read(PROGRESS, only=events.select("awb").distinct())
-    return load.write(PROGRESS, merge_progress(waybill_progress(events, couriers), earlier))

@@ -37,16 +37,12 @@ def stream_scan_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Files()
 ) -> DataFrame:
     """Append the valid scans of the tracking topic to a tracking log."""
+
+    def append(load: Load, messages: DataFrame) -> None:
+        load.write(BUS_SCAN_LOG, tracking.scans_from_messages(decode_events(messages)))
+
     store = Store(spark, output_dir)
-    run_stream(
-        "scan_log",
-        feed,
-        OperationalTables(spark, data_dir),
-        "bus_messages",
-        store,
-        write_batch=lambda load, scans: load.write(BUS_SCAN_LOG, scans),
-        transform=lambda messages: tracking.scans_from_messages(decode_events(messages)),
-    )
+    run_stream("scan_log", feed, OperationalTables(spark, data_dir), "bus_messages", store, append)
     return store.read(BUS_SCAN_LOG)
 
 
@@ -57,17 +53,14 @@ def stream_hub_throughput(
 
     Copies of a scan count once, and a scan received over a day after it was made is no live traffic.
     """
-
-    def live(scans: DataFrame) -> DataFrame:
-        return tracking.live_scans(tracking.accepted_scans(scans)).select(*COUNTED_SCANS.schema.names)
-
     store = Store(spark, output_dir)
-    run_stream("hub_throughput", feed, OperationalTables(spark, data_dir), "tracking_scans", store, _add_to_hours, live)
+    run_stream("hub_throughput", feed, OperationalTables(spark, data_dir), "tracking_scans", store, _add_to_hours)
     return store.read(HUB_HOURS)
 
 
 def _add_to_hours(load: Load, scans: DataFrame) -> None:
-    added = tracking.hourly_hub_activity(drop_copies(load, COUNTED_SCANS, scans))
-    hours = added.unionByName(load.store.read(HUB_HOURS, only=added.select(*HUB_HOURS.key)))
+    live = tracking.live_scans(tracking.accepted_scans(scans)).select(*COUNTED_SCANS.schema.names)
+    added = tracking.hourly_hub_activity(drop_copies(load, COUNTED_SCANS, live))
+    hours = added.unionByName(load.look_up(HUB_HOURS, added))
     totals = (F.sum(name).alias(name) for name in hours.drop(*HUB_HOURS.key).columns)
     load.write(HUB_HOURS, hours.groupBy(*HUB_HOURS.key).agg(*totals))
