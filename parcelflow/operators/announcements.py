@@ -59,6 +59,19 @@ def inbound_events(hub_scans: DataFrame) -> DataFrame:
     )
 
 
+def departure_events(departures: DataFrame) -> DataFrame:
+    """One ``package.in_transit`` message per parcel of each departing truck. An unknown location is left out."""
+    return _announce(
+        departures.withColumn("location", F.concat(F.lit("Warehouse "), "warehouse_id")),
+        topic="tracking",
+        event_type="package.in_transit",
+        event_id=F.concat_ws("-", F.lit("EVT-DEP"), "call_id", "awb"),
+        user_id=F.lit(FALLBACK_USER),
+        occurred_at=F.col("received_at"),
+        metadata=F.struct("manifest_id", F.lit("DEPARTED").alias("status"), "location"),
+    )
+
+
 def _announce(
     rows: DataFrame,
     *,
@@ -80,4 +93,4 @@ def _announce(
     body = F.struct(
         "event_id", "event_type", "user_id", "awb", *named(occurred_at=rfc3339("occurred_at"), metadata=metadata)
     )
-    return rows.withColumns(header).withColumn("payload", F.to_json(body))
+    return rows.withColumns(header).withColumn("payload", F.to_json(body, {"ignoreNullFields": "true"}))

@@ -41,7 +41,7 @@ def heuristic_durations(orders: DataFrame) -> DataFrame:
         }
     )
     hours = F.expr("greatest(distance_km / 50 * if(is_express, 2, 5) + package_weight / 2, 1)")
-    return featured.withColumn("predicted_duration_hours", _two_decimals(hours))
+    return featured.withColumn("predicted_duration_hours", F.round(hours, 2))
 
 
 def duration_training_set(shipments: DataFrame) -> DataFrame:
@@ -72,11 +72,13 @@ def predict_durations(orders: DataFrame, model: DurationModel | None) -> DataFra
 
     Without a model the rule of thumb is used.
     """
-    rows = heuristic_durations(orders)
-    if model is None:
-        return rows.withColumns({"method": F.lit("heuristic"), "score_hours": F.col("predicted_duration_hours")})
-    scored = rows.withColumns({"method": F.lit("model"), "score_hours": _score(F.lit(list(model.coefficients)))})
-    return scored.withColumn("predicted_duration_hours", _two_decimals(F.col("score_hours")))
+    coefficients = F.lit(model and list(model.coefficients)).cast("array<double>")
+    return apply_coefficients(heuristic_durations(orders).withColumn("coefficients", coefficients))
+
+
+def apply_coefficients(estimated: DataFrame) -> DataFrame:
+    """As ``predict_durations``, for rows of ``heuristic_durations`` that bring their own nullable ``coefficients``."""
+    return estimated.withColumns(_scores()).withColumn("predicted_duration_hours", F.round("score_hours", 2))
 
 
 def daily_models(shipments: DataFrame) -> DataFrame:
@@ -99,13 +101,7 @@ def daily_models(shipments: DataFrame) -> DataFrame:
 def rolling_predictions(shipments: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``order_date``, ``training_rows``, ``method`` and ``score_hours`` from the ``daily_models``."""
     dated = join_skewed(shipments.withColumn("order_date", F.to_date("created_at")), models, "order_date")
-    fitted = F.isnotnull("coefficients")
-    return dated.withColumns(
-        {
-            "method": F.when(fitted, "model").otherwise("heuristic"),
-            "score_hours": F.when(fitted, _score(F.col("coefficients"))).otherwise(F.col("predicted_duration_hours")),
-        }
-    )
+    return dated.withColumns(_scores())
 
 
 def backtest(predictions: DataFrame) -> DataFrame:
@@ -124,10 +120,11 @@ def backtest(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _score(coefficients: Column) -> Column:
+def _scores() -> dict[str, Column]:
+    coefficients, fitted = F.col("coefficients"), F.isnotnull("coefficients")
     terms = (coefficients[place] * F.col(name).cast("double") for place, name in enumerate(FEATURES, start=1))
-    return F.greatest(sum(terms, coefficients[0]), F.lit(MIN_MODEL_HOURS))
-
-
-def _two_decimals(hours: Column) -> Column:
-    return F.round(hours * 100) / 100
+    hours = F.greatest(sum(terms, coefficients[0]), F.lit(MIN_MODEL_HOURS))
+    return {
+        "method": F.when(fitted, "model").otherwise("heuristic"),
+        "score_hours": F.when(fitted, hours).otherwise(F.col("predicted_duration_hours")),
+    }

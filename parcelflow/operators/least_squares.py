@@ -1,4 +1,4 @@
-"""Least squares from moments: Spark aggregates the rows, and only a 4 x 4 system is solved in Python.
+"""Least squares from moments: Spark aggregates the rows, and only 4 x 4 systems are solved in Python.
 
 MLlib's regression is not used because features are often constant or collinear while there are few
 deliveries, and it does not return the minimum-norm solution then. Moments also add up across days.
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,33 +67,68 @@ def running_moments(steps: DataFrame, size: int, *order: str) -> DataFrame:
     return pooled.select(*steps.columns)
 
 
+def sum_changes(features: Sequence[str], label: str, old_label: str) -> list[Column]:
+    """How a row changes a training set's sums when its label, null outside the set, goes from old to new.
+
+    The sums are the row count and the other products of 1 and the features, their products with the label, and the
+    squares of all features ever added or removed, which bound the rounding errors of the others.
+    """
+    terms, weight = ["1D", *features], f"(int({label} IS NOT NULL) - int({old_label} IS NOT NULL))"
+    products = [f"{weight} * {terms[i]} * {terms[j]}" for i, j in _pairs(len(terms))]
+    with_label = [f"{term} * (coalesce({label}, 0) - coalesce({old_label}, 0))" for term in terms]
+    turnover = [f"abs({weight}) * {name} * {name}" for name in features]
+    return [F.expr(change) for change in (*products, *with_label, *turnover)]
+
+
 def solve(means: Sequence[float], covariances: Sequence[float]) -> list[float]:
     """The intercept and slopes that best predict the last variable from the others.
 
     Where several fit equally well, the slopes are those of the smallest Euclidean norm.
     """
-    means = np.asarray(means, dtype=float)
-    matrix = np.zeros((len(means), len(means)))
-    for (i, j), value in zip(_pairs(len(means)), covariances):
-        matrix[i, j] = matrix[j, i] = value
-    variances = matrix.diagonal()[:-1]
-    varying = np.flatnonzero(variances > _CONSTANT_BELOW * (1 + means[:-1] ** 2))
-    scale = np.sqrt(variances[varying])
-
-    # The rank is judged on correlations, so that it does not depend on the features' units.
-    strengths, directions = np.linalg.eigh(matrix[np.ix_(varying, varying)] / np.outer(scale, scale))
-    real = strengths > _COLLINEAR_BELOW
-    projections = directions[:, real].T @ (matrix[varying, -1] / scale)
-    fitted = directions[:, real] @ (projections / strengths[real]) / scale
-    if not real.all():
-        idle, _ = np.linalg.qr(directions[:, ~real] / scale[:, None])
-        fitted -= idle @ (idle.T @ fitted)
-
-    slopes = np.zeros(len(variances))
-    slopes[varying] = fitted
-    return [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()]
+    return _solve(np.array([means]), _symmetric(np.array([covariances]), len(means))[:, :-1], 0.0)[0].tolist()
 
 
 def solution() -> Column:
     """``solve`` for each row of moments."""
     return F.udf(solve, "array<double>", useArrow=True)("means", "covariances")
+
+
+def solution_of_sums(sums: Column, features: int) -> Column:
+    """As ``solve``, for each row's totals of ``sum_changes``. Null gives null."""
+
+    @F.arrow_udf("array<double>")
+    def solve_all(rows: pa.Array) -> pa.Array:
+        totals = rows.flatten().to_numpy().reshape(-1, len(_pairs(features + 1)) + 2 * features + 1)
+        products, with_label, turnover = np.split(totals / totals[:, :1], [-2 * features - 1, -features], axis=1)
+        raw = np.dstack((_symmetric(products, features + 1), with_label))
+        means = raw[:, 0, 1:]
+        solved = _solve(means, raw[:, 1:, 1:] - means[:, :-1, None] * means[:, None], _CONSTANT_BELOW * turnover)
+        given = rows.is_valid().to_numpy(zero_copy_only=False)
+        return pa.array(solved.tolist(), rows.type).take(pa.array(given.cumsum() - 1, mask=~given))
+
+    return solve_all(sums)
+
+
+def _symmetric(triangles: np.ndarray, size: int) -> np.ndarray:
+    matrices, (i, j) = np.empty((len(triangles), size, size)), np.triu_indices(size)
+    matrices[:, i, j] = matrices[:, j, i] = triangles
+    return matrices
+
+
+def _solve(means: np.ndarray, covariances: np.ndarray, noise: np.ndarray | float) -> np.ndarray:
+    """Solve many systems. ``covariances`` has a row per feature, and ``noise`` is the error of their variances."""
+    among, with_label = covariances[:, :, :-1], covariances[:, :, -1]
+    variances = among.diagonal(axis1=1, axis2=2)
+    varying = variances > _CONSTANT_BELOW * (1 + means[:, :-1] ** 2) + noise
+    scale = np.sqrt(np.where(varying, variances, 1))
+    unit = varying / scale
+
+    # The rank is judged on correlations, so that it does not depend on the features' units.
+    strengths, directions = np.linalg.eigh(among * unit[:, :, None] * unit[:, None])
+    real = strengths > _COLLINEAR_BELOW + (noise * unit**2).sum(axis=1, keepdims=True)
+    projections = np.einsum("nij,ni->nj", directions, with_label * unit) / np.where(real, strengths, np.inf)
+    slopes = np.einsum("nij,nj->ni", directions, projections) * unit
+    singular = ~real.all(axis=1)
+    idle = (directions * ~real[:, None] / scale[:, :, None])[singular]
+    slopes[singular] -= np.einsum("nij,nj->ni", idle @ np.linalg.pinv(idle), slopes[singular]) * varying[singular]
+    return np.column_stack((means[:, -1] - (slopes * means[:, :-1]).sum(axis=1), slopes))

@@ -84,6 +84,16 @@ def load_manifests(calls: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
+def departing_parcels(calls: DataFrame, loaded: DataFrame, hub_scans: DataFrame) -> DataFrame:
+    """Each depart call with every parcel loaded before it, and the ``warehouse_id`` that last scanned that parcel."""
+    departs = calls.where("kind = 'depart'").select("call_id", "received_at", "manifest_id")
+    cargo = loaded.selectExpr("manifest_id", "awb", "call_id AS loaded_by")
+    on_board = materialize(join_skewed(cargo, departs, "manifest_id").where("loaded_by < call_id").drop("loaded_by"))
+    scans = hub_scans.where("awb IS NOT NULL AND warehouse_id <> ''").drop("instructions")
+    located = asof_join(on_board, scans, ["awb"], ("received_at", "call_id"), ("received_at", "scan_id"))
+    return located.select(*on_board.columns, "match.warehouse_id")
+
+
 def truck_loads(manifests: DataFrame, loaded: DataFrame, orders: DataFrame) -> DataFrame:
     """The parcels, weight, volume and revenue on each manifest, empty ones included."""
     cargo = orders.selectExpr(

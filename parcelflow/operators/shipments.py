@@ -58,6 +58,22 @@ def attach_couriers(events: DataFrame, couriers: DataFrame) -> DataFrame:
     return attached.fillna({"known_courier": False})
 
 
+def enrich_events(
+    events: DataFrame, orders: DataFrame, couriers: DataFrame, parcels: DataFrame, warehouses: DataFrame
+) -> DataFrame:
+    """Each event with its order, its courier's vehicle and its hub. What is unknown is null, and no event is lost.
+
+    The hub of an order event is its parcel's first, and that of a tracking event its own.
+    """
+    details = ("service_type", "tarif_total", "has_insurance", "sender_city", "recipient_city", "created_at")
+    entered = orders.select("awb", *details).join(parcels.selectExpr("awb", "warehouse_id AS first_hub"), "awb", "left")
+    ordered = join_skewed(attach_couriers(events, couriers), entered.fillna({"first_hub": DEFAULT_HUB}), "awb", "left")
+    placed = ordered.withColumn("warehouse_id", F.expr("if(topic = 'order', first_hub, hub)"))
+    hubs = warehouses.selectExpr("warehouse_id", "name AS warehouse_name", "region")
+    enriched = join_skewed(placed, hubs, "warehouse_id", "left")
+    return enriched.select("seq", "topic", "awb", "courier_id", *details, "vehicle_type", *hubs.columns)
+
+
 def waybill_progress(events: DataFrame, couriers: DataFrame) -> DataFrame:
     """One progress row per waybill, opened or not."""
     steps = attach_couriers(events, couriers).selectExpr(
@@ -141,6 +157,13 @@ def timed_shipments(events: DataFrame, orders: DataFrame) -> DataFrame:
     return delivery_outcomes(order_facts(orders.join(opened, "awb")))
 
 
+def scanned_shipments(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """The shipments with their ``order_facts`` and ``scanned_hub``, for which no courier is needed."""
+    last = named(announced="bool_or(topic = 'order')", scanned_hub="max_by(hub, seq)")
+    places = events.where("topic <> 'shipping'").groupBy("awb").agg(*last)
+    return order_facts(orders.join(places.where("announced"), "awb"))
+
+
 def shipment_states(progress: DataFrame, orders: DataFrame) -> DataFrame:
     """The opened waybills of ``progress`` that have a stored order, with status, courier and duration.
 
@@ -206,8 +229,12 @@ def with_courier(shipments: DataFrame) -> DataFrame:
 
 def fact_shipment(events: DataFrame, orders: DataFrame, couriers: DataFrame, parcels: DataFrame) -> DataFrame:
     """The complete shipment rows, computed without storing anything."""
-    states = with_hubs(shipment_states(waybill_progress(events, couriers), orders), parcels)
-    counted = states.join(count_notifications(events, openings(events)), "awb", "left")
+    return with_counts(with_hubs(shipment_states(waybill_progress(events, couriers), orders), parcels), events)
+
+
+def with_counts(shipments: DataFrame, events: DataFrame) -> DataFrame:
+    """Add each shipment's ``notification_count``."""
+    counted = shipments.join(count_notifications(events, openings(events)), "awb", "left")
     return counted.fillna({"notification_count": 0})
 
 

@@ -13,12 +13,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.operators import duration
+from parcelflow.operators import duration, retraining
 from parcelflow.operators.duration import FEATURES, TERMS, DurationModel
+from parcelflow.operators.messages import usable_events
+from parcelflow.plans.star_tables import FACT_SHIPMENT, MESSAGE_LOG, write_star
 from parcelflow.plans.views import ShipmentViews
 from parcelflow.sources.files import materialize
 from parcelflow.sources.operational import OperationalTables
-from parcelflow.sources.store import Mode, Store, Table
+from parcelflow.sources.store import DamagedStoreError, Mode, Store, Table
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +31,13 @@ DAILY_MODELS = Table(
     ("order_date",),
     "order_date date, training_rows bigint, coefficients array<double>",
 )
+PREDICTION_ERRORS = Table(
+    "prediction_errors",
+    Mode.REPLACE,
+    ("awb",),
+    """awb string, scored_seq bigint, method string, score_hours double, predicted_duration_hours double,
+    delivered_seq bigint, actual_duration_hours double, held_score_hours double, eta_prediction_error double""",
+)
 
 
 def model_rows(spark: SparkSession, model: DurationModel) -> DataFrame:
@@ -78,8 +87,8 @@ def duration_model_fit(
 
 def score_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict every order's delivery time with the model stored in ``output_dir``, or by the rule of thumb."""
-    model = read_model(Store(spark, output_dir))
-    scored = duration.predict_durations(OperationalTables(spark, data_dir).orders, model)
+    store = _open_if_intact(spark, output_dir)
+    scored = duration.predict_durations(OperationalTables(spark, data_dir).orders, store and read_model(store))
     return scored.select("awb", "method", "score_hours", "predicted_duration_hours")
 
 
@@ -87,9 +96,39 @@ def duration_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, star_dir: str | None = None
 ) -> DataFrame:
     """Refresh the stored model, then predict the delivery time of every order with it."""
-    model_dir = Store(spark, output_dir).root
-    duration_model_fit(spark, data_dir, model_dir, star_dir=star_dir)
-    return score_orders(spark, data_dir, model_dir)
+    if store := _open_if_intact(spark, output_dir):
+        duration_model_fit(spark, data_dir, store.root, star_dir=star_dir)
+    return score_orders(spark, data_dir, store.root if store else output_dir)
+
+
+def _open_if_intact(spark: SparkSession, model_dir: str | None) -> Store | None:
+    try:
+        return Store(spark, model_dir)
+    except DamagedStoreError as error:
+        logger.warning("Scoring without a model: %s", error)
+        return None
+
+
+def shipment_prediction_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the star, with the trained model's predictions and their errors in place of the rule of thumb's.
+
+    Every order event is scored by the model of its moment, as in ``stream_model_retraining``. The error is that of
+    the prediction held at the last delivery, so a later replay renews the prediction but not the error.
+    """
+    tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
+    write_star(store, tables.messages, tables)
+    with store.load() as load:
+        events = usable_events(store.read(MESSAGE_LOG))
+        steps = retraining.training_steps(events, tables.orders, tables.couriers, stage=load.stage)
+        scores, learned = retraining.score_order_events(steps, stage=load.stage)
+        errors = load.write(PREDICTION_ERRORS, retraining.prediction_errors(steps, scores))
+        fact, renewed = store.read(FACT_SHIPMENT), ("predicted_duration_hours", "eta_prediction_error")
+        compared = fact.join(errors.select("awb", F.struct(*renewed).alias("new")), "awb")
+        stale = compared.where(F.struct(*renewed) != F.col("new")).withColumn("last_load", F.lit(load.number))
+        load.write(FACT_SHIPMENT, stale.drop(*renewed).select("*", "new.*"))
+        if learned.model:
+            load.write(MODEL, model_rows(spark, learned.model))
+    return errors
 
 
 def rolling_duration_predictions(

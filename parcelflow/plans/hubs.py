@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import hub_network, hubs, manifests
-from parcelflow.operators.announcements import inbound_events
+from parcelflow.operators.announcements import departure_events, inbound_events
 from parcelflow.operators.tracking import MOVEMENT_COLUMNS, ingest_scans
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Mode, Store, Table
@@ -25,6 +25,13 @@ INBOUND_MESSAGES = Table(
     """scan_id bigint, topic string, msg_key string, event_id string, event_type string, user_id string,
     location string, occurred_at timestamp_ntz, payload string""",
 )
+DEPARTURE_MESSAGES = Table(
+    "outgoing/departures",
+    Mode.APPEND,
+    ("call_id", "awb"),
+    """call_id bigint, awb string, manifest_id string, topic string, msg_key string, event_id string,
+    location string, occurred_at timestamp_ntz, payload string""",
+)
 MANIFESTS = Table(
     "manifests",
     Mode.UPSERT,
@@ -90,6 +97,14 @@ def manifest_loading(spark: SparkSession, data_dir: str, output_dir: str | None
     return loaded.selectExpr("*", "'loaded' AS outcome").union(refused)
 
 
+def manifest_departure_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write an in-transit message for every parcel on board at each departure of a truck."""
+    tables = OperationalTables(spark, data_dir)
+    calls = tables.manifest_calls
+    departures = manifests.departing_parcels(calls, manifests.loaded_parcels(calls, tables.parcels), tables.hub_scans)
+    return Store(spark, output_dir).save(DEPARTURE_MESSAGES, departure_events(departures))
+
+
 def truck_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the parcels, weight, volume and revenue on each truck manifest."""
     tables = OperationalTables(spark, data_dir)

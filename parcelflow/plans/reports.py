@@ -63,7 +63,7 @@ def hub_congestion_report(spark: SparkSession, data_dir: str, *, star_dir: str |
 def hub_throughput_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Report parcel counts and mean weight by region, city and hub, with subtotals."""
     views = ShipmentViews(spark, data_dir, star_dir)
-    return reports.hub_throughput_report(views.placed(), views.tables.warehouses)
+    return reports.hub_throughput_report(views.scanned(), views.tables.warehouses)
 
 
 def eta_accuracy_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str, *, star_dir:
 def measure_scorecard(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Sum up every measure of the two facts in one executive scorecard."""
     views = ShipmentViews(spark, data_dir, star_dir, decode_once=True)
-    return reports.measure_scorecard(views.complete(), views.notifications())
+    return reports.measure_scorecard(views.counted(), views.notifications())
 
 
 def shipment_milestones(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ def shipment_rebuild_by_event_time(spark: SparkSession, data_dir: str, *, star_d
 def stalled_shipments(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
     """Find undelivered shipments that have been silent for over three days, and where they were last seen."""
     views = ShipmentViews(spark, data_dir, star_dir)
-    return shipment_audits.stalled_shipments(views.placed(), views.tables.read("bus_messages"))
+    return shipment_audits.stalled_shipments(views.placed(), views.tables.messages)
 
 
 def tracking_reconciliation(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:

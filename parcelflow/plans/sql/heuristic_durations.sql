@@ -2,6 +2,6 @@
 SELECT awb, distance AS distance_km, package_weight,
        package_length * package_width * package_height / 6000 AS volumetric_weight,
        service_type = 'EXPRESS' AS is_express,
-       floor(greatest(distance / 50 * if(is_express, 2, 5) + 0.5 * package_weight, 1) * 100 + 0.5) / 100
+       round(greatest(distance / 50 * if(is_express, 2, 5) + 0.5 * package_weight, 1)::TEXT::DECIMAL(38, 18), 2)::DOUBLE
            AS predicted_duration_hours
 FROM parcel_orders

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import tracking
+from parcelflow.operators.waybill_repair import repair_waybills
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Mode, Store, Table
 
@@ -50,3 +51,10 @@ def tracking_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the 100 newest scans of the whole tracking log."""
     return tracking.recent_scans(tracking.accepted_scans(OperationalTables(spark, data_dir).tracking_scans))
+
+
+def waybill_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each waybill that hubs or devices misread back to the order within one edit, if there is just one."""
+    tables = OperationalTables(spark, data_dir)
+    tracked = tracking.ingest_scans(tables.tracking_scans, "awb")
+    return repair_waybills(tables.hub_scans.select("awb").union(tracked.select("awb")), tables.orders)

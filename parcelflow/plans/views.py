@@ -46,8 +46,18 @@ class ShipmentViews:
         """The same with status and courier."""
         return self._states(self.events)
 
+    def counted(self) -> DataFrame:
+        """The same with the notification count."""
+        return self.complete() if self._star else shipments.with_counts(self.staffed(), self.events)
+
+    def scanned(self) -> DataFrame:
+        """The announced shipments with their last known hub, which takes neither couriers nor the shipping topic."""
+        if self._star:
+            return self.complete()
+        return shipments.with_hubs(shipments.scanned_shipments(self.events, self.tables.orders), self.tables.parcels)
+
     def placed(self) -> DataFrame:
-        """The same with the last known hub."""
+        """The same with delivery times, status and courier."""
         return self.complete() if self._star else shipments.with_hubs(self.staffed(), self.tables.parcels)
 
     def complete(self) -> DataFrame:
