@@ -12,7 +12,7 @@ from parcelflow.operators import greedy
 from parcelflow.operators.matching import SMALLEST_ID, match_closest_pairs, serve_in_order
 from parcelflow.operators.nearest import nearest_join
 from parcelflow.operators.positions import latest_positions, with_fix
-from parcelflow.operators.roster import courier_roster, free_spells, initial_roster, roster_changes
+from parcelflow.operators.roster import AFTER_ALL_CALLS, courier_roster, free_spells, roster_changes
 from parcelflow.operators.skew import asof_join, in_order, join_skewed
 from parcelflow.sources.files import materialize
 
@@ -72,33 +72,38 @@ def replay_nearest_dispatch(calls: DataFrame, couriers: DataFrame, orders: DataF
     located = materialize(at_senders(pickups.where("awb <> ''"), orders, "left").drop("awb"))
     spells = materialize(free_spells(couriers, roster_changes(calls)))
     sightings = materialize(_sightings(pings, spells, located))
-
-    def with_sightings(waiting: DataFrame, offered: DataFrame) -> DataFrame:
-        return offered.unionByName(_sightings_during(sightings, waiting, offered), allowMissingColumns=True)
-
-    nearest_first = replace(SMALLEST_ID, match=greedy.serve_by_distance, equip=with_sightings)
-    loads = sightings.groupBy("call_id").agg(*named(load=f"1 + count(*) DIV {_SIGHTINGS_PER_LOAD}"))
-    served = serve_in_order(located.join(loads, "call_id", "left").fillna({"load": 1}), spells, nearest_first)
+    nearest_first = replace(SMALLEST_ID, match=greedy.serve_by_distance, equip=_with_sightings)
+    first_seen = sightings.groupBy(*named(call_id="free_from + 1"))
+    loads = first_seen.agg(*named(load=f"1 + count(*) DIV {_SIGHTINGS_PER_LOAD}"))
+    weighed = located.join(loads, "call_id", "left").fillna({"load": 1})
+    served = serve_in_order(weighed, spells, nearest_first, context=sightings)
     return _outcomes(pickups.join(served.select("call_id", "courier_id", "distance_m"), "call_id", "left"))
 
 
 def _sightings(pings: DataFrame, spells: DataFrame, pickups: DataFrame) -> DataFrame:
     """The positions that some pickup sees: of a courier's pings between two pickups of a zone, the last.
 
-    ``call_id`` and ``seen_at`` are those of the first pickup to see the position.
+    ``seen_at`` is the time of the earliest pickup to see a position. Calls need not come in the order of their times,
+    so ``free_from`` and ``free_until`` enclose all calls made from then until the courier's next position is seen.
     """
+    calls = pickups.selectExpr("zone", "received_at", "call_id", "TIMESTAMP_NTZ '1970-01-01' - received_at AS age")
+    calls = in_order(calls, ["zone"], ["received_at", "call_id"]).running_max("last_so_far", "call_id").rows
+    calls = in_order(calls, ["zone"], ["age", "call_id"]).running_max("negated", -F.col("call_id")).rows
+    calls = materialize(calls.selectExpr("zone", "received_at", "call_id", "last_so_far", "-negated AS first_to_come"))
     in_zones = join_skewed(with_fix(pings).distinct(), spells.select("courier_id", "zone").distinct(), "courier_id")
-    calls = pickups.select("zone", "received_at", "call_id")
     noticed = asof_join(in_zones, calls, ["zone"], ("pinged_at", "ping_id"), ("received_at", "call_id"), forward=True)
-    return (
+    moment = named(seen_at="match.received_at", free_from="match.first_to_come - 1", last_call="match.last_so_far")
+    seen = materialize(
         noticed.where("match IS NOT NULL")
-        .groupBy("zone", "courier_id", *named(call_id="match.call_id", seen_at="match.received_at"))
+        .groupBy("zone", "courier_id", *moment)
         .agg(*named(position="max_by(struct(latitude, longitude), struct(pinged_at, ping_id))"))
     )
+    spans = in_order(seen, ["zone", "courier_id"], ["seen_at"]).following("next", "last_call").rows
+    return spans.withColumn("free_until", F.expr(f"coalesce(next + 1, {AFTER_ALL_CALLS})")).drop("next", "last_call")
 
 
-def _sightings_during(sightings: DataFrame, pickups: DataFrame, spells: DataFrame) -> DataFrame:
-    """For the couriers of each heat: where they were at its earliest pickup, and their moves up to its latest."""
+def _with_sightings(sightings: DataFrame, pickups: DataFrame, spells: DataFrame) -> DataFrame:
+    """Add for the couriers of each heat where they were at its earliest pickup, and their moves up to its latest."""
     spans = pickups.groupBy("zone").agg(*named(earliest="min(received_at)", latest="max(received_at)"))
     moves = (
         join_skewed(sightings, spans, "zone")
@@ -107,15 +112,15 @@ def _sightings_during(sightings: DataFrame, pickups: DataFrame, spells: DataFram
         .agg(*named(position="max_by(position, seen_at)"))
     )
     entrants = spells.select("zone", "courier_id", "heat").distinct()
-    return join_skewed(moves, entrants, ["zone", "courier_id"]).selectExpr(
-        *entrants.columns, "since AS seen_at", "position.*"
-    )
+    moves = join_skewed(moves, entrants, ["zone", "courier_id"])
+    positions = moves.selectExpr(*entrants.columns, "since AS seen_at", "position.*")
+    return spells.unionByName(positions, allowMissingColumns=True)
 
 
-def roster_after(calls: DataFrame, couriers: DataFrame, outcomes: DataFrame) -> DataFrame:
+def roster_after(calls: DataFrame, roster: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The roster at the end of a replay, in which each assignment has set its courier ON_DUTY."""
     taken = assignments(outcomes).selectExpr("call_id", "courier_id", "'set_status' AS kind", "'ON_DUTY' AS status")
-    return courier_roster(initial_roster(couriers), roster_changes(calls).unionByName(taken, allowMissingColumns=True))
+    return courier_roster(roster, roster_changes(calls).unionByName(taken, allowMissingColumns=True))
 
 
 def with_confirmations(assigned: DataFrame, calls: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact greedy matching of pickups with couriers, in tasks of bounded size.
 
-Zones are independent, and one with at most ``spark.parcelflow.matchRows`` rows per side is matched in one task. A
-larger zone is taken in several passes, which rest on one property of greedy matching: a candidate who stays
+Zones are independent, and a task takes at most ``spark.parcelflow.matchRows`` rows per side. The passes that a
+zone needs follow from its size. They rest on one property of greedy matching: a candidate who stays
 unmatched among some of its rivals also stays unmatched among all of them. So a large side can be split into
 *heats* that each meet the whole small side, and only the winners go on.
 """
@@ -9,8 +9,8 @@ unmatched among some of its rivals also stays unmatched among all of them. So a
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import cycle
 from typing import NamedTuple
 
@@ -23,9 +23,10 @@ from parcelflow.operators import greedy
 from parcelflow.operators.nearest import nearest_join
 from parcelflow.operators.skew import in_order, join_skewed
 from parcelflow.session import match_rows, shuffle_partitions
-from parcelflow.sources.files import materialize
+from parcelflow.sources.files import checkpoint_folder, materialize, materialize_apart, scratch_folder
 
 _MIN_ROWS_PER_TASK = 5000
+_SPOT = ["latitude", "longitude", "zone"]
 _PAIR_ORDER = ["distance_m", "call_id", "courier_id"]
 
 
@@ -34,13 +35,13 @@ class Rule:
     """How the pickups of a heat choose among its couriers.
 
     ``match`` is one of the ``greedy`` functions and ``schema`` that of its result. ``courier_key`` identifies a row
-    of the courier side. ``equip`` takes both sides, and may add rows that ``match`` needs to the courier side.
+    of the courier side. ``equip`` takes a chapter's context and both sides, and adds what ``match`` needs.
     """
 
     match: Callable[[pa.Table, pa.Table], pa.Table]
     schema: str
     courier_key: list[str]
-    equip: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    equip: Callable[..., DataFrame] | None = None
 
 
 SMALLEST_ID = Rule(greedy.serve_by_id, greedy.SERVED_SCHEMA, ["courier_id", "free_from"])
@@ -54,74 +55,98 @@ class _Extent(NamedTuple):
     larger_side: int
 
 
-def serve_in_order(pickups: DataFrame, spells: DataFrame, rule: Rule = SMALLEST_ID) -> DataFrame:
+def serve_in_order(
+    pickups: DataFrame, spells: DataFrame, rule: Rule = SMALLEST_ID, context: DataFrame | None = None
+) -> DataFrame:
     """Let pickups take from a materialized table of ``free_spells`` in call order. A pickup counts as ``load`` rows.
 
-    A call depends on all earlier ones of its zone, so the calls of a large zone are cut into chapters that follow
-    one another. Only the spells that are still open and unused are handed on, through a table.
+    A call depends on all earlier ones of its zone, so a zone's calls are cut into chapters that follow one another.
+    Each row is written once, to the first chapter that can use it. A chapter then reads only its own rows and the
+    unused spells handed on by the one before, so the work is linear in the log. ``context`` rows are for the rule's
+    ``equip``. They span calls as spells do, but are never used up.
     """
-    limit, extent = match_rows(pickups.sparkSession), _extent(_zone_sizes(pickups, spells, "load"))
-    if extent.larger_side <= limit:
-        return _play(_in_one_heat(pickups), _in_one_heat(spells), rule, extent)
-
-    pickups = materialize(_with_chapters(pickups, limit // 2))
-    chapters = materialize(
-        pickups.groupBy("zone", "chapter")
-        .agg(*named(first_call="min(call_id)", last_call="max(call_id)"))
-        .selectExpr("*", "lag(last_call) OVER (PARTITION BY zone ORDER BY chapter) AS call_before")
+    spark, key = pickups.sparkSession, [*rule.courier_key, "kind"]
+    sides = {"pickup": pickups, "spell": spells, "context": spells.limit(0) if context is None else context}
+    served, handed_on = scratch_folder(spark), []
+
+    def side(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.where(F.col("kind") == kind).select(*sides[kind].columns)
+
+    with checkpoint_folder(spark).create_for_block() as scratch:
+        for chapter, rows in materialize_apart(_with_chapters(sides, match_rows(spark) // 2), "chapter", scratch):
+            starts = side(rows, "pickup").groupBy("zone").agg(*named(first_call="min(call_id)"))
+            offers = join_skewed(reduce(DataFrame.unionByName, handed_on, rows), starts, "zone")
+            offers = materialize(offers.where("free_until > first_call").drop("first_call"), scratch)
+            equipped = replace(rule, equip=rule.equip and partial(rule.equip, side(offers, "context")))
+            path = f"{served}/chapter={chapter}"
+            _knock_out(side(rows, "pickup"), side(offers, "spell"), equipped).write.parquet(path)
+            taken = spark.read.schema(rule.schema).parquet(path).withColumn("kind", F.lit("spell"))
+            handed_on = [offers.join(taken, key, "left_anti")]
+    return spark.read.schema(rule.schema).parquet(served).drop("chapter")
+
+
+def _with_chapters(sides: dict[str, DataFrame], size: int) -> DataFrame:
+    """All sides in one table, each row with its ``kind`` and the ``chapter`` of the zone's next pickup."""
+    kinds = (rows.withColumn("kind", F.lit(kind)) for kind, rows in sides.items())
+    timeline = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds).withColumns(
+        {"turn": F.coalesce("call_id", "free_from"), "load": F.least(F.zeroifnull("load"), F.lit(size))}
     )
-    unused, served = spells.limit(0), []
-    for chapter in range((chapters.agg(F.max("chapter")).first()[0] or 0) + 1):
-        current = F.col("chapter") == chapter
-        candidates = spells.selectExpr("*", "false AS handed_on").union(unused.selectExpr(*spells.columns, "true"))
-        offers = materialize(
-            join_skewed(candidates, chapters.where(current), "zone")
-            .where("free_from < last_call AND free_until > first_call")
-            .where("handed_on OR call_before IS NULL OR free_from > call_before")
-            .select(*spells.columns)
-        )
-        served.append(materialize(_knock_out(pickups.where(current), offers, rule)))
-        unused = offers.join(served[-1], rule.courier_key, "left_anti")
-    return reduce(DataFrame.union, served)
-
-
-def _with_chapters(pickups: DataFrame, size: int) -> DataFrame:
-    weighed = pickups.withColumn("load", F.least("load", F.lit(size)))
-    summed = in_order(weighed, ["zone"], ["call_id"]).running_sum("total", "load").rows
-    return summed.withColumn("chapter", F.expr(f"(total - load) DIV {size}")).drop("total")
+    summed = in_order(timeline, ["zone"], ["turn", "courier_id"]).running_sum("total", "load").rows
+    return summed.withColumn("chapter", F.expr(f"(total - load) DIV {size}")).drop("turn", "total")
 
 
 def match_closest_pairs(pickups: DataFrame, couriers: DataFrame) -> DataFrame:
     """The result of repeatedly matching the closest pickup and courier of a zone and removing both.
 
-    Heats need one small side. While both sides of a zone are large, pairs that are certain are taken out.
+    Heats need one small side. Each pass settles the zones that have one, and takes pairs that are certain out of the
+    others. Only what is left of those goes on.
     """
     limit = match_rows(pickups.sparkSession)
-    pickups, couriers, paired = materialize(pickups), materialize(couriers), []
+    sides, paired = [materialize(pickups), materialize(couriers)], []
     for pickups_lead in cycle((False, True)):
-        sizes = _zone_sizes(pickups, couriers)
+        sizes = _zone_sizes(*sides)
         crowded = sizes.where(f"greatest(pickups, couriers) > {limit} AND least(pickups, couriers) > {limit // 2}")
         if crowded.isEmpty():
             break
         zones = materialize(crowded.select("zone"))
-        sides = (join_skewed(side, zones, "zone", "left_semi") for side in (pickups, couriers))
+        paired.append(_knock_out(*(join_skewed(side, zones, "zone", "left_anti") for side in sides), _CLOSEST_PAIR))
+        sides = [join_skewed(side, zones, "zone", "left_semi") for side in sides]
         paired.append(materialize(_certain_pairs(*sides, pickups_lead, limit // 2)))
-        pickups = materialize(pickups.join(paired[-1], "call_id", "left_anti"))
-        couriers = materialize(couriers.join(paired[-1], "courier_id", "left_anti"))
-    return reduce(DataFrame.unionByName, paired, _knock_out(pickups, couriers, _CLOSEST_PAIR))
+        sides = [materialize(side.join(paired[-1], key, "left_anti")) for side, key in zip(sides, _PAIR_ORDER[1:])]
+    return reduce(DataFrame.unionByName, paired, _knock_out(*sides, _CLOSEST_PAIR))
+
+
+def _mutual_queues(from_pickups: DataFrame, from_couriers: DataFrame) -> DataFrame:
+    """Where two spots are each other's nearest, pair the n-th pickup of one with the n-th courier of the other.
+
+    That settles a merchant and a depot of any size at once. It holds for the ids below the ``rival`` at an equally
+    near spot, who would win the tie.
+    """
+    heads = ["call_id", "courier_id"]
+    mutual = from_pickups.select(*heads, F.struct(*_SPOT).alias("call_id_spot"), *named(courier_id_rival="rival")).join(
+        from_couriers.select(*heads, F.struct(*_SPOT).alias("courier_id_spot"), *named(call_id_rival="rival")), heads
+    )
+
+    def queue(rows: DataFrame, name: str) -> DataFrame:
+        spots = mutual.selectExpr(f"{name}_spot.*", "call_id AS head", f"{name}_rival AS bar")
+        ahead = join_skewed(rows, spots, _SPOT).where(f"bar IS NULL OR {name} < bar")
+        return in_order(ahead.select("head", name, "zone", "distance_m"), ["head"], [name]).numbered("turn").rows
+
+    couriers = queue(from_couriers, "courier_id").drop("zone", "distance_m")
+    return queue(from_pickups, "call_id").join(couriers, ["head", "turn"]).select("zone", *_PAIR_ORDER)
 
 
 def _certain_pairs(pickups: DataFrame, couriers: DataFrame, pickups_lead: bool, front_size: int) -> DataFrame:
     """Pairs that belong to the greedy matching whatever the rest does; at least one in each zone.
 
-    Mutual nearest neighbours do, and they are most pairs where the sides are mixed. Where they are not, as around
-    one big merchant, the front of one side is matched alone: the ``front_size`` rows that are nearest to the other
-    side. Its pairs are certain as long as they beat the best pair of the first row left out.
+    Those of mutually nearest spots do, and they are most pairs where the sides are mixed. Where they are not, as
+    around one big merchant, the front of one side is matched alone: the ``front_size`` rows that are nearest to the
+    other side. Its pairs are certain as long as they beat the best pair of the first row left out.
     """
     pair = ["zone", *_PAIR_ORDER]
     from_pickups = materialize(nearest_join(pickups, couriers, "courier_id"))
     from_couriers = materialize(nearest_join(couriers, pickups, "call_id"))
-    mutual = from_pickups.select(*pair).join(from_couriers, ["call_id", "courier_id"], "left_semi")
+    mutual = _mutual_queues(from_pickups, from_couriers)
 
     ranked = in_order(from_pickups if pickups_lead else from_couriers, ["zone"], _PAIR_ORDER).numbered("place").rows
     ranked = materialize(ranked.where(F.col("place") <= front_size + 1))

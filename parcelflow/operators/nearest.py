@@ -28,7 +28,8 @@ def nearest_join(probes: DataFrame, points: DataFrame, point_id: str) -> DataFra
     """Add to each probe the ``point_id`` and ``distance_m`` of the nearest point of its zone, or nulls.
 
     Both sides have ``zone``, ``latitude`` and ``longitude``. Distances are compared in whole metres, and ties
-    go to the smallest id. Rows at the same spot are searched, and searched for, only once.
+    go to the smallest id; ``rival`` is the next id at another spot that is just as near, if any. Rows at the same
+    spot are searched, and searched for, only once.
     """
     leaves = materialize(_leaves(points, point_id))
     last_leaf = leaves.agg(F.max("leaf")).first()[0] or 0
@@ -82,10 +83,14 @@ def _nearest_leaves(searching: DataFrame, leaves: DataFrame, point_id: str) -> D
     found = leaves.selectExpr("zone", f"leaf DIV {FANOUT} AS parent", f"struct({', '.join(leaves.columns)}) AS point")
     to_point = " + ".join(f"pow(point.{axis} - {axis}, 2)" for axis in _AXES)
     metres = whole_metres(haversine_km("latitude", "longitude", "point.latitude", "point.longitude"))
+    nearest_first = Window.partitionBy(*_SITE).orderBy("distance_m", point_id)
+    tied = F.lead("distance_m").over(nearest_first) == F.col("distance_m")
+    rival = F.when(tied, F.lead(point_id).over(nearest_first))
     return (
         join_skewed(searching, found, ["zone", "parent"])
         .where(f"sqrt({to_point}) <= reach + {_TIE_MARGIN!r}")
-        .groupBy(*_SITE)
-        .agg(F.min(F.struct(metres.alias("distance_m"), f"point.{point_id}")).alias("best"))
-        .select(*_SITE, f"best.{point_id}", "best.distance_m")
+        .select(*_SITE, f"point.{point_id}", metres.alias("distance_m"))
+        .withColumns({"rival": rival, "place": F.row_number().over(nearest_first)})
+        .where("place = 1")
+        .drop("place")
     )

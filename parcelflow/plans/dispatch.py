@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +15,7 @@ from parcelflow.operators.announcements import dispatch_events
 from parcelflow.operators.messages import normalize_events
 from parcelflow.operators.orders import lookup
 from parcelflow.sources.operational import OperationalTables
-from parcelflow.sources.store import Mode, Store, Table
+from parcelflow.sources.store import Load, Mode, Store, Table
 
 _PROFILE = "name string, phone_number string, zone string, status string, vehicle_type string"
 _PICKUP = "call_id bigint, received_at timestamp_ntz, awb string, zone string, outcome string"
@@ -26,7 +31,13 @@ PICKUP_OUTCOMES = Table(
     f"{_PICKUP}, dispatch_id string, courier_id string, route_instruction string",
 )
 UNSERVED_PICKUPS = Table("unserved_pickups", Mode.APPEND, ("call_id",), _PICKUP)
-REPLAYED_PICKUPS = Table("replayed_pickups", Mode.REPLACE, ("call_id",), f"{_PICKUP}, courier_id string")
+REPLAYED_PICKUPS = Table("replayed_pickups", Mode.APPEND, ("call_id",), f"{_PICKUP}, courier_id string")
+NEAREST_PICKUPS = Table(
+    "nearest_pickups",
+    Mode.APPEND,
+    ("call_id",),
+    "call_id bigint, awb string, zone string, outcome string, courier_id string, distance_m bigint",
+)
 REPLAYED_ROSTER = Table("replayed_roster", Mode.REPLACE, ROSTER.key, ROSTER.columns)
 DISPATCHES = Table(
     "dispatches",
@@ -94,29 +105,70 @@ def auto_dispatch(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def dispatch_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole call log, with couriers taken, freed and moved between pickups, and store the last roster."""
+    """Run the call log, with couriers taken, freed and moved between pickups, and store the last roster.
+
+    A later run carries on from that roster and serves only the new calls.
+    """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
-    calls, couriers = tables.shipping_calls, tables.couriers
-    with store.load() as load:
-        outcomes = load.write(REPLAYED_PICKUPS, dispatch.replay_dispatch(calls, couriers))
-        load.write(REPLAYED_ROSTER, dispatch.roster_after(calls, couriers, outcomes))
-    return outcomes
+    with _replay(tables, store, REPLAYED_ROSTER.name, REPLAYED_PICKUPS) as (load, _, outcomes):
+        load.write(REPLAYED_PICKUPS, outcomes)
+    return store.read(REPLAYED_PICKUPS)
 
 
 def dispatch_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the replayed assignments and the pickup confirmations into the stored dispatch table."""
+    """Upsert the assignments and pickup confirmations of the new calls into the stored dispatch table."""
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
-    calls = tables.shipping_calls
-    assigned = dispatch.assignments(dispatch.replay_dispatch(calls, tables.couriers))
-    touched = dispatch.dispatch_state(dispatch.with_confirmations(assigned, calls), store.read(DISPATCHES))
-    return store.save(DISPATCHES, touched).drop("last_call_id")
+    with _replay(tables, store, "state/dispatching_roster", DISPATCHES) as (load, calls, outcomes):
+        changes = dispatch.with_confirmations(dispatch.assignments(outcomes), calls)
+        stored = store.read_parts(DISPATCHES, load.parts[DISPATCHES], changes.select("dispatch_id").distinct())
+        load.write(DISPATCHES, dispatch.dispatch_state(changes, stored))
+    return store.read(DISPATCHES).drop("last_call_id")
 
 
 def dispatch_event_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a pickup message for every assignment of the replayed call log."""
-    tables = OperationalTables(spark, data_dir)
-    assigned = dispatch.assignments(dispatch.replay_dispatch(tables.shipping_calls, tables.couriers))
-    return Store(spark, output_dir).save(DISPATCH_MESSAGES, dispatch_events(assigned))
+    """Write a pickup message for every assignment of the new calls. No call is announced twice."""
+    tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
+    with _replay(tables, store, "state/publishing_roster") as (load, _, outcomes):
+        load.write(DISPATCH_MESSAGES, store.unseen(DISPATCH_MESSAGES, dispatch_events(dispatch.assignments(outcomes))))
+    return store.read(DISPATCH_MESSAGES)
+
+
+def live_nearest_dispatch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the new calls, giving each pickup to the courier who is free and nearest at that moment."""
+    tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
+    serve = partial(dispatch.replay_nearest_dispatch, orders=tables.orders, pings=tables.pings)
+    with _replay(tables, store, "state/nearest_roster", NEAREST_PICKUPS, serve=serve) as (load, _, outcomes):
+        load.write(NEAREST_PICKUPS, outcomes)
+    return store.read(NEAREST_PICKUPS)
+
+
+@contextmanager
+def _replay(
+    tables: OperationalTables,
+    store: Store,
+    roster_name: str,
+    *results: Table,
+    serve: Callable[[DataFrame, DataFrame], DataFrame] = dispatch.replay_dispatch,
+) -> Iterator[tuple[Load, DataFrame, DataFrame]]:
+    """Open a load that applies the new calls to a job's own roster; yield it with those calls and their outcomes.
+
+    A call that was stored after later ones had been served can change every outcome since. The roster and the
+    ``results`` then start anew, and the whole log is run again.
+    """
+    own_roster, calls = replace(REPLAYED_ROSTER, name=roster_name), tables.shipping_calls
+    last_call, applied = store.notes.get(roster_name, (None, 0))
+    extent = calls.agg(F.max("call_id"), F.count("*"), F.count_if(F.col("call_id") <= last_call)).first()
+    couriers = roster.initial_roster(tables.couriers)
+    with store.load() as load:
+        load.notes[roster_name] = extent[:2]
+        if applied and extent[2] == applied:
+            calls, couriers = calls.where(F.col("call_id") > last_call), store.seeded(own_roster, couriers)
+            load.create(*results)
+        else:
+            load.clear(*results)
+        outcomes = serve(calls, couriers)
+        load.write(own_roster, dispatch.roster_after(calls, couriers, outcomes))
+        yield load, calls, outcomes
 
 
 def nearest_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,13 +186,6 @@ def _located_sides(tables: OperationalTables) -> tuple[DataFrame, DataFrame]:
     return pickups, dispatch.located_free_couriers(tables.couriers, tables.pings)
 
 
-def live_nearest_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole call log, giving each pickup to the courier who is free and nearest at that moment."""
-    tables = OperationalTables(spark, data_dir)
-    outcomes = dispatch.replay_nearest_dispatch(tables.shipping_calls, tables.couriers, tables.orders, tables.pings)
-    return outcomes.select("call_id", "awb", "zone", "outcome", "courier_id", "distance_m")
-
-
 def assignment_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each courier was from the sender when the assignment was announced."""
     tables = OperationalTables(spark, data_dir)
