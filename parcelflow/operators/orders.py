@@ -18,8 +18,13 @@ SERIALS_PER_PREFIX = 36**SERIAL_DIGITS
 
 
 def create_orders(priced: DataFrame, issued: DataFrame) -> DataFrame:
-    """One order for each row of ``price_requests``. No waybill is among the ``issued`` ones."""
-    return assign_waybills(priced, issued).withColumn("status", F.lit("Shipment Created"))
+    """One order for each row of ``price_requests``. No waybill is among the ``issued`` ones.
+
+    Only three columns are sorted by prefix. The wide rows stay where the removal of copies has put them.
+    """
+    waybills = assign_waybills(priced.select("request_id", "sender_city", "created_at"), issued)
+    booked = priced.join(waybills.select("request_id", "awb_prefix", "awb"), "request_id")
+    return booked.withColumn("status", F.lit("Shipment Created"))
 
 
 def assign_waybills(orders: DataFrame, issued: DataFrame) -> DataFrame:

@@ -10,14 +10,20 @@ from parcelflow.operators import orders, pricing
 from parcelflow.operators.announcements import order_events
 from parcelflow.operators.messages import normalize_events
 from parcelflow.operators.reports import new_business_report
-from parcelflow.operators.shipments import SHIPMENT_SCHEMA, fact_shipment, unannounced_orders
-from parcelflow.sources.files import materialize
+from parcelflow.operators.shipments import timed_shipments, unannounced_orders
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.schemas import OPERATIONAL_SCHEMAS
 from parcelflow.sources.store import Mode, Store, Table
 
 NEW_ORDERS = Table("orders", Mode.APPEND, ("awb",), OPERATIONAL_SCHEMAS["parcel_orders"])
-BOOKINGS = Table("bookings", Mode.APPEND, ("request_id",), "request_id bigint, awb string, awb_prefix string")
+BOOKINGS = Table(
+    "bookings",
+    Mode.APPEND,
+    ("request_id",),
+    """request_id bigint, awb string, awb_prefix string, sender_email string, sender_city string,
+    recipient_city string, service_type string, package_weight double, volumetric_weight double, distance double,
+    tarif_total double, eta string, status string, created_at timestamp_ntz""",
+)
 ORDER_MESSAGES = Table(
     "outgoing/order",
     Mode.APPEND,
@@ -31,7 +37,15 @@ ROUTE_DISTANCES = Table(
     ("origin_city", "destination_city"),
     "origin_city string, destination_city string, order_count bigint, distance_km double, base_price double",
 )
-SHIPMENTS_AFTER_INTAKE = Table("shipments_after_intake", Mode.REPLACE, ("awb",), SHIPMENT_SCHEMA)
+SHIPMENTS_AFTER_INTAKE = Table(
+    "shipments_after_intake",
+    Mode.REPLACE,
+    ("awb",),
+    """awb string, date_key int, origin_province string, origin_city string, destination_province string,
+    destination_city string, service_type string, tarif_total double, distance_km double, package_weight double,
+    volumetric_weight double, predicted_duration_hours double, actual_duration_hours double,
+    eta_prediction_error double""",
+)
 
 
 def tariff_quotes(spark: SparkSession, data_dir: str, *, tariff: Tariff = CURRENT_TARIFF) -> DataFrame:
@@ -48,21 +62,7 @@ def order_intake(
     """
     store = Store(spark, output_dir)
     _book(OperationalTables(spark, data_dir), store, tariff)
-    booked = store.read(BOOKINGS).join(store.read(NEW_ORDERS), "awb")
-    return booked.selectExpr(
-        *BOOKINGS.schema.names,
-        "sender_email",
-        "sender_city",
-        "recipient_city",
-        "service_type",
-        "package_weight",
-        "volumetric_weight",
-        "distance",
-        "tarif_total",
-        "eta",
-        "status",
-        "created_at",
-    )
+    return store.read(BOOKINGS)
 
 
 def _book(tables: OperationalTables, store: Store, tariff: Tariff) -> None:
@@ -78,21 +78,18 @@ def intake_to_revenue(
 ) -> DataFrame:
     """Book the requests, load them as shipments and report the revenue that they add.
 
-    The written announcements are decoded like any other message, as if they had followed the whole bus.
+    The written announcements are decoded like any other message, as if they had followed the whole bus. The stored
+    shipment fact has the columns that orders and messages decide, without those that need couriers and hubs.
     """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
     _book(tables, store, tariff)
     bookings = store.read(BOOKINGS).selectExpr("awb AS msg_key", "request_id")
-    last_seq = tables.read("bus_messages").selectExpr("coalesce(max(seq), 0)").scalar()
+    last_seq = tables.messages.selectExpr("coalesce(max(seq), 0)").scalar()
     seq = last_seq + 1 + F.col("request_id") - bookings.selectExpr("min(request_id)").scalar()
     announced = store.read(ORDER_MESSAGES).join(bookings, "msg_key")
     arrived = announced.select(seq.alias("seq"), F.expr("occurred_at AS received_at"), "topic", "msg_key", "payload")
-    shipments = fact_shipment(
-        materialize(normalize_events(tables.messages.unionByName(arrived))),
-        tables.orders.unionByName(store.read(NEW_ORDERS)),
-        tables.couriers,
-        tables.parcels,
-    )
+    events = normalize_events(tables.messages.unionByName(arrived))
+    shipments = timed_shipments(events, tables.orders.unionByName(store.read(NEW_ORDERS)))
     return new_business_report(store.save(SHIPMENTS_AFTER_INTAKE, shipments), store.read(BOOKINGS))
 
 
