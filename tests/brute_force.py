@@ -217,12 +217,57 @@ def _check_duration_model_backtest(rows, data_dir):
     assert_same_rows(rows, expected, 1e-7)
 
 
+def run_bus(data_dir: str) -> tuple[list[dict], dict[str, dict]]:
+    """Apply the events one by one and refit after each delivery; return the order events' scores and the shipments."""
+    features = {row["awb"]: row for row in stated(data_dir, "heuristic_durations")}
+    scores, shipments, model, training_rows = [], defaultdict(dict), None, 0
+    for event in sorted(stated(data_dir, "shipment_writes"), key=lambda row: row["seq"]):
+        seq, awb = event["seq"], event["awb"]
+        if seq < event["opened_seq"] or event["order_status"] is None:
+            continue
+        shipment = shipments[awb]
+        shipment.update(awb=awb, order_status=event["order_status"])
+        if event["topic"] == "order":
+            shipment.update(score(model, features[awb]), scored_seq=seq)
+            scores.append(shipment | dict(seq=seq, training_rows=training_rows))
+        if event["hours"] is not None:
+            shipment.update(delivered_seq=seq, actual_duration_hours=event["hours"])
+            shipment["held_score_hours"] = shipment["score_hours"]
+            delivered = (row for row in shipments.values() if row["order_status"] == "DELIVERED")
+            training = [features[row["awb"]] | row for row in delivered if "delivered_seq" in row]
+            if len(training) >= 3:
+                model, training_rows = fit(training), len(training)
+    return scores, shipments
+
+
+def _assert_rounded(rounded: float, exact: float) -> None:
+    assert abs(rounded - round(rounded, 2)) < 1e-6 and abs(rounded - exact) <= 0.005 + 1e-6
+
+
 def _check_stream_model_retraining(rows, data_dir):
-    assert_same_rows(pick(rows, "awb opened_seq"), stated(data_dir, "shipment_openings"))
-    rule_of_thumb = {row["awb"]: row["predicted_duration_hours"] for row in stated(data_dir, "heuristic_durations")}
+    columns = "seq awb method training_rows score_hours"
+    assert_same_rows(pick(rows, columns), pick(run_bus(data_dir)[0], columns), 1e-6)
     for row in rows:
-        assert row["method"] == ("model" if row["training_rows"] >= 3 else "heuristic")
-        assert row["score_hours"] >= 0.5 if row["training_rows"] else row["score_hours"] == rule_of_thumb[row["awb"]]
+        _assert_rounded(row["predicted_duration_hours"], row["score_hours"])
+
+
+def _check_shipment_prediction_errors(rows, data_dir):
+    columns = "awb scored_seq method score_hours delivered_seq actual_duration_hours held_score_hours"
+    expected = [dict.fromkeys(columns.split()) | row for row in run_bus(data_dir)[1].values()]
+    assert_same_rows(pick(rows, columns), pick(expected, columns), 1e-6)
+    for row in rows:
+        _assert_rounded(row["predicted_duration_hours"], row["score_hours"])
+        if row["delivered_seq"] is None:
+            assert row["eta_prediction_error"] is None
+        else:
+            _assert_rounded(row["actual_duration_hours"] - row["eta_prediction_error"], row["held_score_hours"])
+
+
+def _check_stream_bounded_intake(rows, data_dir):
+    columns = "seq topic received_at msg_key payload"
+    messages = query(data_dir, "FROM bus_messages WHERE topic IN ('order', 'shipping', 'tracking')")
+    assert_same_rows(pick(rows, columns), pick(messages, columns))
+    assert all(len(batch) <= limit for (_, limit), batch in grouped(rows, "batch_id", "batch_limit").items())
 
 
 def _check_approx_active_couriers(rows, data_dir):
@@ -291,6 +336,8 @@ CHECKS = {
     "rolling_duration_predictions": _check_rolling_duration_predictions,
     "duration_model_backtest": _check_duration_model_backtest,
     "stream_model_retraining": _check_stream_model_retraining,
+    "shipment_prediction_errors": _check_shipment_prediction_errors,
+    "stream_bounded_intake": _check_stream_bounded_intake,
     "approx_active_couriers": _check_approx_active_couriers,
     "approx_duration_percentiles": _check_approx_duration_percentiles,
     "approx_notification_floods": _check_approx_notification_floods,

@@ -28,11 +28,12 @@ def test_a_what_if_tariff_is_written_as_a_result(spark, tmp_path):
     assert by_key(spark.read.parquet(result), "request_id", "tarif_total") == {1: 7000}
 
 
-def test_a_replayed_stream_leaves_a_table_that_can_be_read(spark, tmp_path, capsys):
+def test_a_stream_in_small_batches_leaves_a_table_that_can_be_read(spark, tmp_path, capsys):
     data = add_rows(tmp_path, bus_messages=[message(seq, "tracking", resi_id=f"W{seq}") for seq in range(4)])
     output = str(tmp_path / "out")
-    main(["stream_scan_log", "--input", data, "--output", output, "--replay", "2"])
-    assert Store(spark, output).notes["batch_id"] == 1
+    main(["stream_scan_log", "--input", data, "--output", output, "--batch-rows", "3"])
+    store = Store(spark, output)
+    assert len(store.parts(store.tables["bus_scan_log"])) == 2
     capsys.readouterr()
     main(["read_table", "--input", output, "--table", "bus_scan_log"])
     assert "W3" in capsys.readouterr().out

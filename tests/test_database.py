@@ -5,9 +5,14 @@ from __future__ import annotations
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from parcelflow.plans.messages import database_event_enrichment
+from parcelflow.plans.star import star_schema_load
 from parcelflow.sources.database import Relation, open_database
+from parcelflow.sources.operational import OperationalTables, ServiceDatabases
 from parcelflow.sources.store import Mode, Store, Table
-from tests.support import assert_same_rows, at, by_key, frame, rows_of
+from tests.brute_force import verify
+from tests.messy import messy_tables
+from tests.support import add_rows, assert_same_rows, at, by_key, frame, order, rows_of
 
 HUBS = Table("hubs", Mode.UPSERT, ("hub_key",), "hub_key bigint, code string, name string")
 VISITS = Table("visits", Mode.APPEND, ("seq",), "seq bigint, hub_key bigint, seen_at timestamp_ntz")
@@ -63,6 +68,25 @@ def test_rows_staged_twice_by_a_retried_task_arrive_once(spark, database):
     assert by_key(database.read("hubs"), "hub_key", "name") == {1: "one"}
 
 
+def test_texts_have_no_length_limit_where_the_database_allows_it():
+    relation = RELATIONS[0].for_database("jdbc:postgresql://host/star")
+    assert '"name" TEXT' in relation.create_statement() and '"name" TEXT' in relation.create_stage_statement("stage")
+
+
+def test_jobs_read_the_operational_tables_from_a_database(spark, database, tmp_path):
+    tables = messy_tables()
+    tables["parcel_orders"].append(order("long", sender_address="é😀 " * 20_000, created_at=at(microseconds=1)))
+    files, bus_only = add_rows(tmp_path / "all", **tables), add_rows(tmp_path, bus_messages=tables["bus_messages"])
+    databases = ServiceDatabases(database.url, database.url, database.url)
+    from_files, from_database = OperationalTables(spark, files), OperationalTables(spark, bus_only, databases)
+    for name in ("parcel_orders", "couriers", "inbound_packages", "warehouses"):
+        spark.read.parquet(f"{files}/{name}.parquet").drop("lanes").write.jdbc(database.url, name)
+        assert_same_rows(from_database.read(name).drop("lanes"), rows_of(from_files.read(name).drop("lanes")), 0)
+    assert from_database.orders.rdd.getNumPartitions() == database.max_connections
+    for job in (database_event_enrichment, star_schema_load):
+        assert verify(job.__name__, job(spark, bus_only, databases=databases), files)
+
+
 def test_a_cluster_must_name_its_database(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {"spark.master": "local-cluster[2,1,1024]"}.get)
     with pytest.raises(ValueError, match="all executors can reach"), open_database(spark):

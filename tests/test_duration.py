@@ -9,12 +9,21 @@ import pytest
 from pytest import approx
 
 from parcelflow.operators.duration import VARIABLES, DurationModel, fit_duration_model
-from parcelflow.plans.duration import MODEL, duration_model_fit, model_rows, read_model, score_orders
+from parcelflow.plans.duration import (
+    MODEL,
+    duration_model_fit,
+    duration_scoring,
+    heuristic_durations,
+    model_rows,
+    read_model,
+    score_orders,
+    shipment_prediction_errors,
+)
 from parcelflow.sources.store import Store
 from parcelflow.streaming.duration import stream_model_retraining
-from parcelflow.streaming.feeds import Replay
-from tests.brute_force import fit
-from tests.support import add_rows, at, by_key, frame, message, order, rows_of
+from parcelflow.streaming.feeds import Files
+from tests.brute_force import fit, verify
+from tests.support import add_rows, at, by_key, frame, message, order, rows_of, stored
 
 
 def examples(count: int, **fixed) -> list[dict]:
@@ -66,7 +75,48 @@ def test_a_missing_or_damaged_model_falls_back_to_the_rule_of_thumb(spark, tmp_p
     assert by_key(scored, "awb", "method", "predicted_duration_hours") == {"W": ("heuristic", 7.27)}
 
 
-def test_the_stream_learns_from_earlier_batches_only(spark, tmp_path):
+def test_a_damaged_list_of_parts_falls_back_to_the_rule_of_thumb(spark, tmp_path):
+    store, data = Store(spark, str(tmp_path / "model")), add_rows(tmp_path, parcel_orders=[order("W")])
+    store.save(MODEL, model_rows(spark, DurationModel((1.0,) * 5, 3)))
+    # Deliberately corrupted for the test.
+    (tmp_path / "model" / "_loads" / "0000000001.json").write_text('{"number": ')
+    for job in (score_orders, duration_scoring):
+        assert by_key(job(spark, data, store.root), "awb", "method", "score_hours") == {"W": ("heuristic", 7.27)}
+
+
+def test_the_rule_of_thumb_rounds_halves_up(spark, tmp_path):
+    orders = [order(f"{kg}", distance=0.0, package_weight=kg) for kg in (2.01, 2.03, 2.0299, 5.35)]
+    estimated = heuristic_durations(spark, add_rows(tmp_path, parcel_orders=orders))
+    hours = by_key(estimated, "package_weight", "predicted_duration_hours")
+    assert hours == {2.01: 1.01, 2.03: 1.02, 2.0299: 1.01, 5.35: 2.68}
+
+
+def test_the_fact_keeps_the_error_of_the_prediction_held_at_the_delivery(spark, tmp_path):
+    def delivery(seq: int, awb: str, hours: float) -> dict:
+        return message(seq, "tracking", awb=awb, activity_code="DELIVERED", timestamp=at(hours).isoformat())
+
+    # A, B and C lie on the line 10 + km / 10. With D, the best line is 5 + 0.13 km.
+    orders = [order(awb, distance=km) for awb, km in zip("ABCDE", (100.0, 200.0, 300.0, 400.0, 500.0))]
+    messages = [message(seq, "order", awb=awb) for seq, awb in zip((1, 2, 3, 7, 9, 10), "ABCDDE")]
+    messages += [delivery(0, "E", 1), delivery(4, "A", 20), delivery(5, "B", 30), delivery(6, "C", 40)]
+    data = add_rows(tmp_path, parcel_orders=orders, bus_messages=[*messages, delivery(8, "D", 60)])
+    output, measures = str(tmp_path / "out"), ("predicted_duration_hours", "eta_prediction_error")
+    errors = shipment_prediction_errors(spark, data, output)
+    assert by_key(errors, "awb", "scored_seq", "method", "delivered_seq", *measures) == {
+        "A": (1, "heuristic", 4, 5.25, 14.75),
+        "B": (2, "heuristic", 5, 9.25, 20.75),
+        "C": (3, "heuristic", 6, 13.25, 26.75),
+        "D": (9, "model", 8, 57.0, 10.0),
+        "E": (10, "model", None, 70.0, None),
+    }
+    fact = stored(spark, output, "fact_shipment").orderBy("awb")
+    assert by_key(fact, "awb", *measures) == by_key(errors, "awb", *measures)
+    assert read_model(Store(spark, output)).coefficients == approx((5, 0.13, 0, 0, 0))
+    shipment_prediction_errors(spark, data, output)
+    assert rows_of(stored(spark, output, "fact_shipment").orderBy("awb")) == rows_of(fact)
+
+
+def test_the_stream_learns_from_earlier_deliveries_only_in_any_batches(spark, tmp_path):
     dice, orders, messages, actual = random.Random(1), [], [], {}
     for number in range(60):
         awb, km = f"W{number}", dice.uniform(10, 900)
@@ -74,11 +124,13 @@ def test_the_stream_learns_from_earlier_batches_only(spark, tmp_path):
         orders.append(order(awb, distance=km, package_weight=dice.uniform(1, 9)))
         delivery = dict(awb=awb, activity_code="DELIVERED", timestamp=at(actual[awb]).isoformat())
         messages += [message(2 * number, "order", awb=awb), message(2 * number + 1, "tracking", **delivery)]
-    data = add_rows(tmp_path, parcel_orders=orders, bus_messages=messages)
+    add_rows(tmp_path, bus_messages=messages[:50])
+    data = add_rows(tmp_path, parcel_orders=orders, bus_messages=messages[50:])
+    verify("stream_model_retraining", stream_model_retraining(spark, data, feed=Files()), data)
 
     errors = {"model": [], "heuristic": []}
-    for row in rows_of(stream_model_retraining(spark, data, feed=Replay(2))):
-        assert row["training_rows"] <= row["opened_seq"] // 2
+    for row in verify("stream_model_retraining", stream_model_retraining(spark, data), data):
+        assert row["training_rows"] <= row["seq"] // 2
         errors[row["method"]].append(abs(row["score_hours"] - actual[row["awb"]]))
     assert len(errors["model"]) > 25
     assert np.mean(errors["model"]) < 1 < 10 < np.mean(errors["heuristic"])

@@ -11,7 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from parcelflow.cli import jobs
-from parcelflow.operators import greedy
+from parcelflow.operators import greedy, matching
 from parcelflow.operators.matching import match_closest_pairs
 from parcelflow.operators.nearest import nearest_join
 from parcelflow.session import MATCH_ROWS
@@ -78,6 +78,7 @@ def layouts(dice: random.Random) -> dict[str, tuple[list, list]]:
         "one big merchant": ([(-6.9, 107.6)] * 70, cloud(dice, 55)),
         "one big depot": (cloud(dice, 55), [(-6.9, 107.6)] * 50),
         "two distant towns": (cloud(dice, 45), cloud(dice, 45, lng=110)),
+        "equally near depots": ([(0.0, 10.0), (0.0, 10.0), (0.0, 12.0)] * 20, [(0.0, 11.0), (0.0, 9.0)] * 25),
         "few couriers": (cloud(dice, 150), cloud(dice, 15)),
     }
 
@@ -110,3 +111,20 @@ def check_large_zone(request, cramped, tmp_path_factory):
 @pytest.mark.parametrize("case", ["live_nearest_dispatch", "dispatch_replay", *layouts(random.Random())])
 def test_large_zones_are_matched_exactly_in_several_passes(check_large_zone, case):
     check_large_zone(case=case)
+
+
+def test_a_big_merchant_and_a_big_depot_take_few_passes(spark, monkeypatch):
+    session, certain_pairs, passes = spark.newSession(), matching._certain_pairs, []
+    session.conf.set(MATCH_ROWS, "40")
+
+    def counted(pickups, *others):
+        passes.append(pickups.sparkSession is session)
+        return certain_pairs(pickups, *others)
+
+    monkeypatch.setattr(matching, "_certain_pairs", counted)
+    dice = random.Random(5)
+    pickups, couriers = sides([(-6.9, 107.6)] * 500 + cloud(dice, 15), cloud(dice, 15) + [(-6.8, 107.7)] * 450)
+    pickups, couriers = [*pickups, ("quiet", -1, 0.0, 0.0)], [*couriers, ("quiet", "Q", 1.0, 1.0)]
+    paired = match_closest_pairs(frame(session, PICKUPS, pickups), frame(session, COURIERS, couriers))
+    assert by_key(paired, "call_id", "courier_id", "distance_m") == closest_pairs(pickups, couriers)
+    assert 1 <= sum(passes) <= 4, "fronts of 20 pairs alone would take over 20 passes"

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from parcelflow.operators.announcements import inbound_events
 from parcelflow.operators.messages import decode_events, interpret_events, normalize_events
-from parcelflow.sources.kafka import KafkaBus
+from parcelflow.sources.kafka import KafkaBus, in_arrival_order
 from parcelflow.sources.schemas import OPERATIONAL_SCHEMAS
 from tests.support import START, at, by_key, frame, message, rows_of
 
@@ -17,7 +17,12 @@ def test_only_one_complete_json_object_is_well_formed(spark):
     broken = [None, "", "null", "7", '"x"', "[]", '[{"awb":"W"}]', '{"awb":"W"', '{"awb":"W"} x', '{"awb":"W"}{}']
     broken += ['{"awb":"W"},{}', '{"awb":"W"}]', "{'awb':'W'}", '{"awb":"W",}', '{"awb":NaN}', '{"x":"\\q"}']
     broken += ['{"awb":"W","metadata":{"location":"L"}', '{"metadata":"x","awb":"W"} x']
+    broken += ['{"awb":"A"}],"x":[1', '{"awb":"A"}],"complete":true} junk', '{"awb":"A"}],"body":[{"awb":"B"}']
+    broken += ['{"awb":"A"},{"awb":"B"}]} x', '{"a":1.5,2:3}', '{"a":1.5,"b":01}', '{"a":1.5,"b":2.}', '{"a":1.5} x']
     sound = {
+        '{"awb":12345678901234567890.5,"metadata":{"location":1e3}}': ("12345678901234567890.5", "1e3"),
+        '{"awb":-1.50 ,"metadata":{"location":{"a":[0.10,2,"3.0]"]}}}': ("-1.50", '{"a":[0.10,2,"3.0]"]}'),
+        '{"awb":"\\"1.50,","metadata":2.5E-3}': ('"1.50,', None),
         "{}": (None, None),
         ' {"awb":" W\\u00e9 ","metadata":{"location":""}}\n': (" Wé ", ""),
         '{"AWB":"W","awb":null,"metadata":null,"corrupt":"no","body":1}': (None, None),
@@ -39,12 +44,14 @@ def test_times_keep_their_clock_and_their_instant(spark):
         "2025-01-01T03:04:05Z": (clock, clock),
         "2025-01-01t03:04:05z": (clock, clock),
         "2025-01-01T03:04:05": (clock, clock),
+        "2025-01-01 03:04:05": (clock, clock),
+        "2025-01-01 03:04:05+01:00": (clock, datetime(2025, 1, 1, 2, 4, 5)),
         "2025-01-01T03:04:05+07:00": (clock, datetime(2024, 12, 31, 20, 4, 5)),
         "2025-01-01T03:04:05-00:30": (clock, datetime(2025, 1, 1, 3, 34, 5)),
         "2025-01-01T03:04:05.999999999Z": (clock.replace(microsecond=999999),) * 2,
         "": (START, START),
     }
-    unreadable = ["2025-01-01", "2025-01-01 03:04:05Z", "2025-02-29T03:04:05Z", "2025-01-01T24:00:00Z"]
+    unreadable = ["2025-01-01", "2016-12-31T23:59:60Z", "2025-02-29T03:04:05Z", "2025-01-01T24:00:00Z"]
     unreadable += ["2025-01-01T03:04:05+0700", " 2025-01-01T03:04:05Z", "2025-01-01T03:04:05.Z", "this evening"]
     messages = [message(1, "shipping", START, awb=f"<{text}>", occurred_at=text) for text in [*readable, *unreadable]]
     interpreted = interpret_events(decode_events(frame(spark, BUS, messages)))
@@ -93,8 +100,8 @@ def test_kafka_records_become_messages_in_arrival_order(spark):
     ]
     columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     messages = bus.to_messages(frame(spark, columns, records))
-    assert messages.dtypes == frame(spark, BUS, []).dtypes
-    arrivals = by_key(messages, "seq", "payload", "topic", "received_at")
+    assert messages.drop("partition", "offset").dtypes == frame(spark, BUS, []).drop("seq").dtypes
+    arrivals = by_key(in_arrival_order(messages), "place", "payload", "topic", "received_at")
     assert [arrivals[seq] for seq in sorted(arrivals)] == [
         ("1", "order", START),
         ("2", "tracking", START),

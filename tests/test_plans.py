@@ -7,7 +7,8 @@ import re
 import pytest
 
 from parcelflow.cli import jobs
-from parcelflow.operators.notifications import throttle_notifications
+from parcelflow.operators.messages import decode_events
+from parcelflow.operators.notifications import log_notifications, throttle_notifications
 from parcelflow.sources.operational import OperationalTables
 from tests.support import final_plan, settings
 
@@ -16,8 +17,8 @@ from tests.support import final_plan, settings
 def plan_of(spark, sample_data):
     """The plan that a job would get if no table were small."""
 
-    def plan(name: str) -> str:
-        return jobs()[name](spark, str(sample_data / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    def plan(name: str, scale: str = "sf0.001") -> str:
+        return jobs()[name](spark, str(sample_data / scale))._jdf.queryExecution().executedPlan().toString()
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 10_000}):
         yield plan
@@ -50,8 +51,9 @@ def test_revenue_decodes_one_topic_and_reads_four_order_columns(plan_of):
     assert "ReadSchema: struct<awb:string,service_type:string,tarif_total:double,created_at:timestamp_ntz>" in plan
 
 
-def test_normalizing_parses_in_one_place_and_does_not_shuffle(plan_of):
-    plan = plan_of("event_normalization")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_normalizing_parses_in_one_place_and_does_not_shuffle(plan_of, scale):
+    plan = plan_of("event_normalization", scale)
     assert sum("from_json" in step for step in plan.splitlines()) == 1
     assert "Exchange" not in plan
 
@@ -66,10 +68,12 @@ def test_the_throttle_cuts_a_flood_before_the_shuffle(spark):
     assert re.search(r"WindowGroupLimit .* 5, Partial", final_plan(throttle_notifications(hourly)))
 
 
-def test_only_a_bus_that_would_leave_cores_idle_is_dealt_out(spark, sample_data):
-    def is_shuffled(scale: str) -> bool:
-        messages = OperationalTables(spark, str(sample_data / scale)).messages
-        return "Exchange" in messages._jdf.queryExecution().executedPlan().toString()
+def test_the_hub_throughput_does_not_decode_the_shipping_topic(plan_of):
+    plan = plan_of("hub_throughput_report")
+    assert plan.count("bus_messages.parquet") == 1 and "Not(EqualTo(topic,shipping))" in plan
 
-    assert not is_shuffled("sf0.001")
-    assert is_shuffled("sf0.1") == (spark.sparkContext.defaultParallelism > 1)
+
+def test_the_notification_log_drops_untried_events_first_and_words_last(spark, sample_data):
+    tables = OperationalTables(spark, str(sample_data / "sf0.001"))
+    plan = final_plan(log_notifications(tables.send_attempts, decode_events(tables.messages)))
+    assert plan.index("Order received") < plan.index("Join") < plan.index("min_by") < plan.index("LeftSemi")

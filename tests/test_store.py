@@ -48,16 +48,21 @@ def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     assert contents(first, LOG) == {1: "first"}
 
 
-def test_removed_keys_stay_removed_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 2)
+def test_removed_keys_stay_removed_while_only_parts_of_equal_age_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 2)
     store = Store(spark, str(tmp_path))
     earlier_reader = store.save(KEYED, frame(spark, COLUMNS, [(1, "a"), (2, "b")]))
+    for value in "xyz":
+        store.save(KEYED, frame(spark, COLUMNS, [(3, value)]))
+    [oldest] = store.parts(KEYED)
     with store.load() as load:
         load.write(KEYED, frame(spark, COLUMNS, [(3, "c")]), removed=frame(spark, "id int", [(1,)]))
     assert contents(store, KEYED) == {2: "b", 3: "c"}
     store.save(KEYED, frame(spark, COLUMNS, [(2, "B")]))
-    assert len(store.parts(KEYED)) == 1
+    assert store.parts(KEYED)[:-1] == [oldest]
     assert contents(store, KEYED) == {2: "B", 3: "c"}
+    store.compact(KEYED)
+    assert len(store.parts(KEYED)) == 1 and contents(store, KEYED) == {2: "B", 3: "c"}
     assert by_key(earlier_reader, "id", "value") == {1: "a", 2: "b"}
 
 

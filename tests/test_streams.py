@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import UTC
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from parcelflow.sources.files import Folder
+from parcelflow.sources.kafka import KafkaBus
 from parcelflow.sources.store import Store
 from parcelflow.streaming.couriers import courier_positions, stream_courier_shifts
-from parcelflow.streaming.feeds import Files, Replay
+from parcelflow.streaming.feeds import Files, Kafka, Replay
+from parcelflow.streaming.intake import stream_bounded_intake
 from parcelflow.streaming.notifications import stream_event_dedup
 from parcelflow.streaming.shipments import stream_pickup_deadline
 from parcelflow.streaming.tracking import stream_hub_throughput
-from tests.support import add_rows, at, by_key, message, stored
+from tests.support import add_rows, at, by_key, frame, message, stored
 
 
 def ping(minute: int) -> tuple:
@@ -68,20 +73,60 @@ def test_a_batch_stored_just_before_a_crash_is_not_stored_again(spark, tmp_path,
     assert by_key(after_an_older_ping, "courier_id", "ping_id") == {"K1": 5}
 
 
-def test_a_replay_sorts_its_input_into_batches_and_continues_later(spark, tmp_path):
-    def kept(*arrivals: int) -> dict:
-        data = add_rows(tmp_path, bus_messages=[message(seq, "order", event_id=f"E{seq % 5}") for seq in arrivals])
-        return by_key(stream_event_dedup(spark, data, output, feed=Replay(2)), "seq", "event_id")
+def test_a_resumed_replay_takes_rows_stored_late_and_corrects_its_choice(spark, tmp_path):
+    def kept(**event_ids: int) -> dict:
+        messages = [message(seq, "order", event_id=name) for name, seq in event_ids.items()]
+        return by_key(stream_event_dedup(spark, add_rows(tmp_path, bus_messages=messages), output), "event_id", "seq")
 
     output = str(tmp_path / "out")
-    assert kept(7, 6, 2, 1) == {1: "E1", 2: "E2"}
-    assert Store(spark, output).notes["batch_id"] == 1
-    assert kept(11, 8) == {1: "E1", 2: "E2", 8: "E3"}
-    with pytest.raises(ValueError, match="belongs to the stream 'event_dedup from replay'"):
-        stream_event_dedup(spark, str(tmp_path), output, feed=Files())
+    assert kept(B=5, A=1) == {"A": 1, "B": 5}
+    assert kept(C=3, D=7) == {"A": 1, "B": 5, "C": 3, "D": 7}
+    assert kept(A=2, B=4) == {"A": 1, "B": 4, "C": 3, "D": 7}
+    assert by_key(stored(spark, output, "overtaken_messages"), "seq", "seq") == {5: 5}
+    with pytest.raises(ValueError, match="belongs to the stream 'event_dedup from files'"):
+        stream_bounded_intake(spark, str(tmp_path), output)
 
 
 def test_a_replay_loses_no_row_whose_arrival_number_a_double_cannot_hold(spark, tmp_path):
     arrivals = [2**62 - 3, 2**62 + 3, 2**62 + 5000, 2**62 + 10_243]
     data = add_rows(tmp_path, bus_messages=[message(seq, "order", at()) for seq in arrivals])
-    assert sorted(by_key(stream_event_dedup(spark, data, feed=Replay(2)), "seq", "topic")) == arrivals
+    assert sorted(by_key(stream_bounded_intake(spark, data, feed=Replay()), "seq", "topic")) == arrivals
+
+
+def test_a_backlog_is_cut_in_arrival_order_and_resumed_with_another_limit(spark, tmp_path, monkeypatch):
+    data = add_rows(tmp_path, bus_messages=[message(7 * n % 20, "order") for n in range(20)])
+    output, create_text = str(tmp_path / "out"), Folder.create_text
+
+    def crash_in_the_third_load(folder: Folder, name: str, text: str) -> None:
+        if name.endswith("3.json"):
+            raise OSError("simulated crash")
+        create_text(folder, name, text)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
+        patch.setattr(Folder, "create_text", crash_in_the_third_load)
+        stream_bounded_intake(spark, data, output, feed=Files(rows_per_batch=3))
+    landed = by_key(stream_bounded_intake(spark, data, output, feed=Files(rows_per_batch=8)), "seq", "batch_id")
+    assert landed == dict(enumerate([1] * 3 + [2] * 3 + [3] * 8 + [4] * 6))
+
+
+def test_kafka_records_keep_their_order_and_the_limit(spark, tmp_path, monkeypatch):
+    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    broker, output = str(tmp_path / "broker"), str(tmp_path / "out")
+
+    def read_events(bus: KafkaBus, _, **options: str):
+        assert options == {"maxOffsetsPerTrigger": "4"}
+        return bus.to_messages(spark.readStream.schema(columns).parquet(broker))
+
+    def landed(*records: tuple) -> list[tuple]:
+        rows = [(None, str(row[:3]).encode(), *row[:3], at(seconds=row[3]).replace(tzinfo=UTC)) for row in records]
+        frame(spark, columns, rows[::-1]).write.mode("append").parquet(broker)
+        raw = stream_bounded_intake(spark, "unused", output, feed=Kafka(KafkaBus("unused"), rows_per_batch=4))
+        return [row for _, row in sorted(by_key(raw, "seq", "payload", "batch_id").items())]
+
+    monkeypatch.setattr(KafkaBus, "read_events", read_events)
+    first = [("order", 0, 0, 0), ("order", 0, 8191, 0), ("order", 0, 8192, 0), ("order", 256, 0, 0)]
+    first += [("tracking", 0, 2**40, 1), ("order", 256, 1, 5), ("order", 256, 2, -9)]
+    landed(*first)
+    payloads, batches = zip(*landed(("shipping", 70_000, 0, -60)))
+    assert payloads == tuple(str(record[:3]) for record in [*first, ("shipping", 70_000, 0)])
+    assert Counter(batches) == {1: 4, 2: 3, 3: 1}
