@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelflow.functions.columns import ColumnOrName
 from parcelflow.llm.batches import sliced_udf
 from parcelflow.llm.expressions import text_or_empty
 
@@ -46,8 +47,9 @@ class CharacterClass(NamedTuple):
     min_bits: float
 
 
+_ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 KNOWN_FORMS = (
-    KnownForm("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    KnownForm("assign", _ASSIGNMENT, group=2, min_length=6),
     KnownForm("access", r"AKIA[A-Z0-9]{16,}"),
     KnownForm("hex", r"[0-9a-f]{24,}"),
 )
@@ -124,16 +126,21 @@ def find_secrets(
     return docs.withColumn(output, scan(text_or_empty(text)))
 
 
-def redact_secrets(
-    docs: DataFrame, scanner: Scanner = Scanner(), *, text: str = "text", marker: str = "[REDACTED]"
-) -> DataFrame:
-    """Put ``marker`` in place of all that ``find_secrets`` finds. Other texts, null ones included, stay as they are."""
+def redacted(text: ColumnOrName, scanner: Scanner = Scanner(), marker: str = "[REDACTED]") -> Column:
+    """The text with ``marker`` in place of all that ``find_secrets`` finds. Null stays null."""
     redact = sliced_udf(
         lambda texts: pa.array((scanner.redact(text, marker) for text in texts.to_pylist()), pa.string()),
         "string",
         _SLICE_BYTES,
     )
-    return docs.withColumn(text, F.when(F.isnotnull(text), redact(text_or_empty(text))))
+    return F.when(F.isnotnull(text), redact(text_or_empty(text)))
+
+
+def redact_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
+    """Redact each row's ``text`` and bring its ``n_chars`` up to date. Rows without a secret stay as they are."""
+    text = redacted("text", scanner)
+    length = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))
+    return docs.withColumns({"text": text, "n_chars": length})
 
 
 def window_entropies(candidate: str, window: int) -> Iterator[float]:

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from parcelflow.llm.queries import secret_findings
 from parcelflow.llm.secret_scan import Scanner, find_secrets, redact_secrets, window_entropies
-from tests.llm.support import ODD_TEXTS, documents, prose, sample_table, with_clashes, write_corpus
+from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, sample_table, with_clashes, write_corpus
 from tests.support import by_key, rows_of
 
 # Every credential in this file is made up for the tests.
@@ -89,9 +89,11 @@ def test_allow_list_suppresses_entropy_but_no_known_form(harmless):
 
 def test_redaction_removes_overlapping_secrets_and_nothing_else(spark):
     texts = [f"😀 token = '{'3fa9' * 10}' or {RANDOM_KEY}.", *ODD_TEXTS, *ODD_TEXTS]
-    redacted = redact_secrets(with_clashes(documents(spark, texts), "secrets"), marker="<>")
-    assert by_key(find_secrets(redacted), "doc_id", "text", "secrets") == {
-        doc_id: (text, []) for doc_id, text in enumerate(["😀 <>' or <>.", *texts[1:]])
+    docs = with_clashes(documents(spark, texts).selectExpr("*", "-1L AS n_chars"), "secrets")
+    assert plan_of(redact_secrets(docs)).count("apply(") == 1
+    assert by_key(find_secrets(redact_secrets(docs)), "doc_id", "text", "n_chars", "secrets") == {
+        0: ("😀 [REDACTED]' or [REDACTED].", 28, []),
+        **{doc_id: (text, -1, []) for doc_id, text in enumerate(texts) if doc_id},
     }
 
 
