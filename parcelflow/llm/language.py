@@ -113,7 +113,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.4, text: str = "text") -> DataFrame:
-    """The unchanged rows whose language is determined with at least ``min_score``."""
+    """The unchanged rows whose language is determined with at least ``min_score``.
+
+    A model that had nothing to learn from rejects only the texts without a letter.
+    """
+    if model.languages == (UNDETERMINED,):
+        return docs.where(_has_letter(F.col(text)))
     prediction = model.predict(text)
     return docs.where((prediction["lang"] != UNDETERMINED) & (prediction["score"] >= min_score))
 

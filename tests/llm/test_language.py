@@ -98,3 +98,4 @@ def test_nothing_to_learn_from(spark, tmp_path):
     assert rows_of(document_languages(spark, write_corpus(spark, tmp_path))) == []
     untaught = fit_language_model(frame(spark, SCHEMA, [(1, "text", None)]))
     assert by_key(identify_languages(documents(spark, ["text"]), untaught), "lang_pred", "score") == {"und": 0.0}
+    assert by_key(keep_identified(documents(spark, ["text", "12", None]), untaught), "doc_id", "text") == {0: "text"}
