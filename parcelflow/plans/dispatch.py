@@ -153,21 +153,23 @@ def _replay(
     """Open a load that applies the new calls to a job's own roster; yield it with those calls and their outcomes.
 
     A call that was stored after later ones had been served can change every outcome since. The roster and the
-    ``results`` then start anew, and the whole log is run again.
+    ``results`` then start anew, for which the input must hold the whole log.
     """
-    own_roster, calls = replace(REPLAYED_ROSTER, name=roster_name), tables.shipping_calls
-    last_call, applied = store.notes.get(roster_name, (None, 0))
-    extent = calls.agg(F.max("call_id"), F.count("*"), F.count_if(F.col("call_id") <= last_call)).first()
-    couriers = roster.initial_roster(tables.couriers)
+    own_roster = replace(REPLAYED_ROSTER, name=roster_name)
+    applied = Table(f"{roster_name}_calls", Mode.APPEND, ("call_id",), "call_id bigint")
+    calls, couriers = store.unseen(applied, tables.shipping_calls), roster.initial_roster(tables.couriers)
+    late = calls.where(F.col("call_id") < store.read(applied).selectExpr("max(call_id)").scalar())
     with store.load() as load:
-        load.notes[roster_name] = extent[:2]
-        if applied and extent[2] == applied:
-            calls, couriers = calls.where(F.col("call_id") > last_call), store.seeded(own_roster, couriers)
-            load.create(*results)
+        if store.parts(applied) and not late.isEmpty():
+            calls = tables.shipping_calls
+            if not store.read(applied).join(calls, "call_id", "left_anti").isEmpty():
+                raise ValueError(f"a call came late, but {tables.data_dir} lacks earlier ones that must be run again")
+            load.clear(applied, *results)
         else:
-            load.clear(*results)
+            couriers = store.seeded(own_roster, couriers)
+            load.create(*results)
         outcomes = serve(calls, couriers)
-        load.write(own_roster, dispatch.roster_after(calls, couriers, outcomes))
+        load.write_all({own_roster: dispatch.roster_after(calls, couriers, outcomes), applied: calls})
         yield load, calls, outcomes
 
 
