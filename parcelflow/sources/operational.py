@@ -72,7 +72,8 @@ class OperationalTables:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """One table as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(OPERATIONAL_SCHEMAS[table])
+        # By default Spark would skip a new file whose time lies a week before that of the newest one.
+        reader = self.spark.readStream.schema(OPERATIONAL_SCHEMAS[table]).option("maxFileAge", "100000d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The braces make the path a pattern, which unlike a plain path may also name a single file.

@@ -167,7 +167,7 @@ class Store:
         parts = self.parts(table)
         rows = self.changes(table, parts[spared:])
         if table.mode is Mode.UPSERT:
-            rows = _newest(table, rows).where(F.isnull(REMOVED) | F.lit(spared > 0))
+            rows = _newest(table, rows)
         with self.load() as load:
             merged = load.part + _MERGED * (1 + parts[spared].count(_MERGED))
             rows.select(*table.schema.names, REMOVED).write.save(f"{self.root}/{table.name}/{merged}", table.format)

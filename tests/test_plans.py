@@ -9,6 +9,8 @@ import pytest
 from parcelflow.cli import jobs
 from parcelflow.operators.messages import decode_events
 from parcelflow.operators.notifications import log_notifications, throttle_notifications
+from parcelflow.operators.orders import create_orders
+from parcelflow.operators.pricing import price_requests
 from parcelflow.sources.operational import OperationalTables
 from tests.support import final_plan, settings
 
@@ -73,6 +75,13 @@ def test_the_hub_throughput_does_not_decode_the_shipping_topic(plan_of):
     assert plan.count("bus_messages.parquet") == 1 and "Not(EqualTo(topic,shipping))" in plan
 
 
+def test_waybills_are_numbered_without_the_wide_order_rows(spark, sample_data):
+    tables = OperationalTables(spark, str(sample_data / "sf0.001"))
+    booked = create_orders(price_requests(tables.requests), tables.orders.select("awb"))
+    around, numbering = booked._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)
+    assert "sender_address" in around and "sender_address" not in numbering
+
+
 def test_the_notification_log_drops_untried_events_first_and_words_last(spark, sample_data):
     tables = OperationalTables(spark, str(sample_data / "sf0.001"))
     plan = final_plan(log_notifications(tables.send_attempts, decode_events(tables.messages)))

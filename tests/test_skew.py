@@ -58,6 +58,14 @@ def test_sliced_windows_equal_plain_windows(lopsided):
     )
 
 
+def test_one_sequence_over_all_rows_is_sliced_too(lopsided):
+    peaks = in_order(lopsided, [], ["time", "id"]).running_max("peak", "value").then().previous("before", "peak").rows
+    over = "OVER (ORDER BY time, id)"
+    plain = lopsided.selectExpr("*", f"max(value) {over} AS peak").selectExpr("*", f"lag(peak) {over} AS before")
+    assert_same_rows(peaks, rows_of(plain))
+    assert "SinglePartition" not in final_plan(peaks)
+
+
 def test_no_task_gets_most_of_a_hot_key(lopsided):
     numbered = in_order(lopsided, ["key"], ["time", "id"]).numbered("place").rows
     tasks = [row["task"] for row in rows_of(numbered.withColumn("task", F.spark_partition_id())) if row["key"] == "hot"]

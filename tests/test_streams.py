@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import UTC
 
@@ -87,6 +88,14 @@ def test_a_resumed_replay_takes_rows_stored_late_and_corrects_its_choice(spark,
         stream_bounded_intake(spark, str(tmp_path), output)
 
 
+def test_a_new_file_is_read_however_old_its_time_is(spark, tmp_path):
+    output = str(tmp_path / "out")
+    stream_bounded_intake(spark, add_rows(tmp_path, bus_messages=[message(2, "order")]), output)
+    add_rows(tmp_path, bus_messages=[message(1, "order")])
+    os.utime(tmp_path / "bus_messages.parquet" / "part-001.parquet", (1, 1))
+    assert by_key(stream_bounded_intake(spark, str(tmp_path), output), "seq", "batch_id") == {2: 1, 1: 2}
+
+
 def test_a_replay_loses_no_row_whose_arrival_number_a_double_cannot_hold(spark, tmp_path):
     arrivals = [2**62 - 3, 2**62 + 3, 2**62 + 5000, 2**62 + 10_243]
     data = add_rows(tmp_path, bus_messages=[message(seq, "order", at()) for seq in arrivals])
