@@ -19,6 +19,7 @@ from parcelflow.llm.expressions import let, text_or_empty
 
 # Appending to an array copies it, so the rolling hash starts anew after this many steps.
 _STEPS_PER_RUN = 32
+_POSITION_BITS = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ def winnow(
     """
     tokens = F.regexp_extract_all(text_or_empty(text), F.lit(settings.token), 0)
     grams = let(F.transform(tokens, lambda token: F.xxhash64(token)), lambda hashes: _roll(hashes, settings.gram))
-    return docs.withColumn(output, let(F.reverse(grams), lambda backwards: _select(backwards, settings.window)))
+    return docs.withColumn(output, let(grams, lambda hashes: _select(hashes, settings.window)))
 
 
 def likeness(fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
@@ -62,36 +63,42 @@ def likeness(fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
 def _roll(tokens: Column, gram: int) -> Column:
     """The cyclic polynomial hash of each gram: rotate the last one, take the oldest token out and put the next in."""
     last = F.greatest(F.size(tokens) - gram, F.lit(0))
+    swaps = F.zip_with(tokens, _after(tokens, gram), lambda old, new: _rotate(old, gram).bitwiseXOR(new))
+
+    def run(first: Column, swaps: Column) -> Column:
+        def step(hashes: Column, place: Column) -> Column:
+            return F.array_append(hashes, _rotate(F.element_at(hashes, -1), 1).bitwiseXOR(F.get(swaps, place)))
 
-    def start(first: Column) -> Column:
         terms = (_rotate(F.zeroifnull(F.get(tokens, first + place)), gram - 1 - place) for place in range(gram))
-        return F.array(reduce(lambda total, term: total.bitwiseXOR(term), terms))
+        start = F.array(reduce(lambda total, term: total.bitwiseXOR(term), terms))
+        return F.aggregate(F.sequence(first, first + _STEPS_PER_RUN - 2), start, step)
 
-    def step(hashes: Column, leaving: Column) -> Column:
-        without = _rotate(F.element_at(hashes, -1), 1).bitwiseXOR(_rotate(F.get(tokens, leaving), gram))
-        return F.concat(hashes, F.array(without.bitwiseXOR(F.get(tokens, leaving + gram))))
+    firsts = F.sequence(F.lit(0), last, F.lit(_STEPS_PER_RUN))
+    runs = let(swaps, lambda bound: F.transform(firsts, lambda first: run(first, bound)))
+    return F.slice(F.flatten(runs), 1, F.least(F.size(tokens), last + 1))
 
-    def run(first: Column) -> Column:
-        steps = F.least(F.lit(_STEPS_PER_RUN - 1), last - first)
-        return F.aggregate(F.slice(F.sequence(first, first + steps), 1, steps), start(first), step)
 
-    runs = F.transform(F.sequence(F.lit(0), last, F.lit(_STEPS_PER_RUN)), run)
-    return F.when(F.size(tokens) > 0, F.flatten(runs)).otherwise(F.array())
+def _select(grams: Column, window: int) -> Column:
+    """The position and hash of each window's rightmost minimum, once each.
 
+    A hash's low bits are replaced by its inverted position, so that a plain minimum prefers the right one of equals.
+    The minima of ever wider windows then come from those of two narrower ones.
+    """
+    minima, width = F.transform(grams, lambda gram, place: gram.bitwiseOR(_POSITION_BITS).bitwiseXOR(place)), 1
+    while width < window:
+        reach = min(width, window - width)
+        minima = let(minima, lambda narrow: F.zip_with(narrow, _after(narrow, reach), lambda a, b: F.least(a, b)))
+        width += reach
 
-def _select(backwards: Column, window: int) -> Column:
-    """The rightmost minimum of each window. The hashes come reversed, so that it is the first one found."""
-    size = F.size(backwards)
+    def kept(minimum: Column) -> Column:
+        position = F.bitwise_not(minimum).bitwiseAND(_POSITION_BITS).cast("int")
+        return F.struct(position.alias("position"), F.get(grams, position).alias("hash"))
 
-    def pick(start: Column) -> Column:
-        hashes = F.slice(backwards, start, window)
-        return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+    return F.transform(F.array_distinct(F.slice(minima, 1, F.greatest(F.size(grams) - window + 1, F.lit(1)))), kept)
 
-    def kept(place: Column) -> Column:
-        return F.struct((size - place).alias("position"), F.element_at(backwards, place).alias("hash"))
 
-    picks = F.transform(F.sequence(F.greatest(size - window + 1, F.lit(1)), F.lit(1), F.lit(-1)), pick)
-    return F.when(size > 0, F.transform(F.array_distinct(picks), kept)).otherwise(F.array())
+def _after(values: Column, skipped: int) -> Column:
+    return F.slice(values, skipped + 1, F.size(values))
 
 
 def _rotate(value: Column, bits: int) -> Column:
