@@ -46,6 +46,18 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "ids", out
     return rows.withColumn(output, text_or_empty(decode(F.coalesce(ids, F.array())).cast("string")))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python worker per task instead of two."""
+    encoder = Encoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return pa.record_batch({"ids": ids, "decoded": _decode(vocabulary, ids)}).to_struct_array()
+
+    both = sliced_udf(there_and_back, "struct<ids array<int>, decoded binary>", ENCODE_SLICE_BYTES)(text_or_empty(text))
+    return docs.withColumns({"ids": both["ids"], "decoded": text_or_empty(both["decoded"].cast("string"))})
+
+
 class Encoder:
     """Encodes one task's texts, and remembers the ids of a bounded number of stretches."""
 

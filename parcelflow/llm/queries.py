@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm.bpe import decode_ids, encode_texts
+from parcelflow.llm.bpe import round_trip
 from parcelflow.llm.expressions import literal_table
 from parcelflow.llm.language import fit_language_model, identify_languages
 from parcelflow.llm.neighbours import nearest_neighbours
@@ -99,7 +99,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and digests of both results."""
     vocabulary = load_vocabulary(WORD_TOKENIZER, tokenizer_dir)
-    return decode_ids(encode_texts(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    return round_trip(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from parcelflow.llm import bpe
-from parcelflow.llm.bpe import Encoder, decode_ids, encode_texts
+from parcelflow.llm.bpe import Encoder, decode_ids, encode_texts, round_trip
 from parcelflow.llm.queries import PACKING_TOKENIZER, WORD_TOKENIZER, token_round_trips
 from parcelflow.llm.vocabulary import load_vocabulary
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, sample_table, with_clashes, write_corpus
@@ -41,6 +41,7 @@ def test_odd_and_long_texts_equal_the_library(spark, name):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 50_000), unbroken, unbroken[:128], unbroken[:129], "a" * 999, " " * 999]
     docs = with_clashes(documents(spark, texts), "ids", "decoded")
     result = by_key(decode_ids(encode_texts(docs, vocabulary(name)), vocabulary(name)), "doc_id", "ids", "decoded")
+    assert by_key(round_trip(docs, vocabulary(name)), "doc_id", "ids", "decoded") == result
     for doc_id, text in enumerate(texts):
         ids = library_ids(name, text)
         assert result[doc_id] == (ids, library(name).decode(ids, skip_special_tokens=False))
@@ -77,7 +78,7 @@ def test_sample_digests_equal_the_library(spark, sample_data):
 
     result = token_round_trips(spark, str(sample_data / "sf0.001"))
     expected = {row["doc_id"]: digests(row["text"]) for row in sample_table(sample_data, "documents", "sf0.001")}
-    assert plan_of(result).count("ArrowEvalPython") == 2 and "Exchange" not in plan_of(result)
+    assert plan_of(result).count("apply(") == 1 and "Exchange" not in plan_of(result)
     assert by_key(result, "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == expected
 
 
