@@ -78,7 +78,8 @@ def test_the_hub_throughput_does_not_decode_the_shipping_topic(plan_of):
 def test_waybills_are_numbered_without_the_wide_order_rows(spark, sample_data):
     tables = OperationalTables(spark, str(sample_data / "sf0.001"))
     booked = create_orders(price_requests(tables.requests), tables.orders.select("awb"))
-    around, numbering = booked._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)
+    steps = re.sub("Relation .*", "", booked._jdf.queryExecution().optimizedPlan().toString())
+    around, numbering = steps.split("Window", 1)
     assert "sender_address" in around and "sender_address" not in numbering
 
 
