@@ -29,6 +29,7 @@ from parcelflow.sources.files import materialize
 _HASH_SEED = 42
 _SLICE_BYTES = 4 << 20
 _COMPARISONS_AT_ONCE = 1 << 19
+_FOREST_LINKS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -131,7 +132,11 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare the two sides of each tile, a bounded number of pairs at a time, and keep only a forest of the links."""
+    """Compare the two sides of each tile, a bounded number of pairs at a time, and keep only a forest of the links.
+
+    The forest grows across tiles until it is large, so a crowd that fills many of them is handed on just once.
+    """
+    roots = leaves = np.empty(0, np.int64)
     for batch in batches:
         (left, left_bounds), (right, right_bounds) = flat_values(batch["left"]), flat_values(batch["right"])
         tile = owners(np.diff(left_bounds))
@@ -139,6 +144,10 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
         for part in runs(counts, _COMPARISONS_AT_ONCE):
             a, b = np.repeat(left[part], counts[part]), right[ranges(starts[part], counts[part])]
             close = (a != b) & (np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance)
-            nodes, roots = local_components(a[close], b[close])
-            leaves = np.flatnonzero(roots != np.arange(len(roots)))
-            yield pa.record_batch({"a": nodes[roots[leaves]], "b": nodes[leaves]})
+            nodes, tops = local_components(np.append(roots, a[close]), np.append(leaves, b[close]))
+            is_leaf = tops != np.arange(len(tops))
+            roots, leaves = nodes[tops[is_leaf]], nodes[is_leaf]
+            if len(leaves) > _FOREST_LINKS:
+                yield pa.record_batch({"a": roots, "b": leaves})
+                roots = leaves = leaves[:0]
+    yield pa.record_batch({"a": roots, "b": leaves})
