@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from functools import cache
+from functools import cache, reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,8 @@ _STRICT_JSON = {
 
 # No sender can know this text, so no payload contains it.
 _SEAL = f"seal{uuid.uuid4().hex[:16]}"
-_SEEMS_TO_HOLD_A_FLOAT = r"[.eE](?<=\d.)[-+]?\d++\s*+[,}\]]"
+# How the parser's text of a float, of one that overflows, or of a list or object starts.
+_MAY_HOLD_A_FLOAT = r'\A(?:-?\d++\.|["\[{])'
 # All that lies between the last match and the next number outside a string, and that number.
 _NEXT_NUMBER = r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)((?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?))(?!\s*:)"""
 
@@ -81,13 +83,18 @@ def decode_events(messages: DataFrame) -> DataFrame:
 def _payload() -> Column:
     """An array holding the parsed payload as its only element, or null.
 
-    The parser would round a number to a double. So in the rare payload with a float, the numbers go through it as
-    sealed strings, and are unsealed afterwards.
+    The parser would round a number to a double. So the rare payload with a float is parsed again with its numbers
+    as sealed strings, which are unsealed afterwards.
     """
     sealed = _parse(F.regexp_replace("payload", _NEXT_NUMBER, f'$1"{_SEAL}$2"'))
     unsealed = F.regexp_replace(F.to_json(sealed), rf'(?:\\")?{_SEAL}([-+.\deE]+)(?:\\")?', "$1")
-    has_float = F.col("payload").rlike(_SEEMS_TO_HOLD_A_FLOAT)
-    return F.array(F.when(has_float, F.from_json(unsealed, PAYLOAD_SCHEMA)).otherwise(_parse(F.col("payload"))))
+
+    def exact(body: Column) -> Column:
+        fields = F.array(*(reduce(getitem, path.split("."), body) for path in _ENVELOPE_FIELDS.values()))
+        has_float = F.exists(fields, lambda text: text.rlike(_MAY_HOLD_A_FLOAT))
+        return F.when(has_float, F.from_json(unsealed, PAYLOAD_SCHEMA)).otherwise(body)
+
+    return F.transform(F.array(_parse(F.col("payload"))), exact)
 
 
 def _parse(payload: Column) -> Column:

@@ -21,6 +21,7 @@ def test_only_one_complete_json_object_is_well_formed(spark):
     broken += ['{"awb":"A"},{"awb":"B"}]} x', '{"a":1.5,2:3}', '{"a":1.5,"b":01}', '{"a":1.5,"b":2.}', '{"a":1.5} x']
     sound = {
         '{"awb":12345678901234567890.5,"metadata":{"location":1e3}}': ("12345678901234567890.5", "1e3"),
+        '{"awb":1e999}': ("1e999", None),
         '{"awb":-1.50 ,"metadata":{"location":{"a":[0.10,2,"3.0]"]}}}': ("-1.50", '{"a":[0.10,2,"3.0]"]}'),
         '{"awb":"\\"1.50,","metadata":2.5E-3}': ('"1.50,', None),
         "{}": (None, None),
