@@ -31,6 +31,8 @@ _SLICE_BYTES = 256 << 10
 # Evidence is divided by the root of a text's length in thousands of characters. The upper bound keeps a long clean
 # text from drowning a toxic passage.
 _LENGTH_BOUNDS = (0.3, 2.0)
+# Each repeat of an n-gram adds less evidence than the one before, and all together weigh less than this many.
+_MAX_REPEAT_WEIGHT = 3
 
 
 @dataclass(frozen=True)
@@ -66,10 +68,14 @@ class ToxicityModel:
         return sliced_udf(self._scores, "double", _SLICE_BYTES)(text_or_empty(text))
 
     def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows, columns and values of the texts' sparse feature matrix, row by row."""
-        rows, buckets, lengths = _distinct_ngrams(texts, self.orders, self._is_feature)
+        """The rows, columns and values of the texts' sparse feature matrix, row by row.
+
+        Repeats count, which tells a text that keeps using one insult from one that holds its letters by chance.
+        """
+        rows, buckets, repeats, lengths = _count_ngrams(texts, self.orders, self._is_feature)
         columns = np.searchsorted(self.buckets, buckets)
-        return rows, columns, self.ratios[columns] / np.sqrt(np.clip(lengths / 1000, *_LENGTH_BOUNDS))[rows]
+        evidence = self.ratios[columns] * _MAX_REPEAT_WEIGHT * repeats / (repeats + _MAX_REPEAT_WEIGHT - 1)
+        return rows, columns, evidence / np.sqrt(np.clip(lengths / 1000, *_LENGTH_BOUNDS))[rows]
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         rows, columns, values = self.features(texts)
@@ -126,7 +132,7 @@ def _log_count_ratios(sample: DataFrame, training: Training) -> ToxicityModel:
         holders = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
-                rows, buckets, _ = _distinct_ngrams(batch["text"][part], training.orders)
+                rows, buckets, *_ = _count_ngrams(batch["text"][part], training.orders)
                 cells = batch["label"].to_numpy()[part][rows] << _BUCKET_BITS | buckets
                 np.add.at(holders.ravel(), cells, np.int32(1))
         seen = np.flatnonzero(holders.any(axis=0)).astype(np.int32)
@@ -173,10 +179,10 @@ def _vectors(sample: DataFrame, model: ToxicityModel) -> DataFrame:
     return sample.mapInArrow(vectorize, StructType().add("label", "integer").add("features", VectorUDT()))
 
 
-def _distinct_ngrams(
+def _count_ngrams(
     texts: pa.Array, orders: tuple[int, ...], wanted: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pair of a text's row and a ``wanted`` bucket that its n-grams hash to, sorted, and the texts' lengths.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted pairs of a text's row and a ``wanted`` bucket of its n-grams, their counts, and the texts' lengths.
 
     Texts are read in lower case, with one space around each word.
     """
@@ -192,4 +198,5 @@ def _distinct_ngrams(
             starts = starts[row[starts] == row[starts + order - 1]]
             keys.append(row[starts] << _BUCKET_BITS | buckets[starts])
     ordered = np.sort(np.concatenate(keys))
-    return *np.divmod(ordered[firsts(ordered)], 1 << _BUCKET_BITS), lengths
+    distinct = np.flatnonzero(firsts(ordered))
+    return *np.divmod(ordered[distinct], 1 << _BUCKET_BITS), np.diff(distinct, append=len(ordered)), lengths

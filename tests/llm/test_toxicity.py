@@ -68,6 +68,14 @@ def test_features_are_scaled_by_log_count_ratios(spark):
     assert model.features(pa.array(["aa", "cc"]))[2] * math.sqrt(0.3) == pytest.approx([ratios[" aa "], ratios[" cc "]])
 
 
+def test_repeats_add_evidence_up_to_a_bound(model):
+    def evidence(repeats: int) -> float:
+        return model.features(pa.array([f"0 {INSULTS[0]} 0 " * repeats + "0" * 2000]))[2].sum()
+
+    assert evidence(0) == 0 < evidence(1)
+    assert [evidence(repeats) / evidence(1) for repeats in (2, 4, 50_000)] == pytest.approx([1.5, 2, 3], rel=1e-3)
+
+
 def test_odd_texts_are_clean_and_insults_count_wherever_they_stand(spark, model):
     toxic = [insulting(1000, 80), insulting(1001, 5).upper(), " ".join([prose(1002, 100_000), *INSULTS])]
     texts = [*toxic, prose(1003, 100_000), *ODD_TEXTS, *ODD_TEXTS]
