@@ -112,15 +112,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
     return predicted.withColumns({"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.4, text: str = "text") -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.4, short_chars: int = 64, text: str = "text"
+) -> DataFrame:
     """The unchanged rows whose language is determined with at least ``min_score``.
 
-    A model that had nothing to learn from rejects only the texts without a letter.
+    A few words fit many languages, so a text of up to ``short_chars`` characters stays whatever its score. Null texts
+    and those without a letter always go. A model that had nothing to learn from rejects no others.
     """
     if model.languages == (UNDETERMINED,):
         return docs.where(_has_letter(F.col(text)))
     prediction = model.predict(text)
-    return docs.where((prediction["lang"] != UNDETERMINED) & (prediction["score"] >= min_score))
+    needed = F.when(F.length(text) > short_chars, min_score).otherwise(0.0)
+    return docs.where((prediction["lang"] != UNDETERMINED) & (prediction["score"] >= needed))
 
 
 def _has_letter(text: Column) -> Column:

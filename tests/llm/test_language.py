@@ -81,6 +81,13 @@ def test_filter_keeps_clean_documents_unchanged(spark, model):
     assert rows_of(keep_identified(docs, model)) == rows_of(docs)[:2]
 
 
+def test_only_texts_long_enough_to_judge_go_for_a_low_score(spark, model):
+    docs = documents(spark, ["A.", "a" * 64, "a" * 65, "12", "", None])
+    kept = keep_identified(docs, model, min_score=1.1)
+    assert plan_of(kept).count("ArrowEvalPython") == 1
+    assert rows_of(kept) == rows_of(docs)[:2]
+
+
 def test_the_model_does_not_depend_on_the_layout(spark):
     docs, training = frame(spark, SCHEMA, TAUGHT), Training(documents_per_language=10, steps=3)
     first, second = (fit_language_model(rows, training) for rows in (docs, docs.repartition(7)))
