@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.sources.schemas import OPERATIONAL_SCHEMAS
@@ -26,17 +26,13 @@ def read_export(spark: SparkSession, export_dir: str, table: str) -> tuple[DataF
 
     CSV is expected as databases write it: with a header, quotes doubled, null as an empty field and '' as
     two quotes. Its texts may span lines, so one task reads each file; export a large table as many files.
-    Texts are kept exactly, except that in a file whose records end in CRLF, Spark reads a quoted CRLF as LF.
+    Each file may end its records in LF or in CRLF, and texts are kept exactly either way.
     """
     file_format = EXPORT_FORMATS[table]
     reader = spark.read.format(file_format).schema(f"{OPERATIONAL_SCHEMAS[table]}, {_RAW} string")
     reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=_RAW)
-    if file_format == "csv":
-        reader = reader.options(header=True, enforceSchema=False, multiLine=True, escape='"')
-        # Spark reads a quoted '' as null while nullValue is ''. With a value that no text has, only the bare empty
-        # field is null.
-        reader = reader.option("nullValue", uuid.uuid4().hex)
-    records = reader.load(f"{export_dir}/{table}.{file_format}")
+    path = f"{export_dir}/{table}.{file_format}"
+    records = _read_csv(reader, path, _crlf_files(spark, path)) if file_format == "csv" else reader.load(path)
     columns = records.columns[:-1]
     unreadable = records.where(F.isnotnull(_RAW)).select(
         F.lit(table).alias("source_table"),
@@ -44,3 +40,23 @@ def read_export(spark: SparkSession, export_dir: str, table: str) -> tuple[DataF
         F.to_json(F.struct(*columns)).alias("readable_fields"),
     )
     return records.where(F.isnull(_RAW)).select(*columns), unreadable
+
+
+def _read_csv(reader: DataFrameReader, path: str, crlf_files: list[str]) -> DataFrame:
+    """Left to detect CRLF by itself, Spark would also turn a quoted one into LF. So such files are read apart."""
+    # Spark reads a quoted '' as null while nullValue is ''. With a value that no text has, only the bare empty
+    # field is null.
+    reader = reader.options(header=True, enforceSchema=False, multiLine=True, escape='"', nullValue=uuid.uuid4().hex)
+    records = reader.load(path)
+    if not crlf_files:
+        return records
+    has_crlf = F.col("_metadata.file_path").isin(crlf_files)
+    return records.where(~has_crlf).union(reader.load(path, lineSep="\r\n").where(has_crlf))
+
+
+def _crlf_files(spark: SparkSession, path: str) -> list[str]:
+    """The files whose header ends in CRLF. This takes one pass over the lines, and collects only file names."""
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    lines = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+    headers = lines.groupBy("file_path").agg(F.min_by(F.col("value").endswith("\r"), "line").alias("crlf"))
+    return [file for file, _ in headers.where("crlf").collect()]

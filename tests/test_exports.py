@@ -9,8 +9,8 @@ from parcelflow.sources.exports import EXPORT_FORMATS, read_export
 from tests.support import at, by_key, order, rows_of, stored
 
 
-@pytest.mark.parametrize(("line_end", "quoted_crlf"), [("\n", "\r\n"), ("\r\n", "\n")], ids=["LF", "CRLF"])
-def test_csv_texts_survive(spark, tmp_path, line_end, quoted_crlf):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_csv_texts_survive(spark, tmp_path, line_end):
     lines = [
         "id,name,phone_number,zone,status,vehicle_type",
         'K1,"Ana, ""Ace""\r\nB\\", 08\t,"",,VAN',
@@ -20,12 +20,24 @@ def test_csv_texts_survive(spark, tmp_path, line_end, quoted_crlf):
     (tmp_path / "couriers.csv").write_bytes((line_end.join(lines) + line_end).encode())
     couriers, unreadable = read_export(spark, str(tmp_path), "couriers")
     assert by_key(couriers, "id", "name", "phone_number", "zone", "status", "vehicle_type") == {
-        "K1": (f'Ana, "Ace"{quoted_crlf}B\\', " 08\t", "", None, "VAN"),
+        "K1": ('Ana, "Ace"\r\nB\\', " 08\t", "", None, "VAN"),
         "K2": ("\\N", "null", "#é😀\n\r", "AVAILABLE", ""),
     }
     assert [row["record"].strip() for row in rows_of(unreadable)] == ["K3,too short"]
 
 
+def test_the_files_of_one_export_may_differ_in_their_line_ends(spark, tmp_path):
+    folder, line_ends = tmp_path / "couriers.csv", {"unix": "\n", "dos 100%": "\r\n"}
+    folder.mkdir()
+    (folder / "empty.csv").touch()
+    for name, line_end in line_ends.items():
+        lines = ["id,name,phone_number,zone,status,vehicle_type", f'{name},"A\r\nB\nC",08,Z,OFFLINE,VAN', ""]
+        (folder / f"{name}.csv").write_bytes(line_end.join(lines).encode())
+    couriers, unreadable = read_export(spark, str(tmp_path), "couriers")
+    assert len(rows_of(couriers)) == 2 and rows_of(unreadable) == []
+    assert by_key(couriers, "id", "name", "vehicle_type") == dict.fromkeys(line_ends, ("A\r\nB\nC", "VAN"))
+
+
 def test_csv_columns_in_another_order_are_refused(spark, tmp_path):
     (tmp_path / "couriers.csv").write_text("name,id,phone_number,zone,status,vehicle_type\nAna,K1,08,Z,OFFLINE,VAN\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
