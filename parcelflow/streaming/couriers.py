@@ -9,7 +9,7 @@ from parcelflow.operators import positions
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
 from parcelflow.streaming.feeds import Feed, Files, run_stream
-from parcelflow.streaming.state import drop_copies
+from parcelflow.streaming.state import drop_copies, near_times
 
 POSITIONS = Table(
     "courier_positions",
@@ -21,11 +21,13 @@ SHIFTS = Table(
     "courier_shifts",
     Mode.UPSERT,
     ("courier_id", "started_at"),
-    "courier_id string, started_at timestamp_ntz, ended_at timestamp_ntz, pings bigint, ended_on date",
+    """courier_id string, started_at timestamp_ntz, ended_at timestamp_ntz, pings bigint,
+    started_on date, ended_on date""",
 )
 COUNTED_PINGS = Table(
     "state/counted_pings", Mode.APPEND, ("ping_id",), "ping_id bigint, courier_id string, pinged_at timestamp_ntz"
 )
+_SHIFT_DAYS = ("started_on", "ended_on")
 
 
 def courier_positions(
@@ -59,16 +61,16 @@ def stream_courier_shifts(
     """
     store = Store(spark, output_dir)
     run_stream("courier_shifts", feed, OperationalTables(spark, data_dir), "courier_pings", store, _extend_shifts)
-    return store.read(SHIFTS).drop("ended_on")
+    return store.read(SHIFTS).drop(*_SHIFT_DAYS)
 
 
 def _extend_shifts(load: Load, pings: DataFrame) -> None:
-    """Only shifts that ended near or after the batch's first ping are read; the files' statistics skip the rest."""
+    """Only the shifts of the days around the batch's pings are read; the files' statistics skip the rest."""
     new = drop_copies(load, COUNTED_PINGS, pings.where("courier_id <> ''").select(*COUNTED_PINGS.schema.names))
-    reach = new.selectExpr(f"to_date(min(pinged_at) - INTERVAL {positions.SHIFT_GAP_MINUTES} MINUTES)").first()[0]
-    earlier = load.stage(load.store.read(SHIFTS, new.select("courier_id").distinct(), F.col("ended_on") >= reach))
-    shifts = positions.courier_shifts(new, earlier.drop("ended_on"))
-    shifts = load.stage(shifts.withColumn("ended_on", F.to_date("ended_at")))
+    near = near_times(new.select("pinged_at"), f"{positions.SHIFT_GAP_MINUTES} MINUTES", *_SHIFT_DAYS)
+    earlier = load.stage(load.store.read(SHIFTS, new.select("courier_id").distinct(), near))
+    shifts = positions.courier_shifts(new, earlier.drop(*_SHIFT_DAYS))
+    shifts = load.stage(shifts.selectExpr("*", "to_date(started_at) AS started_on", "to_date(ended_at) AS ended_on"))
     load.write(
         SHIFTS,
         shifts.join(earlier, earlier.columns, "left_anti"),

@@ -13,6 +13,7 @@ from parcelflow.plans.dashboard import DASHBOARD
 from parcelflow.sources.operational import OperationalTables, ServiceDatabases
 from parcelflow.sources.store import Load, Mode, Store, Table
 from parcelflow.streaming.feeds import Feed, Replay, run_stream
+from parcelflow.streaming.state import near_times
 
 SHIPMENT_CHANGES = Table(
     "shipment_changes",
@@ -141,7 +142,5 @@ def _watch_batch(load: Load, messages: DataFrame) -> None:
 
 def _near_orders(store: Store, events: DataFrame) -> DataFrame:
     """The stored shipping events of the days around a batch's orders. The files' statistics skip all other days."""
-    allowed = f"INTERVAL {PICKUP_HOURS} HOURS"
-    days = f"to_date(min(received_at) - {allowed})", f"to_date(max(received_at) + {allowed})"
-    first_day, last_day = events.where("topic = 'order'").selectExpr(*days).first()
-    return store.read(PICKUP_TIMES, where=F.col("received_on").between(first_day, last_day))
+    ordered = events.where("topic = 'order'").select("received_at")
+    return store.read(PICKUP_TIMES, where=near_times(ordered, f"{PICKUP_HOURS} HOURS", "received_on", "received_on"))

@@ -6,7 +6,7 @@ batch would take ever longer, so their rows are also kept in Spark's state store
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.sources.files import Folder
@@ -54,6 +54,24 @@ class StreamLoad(Load):
         return spark.read.schema(table.schema).parquet(*answers[-1].inputFiles())
 
 
+def near_times(times: DataFrame, reach: str, first_day: str, last_day: str) -> Column:
+    """Whether the days between two date columns come within the SQL interval ``reach`` of one of a batch's ``times``.
+
+    As the filter of a scan, this lets the files' statistics skip all other days, also those between a straggler and
+    the rest of its batch. Only the batch's distinct days are collected.
+    """
+    ends = (f"unix_date(to_date(time {sign} INTERVAL {reach}))" for sign in "-+")
+    runs: list[tuple[int, int]] = []
+    for first, last in sorted(times.toDF("time").dropna().selectExpr(*ends).distinct().collect()):
+        continues = runs and first <= runs[-1][1] + 1
+        runs.append((runs.pop()[0] if continues else first, last))
+    overlaps = (
+        f"{last_day} >= date_from_unix_date({first}) AND {first_day} <= date_from_unix_date({last})"
+        for first, last in runs
+    )
+    return F.expr(" OR ".join(overlaps) or "false")
+
+
 def drop_copies(load: Load, seen: Table, rows: DataFrame) -> DataFrame:
     """The distinct rows of a batch that no earlier batch had. They are appended to ``seen``."""
     return load.write(seen, load.store.unseen(seen, rows.distinct()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelflow.cli import jobs
 from parcelflow.sources.store import Mode, Store, Table
 from parcelflow.streaming.feeds import Files
-from parcelflow.streaming.state import StreamLoad
+from parcelflow.streaming.state import StreamLoad, near_times
 from tests.brute_force import verify
 from tests.messy import messy_tables
 from tests.support import add_rows, by_key, running_ahead, settings
@@ -76,6 +76,19 @@ def test_a_range_of_days_skips_the_files_of_all_others(spark, days):
     assert scan.metrics().apply("numOutputRows").value() == 100
 
 
+def test_a_straggler_does_not_bring_in_the_days_between_it_and_its_batch(spark):
+    store = Store(spark)
+    for day in range(1, 13):
+        store.save(KEYED, rows(spark, range(100 * day, 100 * day + 100), day))
+    times = spark.sql("VALUES (TIMESTAMP_NTZ '2025-01-02 23:50'), (TIMESTAMP_NTZ '2025-01-12 12:00'), (NULL)")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        near = store.read(KEYED, where=near_times(times, "30 MINUTES", "day", "day"))
+        assert {row["day"].day for row in near.collect()} == {2, 3, 12}
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 300
+    assert store.read(KEYED, where=near_times(times.limit(0), "30 MINUTES", "day", "day")).isEmpty()
+
+
 @pytest.fixture(scope="module")
 def check_old_state_is_not_read(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("state")
