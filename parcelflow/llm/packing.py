@@ -1,7 +1,7 @@
 """Packing documents into training sequences by vector best-fit.
 
 A sequence is a bin with three capacities: tokens, documents, and attention cost, the sum of its pieces' squared
-lengths. Spark deals the pieces by hash into pools of bounded size, so a hot source or a group of copies spreads
+lengths. Spark deals the pieces by hash into pools of bounded size, so a hot source, id or group of copies spreads
 evenly and each pool sees the corpus's mix of lengths. In a pool, the longest piece goes first, into the sequence that
 has room in all three respects and is left with the smallest weighted norm of unused capacity.
 """
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from parcelflow.llm.batches import binaries, flat_values, lists_of, offsets_of, owners, ranges, sliced_udf
 from parcelflow.llm.bpe import ENCODE_SLICE_BYTES, Encoder
 from parcelflow.llm.expressions import text_or_empty
+from parcelflow.llm.salting import with_salt
 from parcelflow.llm.vocabulary import Vocabulary
 from parcelflow.session import shuffle_partitions
 
@@ -61,11 +62,12 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: C
     A document that fits a sequence is one piece; a null or empty one is just its end mark. A longer one is cut into
     full pieces, after a first that takes the remainder. ``piece`` counts from 0, ``start`` is the number of the
     document's ids before it, and ``tokens`` holds its ``length`` ids as little-endian 32-bit integers. Every row is a
-    document of its own, even if its id is null or repeated.
+    document of its own, even if its id is null or repeated; ``salt`` tells the rows of a crowded id apart.
     """
     cut = sliced_udf(partial(_cut, Encoder(vocabulary), end_id, capacity.tokens), _PIECES, ENCODE_SLICE_BYTES)
+    salted = with_salt(docs.select("doc_id", "text"), "doc_id")
     # A plain inline would add a filter for empty lists, which tokenizes every text a second time.
-    return docs.select("doc_id", F.inline_outer(cut(text_or_empty("text"))))
+    return salted.select("doc_id", "salt", F.inline_outer(cut(text_or_empty("text"))))
 
 
 def count_pools(docs: DataFrame, capacity: Capacity = Capacity(), pieces_per_pool: int = 16384) -> int:
@@ -79,11 +81,12 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: Capacity = Capacity())
 
     Offsets leave no gaps, and columns of those two names are replaced. Equally long pieces are placed in the order of
     their ids and equally good sequences are taken oldest first, so the result does not depend on the input's layout.
-    A null length counts as 0, and a piece that is longer than a sequence raises an error.
+    A null length counts as 0, and a piece that is longer than a sequence raises an error. A column ``salt`` is used up
+    in dealing the pieces of one id into different pools.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools))
-    pooled = pieces.select(pool.alias("pool"), F.struct("*").alias("row"))
+    pool = F.pmod(F.xxhash64("doc_id", "piece", "salt" if "salt" in pieces.columns else F.lit(None)), F.lit(pools))
+    pooled = pieces.select(pool.alias("pool"), F.struct("*").dropFields("salt").alias("row"))
     schema = StructType([pooled.schema["row"]]).add("sequence_id", "long").add("offset", "long")
 
     def pack_pool(table: pa.Table) -> pa.Table:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.llm.expressions import count_below, literal_table
+from parcelflow.llm.salting import with_salt
 from parcelflow.session import shuffle_partitions
 
 _LANES = 256
@@ -65,24 +66,23 @@ def assign_shards(rows: DataFrame, ring: Ring, *, row_id: str = "doc_id", key: s
 
     Rows are placed by ``key``, by default their ``row_id``. Those of one key stay together while their shard has room.
     A null key is a key like any other, repeated rows each take a slot, and an empty table stays empty. The rows of an
-    arc are ranked in lanes by their ids, so a hot key is spread over many tasks. ``rows`` must be deterministic: its
-    two key columns are read more than once. What is collected and broadcast is bounded by the size of the ring.
+    arc are ranked in lanes by their salted ids, so a hot key or id is spread over many tasks. ``rows`` must be
+    deterministic, as it is read more than once. What is collected and broadcast is bounded by the size of the ring.
     """
     spark = rows.sparkSession
     hashes, owners = zip(*ring.points(spark))
-    placed = rows.drop("shard", "slot").select(
-        count_below(hashes, F.xxhash64(key or row_id)).alias("point"),
-        F.pmod(F.xxhash64(row_id), F.lit(_LANES)).alias("lane"),
-        F.col(row_id).alias("id"),
-        F.struct("*").alias("row"),
-    ).withColumn("arc", F.col("point") % len(hashes))
+    keyed = rows.drop("shard", "slot").select(
+        F.xxhash64(key or row_id).alias("key_hash"), F.col(row_id).alias("id"), F.struct("*").alias("row")
+    )
+    arc, lane = count_below(hashes, F.col("key_hash")) % len(hashes), F.pmod(F.xxhash64("id", "salt"), F.lit(_LANES))
+    placed = with_salt(keyed, "id").withColumns({"arc": arc, "lane": lane})
     arc_sizes = dict(placed.groupBy("arc").count().collect())
     moves = plan_moves(owners, arc_sizes, ring.capacities(sum(arc_sizes.values())))
     schema = "arc int, first_rank long, size long, shard int, first_slot long"
 
     through_lane = F.sum("count").over(Window.partitionBy("arc").orderBy("lane"))
     lane_starts = placed.groupBy("arc", "lane").count().withColumn("start", through_lane - F.col("count"))
-    rank = F.col("start") + F.row_number().over(Window.partitionBy("arc", "lane").orderBy("id")) - 1
+    rank = F.col("start") + F.row_number().over(Window.partitionBy("arc", "lane").orderBy("id", "salt")) - 1
     return (
         placed.join(lane_starts, ["arc", "lane"])
         .withColumn("rank", rank)

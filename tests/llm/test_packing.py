@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
 import pytest
 
-from parcelflow.llm.packing import Capacity, assemble_sequences, best_fit, pack_documents, pack_pieces
+from parcelflow.llm.packing import Capacity, assemble_sequences, best_fit, cut_pieces, pack_documents, pack_pieces
 from parcelflow.llm.queries import PACKING_TOKENIZER, packed_pieces
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, sample_table, with_clashes, write_corpus
 from tests.llm.test_bpe import library_ids, vocabulary
@@ -96,6 +96,15 @@ def test_null_and_repeated_ids_are_documents_of_their_own(spark):
     assert len(rows) == 4 and count_valid_sequences(rows, Capacity()) == 1
 
 
+@pytest.mark.parametrize("crowded_id", [None, 7])
+def test_a_crowded_id_is_dealt_into_all_pools(spark, crowded_id):
+    docs = frame(spark, "doc_id long, text string", [(crowded_id if n % 3 == 0 else n, "a b c") for n in range(6000)])
+    packed = pack_pieces(cut_pieces(docs, vocabulary(PACKING_TOKENIZER), 0), pools=12)
+    rows = rows_of(packed)
+    assert "salt" not in packed.columns and len(rows) == 6000 and count_valid_sequences(rows, Capacity()) <= 24
+    assert max(Counter(row["sequence_id"] >> 32 for row in rows).values()) < 600
+
+
 def test_empty_table(spark, tmp_path):
     assert rows_of(packed_pieces(spark, write_corpus(spark, tmp_path))) == []
 

@@ -62,6 +62,15 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert {row[name] for row in result for name in ("arc", "size", "row", "odd.name")} == {"extra"}
 
 
+def test_rows_of_a_crowded_id_keep_their_places_in_any_layout(spark):
+    rows = spark.range(4500).selectExpr("nullif(id * sign(id % 3), 0) AS doc_id", "id AS salt")
+    first, second = (assign_shards(layout, Ring(9)) for layout in (rows, rows.repartition(5)))
+    assert_native(first)
+    placed = rows_of(first.orderBy("salt"))
+    assert loads_of(placed, 9) == [500] * 9 and [row["salt"] for row in placed] == list(range(4500))
+    assert placed == rows_of(second.orderBy("salt"))
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(300).toDF("doc_id"), Ring(3)), str(tmp_path / "out"))
     for shard in range(3):
