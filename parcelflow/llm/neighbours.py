@@ -46,7 +46,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int, search: S
     Of both tables, only ``vec_id`` and ``embedding`` are read. The score is the exact cosine in double precision, and
     ties go to the smaller id. A vector with the query's own id is no candidate. Rows take no part if their id is null,
     or their vector is null, empty, zero or has a null or non-finite component. Shorter vectors count as padded with
-    zeros. Repeated rows give one result.
+    zeros. Rows that share an id count as one, with the first of their vectors in the order of the components.
     """
     spark, queries, vectors = vectors.sparkSession, _usable(queries), _usable(vectors)
     extents = [rows.agg(F.count("*"), F.max(F.size("embedding"))).first() for rows in (queries, vectors)]
@@ -57,7 +57,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int, search: S
     blocks, shards = (math.ceil(rows / search.shard_rows) for rows in (query_rows, vector_rows))
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
+        rows = _one_per_id(rows).withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
         return rows.repartition(shuffle_partitions(spark), "block", "shard").groupBy("block", "shard")
 
@@ -83,15 +83,22 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("embedding"))
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Repeats merge before they are shuffled, so a crowded id cannot overfill its shard."""
+    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
 def _fit_rotation(vectors: DataFrame, rows: int, width: int, search: Search) -> Rotation:
     place = (F.xxhash64("vec_id", F.lit("sample")) / 2.0**64 + 0.5) * rows
-    sample = vectors.where(place <= search.sample_rows).orderBy(place, "embedding").limit(search.sample_rows).toArrow()
+    drawn = _one_per_id(vectors.where(place <= search.sample_rows))
+    sample = drawn.orderBy(place, "vec_id").limit(search.sample_rows).toArrow()
     distinct = np.unique(_unit(_matrix(sample["embedding"], width)), axis=0)
     return Rotation.fit(distinct, search.substrings * search.substring_bits)
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, rotation: Rotation, search: Search) -> pa.Table:
-    (query_ids, queries), (ids, vectors) = (_distinct(rows, len(rotation.centre)) for rows in (block, shard))
+    query_ids, ids = (rows["vec_id"].to_numpy() for rows in (block, shard))
+    queries, vectors = (_matrix(rows["embedding"], len(rotation.centre)) for rows in (block, shard))
     found = [(query_ids[:0], ids[:0], np.empty(0))]
     if len(ids):
         index, norms = MultiIndex(rotation.bits(_unit(vectors)), search.substring_bits), np.linalg.norm(vectors, axis=1)
@@ -108,14 +115,6 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, rotation: Rotation,
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
-def _distinct(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids, each with the first of its vectors in the order of their components."""
-    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"], width)
-    order = np.lexsort(vectors.T[::-1]) if len(np.unique(ids)) < len(ids) else np.arange(len(ids))
-    distinct, first = np.unique(ids[order], return_index=True)
-    return distinct, vectors[order[first]]
-
-
 def _matrix(embeddings: pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows of doubles, each scaled by a power of two, which is exact and keeps squares in range."""
     values, bounds = flat_values(embeddings.combine_chunks())

@@ -79,6 +79,13 @@ def test_odd_vectors_ties_repeats_and_clashing_columns(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, -0.6)]
 
 
+def test_a_crowded_id_counts_once_with_its_first_vector(spark):
+    crowd = [(1, [1.0, float(n % 500)]) for n in range(3000)]
+    table = frame(spark, SCHEMA, [(0, [1.0, 0.0]), *crowd, (2, [0.0, 1.0])])
+    found = nearest_neighbours(table.where("vec_id < 2"), table, 5, Search(shard_rows=500))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1.0), (0, 2, 2, 0.0), (1, 1, 0, 1.0), (1, 2, 2, 0.0)]
+
+
 @pytest.mark.parametrize("embeddings", [[], [(0, [1.0, 2.0])], [(1, [1.0]), (2, [1.0])]])
 def test_no_query_or_no_candidate(spark, tmp_path, embeddings):
     result = embedding_neighbours(spark, write_corpus(spark, tmp_path, embeddings=embeddings))
