@@ -74,16 +74,23 @@ def simhash_components(docs: DataFrame, settings: SimHash = SimHash()) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """The document with the smallest id of each component, with all its columns.
+    """Exactly one row of each component, with all its columns: that with the smallest id, and a null id last.
 
-    Rows that share an id, or have none, count as one document, of which the row with the first text stays.
+    Rows that share an id, or have none, are judged by their texts like any others. Among near duplicates with one id,
+    a hash of the text picks the row. Texts are joined only with the keys that go or repeat.
     """
-    # As a struct, a null id joins like any other, and the join and the window share one shuffle of the texts.
-    key = F.struct("doc_id").alias("key")
-    kept = simhash_components(docs, settings).where("doc_id <=> component_id").select(key)
-    survivors = docs.select(key, F.struct("*").alias("row")).join(kept, "key", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("row.text"))
-    return survivors.withColumn("copy", copy).where("copy = 1").select("row.*")
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    exceptions = materialize(
+        simhash_components(docs.select(key.alias("doc_id"), "text"), settings)
+        .groupBy(F.col("doc_id").alias("key"))
+        .agg(F.count("*").alias("rows"), F.expr("bool_or(doc_id = component_id)").alias("stays"))
+        .where("rows > 1 OR NOT stays")
+    )
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    single = join_skewed(keyed, exceptions.select("key"), "key", "left_anti")
+    repeats = join_skewed(keyed, materialize(exceptions.where("stays").select("key")), "key", "left_semi")
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
+    return single.select("row.*").union(repeats.withColumn("copy", copy).where("copy = 1").select("row.*"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from parcelflow.llm.components import connected_components
 from parcelflow.llm.queries import near_duplicate_components
 from parcelflow.llm.simhash import SimHash, close_links, drop_near_duplicates
-from tests.llm.support import ODD_TEXTS, prose, sample_table, with_clashes, write_corpus
+from tests.llm.support import ODD_TEXTS, plan_of, prose, sample_table, with_clashes, write_corpus
 from tests.support import by_key, frame, rows_of
 
 
@@ -83,5 +83,13 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert by_key(kept, "doc_id", "text") == {3: text + " more", None: other, 5: None}
 
 
+def test_different_texts_stay_even_if_they_share_an_id_or_have_none(spark):
+    clean = [(doc_id, prose(seed, 50)) for seed, doc_id in enumerate([None, None, 1, 1, 2])]
+    copies = [*clean[:3] * 400, (None, clean[4][1]), (8, clean[2][1])]
+    kept = drop_near_duplicates(frame(spark, "doc_id long, text string", clean + copies))
+    assert "row_number(), 1, Partial" in plan_of(kept)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(clean, key=str)
+
+
 def test_empty_table(spark, tmp_path):
     assert rows_of(near_duplicate_components(spark, write_corpus(spark, tmp_path))) == []
