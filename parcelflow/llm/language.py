@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import ColumnOrName
-from parcelflow.llm.batches import flat_bytes, offsets_of, owners, ranges, sliced_udf
+from parcelflow.llm.batches import firsts, flat_bytes, lists_of, offsets_of, owners, ranges, sliced_udf
 from parcelflow.llm.expressions import text_or_empty
 from parcelflow.llm.gru import Network, train
 from parcelflow.llm.sampling import labelled_sample
@@ -25,6 +26,7 @@ UNDETERMINED = "und"
 _SEGMENT_BYTES = 64
 _SEGMENTS_AT_ONCE = 1024
 _SLICE_BYTES = 4 << 20
+_SPAN_SLICE_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -61,18 +63,48 @@ class LanguageModel:
         predict = sliced_udf(self._likeliest, "struct<lang string, score double>", _SLICE_BYTES)
         return predict(F.when(_has_letter(text), text).otherwise(""))
 
+    def spans(self, text: ColumnOrName, reach: int = _SEGMENT_BYTES) -> Column:
+        """The runs of one language that make up the text, as ``lang``, ``start`` and exclusive ``end`` in code points.
+
+        A character takes the language that is likeliest over the bytes within ``reach`` of its first. A text that is
+        null or has no letter has no spans.
+        """
+        text, returns = text_or_empty(text), "array<struct<lang string, start long, end long>>"
+        label = sliced_udf(partial(self._spans, reach), returns, _SPAN_SLICE_BYTES)
+        return label(F.when(_has_letter(text), text).otherwise(""))
+
     def pooled_probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, each language's mean probability over all its bytes. An empty text has zeros."""
         data, bounds = flat_bytes(texts)
+        sums = np.zeros((len(texts), len(self.languages)))
+        for text, probabilities, filled in self._read(data, bounds):
+            np.add.at(sums, text, (probabilities * filled).sum(axis=1).T)
+        return sums / np.maximum(np.diff(bounds), 1)[:, None]
+
+    def _read(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For some segments at a time: their texts, probabilities by language, place and segment, and real bytes."""
         counts = -(-np.diff(bounds) // _SEGMENT_BYTES)
         text = owners(counts)
         starts = bounds[text] + _SEGMENT_BYTES * ranges(0, counts)
-        sums = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(starts), _SEGMENTS_AT_ONCE):
             part = slice(first, first + _SEGMENTS_AT_ONCE)
             segments, filled = _segments(data, starts[part], bounds[text[part] + 1])
-            np.add.at(sums, text[part], (self.network.probabilities(segments) * filled).sum(axis=1).T)
-        return sums / np.maximum(np.diff(bounds), 1)[:, None]
+            yield text[part], self.network.probabilities(segments), filled
+
+    def _spans(self, reach: int, texts: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(texts)
+        by_byte = (probabilities.T[filled.T] for _, probabilities, filled in self._read(data, bounds))
+        totals = np.concatenate([np.zeros((1, len(self.languages))), *by_byte]).cumsum(axis=0)
+        places = np.flatnonzero(data & 0xC0 != 0x80)
+        char_bounds = np.searchsorted(places, bounds)
+        text = owners(np.diff(char_bounds))
+        low, high = np.maximum(places - reach, bounds[text]), np.minimum(places + reach + 1, bounds[text + 1])
+        labels = (totals[high] - totals[low]).argmax(axis=1)
+        starts = np.flatnonzero(firsts(labels) | firsts(text))
+        ends, origins = np.append(starts, len(places))[1:], char_bounds[text[starts]]
+        languages = pa.array(self.languages).take(labels[starts])
+        spans = {"lang": languages, "start": starts - origins, "end": ends - origins}
+        return lists_of(pa.record_batch(spans).to_struct_array(), np.searchsorted(starts, char_bounds))
 
     def _likeliest(self, texts: pa.Array) -> pa.Array:
         pooled = self.pooled_probabilities(texts)
@@ -112,6 +144,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
     return predicted.withColumns({"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")})
 
 
+def language_spans(docs: DataFrame, model: LanguageModel, *, text: str = "text", output: str = "spans") -> DataFrame:
+    """Add ``LanguageModel.spans`` as the column ``output``, replacing one so named, to show where a text switches.
+
+    Rows are independent, so repeated ones stay.
+    """
+    return docs.withColumn(output, model.spans(text))
+
+
 def keep_identified(
     docs: DataFrame, model: LanguageModel, *, min_score: float = 0.4, short_chars: int = 64, text: str = "text"
 ) -> DataFrame:

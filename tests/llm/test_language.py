@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from parcelflow.llm.gru import Network
-from parcelflow.llm.language import Training, fit_language_model, identify_languages, keep_identified
+from parcelflow.llm.language import Training, fit_language_model, identify_languages, keep_identified, language_spans
 from parcelflow.llm.queries import document_languages
 from parcelflow.llm.sampling import labelled_sample
 from tests.llm.support import ODD_TEXTS, SYLLABLES, documents, plan_of, prose, sample_table, with_clashes, write_corpus
@@ -55,6 +55,22 @@ def test_held_out_accuracy_on_the_sample(spark, sample_data):
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]) >= 0.98
 
 
+def test_spans_show_where_a_text_switches_language(spark, model):
+    parts = {language: prose(200, 150, language) + " " for language in ("ru", "en", "de")}
+    spans = by_key(language_spans(documents(spark, ["".join(parts.values())]), model), "doc_id", "spans")[0]
+    assert [span["lang"] for span in spans] == list(parts)
+    assert [span["end"] for span in spans] == pytest.approx(np.cumsum([len(part) for part in parts.values()]), abs=20)
+
+
+@pytest.mark.parametrize("texts", [[], [None], [*ODD_TEXTS, *ODD_TEXTS, prose(1, 30_000, "ru")]])
+def test_spans_cover_every_text_that_has_a_letter(spark, model, texts):
+    found = by_key(language_spans(with_clashes(documents(spark, texts), "spans"), model), "doc_id", "spans")
+    assert len(found) == len(texts)
+    for doc_id, text in enumerate(texts):
+        length = len(text) if any(map(str.isalpha, text or "")) else 0
+        assert [0, *(span["end"] for span in found[doc_id])] == [*(span["start"] for span in found[doc_id]), length]
+
+
 def test_held_out_documents_teach_nothing(spark, tmp_path):
     docs = [(doc_id, text, "secret" if is_held_out(doc_id) else "open") for doc_id, text, _ in TAUGHT]
     result = document_languages(spark, write_corpus(spark, tmp_path, documents=docs))
