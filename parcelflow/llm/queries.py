@@ -1,17 +1,21 @@
 """Each corpus operator as a job over a folder of tables, with the settings used in production.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``pages`` (page_id, url) and
-``embeddings`` (vec_id, embedding), each as ``<table>.parquet``. Bulky outputs are reported as digests, so that two
-runs are cheap to compare.
+The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``pages`` (page_id, url),
+``embeddings`` (vec_id, embedding, label) and ``conversations`` (conv_id, turn, role, text), each as
+``<table>.parquet``. Bulky outputs are reported as digests, so that two runs are cheap to compare.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.llm.bpe import round_trip
+from parcelflow.llm.chat import format_chats
 from parcelflow.llm.expressions import literal_table
+from parcelflow.llm.fill_in_middle import fill_in_middle, restore_texts
 from parcelflow.llm.language import fit_language_model, identify_languages
 from parcelflow.llm.neighbours import nearest_neighbours
 from parcelflow.llm.packing import count_pools, cut_pieces, pack_pieces
@@ -20,7 +24,9 @@ from parcelflow.llm.sharding import Ring, assign_shards
 from parcelflow.llm.simhash import simhash_components
 from parcelflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from parcelflow.llm.url_filter import filter_urls
+from parcelflow.llm.vector_codes import compress_vectors
 from parcelflow.llm.vocabulary import load_vocabulary
+from parcelflow.operators.skew import join_skewed
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -52,6 +58,28 @@ FROM located p LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
+# What infilling_examples returns, in DuckDB's SQL: every text is cut by counting from its start.
+INFILLING_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, length(body) AS n,
+           [('0x' || substr(sha256(concat('1:', doc_id)), 1 + 8 * g, 8))::BIGINT FOR g IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           '<P>' || substr(body, 1, low) AS prefix, '<S>' || substr(body, high + 1) AS suffix,
+           '<M>' || substr(body, low + 1, high - low) AS middle,
+           CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+       if(form = 'plain', NULL, high - low) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle
+                        WHEN 'spm' THEN suffix || prefix || middle ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM cut
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables."""
@@ -139,5 +167,35 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to four bytes, and report the error of each and of all that share its label."""
+    compressed = compress_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    # In a struct, a null label is a key like any other.
+    coded = compressed.rows.withColumn("label", F.struct("label"))
+    totals = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, compressed.codebooks.ravel())).encode()).hexdigest()
+    return join_skewed(coded, totals, "label").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def chat_examples(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format every conversation as token ids, with a loss mask over what the assistant says."""
+    return format_chats(read_table(spark, data_dir, "conversations"), load_vocabulary(PACKING_TOKENIZER, tokenizer_dir))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the middle of nine in ten documents to their end, and report the cuts and digests of the way back."""
+    return restore_texts(fill_in_middle(read_table(spark, data_dir, "documents"))).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -35,6 +35,11 @@ class Vocabulary:
     spellings: pa.Array
     separator: bytes
 
+    @property
+    def is_lossless(self) -> bool:
+        """Whether decoding gives back every encoded text unchanged."""
+        return not (self.normalizers or self.separator) and self.word_pattern.pattern == _BYTE_LEVEL_WORDS
+
     def words(self, text: str) -> list[str]:
         """The added tokens and the normalized words of a text, in order. No token crosses a word's ends."""
         words = []

@@ -16,7 +16,8 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, toxic int",
     "pages": "page_id long, url string",
-    "embeddings": "vec_id long, embedding array<float>",
+    "embeddings": "vec_id long, embedding array<float>, label int",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 SYLLABLES = {
     "en": "th er on an re he in ed nd ha at en es ou ing".split(),
