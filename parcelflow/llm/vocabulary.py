@@ -1,32 +1,46 @@
-"""Byte-level BPE tokenizers, read from the JSON format of the ``tokenizers`` library."""
+"""Byte-level BPE tokenizers, read from the JSON format of the ``tokenizers`` library.
+
+That library also normalizes texts and splits them into words, because the ids depend on the Unicode version of its
+tables, which is neither Python's nor Java's. Merging and decoding are done here.
+"""
 
 from __future__ import annotations
 
 import json
 import os
 import re
-import unicodedata
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+from tokenizers import Tokenizer
+from tokenizers.normalizers import Normalizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 from parcelflow.llm.merges import Merges
 
-# The pattern by which the format's ByteLevel step splits a text into words.
-_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The normalizing steps that give the same result when a text is cut before a space.
+_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "NFD"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+# Latin-1 letters are letters in every version of Unicode, so the byte-level splitter never parts a run of them.
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """All that encoding and decoding need. It is read once and travels to the executors with the tasks."""
+    """All that encoding and decoding need. It is read once and travels to the executors with the tasks.
+
+    It ``is_lossless`` if decoding gives back every encoded text unchanged.
+    """
 
-    normalizers: tuple[Callable[[str], str], ...]
-    word_pattern: regex.Pattern
+    normalizer: Normalizer | None
+    splitter: PreTokenizer
+    is_lossless: bool
     added_pattern: re.Pattern
     added_ids: dict[str, int]
     byte_ids: np.ndarray
@@ -35,21 +49,18 @@ class Vocabulary:
     spellings: pa.Array
     separator: bytes
 
-    @property
-    def is_lossless(self) -> bool:
-        """Whether decoding gives back every encoded text unchanged."""
-        return not (self.normalizers or self.separator) and self.word_pattern.pattern == _BYTE_LEVEL_WORDS
-
     def words(self, text: str) -> list[str]:
         """The added tokens and the normalized words of a text, in order. No token crosses a word's ends."""
+        if self.is_lossless and _ONE_WORD.fullmatch(text):
+            return [text]
         words = []
         for place, part in enumerate(self.added_pattern.split(text)):
             if place % 2:
                 words.append(part)
                 continue
-            for normalize in self.normalizers:
-                part = normalize(part)
-            words += self.word_pattern.findall(part)
+            if self.normalizer is not None:
+                part = self.normalizer.normalize_str(part)
+            words += [part[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(part)]
         return words
 
 
@@ -67,14 +78,19 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     _require(not any(" " in token["content"] or any(map(token.get, flags)) for token in added), "added token")
     decoder = spec["decoder"] and spec["decoder"]["type"]
     _require(decoder in (None, "ByteLevel"), "decoder")
+    normalizers = _steps(spec["normalizer"], "normalizers")
+    _require(all(step in _NORMALIZERS for step in normalizers), "normalizer")
+    keeps_all = _keeps_all_characters(_steps(spec["pre_tokenizer"], "pretokenizers"))
+    steps = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
 
     ids, added_ids = model["vocab"], {token["content"]: token["id"] for token in added}
     alphabet, suffix = _byte_alphabet(), model.get("end_of_word_suffix") or ""
     rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
     longest_first = map(re.escape, sorted(added_ids, key=len, reverse=True))
     return Vocabulary(
-        normalizers=tuple(map(_normalizer, _steps(spec["normalizer"], "normalizers"))),
-        word_pattern=regex.compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers"))),
+        normalizer=steps.normalizer,
+        splitter=steps.pre_tokenizer,
+        is_lossless=keeps_all and bool(decoder) and not normalizers,
         added_pattern=re.compile(f"({'|'.join(longest_first) or '(?!)'})"),
         added_ids=added_ids,
         byte_ids=np.array([ids[letter] for letter in alphabet], np.int32),
@@ -108,25 +124,15 @@ def _steps(step: dict | None, members: str) -> list[dict]:
     return [step] if step else []
 
 
-def _normalizer(step: dict) -> Callable[[str], str]:
-    if step["type"] in ("NFC", "NFD"):
-        return partial(unicodedata.normalize, step["type"])
-    if step["type"] == "Lowercase":
-        # The format lowers each character alone, so a capital sigma never takes its word-final form.
-        return lambda text: text.replace("Σ", "σ").lower()
-    _require(step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, "normalizer")
-    return partial(regex.compile(r"\s+").sub, " ")
-
-
-def _word_pattern(steps: list[dict]) -> str:
+def _keeps_all_characters(steps: list[dict]) -> bool:
     match steps:
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            return _BYTE_LEVEL_WORDS
+            return True
         case [
-            {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {"Regex": pattern}},
+            {"type": "Split", "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
         ]:
-            return pattern
+            return False
     raise ValueError("unsupported pre-tokenizer in the tokenizer file")
 
 

@@ -55,6 +55,16 @@ def test_any_mix_of_awkward_characters_equals_the_library(name, texts):
     assert Encoder(vocabulary(name)).encode(pa.array(texts)).to_pylist() == [library_ids(name, text) for text in texts]
 
 
+@both_tokenizers
+def test_every_code_point_equals_the_library_beside_letters_apostrophes_and_marks(name):
+    # Beyond the fourth plane, only the start of the fifteenth has characters other than unassigned and private ones.
+    points = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200), *range(0x34000, 0x110000, 997)]
+    texts = [" ".join(f"e{chr(point)}\u0323{chr(point)}'s" for point in points[first::99]) for first in range(99)]
+    expected = [found.ids for found in library(name).encode_batch_fast(texts, add_special_tokens=False)]
+    encoder = Encoder(vocabulary(name))
+    assert [text for text, ids in zip(texts, expected) if encoder.encode(pa.array([text]))[0].as_py() != ids] == []
+
+
 @pytest.mark.parametrize("memo_bytes", [0, 5000, 1 << 30])
 def test_remembering_and_forgetting_change_nothing(monkeypatch, memo_bytes):
     monkeypatch.setattr(bpe, "_MEMO_BYTES", memo_bytes)
