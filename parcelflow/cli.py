@@ -8,6 +8,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,9 @@ from parcelflow.session import build_session
 from parcelflow.sources.kafka import KafkaBus
 from parcelflow.sources.operational import ServiceDatabases
 from parcelflow.sources.schemas import TOPICS
-from parcelflow.streaming.feeds import ROWS_PER_BATCH, Feed, Files, Kafka
+from parcelflow.streaming.consumer import Feed
+from parcelflow.streaming.feeds import BYTES_PER_BATCH, ROWS_PER_BATCH, Files, Kafka, Replay
+from parcelflow.streaming.monitoring import REFRESH_SECONDS
 
 
 def _tariff(text: str) -> Tariff:
@@ -28,10 +31,18 @@ def _databases(text: str) -> ServiceDatabases:
     return ServiceDatabases(**json.loads(text))
 
 
+def _month(text: str) -> date:
+    return datetime.strptime(text, "%Y-%m").date()
+
+
 # The option for each parameter that a job may have.
 _OPTIONS = {
     "output_dir": ("--output", {"required": True, "help": "folder of the job's tables"}),
     "star_dir": ("--star", {"help": "output folder of a star load or stream, to read in place of the bus"}),
+    "index_dir": ("--index", {"help": "output folder of index_waybills, to fetch orders and parcels by key"}),
+    "month": ("--month", {"type": _month, "metavar": "YYYY-MM", "help": "take only this month"}),
+    "waybills": ("--waybills", {"nargs": "+", "metavar": "AWB", "help": "the waybills to look up"}),
+    "batch": ("--batch", {"type": int, "help": "number of the batch, as list_batches shows it"}),
     "tariff": ("--tariff", {"type": _tariff, "help": "JSON object with the price list fields to change"}),
     "database_url": ("--database-url", {"help": "JDBC URL of the target database"}),
     "databases": ("--databases", {"type": _databases, "help": "JSON object of JDBC URLs: orders, couriers, hubs"}),
@@ -57,7 +68,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job, offering the options that this job takes."""
     parser = argparse.ArgumentParser(prog="parcelflow", description="Run a parcel logistics job on Spark.")
-    parser.set_defaults(kafka=None, batch_rows=None, fetch_files=None, follow=None)
+    parser.set_defaults(kafka=None, batch_rows=None, batch_bytes=None, batch_files=None, follow=None)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
         parameters, description = inspect.signature(job).parameters, inspect.getdoc(job)
@@ -71,11 +82,13 @@ def build_parser() -> argparse.ArgumentParser:
                 needed = {"required": parameter.default is parameter.empty}
                 command.add_argument(flag, dest=parameter.name, **needed | details)
         if "feed" in parameters:
-            source = command.add_mutually_exclusive_group()
-            source.add_argument("--fetch-files", type=int, metavar="N", help="sort at most N new files at a time")
-            source.add_argument("--kafka", metavar="SERVERS", help="read the bus from these Kafka brokers")
-            command.add_argument("--batch-rows", type=int, metavar="N", help="take at most N rows in one batch")
-            command.add_argument("--follow", metavar="INTERVAL", help="keep polling for input, e.g. every '5 seconds'")
+            command.add_argument("--kafka", metavar="SERVERS", help="read the bus from these Kafka brokers")
+            limit = command.add_mutually_exclusive_group()
+            limit.add_argument("--batch-rows", type=int, metavar="N", help="take at most N rows, in arrival order")
+            limit.add_argument("--batch-bytes", type=int, metavar="N", help="take whole files of about N bytes in all")
+            limit.add_argument("--batch-files", type=int, metavar="N", help="take N whole files at a time")
+            polling = {"nargs": "?", "const": f"{REFRESH_SECONDS} seconds", "metavar": "INTERVAL"}
+            command.add_argument("--follow", help="keep polling for input, by default every %(const)s", **polling)
         if "bus" in parameters:
             command.add_argument("--kafka", metavar="SERVERS", required=True, help="the Kafka brokers")
         if "feed" in parameters or "bus" in parameters:
@@ -90,12 +103,16 @@ def _bus(arguments: argparse.Namespace) -> KafkaBus | None:
 
 
 def _feed(arguments: argparse.Namespace) -> Feed | None:
-    rows = ROWS_PER_BATCH if arguments.batch_rows is None else arguments.batch_rows
+    follow, rows, size, files = arguments.follow, arguments.batch_rows, arguments.batch_bytes, arguments.batch_files
     if arguments.kafka:
-        return Kafka(_bus(arguments), arguments.follow, rows)
-    if {arguments.follow, arguments.fetch_files, arguments.batch_rows} == {None}:
+        if (size, files) != (None, None):
+            raise ValueError("a batch from Kafka is limited by --batch-rows")
+        return Kafka(_bus(arguments), follow, ROWS_PER_BATCH if rows is None else rows)
+    if rows is not None:
+        return Replay(interval=follow, rows_per_batch=rows, min_batches=1)
+    if (follow, size, files) == (None, None, None):
         return None
-    return Files(interval=arguments.follow, files_per_fetch=arguments.fetch_files, rows_per_batch=rows)
+    return Files(interval=follow, bytes_per_batch=BYTES_PER_BATCH if size is None else size, files_per_batch=files)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

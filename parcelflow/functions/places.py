@@ -43,6 +43,11 @@ def city_code(city: ColumnOrName, codes: Mapping[str, str] = CITY_CODES) -> Colu
     return look_up(name, codes, unlisted)
 
 
+def city_form(city: ColumnOrName) -> Column:
+    """A city's name as it is compared: in upper case and without surrounding white space."""
+    return F.upper(strip_space(city))
+
+
 def location(city: ColumnOrName, gazetteer: Mapping[str, tuple[str, ...]] = GAZETTEER) -> Column:
     """A struct of the four ``LOCATION_LEVELS`` for a city as customers type it.
 
@@ -50,7 +55,7 @@ def location(city: ColumnOrName, gazetteer: Mapping[str, tuple[str, ...]] = GAZE
     the home province if it mentions the home city or its code.
     """
     name = first_present(city, default=UNKNOWN)
-    form = F.upper(strip_space(name))
+    form = city_form(name)
     near_home = form.contains(HOME_CITY) | form.contains(CITY_CODES[HOME_CITY])
     unlisted = _levels(
         F.when(near_home, GAZETTEER[HOME_CITY][0]).otherwise(UNKNOWN),

@@ -36,6 +36,8 @@ class Tariff:
     """A price list. The defaults are the current one; pass other values to price a what-if.
 
     ``rates_per_kg`` overrides ``default_rate_per_kg`` by service. A rate that is not positive is ignored.
+    ``congestion_table`` is the path of a Parquet table of any number of districts, each a ``name`` and a ``factor``.
+    It takes the place of ``congestion_factors``, which become part of the plan and so should be few.
     """
 
     rates_per_kg: Mapping[str, float | None] = field(default_factory=dict)
@@ -43,6 +45,7 @@ class Tariff:
     rate_per_km: float = 1000.0
     service_factors: Mapping[str, float] = field(default_factory=SERVICE_FACTORS.copy)
     congestion_factors: Mapping[str, float] = field(default_factory=CONGESTION_FACTORS.copy)
+    congestion_table: str | None = None
     insurance_fee: float = 10000.0
     packing_fee: float = 20000.0
 

@@ -25,7 +25,8 @@ def first_present(*texts: ColumnOrName, default: str | None = None) -> Column:
 
 def strip_space(text: ColumnOrName) -> Column:
     """Remove surrounding Unicode white space; ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+    # The look-behind lets a run be tried at its start only. Trying every place in it would take quadratic time.
+    return F.regexp_replace(text, r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z", "")
 
 
 def words(text: ColumnOrName) -> Column:

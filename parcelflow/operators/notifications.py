@@ -173,6 +173,21 @@ def throttle_notifications(hourly: DataFrame, limit: int = HOURLY_LIMIT) -> Data
     return hourly.withColumn("place", place).where(F.col("place") <= limit).drop("place")
 
 
+def throttle_batch(batch: DataFrame, totals: DataFrame, rivals: DataFrame, limit: int = HOURLY_LIMIT) -> DataFrame:
+    """The ``seq`` of each message of a ``batch``, and of its ``rivals``, that is among the first ``limit`` so far.
+
+    ``totals`` counts all ``messages`` so far of the batch's users and hours. ``rivals`` are the passed messages that
+    arrived after the first of the batch. Every other passed one keeps its place, so only their number matters.
+    """
+    key = ["user_id", "hour_start"]
+    contenders = batch.selectExpr(*key, "seq", "true AS is_new").union(rivals.selectExpr(*key, "seq", "false"))
+    counts = contenders.groupBy(*key).agg(*named(new="count_if(is_new)", old="count_if(NOT is_new)")).join(totals, key)
+    free = counts.selectExpr(*key, f"{limit} - least(messages - new, {limit}) + old AS free")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("seq"))
+    firsts = throttle_notifications(contenders, limit).withColumn("place", place)
+    return firsts.join(free, key).where("place <= free").select("seq")
+
+
 def notification_floods(outbox: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The users and waybills with at least ``min_share`` of all messages, with estimated counts.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import named
@@ -100,10 +102,17 @@ def lookup(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(keys.distinct(), keys.columns, "left_semi")
 
 
-def lookup_waybills(mentions: DataFrame, orders: DataFrame, parcels: DataFrame) -> DataFrame:
-    """What the order table and the hubs know about each waybill that ``mentions`` names."""
+def waybill_list(spark: SparkSession, waybills: Sequence[str] | DataFrame) -> DataFrame:
+    """The distinct waybills of a list, or of a table's ``awb`` column. Null and '' are none."""
+    if not isinstance(waybills, DataFrame):
+        listed = F.lit(list(waybills)).cast("array<string>")
+        waybills = spark.range(1, numPartitions=1).select(F.explode(listed).alias("awb"))
+    return waybills.where("awb <> ''").select("awb").distinct()
+
+
+def lookup_waybills(waybills: DataFrame, orders: DataFrame, parcels: DataFrame) -> DataFrame:
+    """What the order table and the hubs know about each waybill of a ``waybill_list``."""
     order = orders.selectExpr("awb", "tarif_total", "distance", "eta", "status AS order_status", "created_at")
-    waybills = mentions.where("awb <> ''").select("awb").distinct()
     found = waybills.join(order, "awb", "left").join(parcels.selectExpr("awb", "status"), "awb", "left")
     return found.select(
         "awb", *named(order_found="created_at IS NOT NULL"), *order.columns[1:], *named(parcel_status="status")

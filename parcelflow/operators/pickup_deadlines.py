@@ -11,17 +11,28 @@ from parcelflow.operators.skew import join_skewed
 PICKUP_HOURS = 24
 
 
+def first_orders(events: DataFrame) -> DataFrame:
+    """Per waybill, the ``order_seq`` and ``ordered_at`` of its first order event, and the ``earliest_at`` of any."""
+    order_seq = "if(topic = 'order', seq, NULL)"
+    return events.groupBy("awb").agg(
+        *named(
+            order_seq=f"min({order_seq})",
+            ordered_at=f"min_by(received_at, {order_seq})",
+            earliest_at="min(if(topic = 'order', received_at, NULL))",
+        )
+    )
+
+
 def watch_pickups(
-    events: DataFrame, watched: DataFrame, shipped: DataFrame, now: Column, hours: int = PICKUP_HOURS
+    announced: DataFrame, watched: DataFrame, shipped: DataFrame, now: Column, hours: int = PICKUP_HOURS
 ) -> DataFrame:
-    """The orders that ``events`` announce or that are ``watched`` already, with their outcome as of ``now``.
+    """The ``first_orders`` just ``announced`` and those ``watched`` already, with their outcome as of ``now``.
 
     ``shipped`` has the ``awb`` and ``received_at`` of shipping events. The earliest within ``hours`` of the
     order, either way because topics can overtake each other, is the pickup. An order without one is 'waiting'
     until that time has run out and 'missed' afterwards.
     """
     allowed = F.expr(f"INTERVAL {int(hours)} HOURS")
-    announced = events.where("topic = 'order'").selectExpr("awb", "seq AS order_seq", "received_at AS ordered_at")
     first = named(
         order_seq="min(order_seq)", ordered_at="min_by(ordered_at, order_seq)", known="min_by(picked_up_at, order_seq)"
     )

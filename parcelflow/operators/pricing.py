@@ -13,6 +13,7 @@ from parcelflow.functions.geo import haversine_km
 from parcelflow.functions.promises import eta_label
 from parcelflow.functions.tariff import CURRENT_TARIFF, Tariff, chargeable_weight, volumetric_weight
 from parcelflow.functions.times import month_start
+from parcelflow.operators.substrings import with_contained
 
 
 def flatten_requests(requests: DataFrame) -> DataFrame:
@@ -59,9 +60,21 @@ def billable_weights(shipments: DataFrame) -> DataFrame:
 
 def congestion_surcharge(shipments: DataFrame, tariff: Tariff = CURRENT_TARIFF) -> DataFrame:
     """Add the ``zone_multiplier`` of the recipient's district."""
+    if tariff.congestion_table:
+        return zone_surcharge(shipments, shipments.sparkSession.read.parquet(tariff.congestion_table))
     return shipments.withColumn("zone_multiplier", tariff.congestion_factor("recipient_address", "recipient_city"))
 
 
+def zone_surcharge(shipments: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add as ``zone_multiplier`` the largest ``factor`` of the zones whose ``name`` is in the recipient's address.
+
+    The city counts too, and case does not. Without such a zone the multiplier is 1. Zones with a null are ignored.
+    """
+    zones = zones.selectExpr("lower(name) AS name", "double(factor) AS factor").dropna()
+    matched = with_contained(shipments, [F.lower("recipient_address"), F.lower("recipient_city")], zones, "_zones")
+    return matched.withColumn("zone_multiplier", F.expr("coalesce(array_max(_zones.factor), 1)")).drop("_zones")
+
+
 def price_shipments(shipments: DataFrame, tariff: Tariff = CURRENT_TARIFF) -> DataFrame:
     """Price rows that have a ``distance``: set ``tarif_total`` and add the ``surcharge`` that it contains."""
     rows = congestion_surcharge(billable_weights(shipments), tariff)

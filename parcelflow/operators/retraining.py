@@ -23,7 +23,7 @@ from parcelflow.operators.shipments import IS_DELIVERY
 from parcelflow.operators.skew import in_order, join_skewed
 from parcelflow.sources.files import materialize
 
-_BEFORE_ALL_EVENTS = -(2**63)
+BEFORE_ALL_EVENTS = -(2**63)
 _LABEL = "if(order_status = 'DELIVERED', actual_duration_hours, NULL)"
 
 
@@ -47,7 +47,7 @@ def training_steps(
     """
     starts = events.where("topic = 'order'").select("awb", "seq")
     if earlier is not None:
-        earlier = earlier.withColumn("seq", F.lit(_BEFORE_ALL_EVENTS))
+        earlier = earlier.withColumnRenamed("actual_duration_hours", "hours")
         starts = starts.union(earlier.select(*starts.columns))
     opened = starts.groupBy("awb").agg(*named(opened_seq="min(seq)"))
     timeline = applied_events(events, opened, duration.heuristic_durations(orders), couriers).select(
@@ -63,9 +63,9 @@ def training_steps(
 
 
 def standings(steps: DataFrame) -> DataFrame:
-    """Each shipment's ``order_status`` and delivery ``hours`` after its last step."""
-    last = named(order_status="max_by(order_status, seq)", hours="max_by(actual_duration_hours, seq)")
-    return steps.groupBy("awb").agg(*last)
+    """The ``seq``, ``order_status`` and ``actual_duration_hours`` of each shipment's last step or standing."""
+    last = {name: f"max_by({name}, seq)" for name in ("seq", "order_status", "actual_duration_hours")}
+    return steps.groupBy("awb").agg(*named(**last))
 
 
 def score_order_events(

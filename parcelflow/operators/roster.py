@@ -16,8 +16,8 @@ _PROFILE = "name, phone_number, zone, status, vehicle_type"
 
 
 def initial_roster(couriers: DataFrame) -> DataFrame:
-    """Couriers as they stand before any call, with the ``last_call_id`` that a roster row remembers."""
-    return couriers.withColumn("last_call_id", F.lit(BEFORE_ALL_CALLS))
+    """Couriers as they stand before any call, with the ``registered_by`` that a roster row remembers."""
+    return couriers.withColumn("registered_by", F.lit(BEFORE_ALL_CALLS))
 
 
 def roster_changes(calls: DataFrame) -> DataFrame:
@@ -32,16 +32,17 @@ def refused_registrations(calls: DataFrame) -> DataFrame:
 
 
 def courier_roster(roster: DataFrame, changes: DataFrame) -> DataFrame:
-    """The roster after ``roster_changes``. Changes up to a row's ``last_call_id`` are in it already.
+    """The roster after ``roster_changes``. Each row remembers the call that it was last ``registered_by``.
 
     A registration overwrites everything, so only the last one matters, together with the last status change
-    if that came later. A status change of somebody who never registered does nothing.
+    if that came later. A status change of somebody who never registered does nothing. Changes that ``roster`` holds
+    already may be given again, and must be if one of a courier's new changes is older than they are.
     """
     steps = changes.selectExpr(
         "courier_id",
         f"if(kind = 'register', struct(call_id, {_PROFILE}), NULL) AS profile",
         "if(kind = 'set_status', struct(call_id, status), NULL) AS change",
-    ).union(roster.selectExpr("courier_id", f"struct(last_call_id AS call_id, {_PROFILE})", "NULL"))
+    ).union(roster.selectExpr("courier_id", f"struct(registered_by AS call_id, {_PROFILE})", "NULL"))
     latest = steps.groupBy("courier_id").agg(*named(profile="max(profile)", change="max(change)"))
     return latest.where("profile IS NOT NULL").selectExpr(
         "courier_id",
@@ -50,7 +51,7 @@ def courier_roster(roster: DataFrame, changes: DataFrame) -> DataFrame:
         "profile.zone",
         "if(change.call_id > profile.call_id, change.status, profile.status) AS status",
         "profile.vehicle_type",
-        "greatest(profile.call_id, change.call_id) AS last_call_id",
+        "profile.call_id AS registered_by",
     )
 
 
@@ -61,7 +62,7 @@ def free_spells(couriers: DataFrame, changes: DataFrame) -> DataFrame:
     Spells thus do not depend on the dispatching, and zones can be dispatched apart although couriers move.
     """
     timeline = changes.selectExpr("courier_id", "call_id", "if(kind = 'register', zone, NULL) AS moved_to", "status")
-    timeline = timeline.union(initial_roster(couriers).select("courier_id", "last_call_id", "zone", "status"))
+    timeline = timeline.union(initial_roster(couriers).select("courier_id", "registered_by", "zone", "status"))
     steps = in_order(timeline, ["courier_id"], ["call_id"]).last_known("zone", "moved_to").following("next", "call_id")
     return steps.rows.where("status = 'AVAILABLE' AND zone IS NOT NULL").selectExpr(
         "zone", "courier_id", "call_id AS free_from", f"coalesce(next, {AFTER_ALL_CALLS}) AS free_until"

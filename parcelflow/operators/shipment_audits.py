@@ -22,7 +22,12 @@ from parcelflow.operators.skew import join_skewed
 
 def orphan_events(events: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
     """The events that changed no shipment, with the ``reason`` and whether the shipment ``opens_later``."""
-    opened = openings(events).join(orders, "awb", "left_semi").select("awb", "opened_seq")
+    return unapplied_events(events, openings(events).join(orders, "awb", "left_semi"), couriers)
+
+
+def unapplied_events(events: DataFrame, shipments: DataFrame, couriers: DataFrame) -> DataFrame:
+    """``orphan_events`` among some of the events, given the ``opened_seq`` of their ``shipments``."""
+    opened = shipments.select("awb", "opened_seq")
     judged = join_skewed(attach_couriers(events, couriers), opened, "awb", "left").selectExpr(
         "seq",
         "topic",

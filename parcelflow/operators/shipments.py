@@ -43,6 +43,7 @@ PROGRESS_SCHEMA = """
     scan struct<seq: bigint, status: string, hub: string>,
     delivery struct<seq: bigint, local_time: timestamp_ntz>,
     last_seq bigint, last_heard_at timestamp_ntz"""
+_LATEST_WINS = ("last_order_seq", "pickup", "scan", "delivery", "last_seq", "last_heard_at")
 
 IS_DELIVERY = "topic = 'tracking' AND upper(status) = 'DELIVERED'"
 
@@ -76,7 +77,12 @@ def enrich_events(
 
 def waybill_progress(events: DataFrame, couriers: DataFrame) -> DataFrame:
     """One progress row per waybill, opened or not."""
-    steps = attach_couriers(events, couriers).selectExpr(
+    return merge_progress(progress_steps(events, couriers))
+
+
+def progress_steps(events: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Each event as a progress row of its own."""
+    return attach_couriers(events, couriers).selectExpr(
         "awb",
         "if(topic = 'order', seq, NULL) AS opened_seq",
         "if(topic = 'order', seq, NULL) AS last_order_seq",
@@ -86,14 +92,13 @@ def waybill_progress(events: DataFrame, couriers: DataFrame) -> DataFrame:
         "seq AS last_seq",
         "received_at AS last_heard_at",
     )
-    return merge_progress(steps)
 
 
-def merge_progress(progress: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Reduce progress rows, and the ``earlier`` ones of other periods, to one per waybill."""
+def merge_progress(progress: DataFrame, earlier: DataFrame | None = None, **extra: str) -> DataFrame:
+    """Reduce progress rows, and the ``earlier`` ones of other periods, to one per waybill, with ``extra`` aggregates."""
     steps = progress if earlier is None else progress.union(earlier.selectExpr(*progress.columns))
-    latest = {name: f"max({name})" for name in steps.columns if name not in ("awb", "opened_seq")}
-    return steps.groupBy("awb").agg(*named(opened_seq="min(opened_seq)", **latest))
+    latest = {name: f"max({name})" for name in _LATEST_WINS}
+    return steps.groupBy("awb").agg(*named(opened_seq="min(opened_seq)", **latest, **extra))
 
 
 def openings(events: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,17 @@ from parcelflow.operators import dispatch, positions, roster
 from parcelflow.operators.announcements import dispatch_events
 from parcelflow.operators.messages import normalize_events
 from parcelflow.operators.orders import lookup
+from parcelflow.plans.outgoing import announce
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
 
 _PROFILE = "name string, phone_number string, zone string, status string, vehicle_type string"
 _PICKUP = "call_id bigint, received_at timestamp_ntz, awb string, zone string, outcome string"
 
-ROSTER = Table("roster", Mode.UPSERT, ("courier_id",), f"courier_id string, {_PROFILE}, last_call_id bigint")
+ROSTER = Table("roster", Mode.UPSERT, ("courier_id",), f"courier_id string, {_PROFILE}, registered_by bigint")
+ROSTER_CHANGES = Table(
+    "roster_changes", Mode.APPEND, ("call_id",), f"call_id bigint, kind string, courier_id string, {_PROFILE}"
+)
 REFUSED_REGISTRATIONS = Table(
     "refused_registrations", Mode.APPEND, ("call_id",), f"call_id bigint, received_at timestamp_ntz, {_PROFILE}"
 )
@@ -56,20 +61,27 @@ DISPATCH_MESSAGES = Table(
 
 
 def courier_roster_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge registrations and status changes into the stored roster, which starts from ``couriers``."""
+    """Merge registrations and status changes into the stored roster, which starts from ``couriers``.
+
+    Every accepted change is logged, and a courier with a new one is rebuilt from all of theirs. So the calls may be
+    stored in any order, and a run may be given only the new ones.
+    """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
-    calls = tables.shipping_calls
-    changes = roster.roster_changes(calls)
-    affected = store.read(ROSTER, only=changes.select("courier_id").distinct())
-    affected = affected.unionByName(store.unseen(ROSTER, roster.initial_roster(tables.couriers)))
+    calls, couriers = tables.shipping_calls, store.unseen(ROSTER, roster.initial_roster(tables.couriers))
+    changes = new = store.unseen(ROSTER_CHANGES, roster.roster_changes(calls).select(*ROSTER_CHANGES.schema.names))
+    if store.parts(ROSTER):
+        affected = new.select("courier_id").union(couriers.select("courier_id")).distinct()
+        couriers = couriers.unionByName(store.read(ROSTER, affected))
+        changes = new.unionByName(store.read(ROSTER_CHANGES, affected))
     with store.load() as load:
         load.write_all(
             {
-                ROSTER: roster.courier_roster(affected, changes),
+                ROSTER: roster.courier_roster(couriers, changes),
+                ROSTER_CHANGES: new,
                 REFUSED_REGISTRATIONS: store.unseen(REFUSED_REGISTRATIONS, roster.refused_registrations(calls)),
             }
         )
-    return store.read(ROSTER).drop("last_call_id")
+    return store.read(ROSTER).drop("registered_by")
 
 
 def available_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +95,13 @@ def auto_dispatch(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Give a batch of pickup requests to the free couriers of their zones, one pickup each.
 
     Stores the dispatches, the roster with the chosen couriers ON_DUTY, a message per assignment and the
-    pickups left unserved. A later run serves only new calls, with the couriers that are still free.
+    pickups left unserved. A later run serves only new calls, with the couriers that are still free. A courier who
+    was sent cannot be called back, so a pickup that is stored after later ones were served is refused.
     """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
     pickups = store.unseen(PICKUP_OUTCOMES, dispatch.pickup_requests(tables.shipping_calls))
+    if _has_late_calls(store, PICKUP_OUTCOMES, pickups):
+        raise ValueError(f"a pickup in {data_dir} came after later ones were served; use dispatch_replay for such logs")
     couriers = store.seeded(ROSTER, roster.initial_roster(tables.couriers))
     with store.load() as load:
         outcomes = load.write(PICKUP_OUTCOMES, dispatch.auto_dispatch(pickups, couriers))
@@ -110,15 +125,15 @@ def dispatch_replay(spark: SparkSession, data_dir: str, output_dir: str | None =
     A later run carries on from that roster and serves only the new calls.
     """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
-    with _replay(tables, store, REPLAYED_ROSTER.name, REPLAYED_PICKUPS) as (load, _, outcomes):
-        load.write(REPLAYED_PICKUPS, outcomes)
+    with _replay(tables, store, REPLAYED_ROSTER.name, REPLAYED_PICKUPS) as replay:
+        replay.load.write(REPLAYED_PICKUPS, replay.outcomes)
     return store.read(REPLAYED_PICKUPS)
 
 
 def dispatch_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the assignments and pickup confirmations of the new calls into the stored dispatch table."""
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
-    with _replay(tables, store, "state/dispatching_roster", DISPATCHES) as (load, calls, outcomes):
+    with _replay(tables, store, "state/dispatching_roster", DISPATCHES) as (load, calls, outcomes, _):
         changes = dispatch.with_confirmations(dispatch.assignments(outcomes), calls)
         stored = store.read_parts(DISPATCHES, load.parts[DISPATCHES], changes.select("dispatch_id").distinct())
         load.write(DISPATCHES, dispatch.dispatch_state(changes, stored))
@@ -126,10 +141,14 @@ def dispatch_state(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def dispatch_event_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a pickup message for every assignment of the new calls. No call is announced twice."""
+    """Write a pickup message for every assignment of the new calls. No assignment is announced twice.
+
+    A call that is stored late can change or undo later assignments. Their messages then move to the table
+    ``superseded/shipping``, and those of the new assignments take their place.
+    """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
-    with _replay(tables, store, "state/publishing_roster") as (load, _, outcomes):
-        load.write(DISPATCH_MESSAGES, store.unseen(DISPATCH_MESSAGES, dispatch_events(dispatch.assignments(outcomes))))
+    with _replay(tables, store, "state/publishing_roster") as (load, _, outcomes, started_anew):
+        announce(load, DISPATCH_MESSAGES, dispatch_events(dispatch.assignments(outcomes)), complete=started_anew)
     return store.read(DISPATCH_MESSAGES)
 
 
@@ -137,11 +156,24 @@ def live_nearest_dispatch(spark: SparkSession, data_dir: str, output_dir: str |
     """Run the new calls, giving each pickup to the courier who is free and nearest at that moment."""
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
     serve = partial(dispatch.replay_nearest_dispatch, orders=tables.orders, pings=tables.pings)
-    with _replay(tables, store, "state/nearest_roster", NEAREST_PICKUPS, serve=serve) as (load, _, outcomes):
-        load.write(NEAREST_PICKUPS, outcomes)
+    with _replay(tables, store, "state/nearest_roster", NEAREST_PICKUPS, serve=serve) as replay:
+        replay.load.write(NEAREST_PICKUPS, replay.outcomes)
     return store.read(NEAREST_PICKUPS)
 
 
+class _Replay(NamedTuple):
+    load: Load
+    calls: DataFrame
+    outcomes: DataFrame
+    started_anew: bool
+
+
+def _has_late_calls(store: Store, applied: Table, new_calls: DataFrame) -> bool:
+    if not store.parts(applied):
+        return False
+    return not new_calls.where(F.col("call_id") < store.read(applied).selectExpr("max(call_id)").scalar()).isEmpty()
+
+
 @contextmanager
 def _replay(
     tables: OperationalTables,
@@ -149,7 +181,7 @@ def _replay(
     roster_name: str,
     *results: Table,
     serve: Callable[[DataFrame, DataFrame], DataFrame] = dispatch.replay_dispatch,
-) -> Iterator[tuple[Load, DataFrame, DataFrame]]:
+) -> Iterator[_Replay]:
     """Open a load that applies the new calls to a job's own roster; yield it with those calls and their outcomes.
 
     A call that was stored after later ones had been served can change every outcome since. The roster and the
@@ -158,9 +190,9 @@ def _replay(
     own_roster = replace(REPLAYED_ROSTER, name=roster_name)
     applied = Table(f"{roster_name}_calls", Mode.APPEND, ("call_id",), "call_id bigint")
     calls, couriers = store.unseen(applied, tables.shipping_calls), roster.initial_roster(tables.couriers)
-    late = calls.where(F.col("call_id") < store.read(applied).selectExpr("max(call_id)").scalar())
+    is_late = _has_late_calls(store, applied, calls)
     with store.load() as load:
-        if store.parts(applied) and not late.isEmpty():
+        if is_late:
             calls = tables.shipping_calls
             if not store.read(applied).join(calls, "call_id", "left_anti").isEmpty():
                 raise ValueError(f"a call came late, but {tables.data_dir} lacks earlier ones that must be run again")
@@ -170,7 +202,7 @@ def _replay(
             load.create(*results)
         outcomes = serve(calls, couriers)
         load.write_all({own_roster: dispatch.roster_after(calls, couriers, outcomes), applied: calls})
-        yield load, calls, outcomes
+        yield _Replay(load, calls, outcomes, is_late)
 
 
 def nearest_couriers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelflow.operators import hub_network, hubs, manifests
+from parcelflow.operators import forwarding, hub_network, hubs, manifests
 from parcelflow.operators.announcements import departure_events, inbound_events
 from parcelflow.operators.tracking import MOVEMENT_COLUMNS, ingest_scans
+from parcelflow.plans.outgoing import announce
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Mode, Store, Table
 
@@ -99,10 +100,12 @@ def manifest_loading(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def manifest_departure_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write an in-transit message for every parcel on board at each departure of a truck."""
-    tables = OperationalTables(spark, data_dir)
+    tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
     calls = tables.manifest_calls
     departures = manifests.departing_parcels(calls, manifests.loaded_parcels(calls, tables.parcels), tables.hub_scans)
-    return Store(spark, output_dir).save(DEPARTURE_MESSAGES, departure_events(departures))
+    with store.load() as load:
+        announce(load, DEPARTURE_MESSAGES, departure_events(departures))
+    return store.read(DEPARTURE_MESSAGES)
 
 
 def truck_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,5 +144,12 @@ def fastest_hub_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hub_network.fastest_routes(hub_leg_times(spark, data_dir))
 
 
+def destination_sorting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every parcel entering a hub whether it stays for local delivery, or to which hub it goes next."""
+    tables = OperationalTables(spark, data_dir)
+    plan = forwarding.forwarding_plan(hub_leg_times(spark, data_dir), tables.warehouses)
+    return forwarding.sort_by_destination(tables.hub_scans, tables.orders, tables.warehouses, plan)
+
+
 def _movements(tables: OperationalTables) -> DataFrame:
     return ingest_scans(tables.tracking_scans, *MOVEMENT_COLUMNS)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.sources.files import Folder
-from parcelflow.sources.store import Store
+from parcelflow.sources.store import Store, in_month
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,12 +17,14 @@ def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "name string, mode string, parts int")
 
 
-def read_table(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, *, table: str, month: date | None = None) -> DataFrame:
     """Read the current rows of one table in a job's output folder, for example to hand them to another tool."""
     store = Store(spark, data_dir)
     if table not in store.tables:
         raise ValueError(f"{data_dir} has no table {table!r}, only {sorted(store.tables)}")
-    return store.read(store.tables[table])
+    if month and not store.tables[table].monthly:
+        raise ValueError(f"the table {table!r} is not divided into months")
+    return store.read(store.tables[table], where=in_month(month))
 
 
 def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:

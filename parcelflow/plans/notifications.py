@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelflow.operators import notifications, reports
 from parcelflow.operators.messages import decode_events, normalize_events
 from parcelflow.operators.shipments import fact_notification
+from parcelflow.plans.outgoing import announce
 from parcelflow.sources.files import materialize
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Mode, Store, Table
@@ -100,5 +101,5 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str, output_dir: str | No
     letters = materialize(notifications.dead_letters(tables.send_attempts).where("state = 'dead'"))
     with store.load() as load:
         outcomes = load.write(REDRIVE_OUTCOMES, notifications.redrive(letters, decode_events(tables.messages)))
-        load.write(RESENT_MESSAGES, store.unseen(RESENT_MESSAGES, outcomes.where("outcome = 'resent'")))
+        announce(load, RESENT_MESSAGES, outcomes.where("outcome = 'resent'"))
     return outcomes

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,13 @@ from parcelflow.operators import orders, pricing
 from parcelflow.operators.announcements import order_events
 from parcelflow.operators.messages import normalize_events
 from parcelflow.operators.reports import new_business_report
-from parcelflow.operators.shipments import timed_shipments, unannounced_orders
+from parcelflow.operators.shipments import SHIPMENT_SCHEMA, as_shipment_rows, fact_shipment, unannounced_orders
+from parcelflow.session import side_by_side
+from parcelflow.sources.files import materialize
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.schemas import OPERATIONAL_SCHEMAS
 from parcelflow.sources.store import Mode, Store, Table
+from parcelflow.sources.waybill_index import INDEXED_TABLES, WaybillIndex
 
 NEW_ORDERS = Table("orders", Mode.APPEND, ("awb",), OPERATIONAL_SCHEMAS["parcel_orders"])
 BOOKINGS = Table(
@@ -37,15 +42,7 @@ ROUTE_DISTANCES = Table(
     ("origin_city", "destination_city"),
     "origin_city string, destination_city string, order_count bigint, distance_km double, base_price double",
 )
-SHIPMENTS_AFTER_INTAKE = Table(
-    "shipments_after_intake",
-    Mode.REPLACE,
-    ("awb",),
-    """awb string, date_key int, origin_province string, origin_city string, destination_province string,
-    destination_city string, service_type string, tarif_total double, distance_km double, package_weight double,
-    volumetric_weight double, predicted_duration_hours double, actual_duration_hours double,
-    eta_prediction_error double""",
-)
+SHIPMENTS_AFTER_INTAKE = Table("shipments_after_intake", Mode.REPLACE, ("awb",), SHIPMENT_SCHEMA)
 
 
 def tariff_quotes(spark: SparkSession, data_dir: str, *, tariff: Tariff = CURRENT_TARIFF) -> DataFrame:
@@ -78,8 +75,7 @@ def intake_to_revenue(
 ) -> DataFrame:
     """Book the requests, load them as shipments and report the revenue that they add.
 
-    The written announcements are decoded like any other message, as if they had followed the whole bus. The stored
-    shipment fact has the columns that orders and messages decide, without those that need couriers and hubs.
+    The written announcements are decoded like any other message, as if they had followed the whole bus.
     """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
     _book(tables, store, tariff)
@@ -88,9 +84,9 @@ def intake_to_revenue(
     seq = last_seq + 1 + F.col("request_id") - bookings.selectExpr("min(request_id)").scalar()
     announced = store.read(ORDER_MESSAGES).join(bookings, "msg_key")
     arrived = announced.select(seq.alias("seq"), F.expr("occurred_at AS received_at"), "topic", "msg_key", "payload")
-    events = normalize_events(tables.messages.unionByName(arrived))
-    shipments = timed_shipments(events, tables.orders.unionByName(store.read(NEW_ORDERS)))
-    return new_business_report(store.save(SHIPMENTS_AFTER_INTAKE, shipments), store.read(BOOKINGS))
+    events = materialize(normalize_events(tables.messages.unionByName(arrived)))
+    fact = fact_shipment(events, tables.orders.unionByName(store.read(NEW_ORDERS)), tables.couriers, tables.parcels)
+    return new_business_report(store.save(SHIPMENTS_AFTER_INTAKE, as_shipment_rows(fact)), store.read(BOOKINGS))
 
 
 def order_event_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,10 +107,32 @@ def promised_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return promised.select("awb", "eta", "basis", "promised_at")
 
 
-def waybill_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up the order and the parcel status of every waybill that a hub scanned."""
+def index_waybills(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Keep copies of the orders and parcels that are laid out for fetching by waybill, and count their rows.
+
+    Look-ups and streams take ``output_dir`` as their ``index_dir``. They stay right while the tables grow, but scan
+    what was added, so run this again from time to time. A table that has not changed is not copied again.
+    """
+    tables = OperationalTables(spark, data_dir)
+    side_by_side(spark, *(WaybillIndex(tables, name, output_dir).refresh for name in INDEXED_TABLES))
+    counts = (tables.read(name).select(F.lit(name).alias("name"), F.count("*").alias("rows")) for name in INDEXED_TABLES)
+    return DataFrame.union(*counts)
+
+
+def waybill_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    waybills: Sequence[str] | DataFrame | None = None,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """Look up the order and the parcel status of the given waybills, by default of all that a hub scanned."""
     tables = OperationalTables(spark, data_dir)
-    return orders.lookup_waybills(tables.hub_scans, tables.orders, tables.parcels)
+    wanted = orders.waybill_list(spark, tables.hub_scans if waybills is None else waybills)
+    if not index_dir:
+        return orders.lookup_waybills(wanted, tables.orders, tables.parcels)
+    wanted = materialize(wanted)
+    return orders.lookup_waybills(wanted, *(WaybillIndex(tables, name, index_dir).fetch(wanted) for name in INDEXED_TABLES))
 
 
 def tariff_repricing(spark: SparkSession, data_dir: str, *, tariff: Tariff = CURRENT_TARIFF) -> DataFrame:

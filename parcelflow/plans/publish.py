@@ -24,7 +24,7 @@ def relay_messages(spark: SparkSession, data_dir: str, output_dir: str, *, bus:
     """Send a job's new outgoing messages to Kafka, and count them by topic.
 
     ``output_dir`` remembers what was sent. A run that dies sends its messages again, so consumers should discard
-    repeated event ids.
+    exact repeats. A message that has replaced a superseded one is sent too, although it may have the same event id.
     """
     source, ledger, sent = Store(spark, data_dir), Store(spark, output_dir), []
     outgoing = [table for name, table in source.tables.items() if name.startswith("outgoing/")]
@@ -32,7 +32,7 @@ def relay_messages(spark: SparkSession, data_dir: str, output_dir: str, *, bus:
         raise ValueError(f"{data_dir} holds no outgoing messages")
     with ledger.load() as load:
         for table in outgoing:
-            relayed = replace(table, name=f"relayed/{table.name}")
+            relayed = replace(table, name=f"relayed/{table.name}", key=(*table.key, "payload"))
             messages = load.write(relayed, ledger.unseen(relayed, source.read(table)))
             bus.publish(messages)
             sent.append(messages.select("topic"))

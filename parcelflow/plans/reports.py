@@ -1,10 +1,13 @@
 """Management reports and shipment audits.
 
-Each reads the star schema stored in ``star_dir``, or without one derives the shipments from the bus.
+Each reads the star schema stored in ``star_dir``, or without one derives the shipments from the bus. Those that
+take a ``month`` can be limited to the shipments ordered in it.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import reports, shipment_audits
@@ -13,9 +16,11 @@ from parcelflow.plans.views import ShipmentViews
 from parcelflow.sources.files import materialize
 
 
-def revenue_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
+def revenue_report(
+    spark: SparkSession, data_dir: str, *, star_dir: str | None = None, month: date | None = None
+) -> DataFrame:
     """Report shipment volume and revenue by month and service."""
-    return reports.revenue_report(ShipmentViews(spark, data_dir, star_dir).announced())
+    return reports.revenue_report(ShipmentViews(spark, data_dir, star_dir, month).announced())
 
 
 def revenue_trend(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
@@ -23,24 +28,32 @@ def revenue_trend(spark: SparkSession, data_dir: str, *, star_dir: str | None =
     return reports.revenue_trend(ShipmentViews(spark, data_dir, star_dir).announced())
 
 
-def revenue_cube(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
+def revenue_cube(
+    spark: SparkSession, data_dir: str, *, star_dir: str | None = None, month: date | None = None
+) -> DataFrame:
     """Precompute volume and revenue for every drill-down by time, service, insurance and packing."""
-    return reports.revenue_cube(ShipmentViews(spark, data_dir, star_dir).announced())
+    return reports.revenue_cube(ShipmentViews(spark, data_dir, star_dir, month).announced())
 
 
-def route_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
+def route_report(
+    spark: SparkSession, data_dir: str, *, star_dir: str | None = None, month: date | None = None
+) -> DataFrame:
     """Report volume and revenue from each origin province to each destination city."""
-    return reports.route_report(ShipmentViews(spark, data_dir, star_dir).announced())
+    return reports.route_report(ShipmentViews(spark, data_dir, star_dir, month).announced())
 
 
-def destination_volume(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
+def destination_volume(
+    spark: SparkSession, data_dir: str, *, star_dir: str | None = None, month: date | None = None
+) -> DataFrame:
     """Count shipments by recipient province, for the volume map."""
-    return reports.destination_volume(ShipmentViews(spark, data_dir, star_dir).announced())
+    return reports.destination_volume(ShipmentViews(spark, data_dir, star_dir, month).announced())
 
 
-def driver_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
+def driver_report(
+    spark: SparkSession, data_dir: str, *, star_dir: str | None = None, month: date | None = None
+) -> DataFrame:
     """Report courier earnings, ratings and head count by month and origin province."""
-    return reports.driver_report(ShipmentViews(spark, data_dir, star_dir).assigned())
+    return reports.driver_report(ShipmentViews(spark, data_dir, star_dir, month).assigned())
 
 
 def courier_payouts(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
@@ -54,31 +67,41 @@ def approx_active_couriers(spark: SparkSession, data_dir: str, *, star_dir: str
     return reports.approx_active_couriers(ShipmentViews(spark, data_dir, star_dir).assigned())
 
 
-def hub_congestion_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
+def hub_congestion_report(
+    spark: SparkSession, data_dir: str, *, star_dir: str | None = None, month: date | None = None
+) -> DataFrame:
     """Count shipments by last known hub and status, to find where parcels pile up."""
-    views = ShipmentViews(spark, data_dir, star_dir)
+    views = ShipmentViews(spark, data_dir, star_dir, month)
     return reports.hub_congestion_report(views.placed(), views.tables.warehouses)
 
 
-def hub_throughput_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
+def hub_throughput_report(
+    spark: SparkSession, data_dir: str, *, star_dir: str | None = None, month: date | None = None
+) -> DataFrame:
     """Report parcel counts and mean weight by region, city and hub, with subtotals."""
-    views = ShipmentViews(spark, data_dir, star_dir)
+    views = ShipmentViews(spark, data_dir, star_dir, month)
     return reports.hub_throughput_report(views.scanned(), views.tables.warehouses)
 
 
-def eta_accuracy_report(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
+def eta_accuracy_report(
+    spark: SparkSession, data_dir: str, *, star_dir: str | None = None, month: date | None = None
+) -> DataFrame:
     """Report how far predicted delivery times were from the actual ones, by month and service."""
-    return reports.eta_accuracy_report(ShipmentViews(spark, data_dir, star_dir).timed())
+    return reports.eta_accuracy_report(ShipmentViews(spark, data_dir, star_dir, month).timed())
 
 
-def on_time_delivery(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
+def on_time_delivery(
+    spark: SparkSession, data_dir: str, *, star_dir: str | None = None, month: date | None = None
+) -> DataFrame:
     """Measure how often deliveries kept the promise made to the customer, by month and service."""
-    return reports.on_time_delivery(ShipmentViews(spark, data_dir, star_dir).timed())
+    return reports.on_time_delivery(ShipmentViews(spark, data_dir, star_dir, month).timed())
 
 
-def approx_duration_percentiles(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:
+def approx_duration_percentiles(
+    spark: SparkSession, data_dir: str, *, star_dir: str | None = None, month: date | None = None
+) -> DataFrame:
     """Estimate median and tail delivery times for each service and pair of provinces."""
-    return reports.approx_duration_percentiles(ShipmentViews(spark, data_dir, star_dir).timed())
+    return reports.approx_duration_percentiles(ShipmentViews(spark, data_dir, star_dir, month).timed())
 
 
 def measure_scorecard(spark: SparkSession, data_dir: str, *, star_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """The stored star schema: its tables, the step that merges messages into them, and reading them back.
 
-A first load, a later merge and each batch of the stream all run the same ``merge_messages``. It writes only
-the rows that its messages touch, and gives the same tables however the messages are divided between loads.
+A first load, a later merge and each batch of the stream all write the same ``star_changes``. Those are only the rows
+that their messages touch, and give the same tables however the messages are divided between loads.
 """
 
 from __future__ import annotations
@@ -66,7 +66,8 @@ FACT_SHIPMENT = Table(
     driver_earnings double, driver_rating double, notification_count bigint,
     eta string, has_insurance boolean, has_packing boolean,
     created_at timestamp_ntz, delivered_at timestamp_ntz, last_heard_at timestamp_ntz,
-    etl_loaded_at timestamp_ntz, first_load int, last_load int""",
+    etl_loaded_at timestamp_ntz, last_load int""",
+    monthly=True,
 )
 FACT_NOTIFICATION = Table(
     "fact_notification",
@@ -74,6 +75,7 @@ FACT_NOTIFICATION = Table(
     ("seq",),
     """seq bigint, awb string, date_key int, notif_type_key bigint, success boolean, notif_at timestamp_ntz,
     etl_loaded_at timestamp_ntz""",
+    monthly=True,
 )
 QUARANTINE = Table(
     "quarantine",
@@ -96,7 +98,7 @@ WAYBILL_PROGRESS = Table(
     Mode.UPSERT,
     ("awb",),
     f"""{shipments.PROGRESS_SCHEMA}, notification_count bigint,
-    inserted struct<shipment_key: bigint, etl_loaded_at: timestamp_ntz, first_load: int>""",
+    inserted struct<shipment_key: bigint, etl_loaded_at: timestamp_ntz>""",
 )
 SERVICE_USAGE = Table(
     "state/service_usage",
@@ -148,6 +150,8 @@ def create_star(store: Store) -> None:
 
 def write_star(store: Store, messages: DataFrame, tables: OperationalTables) -> None:
     """Merge those of ``messages`` that the star has not seen. If there are none, a stored star stays as it is."""
+    if "stream" in store.notes:
+        raise ValueError(f"{store.root} belongs to the stream {store.notes['stream']!r}, which alone knows its state")
     unseen = store.unseen(MESSAGE_LOG, messages)
     if not (store.parts(MESSAGE_LOG) and unseen.isEmpty()):
         with store.load() as load:
@@ -156,46 +160,47 @@ def write_star(store: Store, messages: DataFrame, tables: OperationalTables) ->
 
 def merge_messages(load: Load, messages: DataFrame, tables: OperationalTables) -> None:
     """Apply new raw messages to all facts and dimensions, and quarantine the unusable ones."""
-    store, log = load.store, log_messages(load, messages)
-    events = usable_events(log)
-    states = advance_shipments(load, events, tables)
-    keyed = dimensions.resolve_dimension_keys(states).selectExpr("*", "inserted.*", f"{load.number} AS last_load")
-    for_dimensions = ("origin", "destination", "first_hub", "service_type", "opened_seq", "last_order_seq")
-    touched = load.stage(keyed.selectExpr(*FACT_SHIPMENT.schema.names, *for_dimensions))
+    log = load.write(MESSAGE_LOG, log_entries(messages))
+    progress = load.write(WAYBILL_PROGRESS, _advance_waybills(load, usable_events(log), tables.couriers))
+    touched = stage_facts(load, shipments.touched_shipments(progress, tables.orders, tables.parcels))
+    load.write_all(star_changes(load, log, touched, tables.warehouses))
 
-    notifications = shipments.fact_notification(events).withColumn("etl_loaded_at", _start_of(load))
-    usage = dimensions.service_usage(touched, store.read(SERVICE_USAGE))
-    dates = dimensions.fact_dates(touched, notifications)
-    if not store.parts(DIM_DATE):
-        dates = dates.union(dimensions.calendar_dates(store.spark))
-    load.write_all(
-        {
-            FACT_SHIPMENT: touched,
-            FACT_NOTIFICATION: dimensions.with_notification_type_key(notifications),
-            DIM_DATE: dimensions.dim_date(dates),
-            DIM_LOCATION: dimensions.dim_location(touched),
-            DIM_WAREHOUSE: dimensions.dim_warehouse(touched.select("first_hub"), events, tables.warehouses),
-            DIM_SERVICE: dimensions.dim_service(usage),
-            DIM_NOTIFICATION_TYPE: dimensions.dim_notification_type(notifications),
-            SERVICE_USAGE: usage,
-            QUARANTINE: unusable_messages(log),
-        }
-    )
 
+def log_entries(messages: DataFrame) -> DataFrame:
+    """Raw messages as rows of the message log, which spares all later steps the parsing of their JSON."""
+    return interpret_events(decode_events(messages)).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
 
-def log_messages(load: Load, messages: DataFrame) -> DataFrame:
-    """Decode new messages into the message log, so that their JSON is parsed this one time only."""
-    interpreted = interpret_events(decode_events(messages))
-    return load.write(MESSAGE_LOG, interpreted.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)")))
 
-
-def advance_shipments(load: Load, events: DataFrame, tables: OperationalTables) -> DataFrame:
-    """Merge newly logged events into the stored progress, and return the shipments that they touch.
+def stage_facts(load: Load, states: DataFrame) -> DataFrame:
+    """The fact rows of the shipments that a load touches, with what the dimensions take from them.
 
     If an order is stored only after its announcement was loaded, its shipment appears with the next event.
     """
-    progress = load.write(WAYBILL_PROGRESS, _advance_waybills(load, events, tables.couriers))
-    return shipments.touched_shipments(progress, tables.orders, tables.parcels)
+    keyed = dimensions.resolve_dimension_keys(states).selectExpr("*", "inserted.*")
+    for_dimensions = "origin destination first_hub warehouse_id service_type opened_seq last_order_seq".split()
+    stored = (name for name in FACT_SHIPMENT.schema.names if name != "last_load")
+    return load.stage(keyed.selectExpr(*stored, *for_dimensions))
+
+
+def star_changes(load: Load, log: DataFrame, touched: DataFrame, warehouses: DataFrame) -> dict[Table, DataFrame]:
+    """What new entries of the message ``log``, and the facts that they have ``touched``, write to each table."""
+    store, events = load.store, usable_events(log)
+    notifications = shipments.fact_notification(events).withColumn("etl_loaded_at", _start_of(load))
+    usage = dimensions.service_usage(touched, store.read(SERVICE_USAGE))
+    dates = dimensions.fact_dates(touched, notifications)
+    if not store.parts(DIM_DATE):
+        dates = dates.union(dimensions.calendar_dates(store.spark))
+    return {
+        FACT_SHIPMENT: touched.withColumn("last_load", F.lit(load.number)),
+        FACT_NOTIFICATION: dimensions.with_notification_type_key(notifications),
+        DIM_DATE: dimensions.dim_date(dates),
+        DIM_LOCATION: dimensions.dim_location(touched),
+        DIM_WAREHOUSE: dimensions.dim_warehouse(touched.select("first_hub"), events, warehouses),
+        DIM_SERVICE: dimensions.dim_service(usage),
+        DIM_NOTIFICATION_TYPE: dimensions.dim_notification_type(notifications),
+        SERVICE_USAGE: usage,
+        QUARANTINE: unusable_messages(log),
+    }
 
 
 def _start_of(load: Load) -> Column:
@@ -218,7 +223,7 @@ def _advance_waybills(load: Load, events: DataFrame, couriers: DataFrame) -> Dat
         .join(added, "awb", "left")
         .join(earlier.selectExpr("awb", "notification_count AS counted", "inserted"), "awb", "left")
     )
-    stamp = F.struct(*named(shipment_key="opened_seq", etl_loaded_at=_start_of(load), first_load=F.lit(load.number)))
+    stamp = F.struct(*named(shipment_key="opened_seq", etl_loaded_at=_start_of(load)))
     return progress.withColumns(
         {
             "notification_count": F.expr("coalesce(counted, 0) + coalesce(notification_count, 0)"),

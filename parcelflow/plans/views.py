@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelflow.functions.times import month_start
 from parcelflow.operators import shipments
 from parcelflow.operators.messages import normalize_events, usable_events
 from parcelflow.plans.star_tables import MESSAGE_LOG, open_star, resolved_shipments
 from parcelflow.sources.files import materialize
 from parcelflow.sources.operational import OperationalTables
+from parcelflow.sources.store import Table, in_month
 
 
 class ShipmentViews:
@@ -16,12 +20,20 @@ class ShipmentViews:
 
     With ``star_dir``, the output folder of a star load or stream, every view is the stored fact and no message is
     decoded. Without it, a job that reads the events more than once asks to ``decode_once`` for all its readers.
+
+    With a ``month``, the shipments are those ordered in it, and only that month's files of a stored fact are opened.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, star_dir: str | None = None, *, decode_once: bool = False
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        star_dir: str | None = None,
+        month: date | None = None,
+        *,
+        decode_once: bool = False,
     ) -> None:
-        self.tables = OperationalTables(spark, data_dir)
+        self.tables, self._month = OperationalTables(spark, data_dir), month
         self._star = open_star(spark, star_dir) if star_dir else None
         if self._star:
             self.events = usable_events(self._star.read(MESSAGE_LOG))
@@ -31,7 +43,7 @@ class ShipmentViews:
 
     def announced(self) -> DataFrame:
         """Shipments with what their orders say, which takes only the order topic."""
-        return self.complete() if self._star else shipments.announced_orders(self.events, self.tables.orders)
+        return self.complete() if self._star else shipments.announced_orders(self.events, self._orders)
 
     def assigned(self) -> DataFrame:
         """Shipments with their date, origin and courier, which does not take the large tracking topic."""
@@ -40,7 +52,7 @@ class ShipmentViews:
 
     def timed(self) -> DataFrame:
         """The announced shipments with their delivery times."""
-        return self.complete() if self._star else shipments.timed_shipments(self.events, self.tables.orders)
+        return self.complete() if self._star else shipments.timed_shipments(self.events, self._orders)
 
     def staffed(self) -> DataFrame:
         """The same with status and courier."""
@@ -54,7 +66,7 @@ class ShipmentViews:
         """The announced shipments with their last known hub, which takes neither couriers nor the shipping topic."""
         if self._star:
             return self.complete()
-        return shipments.with_hubs(shipments.scanned_shipments(self.events, self.tables.orders), self.tables.parcels)
+        return shipments.with_hubs(shipments.scanned_shipments(self.events, self._orders), self.tables.parcels)
 
     def placed(self) -> DataFrame:
         """The same with delivery times, status and courier."""
@@ -63,14 +75,22 @@ class ShipmentViews:
     def complete(self) -> DataFrame:
         """The same with the notification count."""
         if self._star:
-            return resolved_shipments(self._star.read)
-        return shipments.fact_shipment(self.events, self.tables.orders, self.tables.couriers, self.tables.parcels)
+            return resolved_shipments(self._stored)
+        return shipments.fact_shipment(self.events, self._orders, self.tables.couriers, self.tables.parcels)
 
     def notifications(self) -> DataFrame:
         """The rows of the notification fact, with channel and event type."""
         return shipments.fact_notification(self.events)
 
+    @property
+    def _orders(self) -> DataFrame:
+        orders = self.tables.orders
+        return orders.where(month_start("created_at") == self._month.replace(day=1)) if self._month else orders
+
+    def _stored(self, table: Table) -> DataFrame:
+        return self._star.read(table, where=in_month(self._month) if table.monthly else None)
+
     def _states(self, events: DataFrame) -> DataFrame:
         if self._star:
             return self.complete()
-        return shipments.shipment_states(shipments.waybill_progress(events, self.tables.couriers), self.tables.orders)
+        return shipments.shipment_states(shipments.waybill_progress(events, self.tables.couriers), self._orders)

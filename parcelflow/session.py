@@ -1,9 +1,12 @@
-"""The Spark session and the settings that the library reads from it."""
+"""The Spark session, the settings that the library reads from it, and running several of its jobs at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.parcelflow.sliceRows"
@@ -59,3 +62,19 @@ def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process, so that they share its disk and memory."""
     master = spark.conf.get("spark.master")
     return master == "local" or master.startswith("local[")
+
+
+@contextmanager
+def in_background(spark: SparkSession, *calls: Callable[[], object]) -> Iterator[list[Future]]:
+    """Make each call on a thread of its own while a block runs, and wait for all of them at its end."""
+    with ThreadPoolExecutor(len(calls)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        yield futures
+    for future in futures:
+        future.result()
+
+
+def side_by_side(spark: SparkSession, *calls: Callable[[], object]) -> list:
+    """The results of calls made at the same time, so that small jobs do not leave the cluster idle."""
+    with in_background(spark, *calls) as futures:
+        return [future.result() for future in futures]

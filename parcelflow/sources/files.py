@@ -28,6 +28,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._entry()))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def qualified(self) -> str:
+        """The path with its file system and from that one's root."""
+        return self._fs.makeQualified(self._entry()).toString()
+
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._fs.mkdirs(self._entry())
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))
@@ -95,13 +103,24 @@ def scratch_folder(spark: SparkSession) -> str:
     return checkpoint_folder(spark).create_until_exit()
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def relist(*tables: DataFrame) -> None:
+    """Let every plan that reads these tables, also that of a running stream, see the files that they have now."""
+    for rows in tables:
+        name, catalog = f"parcelflow_{uuid.uuid4().hex}", rows.sparkSession.catalog
+        rows.createTempView(name)
+        try:
+            catalog.refreshTable(name)
+        finally:
+            catalog.dropTempView(name)
+
+
+def materialize(rows: DataFrame, folder: str | None = None, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a new table in ``folder``, by default a scratch folder, and return that table.
 
     This cuts the lineage as a checkpoint does. Being Parquet, the table also lets each of its readers skip
-    columns, and tells the planner its true size.
+    columns, and tells the planner its true size. It is read in the session of ``rows``, or else in ``reader``.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +32,13 @@ class ServiceDatabases:
     hubs: str | None = None
 
 
+class FileVersion(NamedTuple):
+    """What tells a file from another one of the same name."""
+
+    size: int
+    modified_micros: int
+
+
 def with_common_names(rows: DataFrame, table: str) -> DataFrame:
     """Rename an operational table's waybill to ``awb`` and its courier id to ``courier_id``."""
     return rows.withColumnsRenamed(COMMON_NAMES[table]) if table in COMMON_NAMES else rows
@@ -61,20 +72,34 @@ class OperationalTables:
     tracking_scans = _table("tracking_scans")
     send_attempts = _table("send_attempts")
 
+    def database_url(self, table: str) -> str | None:
+        """The database that holds a table, or None if it is read from files."""
+        return getattr(self.databases, _DATABASE_TABLES[table][0]) if table in _DATABASE_TABLES else None
+
     def read(self, table: str) -> DataFrame:
         """One table with its declared schema. A column that a database lacks, such as the hubs' lanes, is null."""
-        service, split_by = _DATABASE_TABLES.get(table, (None, None))
-        if url := service and getattr(self.databases, service):
-            rows = Database(self.spark, url).read(table, split_by).to(StructType.fromDDL(OPERATIONAL_SCHEMAS[table]))
+        if url := self.database_url(table):
+            stored = Database(self.spark, url).read(table, split_by=_DATABASE_TABLES[table][1])
+            rows = stored.to(StructType.fromDDL(OPERATIONAL_SCHEMAS[table]))
         else:
             rows = self.spark.read.schema(OPERATIONAL_SCHEMAS[table]).parquet(f"{self.data_dir}/{table}.parquet")
         return with_common_names(rows, table)
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """One table as a stream of its files, oldest first."""
+    def files(self, table: str) -> dict[str, FileVersion]:
+        """The files that a table has now, by their URLs. None of them is opened."""
+        listing = self.spark.read.load(f"{self.data_dir}/{table}.parquet", "binaryFile", recursiveFileLookup=True)
+        entries = listing.selectExpr("_metadata.file_path", "length", "unix_micros(modificationTime)").collect()
+        return {url: FileVersion(*version) for url, *version in entries}
+
+    def read_files(self, table: str, files: Iterable[str]) -> DataFrame:
+        """The rows in some of a table's ``files``, each with its ``file``."""
+        paths = (re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(url)) for url in sorted(files))
+        rows = self.spark.read.schema(OPERATIONAL_SCHEMAS[table]).option("basePath", self.data_dir).parquet(*paths)
+        return with_common_names(rows.selectExpr("*", "_metadata.file_path AS file"), table)
+
+    def stream(self, table: str, **options: object) -> DataFrame:
+        """One table as a stream of its files, oldest first, with these options of Spark's file source."""
         # By default Spark would skip a new file whose time lies a week before that of the newest one.
-        reader = self.spark.readStream.schema(OPERATIONAL_SCHEMAS[table]).option("maxFileAge", "100000d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(OPERATIONAL_SCHEMAS[table]).options(maxFileAge="100000d", **options)
         # The braces make the path a pattern, which unlike a plain path may also name a single file.
         return with_common_names(reader.parquet(f"{self.data_dir}/{{{table}.parquet}}"), table)

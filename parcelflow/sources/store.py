@@ -11,19 +11,18 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from enum import StrEnum
-from functools import cached_property
+from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from parcelflow.session import side_by_side
 from parcelflow.sources.files import Folder, checkpoint_folder, materialize, scratch_folder
 
 # So many parts that stand for equally many loads are merged into one. The number of a table's parts, and how often
@@ -32,6 +31,7 @@ PARTS_PER_MERGE = 16
 
 REMOVED = "_removed"
 _MERGED = "-m"
+_MONTH = "int(date_key DIV 100)"
 
 
 class DamagedStoreError(ValueError):
@@ -48,13 +48,17 @@ class Mode(StrEnum):
 
 @dataclass(frozen=True)
 class Table:
-    """The declaration of a stored table. ``columns`` is Spark DDL and ``key`` identifies a row."""
+    """The declaration of a stored table. ``columns`` is Spark DDL and ``key`` identifies a row.
+
+    A ``monthly`` table is partitioned by the ``month`` (yyyyMM) of its ``date_key``, which a key must never change.
+    """
 
     name: str
     mode: Mode
     key: tuple[str, ...]
     columns: str
     format: str = "parquet"
+    monthly: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -106,18 +110,19 @@ class Store:
         self, table: Table, parts: Sequence[str], only: DataFrame | None = None, where: Column | None = None
     ) -> DataFrame:
         """As ``read``, over just these parts."""
-        names, rows = table.schema.names, self.changes(table, parts)
+        rows = self.changes(table, parts)
         if where is not None:
             rows = rows.where(where)
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         if table.mode is Mode.UPSERT:
-            rows = (_newest(table, rows) if len(parts) > 1 else rows).where(f"{REMOVED} IS NULL")
-        return rows.selectExpr(*names)
+            rows = (_newest(table, rows, parts[0]) if len(parts) > 1 else rows).where(f"{REMOVED} IS NULL")
+        return rows.selectExpr(*table.schema.names)
 
     def changes(self, table: Table, parts: Sequence[str]) -> DataFrame:
         """All rows of these parts, removals included, each with the name of its ``load``, which sorts by age."""
-        columns, folder = f"{table.columns}, {REMOVED} boolean, load string", f"{self.root}/{table.name}"
+        columns = f"{table.columns}, {REMOVED} boolean, load string{', month int' if table.monthly else ''}"
+        folder = f"{self.root}/{table.name}"
         if not parts:
             return self.spark.sql(f"SELECT inline(cast(NULL AS array<struct<{columns}>>)) LIMIT 0")
         return self.spark.read.load([f"{folder}/{part}" for part in parts], table.format, columns, basePath=folder)
@@ -144,10 +149,10 @@ class Store:
         return self.read(table)
 
     @contextmanager
-    def load(self, kind: type[Load] | None = None, **notes: object) -> Iterator[Load]:
+    def load(self, **notes: object) -> Iterator[Load]:
         """Open a load. All its writes and ``notes`` become visible when the block ends without an error."""
         with checkpoint_folder(self.spark).create_for_block() as scratch:
-            load = (kind or Load)(self, self._state["number"] + 1, scratch, notes)
+            load = Load(self, self._state["number"] + 1, scratch, notes)
             yield load
         state = {
             "number": load.number,
@@ -167,17 +172,39 @@ class Store:
         parts = self.parts(table)
         rows = self.changes(table, parts[spared:])
         if table.mode is Mode.UPSERT:
-            rows = _newest(table, rows)
+            rows = _newest(table, rows, parts[spared])
         with self.load() as load:
             merged = load.part + _MERGED * (1 + parts[spared].count(_MERGED))
-            rows.select(*table.schema.names, REMOVED).write.save(f"{self.root}/{table.name}/{merged}", table.format)
+            _save(table, rows.select(*table.schema.names, REMOVED), f"{self.root}/{table.name}/{merged}")
             load.parts[table] = [*parts[:spared], merged]
 
 
-def _newest(table: Table, changes: DataFrame) -> DataFrame:
-    values = ", ".join(name for name in [*table.schema.names, REMOVED] if name not in table.key)
-    newest = changes.groupBy(*table.key).agg(F.expr(f"max_by(struct({values}), load) AS newest"))
-    return newest.selectExpr(*table.key, "newest.*")
+def in_month(day: date | None) -> Column | None:
+    """A condition that prunes a monthly table to the month of a day, if there is one."""
+    return day and F.col("month") == 100 * day.year + day.month
+
+
+def in_months_of(rows: DataFrame) -> Column:
+    """A condition that prunes a monthly table to the months in which ``rows`` has a ``date_key``."""
+    return F.array_contains(rows.selectExpr(f"collect_set({_MONTH})").scalar(), F.col("month"))
+
+
+def _newest(table: Table, changes: DataFrame, oldest_part: str) -> DataFrame:
+    """The last change of each key. The oldest part of a monthly table, which is its bulk, is only filtered."""
+    values = [name for name in [*table.schema.names, REMOVED] if name not in table.key]
+    is_bulk = F.col("load") == oldest_part.removeprefix("load=")
+    newer = changes.where(~is_bulk) if table.monthly else changes
+    newest = newer.groupBy(*table.key).agg(F.expr(f"max_by(struct({', '.join(values)}), load) AS newest"))
+    newest = newest.selectExpr(*table.key, "newest.*")
+    if not table.monthly:
+        return newest
+    return changes.where(is_bulk).join(newer, list(table.key), "left_anti").selectExpr(*table.key, *values).union(newest)
+
+
+def _save(table: Table, rows: DataFrame, path: str) -> None:
+    if table.monthly:
+        rows = rows.selectExpr("*", f"{_MONTH} AS month").hint("rebalance", "month")
+    rows.write.save(path, table.format, partitionBy="month" if table.monthly else None)
 
 
 class Load:
@@ -194,7 +221,7 @@ class Load:
 
     def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows that a table had before this load for the keys in ``keys``, staged for cheap further use."""
-        rows = self.store.read(table, only=keys.select(*table.key).distinct())
+        rows = self.store.read(table, keys.select(*table.key).distinct(), in_months_of(keys) if table.monthly else None)
         return self.stage(rows) if self.store.parts(table) else rows
 
     def clear(self, *tables: Table) -> None:
@@ -216,23 +243,18 @@ class Load:
 
     def write_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Write several tables side by side, so that the small ones do not leave the cluster idle."""
-        with ThreadPoolExecutor(len(contents)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.store.spark)(self._write), table, rows)
-                for table, rows in contents.items()
-            ]
-        for write in writes:
-            write.result()
+        side_by_side(self.store.spark, *(partial(self._write, table, rows) for table, rows in contents.items()))
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Materialize rows that several writes need, for as long as the load lasts."""
-        return materialize(rows, self._scratch)
+        # A stateful stream's own session runs without adaptive execution.
+        return materialize(rows, self._scratch, self.store.spark)
 
     def _write(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
         rows = rows.selectExpr(*table.schema.names).to(table.schema)
         if removed is not None:
             known = [name for name in table.schema.names if name in removed.columns]
             rows = rows.unionByName(removed.selectExpr(*known, f"true AS {REMOVED}"), allowMissingColumns=True)
-        rows.write.save(f"{self.store.root}/{table.name}/{self.part}", table.format)
+        _save(table, rows, f"{self.store.root}/{table.name}/{self.part}")
         earlier = [] if table.mode is Mode.REPLACE else self.parts.get(table, self.store.parts(table))
         self.parts[table] = [*earlier, self.part]

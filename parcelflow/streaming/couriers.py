@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from parcelflow.operators import positions
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
-from parcelflow.streaming.feeds import Feed, Files, run_stream
+from parcelflow.streaming.consumer import Feed, run_stream
+from parcelflow.streaming.feeds import Files
 from parcelflow.streaming.state import drop_copies, near_times
 
 POSITIONS = Table(

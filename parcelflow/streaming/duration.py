@@ -1,45 +1,111 @@
-"""The stream that keeps the delivery-time model trained and scores orders as they arrive."""
+"""The stream that keeps the delivery-time model trained and scores orders as they arrive.
+
+Each score depends on all earlier deliveries, so a message that is stored late changes what came after it. The training
+state is therefore versioned by arrival number: every batch stores what has been learned up to its last message, and how
+its shipments then stood. A late message rewinds to the last version before it, and the events since are applied again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from parcelflow.functions.times import date_key
 from parcelflow.operators import retraining
+from parcelflow.operators.duration import DurationModel
 from parcelflow.operators.messages import normalize_events
-from parcelflow.plans.duration import MODEL, model_rows, read_model
+from parcelflow.operators.retraining import BEFORE_ALL_EVENTS, Learned
+from parcelflow.plans.duration import MODEL, model_rows
 from parcelflow.sources.operational import OperationalTables
-from parcelflow.sources.store import Load, Mode, Store, Table
-from parcelflow.streaming.feeds import Feed, Replay, run_stream
+from parcelflow.sources.store import Load, Mode, Store, Table, in_months_of
+from parcelflow.sources.waybill_index import WaybillIndex
+from parcelflow.streaming.consumer import Feed, run_stream
+from parcelflow.streaming.feeds import Replay
+from parcelflow.streaming.waybills import open_index
 
 ARRIVAL_PREDICTIONS = Table(
     "arrival_predictions",
-    Mode.APPEND,
+    Mode.UPSERT,
     ("seq",),
     "seq bigint, awb string, method string, training_rows bigint, score_hours double, predicted_duration_hours double",
 )
-STANDINGS = Table("state/standings", Mode.UPSERT, ("awb",), "awb string, order_status string, hours double")
+TRAINING_EVENTS = Table(
+    "state/training_events",
+    Mode.APPEND,
+    ("seq",),
+    "seq bigint, topic string, awb string, status string, courier_id string, local_time timestamp_ntz",
+)
+STANDINGS = Table(
+    "state/standings",
+    Mode.UPSERT,
+    ("awb", "seq"),
+    "awb string, seq bigint, order_status string, actual_duration_hours double, date_key int",
+    monthly=True,
+)
+VERSIONS = Table(
+    "state/model_versions",
+    Mode.UPSERT,
+    ("seq",),
+    "seq bigint, sums array<double>, coefficients array<double>, training_rows bigint",
+)
 
 
 def stream_model_retraining(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = Replay(),
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Refit the delivery-time model after every delivery event, and score each order event with the newest model.
 
     The model knows the shipments that stood as delivered at that moment; until there are three, the rule of thumb
-    applies. The size of the batches does not change any score. A message that is stored only after later ones were
-    read takes effect when it is read.
+    applies. Neither the size of the batches nor the order of the files changes the last model or, in the end, any score.
     """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
-
-    def score_and_retrain(load: Load, messages: DataFrame) -> None:
-        events = load.stage(normalize_events(messages).drop("event_id", "event_type", "hub", "event_time"))
-        earlier = load.look_up(STANDINGS, events)
-        steps = retraining.training_steps(events, tables.orders, tables.couriers, earlier, load.stage)
-        before = retraining.Learned(store.notes.get("training_sums", ()), read_model(store))
-        scores, after = retraining.score_order_events(steps, before, load.stage)
-        load.notes["training_sums"] = after.sums
-        model = {MODEL: model_rows(spark, after.model)} if after.model else {}
-        load.write_all({ARRIVAL_PREDICTIONS: scores, STANDINGS: retraining.standings(steps)} | model)
-
-    run_stream("model_retraining", feed, tables, "bus_messages", store, score_and_retrain)
+    orders = open_index(tables, "parcel_orders", store, index_dir)
+    run_stream("model_retraining", feed, tables, "bus_messages", store, partial(_score_and_retrain, tables, orders))
     return store.read(ARRIVAL_PREDICTIONS)
+
+
+def _score_and_retrain(tables: OperationalTables, index: WaybillIndex, load: Load, messages: DataFrame) -> None:
+    store, seq = load.store, F.col("seq")
+    events = load.write(TRAINING_EVENTS, normalize_events(messages))
+    first, last = events.agg(F.min(seq), F.max(seq)).first()
+    if first is None:
+        return
+    newest, base = store.read(VERSIONS).agg(F.max(seq), F.max_by(F.struct("*"), F.when(seq < first, seq))).first()
+    since = base.seq if base else BEFORE_ALL_EVENTS
+    is_late = newest is not None and newest > since
+
+    def undone(table: Table) -> DataFrame:
+        return store.read_parts(table, store.parts(table) if is_late else [], where=seq > since)
+
+    events = events.union(undone(TRAINING_EVENTS))
+    orders = load.stage(index.fetch(events.select("awb").distinct()).withColumn("date_key", date_key("created_at")))
+    earlier = retraining.standings(store.read(STANDINGS, orders.select("awb"), in_months_of(orders) & (seq <= since)))
+    steps = retraining.training_steps(events, orders, tables.couriers, load.stage(earlier), load.stage)
+    scores, learned = retraining.score_order_events(steps, _learned(base), load.stage)
+    standings = retraining.standings(steps).join(orders.select("awb", "date_key"), "awb")
+    version = _version(store.spark, max(last, newest) if is_late else last, learned)
+
+    load.clear(MODEL)
+    load.write_all({ARRIVAL_PREDICTIONS: scores} | ({MODEL: model_rows(store.spark, learned.model)} if learned.model else {}))
+    for table, rows in {STANDINGS: standings, VERSIONS: version}.items():
+        load.write(table, rows, removed=undone(table).join(rows, list(table.key), "left_anti"))
+
+
+def _learned(version: Row | None) -> Learned:
+    if version is None:
+        return Learned()
+    return Learned(version.sums, version.coefficients and DurationModel(tuple(version.coefficients), version.training_rows))
+
+
+def _version(spark: SparkSession, seq: int, learned: Learned) -> DataFrame:
+    model = learned.model
+    values = seq, list(learned.sums), model and list(model.coefficients), model and model.training_rows
+    columns = (F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(values, VERSIONS.schema))
+    return spark.range(1, numPartitions=1).select(*columns)

@@ -1,103 +1,166 @@
-"""The ways in which a stream gets its input, and the loop that stores each of its batches exactly once.
+"""The ways in which a stream gets its input. Each bounds a batch at the source, before any row of it is read.
 
-Spark's checkpoint remembers which files or offsets were fetched, so a row is taken however late it is stored. A fetch
-that is too large for one batch is numbered in arrival order and cut by that number. Each batch is a load of its own,
-which records how far into the fetch it came.
+A feed remembers which files, ranges or offsets it has admitted, and keeps no high-water mark. So a row is taken
+exactly once, however late it is stored.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from functools import partial
+from itertools import chain, count, islice, pairwise
+from time import sleep
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.operators.skew import in_order
-from parcelflow.sources.files import Folder, checkpoint_folder, materialize, materialize_apart
+from parcelflow.operators.skew import in_order, join_skewed
+from parcelflow.sources.files import Folder, checkpoint_folder, materialize, materialize_apart, relist
 from parcelflow.sources.kafka import KafkaBus, in_arrival_order
 from parcelflow.sources.operational import OperationalTables
-from parcelflow.sources.store import Load, Store
-from parcelflow.streaming.state import StreamLoad
+from parcelflow.streaming.consumer import Consumer
 
 ROWS_PER_BATCH = 5_000_000
+BYTES_PER_BATCH = 16 << 30
 _ARRIVALS_PER_FETCH = 2**32
+_BATCHES_PER_START = 256
+_STRETCH_SCHEMA = "file string, low bigint, high bigint"
 
 
-class Fetch(NamedTuple):
-    """What Spark read in one trigger, how many of those rows are stored already, and a folder for sorting them."""
-
-    rows: DataFrame
-    number: int
-    done: int
-    scratch: str
-
+@dataclass(frozen=True, kw_only=True)
+class Files:
+    """Reads each file of the table once, oldest first. Files may be added, but not changed or renamed.
 
-class Batch(NamedTuple):
-    """The rows of one load, and how many of their fetch are ``done`` with them; None if that is all."""
+    A batch takes ``files_per_batch`` whole files or, by default, as many as fit into ``bytes_per_batch``.
+    """
 
-    rows: DataFrame
-    done: int | None
+    interval: str | None = None
+    bytes_per_batch: int = BYTES_PER_BATCH
+    files_per_batch: int | None = None
+    origin = "files"
+    rows_per_batch = None
 
+    def supply(self, consumer: Consumer, tables: OperationalTables, table: str) -> None:
+        """Let Spark's file source do the admitting."""
+        files = self.files_per_batch
+        limit = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": self.bytes_per_batch}
+        consumer.run(tables.stream(table, **limit), self.interval)
 
-class Feed(Protocol):
-    """Supplies a table as a stream. Feeds with the same ``origin`` can carry on from each other.
 
-    A feed stops when it has caught up with its input, unless it polls at an ``interval``.
-    """
+class _Stretch(NamedTuple):
+    """The rows of a file whose arrival numbers lie from ``low`` to ``high``."""
 
-    origin: str
-    interval: str | None
-    rows_per_batch: int | None
+    file: str
+    low: int
+    high: int
+    ends_file: bool
 
-    def open(self, tables: OperationalTables, table: str) -> DataFrame:
-        """The streaming source."""
 
-    def batches(self, fetch: Fetch) -> Iterator[Batch]:
-        """The rest of a fetch, in batches that have the table's columns."""
+@dataclass(frozen=True, kw_only=True)
+class Replay:
+    """Reads a backlog in arrival order, however it is laid out in files: at least ``min_batches`` of bounded size.
 
+    The cuts come from the arrival numbers alone. What streams is a log of admissions, which name a range of each
+    file, and the rows are joined to it from where they lie. So no payload is shuffled or copied, and Parquet's
+    statistics skip all that is outside the batch. Copies of a row share a batch, which only they can overfill.
 
-@dataclass(frozen=True, kw_only=True)
-class Files:
-    """Reads each of the table's files once, oldest first. Files may be added, but not changed or renamed."""
+    With an ``interval`` the query is started anew for each new backlog. A stream with much state should follow its
+    input with ``Files`` instead.
+    """
 
     interval: str | None = None
-    files_per_fetch: int | None = None
-    rows_per_batch: int | None = None
-    min_batches: int = 1
-    origin = "files"
+    rows_per_batch: int = ROWS_PER_BATCH
+    min_batches: int = 3
+    origin = "a replay"
 
     def __post_init__(self) -> None:
-        if self.min_batches < 1 or (self.rows_per_batch is not None and self.rows_per_batch < 1):
+        if min(self.min_batches, self.rows_per_batch) < 1:
             raise ValueError("rows_per_batch and min_batches must be positive")
 
-    def open(self, tables: OperationalTables, table: str) -> DataFrame:
-        """The table's files."""
-        return tables.stream(table, self.files_per_fetch)
-
-    def batches(self, fetch: Fetch) -> Iterator[Batch]:
-        """At least ``min_batches`` of at most ``rows_per_batch``, in the order of the table's first column."""
-        if self.rows_per_batch or self.min_batches > 1 or fetch.done:
-            total = fetch.rows.count()
-            size = min(self.rows_per_batch or total, math.ceil(total / self.min_batches))
-            if size < total or fetch.done:
-                return _cut(in_order(fetch.rows, [], fetch.rows.columns[:1]).numbered("place").rows, total, size, fetch)
-        return iter([Batch(fetch.rows, None)])
-
-
-@dataclass(frozen=True, kw_only=True)
-class Replay(Files):
-    """Replays an archived log in arrival order, whatever order its files are in, and always in several batches."""
+    def supply(self, consumer: Consumer, tables: OperationalTables, table: str) -> None:
+        """Work off the files that are not wholly admitted yet."""
+        self._work_off(consumer, tables, table)
+        while self.interval:
+            sleep(tables.spark.sql(f"SELECT INTERVAL '{self.interval}'").first()[0].total_seconds())
+            self._work_off(consumer, tables, table)
+
+    def _work_off(self, consumer: Consumer, tables: OperationalTables, table: str) -> None:
+        log = Folder(tables.spark, f"{consumer.folder}/admitted")
+        earlier = [[_Stretch(**entry) for entry in json.loads(log.read_text(name))] for name in log.names()]
+        interrupted = [] if consumer.has_finished(len(earlier) - 1) else earlier[-1:]
+        batches = zip(count(len(earlier) - len(interrupted)), chain(interrupted, self._cut(tables, table, log, earlier)))
+        # Each batch opens the footers of all files that its query knows, so a query is given a bounded share of them.
+        while share := dict(islice(batches, _BATCHES_PER_START)):
+            _admit(consumer, tables, table, log, share)
+
+    def _cut(
+        self, tables: OperationalTables, table: str, log: Folder, earlier: list[list[_Stretch]]
+    ) -> Iterator[list[_Stretch]]:
+        """The stretches of each batch to come. The driver holds one row per file and one number per batch."""
+        ended = {stretch.file for stretch in chain(*earlier) if stretch.ends_file}
+        if not (files := tables.files(table).keys() - ended):
+            return
+        rows = tables.read_files(table, files)
+        pending = rows.select(F.col(rows.columns[0]).alias("arrival"), "file")
+        if earlier:
+            admitted = tables.spark.read.schema(_STRETCH_SCHEMA).json(log.path)
+            reached = admitted.groupBy("file").agg(F.max("high").alias("reached"))
+            pending = join_skewed(pending, reached, "file", "left").where("reached IS NULL OR arrival > reached")
+        extents = pending.groupBy("file").agg(F.min("arrival"), F.max("arrival"), F.count("*")).collect()
+        if not extents:
+            return
+        _, firsts, lasts, counts = zip(*extents)
+        size, cuts = min(self.rows_per_batch, math.ceil(sum(counts) / self.min_batches)), {min(firsts) - 1, max(lasts)}
+        if size < sum(counts):
+            numbered = in_order(pending.select("arrival"), [], ["arrival"]).numbered("place").rows
+            cuts |= {row.arrival for row in numbered.where(F.col("place") % size == 0).collect()}
+        for before, high in pairwise(sorted(cuts)):
+            yield [
+                _Stretch(file, max(first, before + 1), min(last, high), last <= high)
+                for file, first, last, _ in extents
+                if first <= high and last > before
+            ]
+
+
+def _admit(
+    consumer: Consumer, tables: OperationalTables, table: str, log: Folder, batches: dict[int, list[_Stretch]]
+) -> None:
+    """Run one query, and give it the numbered batches one after another.
 
-    rows_per_batch: int | None = ROWS_PER_BATCH
-    min_batches: int = 3
+    A join condition does not reach a scan, but a scalar subquery does. So the admission whose turn it is also lies in
+    a folder of its own, from which each micro-batch takes its bounds.
+    """
+    spark, logged = tables.spark, set(log.names())
+    rows = tables.read_files(table, {stretch.file for stretch in chain(*batches.values())})
+    arrival = F.col(rows.columns[0])
+    log.create()
+    with checkpoint_folder(spark).create_for_block() as scratch:
+        current = spark.read.schema(_STRETCH_SCHEMA).json(scratch, recursiveFileLookup=True)
+        low, high = (current.coalesce(1).select(bound).scalar() for bound in (F.min("low"), F.max("high")))
+        # An admission has one row for each file that its batch overlaps.
+        admissions = F.broadcast(spark.readStream.schema(_STRETCH_SCHEMA).json(log.path))
+        admitted = rows.where(arrival.between(low, high)).join(admissions, "file")
+        admitted = admitted.where(arrival.between(F.col("low"), F.col("high"))).drop("file", "low", "high")
+        with consumer.stepwise(admitted) as step:
+            for number, stretches in batches.items():
+                name, text = f"{number:010d}.json", json.dumps([stretch._asdict() for stretch in stretches])
+                with Folder(spark, scratch).create_for_block() as turn:
+                    Folder(spark, turn).create_text(name, text)
+                    relist(current)
+                    step(None if name in logged else partial(log.create_text, name, text))
 
 
 @dataclass(frozen=True)
 class Kafka:
-    """Reads the bus from Kafka. A message's arrival number is made of its fetch's number and its place in that."""
+    """Reads the bus from Kafka, which has no order across topics and partitions.
+
+    A first query settles one. It numbers each message by its fetch and its place in that, and lands the batch as
+    Parquet in the stream's folder. The job's own query follows those files.
+    """
 
     bus: KafkaBus
     interval: str | None = None
@@ -108,64 +171,37 @@ class Kafka:
         if not 0 < self.rows_per_batch <= _ARRIVALS_PER_FETCH // 2:
             raise ValueError(f"rows_per_batch must be from 1 to {_ARRIVALS_PER_FETCH // 2}")
 
-    def open(self, tables: OperationalTables, table: str) -> DataFrame:
-        """The three topics."""
+    def supply(self, consumer: Consumer, tables: OperationalTables, table: str) -> None:
+        """Land the three topics, and wait for the job after each batch."""
         if table != "bus_messages":
             raise ValueError(f"{table} is not carried by the bus")
-        return self.bus.read_events(tables.spark, maxOffsetsPerTrigger=str(self.rows_per_batch))
-
-    def batches(self, fetch: Fetch) -> Iterator[Batch]:
-        """Normally one. Spark takes at least a record from every partition, which can exceed its limit."""
-        messages = materialize(fetch.rows, fetch.scratch)
-        seq = (F.col("place").cast("long") + fetch.number * _ARRIVALS_PER_FETCH).alias("seq")
-        numbered = in_arrival_order(messages).select(seq, "*").drop("partition", "offset")
-        return _cut(numbered, messages.count(), self.rows_per_batch, fetch)
-
-
-def _cut(numbered: DataFrame, total: int, size: int, fetch: Fetch) -> Iterator[Batch]:
-    rest = numbered.where(F.col("place") > fetch.done)
-    rest = rest.withColumn("batch", F.expr(f"(place - {fetch.done + 1}) DIV {size}")).drop("place")
-    for number, rows in materialize_apart(rest, "batch", fetch.scratch):
-        done = fetch.done + (number + 1) * size
-        yield Batch(rows, done if done < total else None)
-
-
-def run_stream(
-    name: str,
-    feed: Feed,
-    tables: OperationalTables,
-    table: str,
-    store: Store,
-    write_batch: Callable[[Load, DataFrame], object],
-    aggregate: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Hand each batch of ``table``, or the rows that it changes in a running ``aggregate``, to ``write_batch``.
-
-    What Spark fetches again after a crash is not stored twice, even if the size of the batches has changed.
-    """
-    stream = f"{name} from {feed.origin}"
-    if store.notes.get("stream", stream) != stream:
-        raise ValueError(f"{store.root} belongs to the stream {store.notes['stream']!r}, not to {stream!r}")
-    checkpoint = Folder(store.spark, f"{store.root}/_checkpoint")
-    if "stream" in store.notes and not checkpoint.names():
-        raise ValueError(f"{checkpoint.path} is missing, so the stream cannot tell where it stopped")
-
-    def store_once(rows: DataFrame, number: int) -> None:
-        done = store.notes["done"] if store.notes.get("fetch") == number else 0
-        if done is None:
-            # Stateful operators save their state only when their output is consumed.
-            rows.write.format("noop").mode("append").save()
-            return
-        with checkpoint_folder(store.spark).create_for_block() as scratch:
-            for batch in feed.batches(Fetch(rows, number, done, scratch)):
-                with store.load(StreamLoad, stream=stream, fetch=number, done=batch.done) as load:
-                    write_batch(load, batch.rows)
-
-    source = feed.open(tables, table)
-    writer = aggregate(source).writeStream.outputMode("update") if aggregate else source.writeStream
-    trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    query = writer.foreachBatch(store_once).option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        spark = tables.spark
+        landed = Folder(spark, f"{consumer.folder}/{table}.parquet")
+        landed.create()
+        rows = OperationalTables(spark, consumer.folder).stream(table, recursiveFileLookup=True)
+        with consumer.stepwise(rows, poll="500 milliseconds") as step:
+
+            def land(records: DataFrame, fetch: int) -> None:
+                with checkpoint_folder(spark).create_for_block() as scratch:
+                    for name, batch in self._cut(materialize(records, scratch), fetch, landed, scratch):
+                        draft = landed.draft_name()
+                        batch.write.parquet(f"{landed.path}/{draft}")
+                        step(partial(landed.publish, draft, name))
+
+            step(None)
+            fetcher = Consumer(spark, f"{consumer.folder}/kafka", lambda records: records.writeStream.foreachBatch(land))
+            fetcher.run(self.bus.read_events(spark, maxOffsetsPerTrigger=str(self.rows_per_batch)), self.interval)
+
+    def _cut(self, records: DataFrame, fetch: int, landed: Folder, scratch: str) -> Iterator[tuple[str, DataFrame]]:
+        """The batches of a fetch that have not landed, each named after the last place that it may hold.
+
+        There is normally one. Spark takes at least a record from every partition, which can exceed its limit.
+        """
+        prefix, size = f"{fetch:010d}-", self.rows_per_batch
+        done = max((int(name.removeprefix(prefix)) for name in landed.names() if name.startswith(prefix)), default=0)
+        rest = in_arrival_order(records).where(F.col("place") > done)
+        numbered = rest.selectExpr(
+            f"bigint(place) + {fetch * _ARRIVALS_PER_FETCH} AS seq", "*", f"(place - {done + 1}) DIV {size} AS batch"
+        )
+        for number, batch in materialize_apart(numbered.drop("partition", "offset", "place"), "batch", scratch):
+            yield f"{prefix}{done + (number + 1) * size:010d}", batch

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.schemas import TOPICS
 from parcelflow.sources.store import Load, Mode, Store, Table
-from parcelflow.streaming.feeds import ROWS_PER_BATCH, Feed, Files, run_stream
+from parcelflow.streaming.consumer import Feed, run_stream
+from parcelflow.streaming.feeds import Replay
 
 RAW_MESSAGES = Table(
     "raw_messages",
@@ -24,7 +25,7 @@ def stream_bounded_intake(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    feed: Feed = Files(rows_per_batch=ROWS_PER_BATCH),
+    feed: Feed = Replay(min_batches=1),
 ) -> DataFrame:
     """Work off any backlog of the three topics in batches of bounded size, landing each message once and unchanged.
 

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import named
+from parcelflow.functions.text import blank_as_null
 from parcelflow.operators import notifications
 from parcelflow.operators.messages import decode_events
-from parcelflow.operators.repeats import deduplicate_events
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
-from parcelflow.streaming.feeds import Feed, Files, Replay, run_stream
+from parcelflow.streaming.consumer import Feed, run_stream
+from parcelflow.streaming.feeds import Files, Replay
+from parcelflow.streaming.monitoring import read_stream_state
+from parcelflow.streaming.state import BATCH_TIME, beside_state, split_state
 
 OUTBOX = Table(
     "outbox",
@@ -32,13 +36,6 @@ SUPPRESSED_MESSAGES = Table(
     ("seq",),
     "seq bigint, user_id string, awb string, channel string, hour_start timestamp_ntz",
 )
-PASSED_PER_HOUR = Table(
-    "state/passed_per_hour",
-    Mode.UPSERT,
-    ("user_id", "hour_start"),
-    "user_id string, hour_start timestamp_ntz, arrivals array<bigint>",
-)
-FIRST_ARRIVALS = Table("state/first_arrivals", Mode.UPSERT, ("event_id",), "event_id string, seq bigint")
 # Messages that were passed on, but lost their place to an earlier one that was stored only afterwards.
 OVERTAKEN_MESSAGES = Table("overtaken_messages", Mode.APPEND, ("seq",), "seq bigint")
 UNIQUE_MESSAGES = Table(
@@ -73,28 +70,37 @@ def stream_notification_throttle(
 ) -> DataFrame:
     """Let only a user's first five notifications of each hour into the outbox, and record the others.
 
-    If one of the first five is stored late, the message that it pushes out is listed as overtaken, and counts as
-    suppressed from then on.
+    The state is one counter per user and hour. If one of the first five is stored late, the message that it pushes out
+    is listed as overtaken, and counts as suppressed from then on.
     """
-    store = Store(spark, output_dir)
-    run_stream("notification_throttle", feed, OperationalTables(spark, data_dir), "bus_messages", store, _throttle)
+    tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
+    run_stream("notification_throttle", feed, tables, "bus_messages", store, _throttle, _with_hourly_totals)
     suppressed, overtaken = store.read(SUPPRESSED_MESSAGES), store.read(OVERTAKEN_MESSAGES)
     passed = store.read(THROTTLED_OUTBOX).join(overtaken.selectExpr("seq", "true AS overtaken"), "seq", "left")
     judged = passed.selectExpr(*suppressed.columns, "overtaken IS NOT NULL AS suppressed")
     return judged.union(suppressed.selectExpr("*", "true"))
 
 
-def _throttle(load: Load, messages: DataFrame) -> None:
-    key = PASSED_PER_HOUR.key
-    hourly = load.stage(notifications.with_hour(notifications.accepted_notifications(decode_events(messages))))
-    earlier = load.look_up(PASSED_PER_HOUR, hourly).selectExpr(*key, "explode(arrivals) AS seq")
-    allowed = load.stage(notifications.throttle_notifications(hourly.select(*earlier.columns).union(earlier)))
+def _with_hourly_totals(messages: DataFrame) -> DataFrame:
+    hourly = notifications.with_hour(notifications.accepted_notifications(decode_events(messages)))
+    return beside_state(
+        hourly.select(*THROTTLED_OUTBOX.schema.names),
+        lambda rows: rows.groupBy("user_id", "hour_start").agg(*named(messages="count(*)")),
+    )
+
+
+def _throttle(load: Load, output: DataFrame) -> None:
+    store, (hourly, totals) = load.store, split_state(load, output)
+    # Unless the batch was stored late, the files' statistics skip all that was passed before.
+    later = F.col("seq") > hourly.select(F.min("seq")).scalar()
+    passed = store.read(THROTTLED_OUTBOX, totals.drop("messages"), later)
+    rivals = passed.join(store.read(OVERTAKEN_MESSAGES, where=later), "seq", "left_anti")
+    allowed = load.stage(notifications.throttle_batch(hourly, totals, rivals))
     load.write_all(
         {
             THROTTLED_OUTBOX: hourly.join(allowed, "seq", "left_semi"),
             SUPPRESSED_MESSAGES: hourly.join(allowed, "seq", "left_anti"),
-            OVERTAKEN_MESSAGES: earlier.join(allowed, "seq", "left_anti"),
-            PASSED_PER_HOUR: allowed.groupBy(*key).agg(*named(arrivals="collect_list(seq)")),
+            OVERTAKEN_MESSAGES: rivals.join(allowed, "seq", "left_anti"),
         }
     )
 
@@ -107,21 +113,29 @@ def stream_event_dedup(
     ``dropDuplicates`` would keep any one of a batch's repeats, and they can differ in content. If the first is stored
     only after a repeat was passed on, it is passed on too, and the repeat is listed as overtaken and left out here.
     """
-    store = Store(spark, output_dir)
-    run_stream("event_dedup", feed, OperationalTables(spark, data_dir), "bus_messages", store, _keep_first)
+    tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
+    run_stream("event_dedup", feed, tables, "bus_messages", store, _keep_first, _with_first_arrivals)
     return store.read(UNIQUE_MESSAGES).join(store.read(OVERTAKEN_MESSAGES), "seq", "left_anti")
 
 
-def _keep_first(load: Load, messages: DataFrame) -> None:
-    columns = UNIQUE_MESSAGES.schema.names
-    firsts = load.stage(deduplicate_events(decode_events(messages).where("NOT malformed").select(*columns)))
-    identified = firsts.where("event_id IS NOT NULL")
-    seen = load.look_up(FIRST_ARRIVALS, identified).selectExpr("event_id", "seq AS seen_seq")
-    earliest = identified.join(seen, "event_id", "left").where("seen_seq IS NULL OR seq < seen_seq")
-    load.write_all(
-        {
-            UNIQUE_MESSAGES: earliest.select(*columns).union(firsts.where("event_id IS NULL")),
-            FIRST_ARRIVALS: earliest,
-            OVERTAKEN_MESSAGES: earliest.where("seen_seq IS NOT NULL").selectExpr("seen_seq AS seq"),
-        }
-    )
+def _with_first_arrivals(messages: DataFrame) -> DataFrame:
+    decoded = decode_events(messages).where("NOT malformed").withColumn("event_id", blank_as_null("event_id"))
+    return beside_state(decoded.select(*UNIQUE_MESSAGES.schema.names), _first_arrivals)
+
+
+def _first_arrivals(messages: DataFrame) -> DataFrame:
+    """The state names its fields after their functions, so only the smallest arrival number is kept by ``min``."""
+    arrivals = messages.where("event_id IS NOT NULL").selectExpr("event_id", "seq", f"-{BATCH_TIME} AS age")
+    firsts = arrivals.groupBy("event_id").agg(*named(seq="min(seq)", age="max(age)"))
+    return firsts.selectExpr("event_id", "seq", f"age <> -{BATCH_TIME} AS seen_before")
+
+
+def _keep_first(load: Load, output: DataFrame) -> None:
+    store, (messages, firsts) = load.store, split_state(load, output)
+    kept = messages.join(firsts, "seq", "left_semi").union(messages.where("event_id IS NULL"))
+    latecomers = firsts.where("seen_before").join(load.write(UNIQUE_MESSAGES, kept), "seq", "left_semi")
+    load.create(OVERTAKEN_MESSAGES)
+    if not latecomers.isEmpty():
+        before = read_stream_state(store.spark, store.root, batch=load.notes["batch"] - 1)
+        holders = before.selectExpr("key.event_id", "value.min AS seq")
+        load.write(OVERTAKEN_MESSAGES, holders.join(latecomers, "event_id", "left_semi"))

@@ -1,19 +1,22 @@
-"""Streams that follow shipments: the star schema, a change feed, the dashboard and pickup deadlines."""
+"""Streams that follow shipments: the star schema and its health, a change feed, the dashboard and pickup deadlines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.operators import dashboard, shipments
-from parcelflow.operators.messages import normalize_events, usable_events
-from parcelflow.operators.pickup_deadlines import PICKUP_HOURS, watch_pickups
+from parcelflow.operators import consumer_health, dashboard, shipments
+from parcelflow.operators.pickup_deadlines import PICKUP_HOURS, first_orders, watch_pickups
+from parcelflow.operators.shipment_audits import unapplied_events
 from parcelflow.plans import star_tables
 from parcelflow.plans.dashboard import DASHBOARD
+from parcelflow.session import side_by_side
 from parcelflow.sources.operational import OperationalTables, ServiceDatabases
-from parcelflow.sources.store import Load, Mode, Store, Table
-from parcelflow.streaming.feeds import Feed, Replay, run_stream
-from parcelflow.streaming.state import near_times
+from parcelflow.sources.store import Load, Mode, Store, Table, in_months_of
+from parcelflow.streaming.consumer import Feed, run_stream
+from parcelflow.streaming.feeds import Replay
+from parcelflow.streaming.state import beside_state, near_times, split_state
+from parcelflow.streaming.waybills import EARLY_EVENTS, WaybillBatch, follow_waybills
 
 SHIPMENT_CHANGES = Table(
     "shipment_changes",
@@ -22,13 +25,23 @@ SHIPMENT_CHANGES = Table(
     """awb string, order_status string, warehouse_id string, courier_id string, actual_duration_hours double,
     notification_count int, last_seq bigint, change_number int""",
 )
-PROGRESS = Table("state/progress", Mode.UPSERT, ("awb",), shipments.PROGRESS_SCHEMA)
+CONSUMER_HEALTH = Table(
+    "consumer_health",
+    Mode.REPLACE,
+    ("topic", "hour_start"),
+    """topic string, hour_start timestamp_ntz, messages bigint, applied bigint, orphaned bigint, quarantined bigint,
+    stale bigint, last_seq bigint""",
+)
+# The early events that no longer count as orphaned, because an even earlier order event was stored late.
+ADOPTED_EVENTS = Table("state/adopted_events", Mode.APPEND, EARLY_EVENTS.key, EARLY_EVENTS.columns)
+# What each shipment has added to the tallies. A running aggregate tells its new row, but not the one before.
 TALLIED_SHIPMENTS = Table(
     "state/tallied_shipments",
     Mode.UPSERT,
     ("awb",),
     """awb string, date_key int, service_type string, warehouse_id string, courier_id string,
     tarif_total double, actual_duration_hours double, driver_earnings double, driver_rating double""",
+    monthly=True,
 )
 TALLIES = Table(
     "state/tallies",
@@ -44,7 +57,7 @@ WATCHED_ORDERS = Table(
     "awb string, order_seq bigint, ordered_at timestamp_ntz, picked_up_at timestamp_ntz, outcome string",
 )
 MISSED_PICKUPS = Table("missed_pickups", Mode.UPSERT, ("awb",), "awb string, ordered_at timestamp_ntz")
-WAITING_ORDERS = Table("state/waiting_orders", Mode.REPLACE, ("awb",), "awb string")
+WAITING_ORDERS = Table("state/waiting_orders", Mode.REPLACE, WATCHED_ORDERS.key, WATCHED_ORDERS.columns)
 PICKUP_TIMES = Table("state/pickup_times", Mode.APPEND, (), "awb string, received_at timestamp_ntz, received_on date")
 BUS_CLOCK = Table("state/bus_clock", Mode.REPLACE, (), "received_at timestamp_ntz")
 
@@ -55,92 +68,156 @@ def star_schema_stream(
     output_dir: str | None = None,
     *,
     feed: Feed = Replay(),
+    index_dir: str | None = None,
     databases: ServiceDatabases = ServiceDatabases(),
 ) -> DataFrame:
     """Keep all facts and dimensions of the star current as messages arrive."""
     tables, store = OperationalTables(spark, data_dir, databases), Store(spark, output_dir)
+
+    def merge(load: Load, batch: WaybillBatch) -> None:
+        _merge_into_star(load, batch, star_tables.stage_facts(load, batch.counted_shipments(store)), tables)
+
     star_tables.create_star(store)
-    run_stream(
-        "star_schema",
-        feed,
-        tables,
-        "bus_messages",
-        store,
-        write_batch=lambda load, messages: star_tables.merge_messages(load, messages, tables),
-    )
+    follow_waybills("star_schema", feed, tables, store, index_dir, merge)
     return shipments.as_shipment_rows(star_tables.resolved_shipments(store.read))
 
 
+def _merge_into_star(load: Load, batch: WaybillBatch, touched: DataFrame, tables: OperationalTables) -> None:
+    logs = {star_tables.MESSAGE_LOG: batch.log, EARLY_EVENTS: batch.early_events()}
+    load.write_all(star_tables.star_changes(load, batch.log, touched, tables.warehouses) | logs)
+
+
+def stream_consumer_health(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = Replay(),
+    index_dir: str | None = None,
+    databases: ServiceDatabases = ServiceDatabases(),
+) -> DataFrame:
+    """Keep the star and the dashboard current, and account for every message by topic and hour.
+
+    A message was ``applied`` to a shipment, is ``orphaned`` for want of its order or courier, or is ``quarantined`` as
+    unusable. All three change with the star in one load. ``list_batches`` shows whether the dashboard had to wait.
+    """
+    tables, store = OperationalTables(spark, data_dir, databases), Store(spark, output_dir)
+
+    def merge_and_account(load: Load, batch: WaybillBatch) -> None:
+        touched = star_tables.stage_facts(load, batch.counted_shipments(store))
+        side_by_side(
+            spark,
+            lambda: _refresh_dashboard(load, batch.events, touched),
+            lambda: _account(load, batch, touched, tables.couriers),
+            lambda: _merge_into_star(load, batch, touched, tables),
+        )
+
+    star_tables.create_star(store)
+    follow_waybills("consumer_health", feed, tables, store, index_dir, merge_and_account)
+    return store.read(CONSUMER_HEALTH)
+
+
+def _account(load: Load, batch: WaybillBatch, touched: DataFrame, couriers: DataFrame) -> None:
+    store, events = load.store, batch.events
+    entries = [consumer_health.taken(batch.log), consumer_health.orphaned(unapplied_events(events, touched, couriers))]
+    # Unless the batch was stored late, the files' statistics skip all early events.
+    overtaken = store.read(EARLY_EVENTS, where=F.col("seq") > events.select(F.min("seq")).scalar())
+    if not overtaken.isEmpty():
+        applied = overtaken.join(unapplied_events(overtaken, touched, couriers), "seq", "left_anti")
+        entries.append(consumer_health.adopted(load.write(ADOPTED_EVENTS, store.unseen(ADOPTED_EVENTS, applied))))
+    load.write(CONSUMER_HEALTH, consumer_health.sum_accounts(store.read(CONSUMER_HEALTH), *entries))
+
+
 def stream_shipment_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = Replay(),
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Append each touched shipment's new status, hub and courier to a change feed; return the last of each."""
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
 
-    def emit_changes(load: Load, messages: DataFrame) -> None:
-        events = usable_events(star_tables.log_messages(load, messages))
-        touched = star_tables.advance_shipments(load, events, tables)
-        load.write(SHIPMENT_CHANGES, touched.withColumn("change_number", F.lit(load.number)))
+    def emit_changes(load: Load, batch: WaybillBatch) -> None:
+        touched = batch.counted_shipments(store).withColumn("change_number", F.lit(load.number))
+        load.write_all({SHIPMENT_CHANGES: touched, EARLY_EVENTS: batch.early_events()})
 
-    run_stream("shipment_state", feed, tables, "bus_messages", store, emit_changes)
+    follow_waybills("shipment_state", feed, tables, store, index_dir, emit_changes)
     changes = store.read(SHIPMENT_CHANGES)
     state = F.struct(*changes.drop(*SHIPMENT_CHANGES.key).columns)
     return changes.groupBy("awb").agg(F.max_by(state, "change_number").alias("state")).select("awb", "state.*")
 
 
 def stream_dashboard_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    feed: Feed = Replay(),
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Publish the dashboard record anew after every batch.
 
     A touched shipment's old contribution is taken out of the tallies and its new one put in, so the figures
-    are never recomputed from all shipments.
+    are never recomputed from all shipments. Without any message, the record holds zeros.
     """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
 
-    def refresh(load: Load, messages: DataFrame) -> None:
-        events = load.stage(normalize_events(messages).drop("event_id", "event_time"))
-        progress = shipments.waybill_progress(events, tables.couriers)
-        progress = load.write(PROGRESS, shipments.merge_progress(progress, load.look_up(PROGRESS, events)))
-        new = load.write(TALLIED_SHIPMENTS, shipments.touched_shipments(progress, tables.orders, tables.parcels))
-        old = load.look_up(TALLIED_SHIPMENTS, new)
-        tallies = dashboard.sum_tallies(
-            store.read(TALLIES),
-            dashboard.retracted(dashboard.shipment_tallies(old)),
-            dashboard.shipment_tallies(new),
-            dashboard.notification_tallies(shipments.fact_notification(events)),
-        )
-        load.write(DASHBOARD, dashboard.dashboard_metrics(load.write(TALLIES, tallies)))
+    def refresh(load: Load, batch: WaybillBatch) -> None:
+        _refresh_dashboard(load, batch.events, load.stage(batch.shipments().select(*TALLIED_SHIPMENTS.schema.names)))
 
-    run_stream("dashboard_metrics", feed, tables, "bus_messages", store, refresh)
+    follow_waybills("dashboard_metrics", feed, tables, store, index_dir, refresh)
+    if not store.parts(DASHBOARD):
+        store.save(DASHBOARD, dashboard.dashboard_metrics(store.read(TALLIES)))
     return store.read(DASHBOARD)
 
 
+def _refresh_dashboard(load: Load, events: DataFrame, touched: DataFrame) -> None:
+    store = load.store
+    old = store.read(TALLIED_SHIPMENTS, touched.select("awb"), in_months_of(touched))
+    tallies = dashboard.sum_tallies(
+        store.read(TALLIES),
+        dashboard.retracted(dashboard.shipment_tallies(old)),
+        dashboard.shipment_tallies(touched),
+        dashboard.notification_tallies(shipments.fact_notification(events)),
+    )
+    side_by_side(
+        store.spark,
+        lambda: load.write(DASHBOARD, dashboard.dashboard_metrics(load.write(TALLIES, tallies))),
+        lambda: load.write(TALLIED_SHIPMENTS, touched),
+    )
+
+
 def stream_pickup_deadline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: Feed = Replay()
 ) -> DataFrame:
     """Match order events with shipping events, and keep a table of the orders not picked up within a day."""
-    store = Store(spark, output_dir)
-    run_stream("pickup_deadline", feed, OperationalTables(spark, data_dir), "bus_messages", store, _watch_batch)
+    tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
+    run_stream("pickup_deadline", feed, tables, "bus_messages", store, _watch_batch, _with_first_orders)
     return store.read(WATCHED_ORDERS).drop("order_seq")
 
 
-def _watch_batch(load: Load, messages: DataFrame) -> None:
+def _with_first_orders(messages: DataFrame) -> DataFrame:
+    """All other messages only move the clock, so they pass as tracking messages with nothing to decode."""
+    matters = F.col("topic").isin("order", "shipping")
+    emptied = {"topic": F.when(matters, F.col("topic")).otherwise("tracking"), "payload": F.when(matters, F.col("payload"))}
+    log = star_tables.log_entries(messages.withColumns(emptied)).select("seq", "topic", "received_at", "awb", "reason")
+    return beside_state(log, lambda rows: first_orders(rows.where("reason IS NULL")))
+
+
+def _watch_batch(load: Load, output: DataFrame) -> None:
     """Revisit the orders that the batch names and those still waiting, whose time may have run out."""
-    store = load.store
-    times = messages.select("received_at").union(store.read(BUS_CLOCK))
+    store, (log, firsts) = load.store, split_state(load, output)
+    times = log.select("received_at").union(store.read(BUS_CLOCK))
     now = load.write(BUS_CLOCK, times.selectExpr("max(received_at) AS received_at")).scalar()
-    events = normalize_events(messages.where("topic <> 'tracking'"))
-    events = load.stage(events.select("seq", "topic", "received_at", "awb"))
-    before = load.look_up(WATCHED_ORDERS, events.select("awb").union(store.read(WAITING_ORDERS)))
-    shipped = events.where("topic = 'shipping'").selectExpr("awb", "received_at", "to_date(received_at) AS received_on")
-    watched = load.write(WATCHED_ORDERS, watch_pickups(events, before, shipped.union(_near_orders(store, events)), now))
-    redeemed = watched.where("outcome <> 'missed'").join(before.where("outcome = 'missed'"), "awb", "left_semi")
+    touched = firsts.where("order_seq IS NOT NULL")
+    shipped = log.where("topic = 'shipping' AND reason IS NULL")
+    shipped = shipped.selectExpr("awb", "received_at", "to_date(received_at) AS received_on")
+    near = near_times(touched.select("ordered_at"), f"{PICKUP_HOURS} HOURS", "received_on", "received_on")
+    pickups = shipped.union(store.read(PICKUP_TIMES, where=near))
+    watched = load.write(WATCHED_ORDERS, watch_pickups(touched, store.read(WAITING_ORDERS), pickups, now))
+    overdue = F.col("earliest_at") + F.expr(f"INTERVAL {PICKUP_HOURS} HOURS") < store.read(BUS_CLOCK).scalar()
+    redeemed = watched.where("outcome <> 'missed'").join(touched.where(overdue), "awb", "left_semi")
     load.write(MISSED_PICKUPS, watched.where("outcome = 'missed'"), removed=redeemed)
     load.write_all({WAITING_ORDERS: watched.where("outcome = 'waiting'"), PICKUP_TIMES: shipped})
-
-
-def _near_orders(store: Store, events: DataFrame) -> DataFrame:
-    """The stored shipping events of the days around a batch's orders. The files' statistics skip all other days."""
-    ordered = events.where("topic = 'order'").select("received_at")
-    return store.read(PICKUP_TIMES, where=near_times(ordered, f"{PICKUP_HOURS} HOURS", "received_on", "received_on"))

@@ -1,57 +1,49 @@
 """What a stream remembers between batches, at a cost that follows the batch and not the history.
 
-A stream's state lies in stored tables, so that it changes together with the output. Scanning those tables for each
-batch would take ever longer, so their rows are also kept in Spark's state store, where they are fetched by key.
+Keyed state is a running aggregate in the stream's own query, so Spark's state store holds its only copy. What a batch
+needs from stored tables is read through conditions that the files' statistics can prune.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.sources.files import Folder
-from parcelflow.sources.store import REMOVED, Load, Table
-
-
-class StreamLoad(Load):
-    """A load that looks rows up in a streaming aggregation, which holds the newest version of each key."""
-
-    def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
-        """Feed the aggregation the parts stored since its last use, and an empty row for each wanted key.
-
-        In update mode it answers with the current row of every key that it was fed. It only ever sees finished loads,
-        and seeing one twice changes nothing, so a crash cannot leave it ahead of the tables. If its checkpoint is
-        lost, it is rebuilt from them.
-        """
-        parts, note = self.store.parts(table), f"indexed {table.name}"
-        if not parts:
-            return self.store.read(table)
-        checkpoint = Folder(self.store.spark, f"{self.store.root}/lookups/{table.name}/checkpoint")
-        indexed = self.store.notes.get(note, "") if checkpoint.names() else ""
-        news = self.store.changes(table, [part for part in parts if part > indexed])
-        row = F.when(F.isnull(REMOVED), F.struct(*table.schema.names)).alias("row")
-        keys = keys.select(*table.key).distinct()
-        request = news.select(*table.key, row, "load").unionByName(keys, allowMissingColumns=True)
-        answer = self._newest_rows(table, request, checkpoint)
-        self.notes[note] = parts[-1]
-        return answer.join(keys, list(table.key), "left_semi").select(*table.schema.names)
-
-    def _newest_rows(self, table: Table, request: DataFrame, checkpoint: Folder) -> DataFrame:
-        spark, answers = self.store.spark, []
-
-        def keep(updated: DataFrame, _: int) -> None:
-            answers.append(self.stage(updated.where("row IS NOT NULL").select("row.*")))
-
-        requests = Folder(spark, f"{self.store.root}/lookups/{table.name}/requests")
-        with requests.create_for_block() as folder:
-            request.write.mode("append").parquet(folder)
-            # The request of a failed attempt is gone when Spark repeats it, and this one holds all that it held.
-            source = spark.readStream.schema(request.schema).option("ignoreMissingFiles", True)
-            newest = source.parquet(f"{requests.path}/*").groupBy(*table.key).agg(F.max_by("row", "load").alias("row"))
-            writer = newest.writeStream.outputMode("update").foreachBatch(keep).trigger(availableNow=True)
-            writer.option("checkpointLocation", checkpoint.path).start().awaitTermination()
-        # A stateful stream's own session runs without adaptive execution, so the answer is read anew.
-        return spark.read.schema(table.schema).parquet(*answers[-1].inputFiles())
+from parcelflow.sources.store import Load, Table
+
+# In a stream this is fixed for each micro-batch, also when Spark runs it again. Aggregates need it as a column.
+BATCH_TIME = "unix_micros(current_timestamp())"
+
+
+def beside_state(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One stream with each ``row`` of a batch, and each ``state`` row of the running ``aggregate`` that they touch.
+
+    Both halves read the same shuffle, so the source is read and decoded once. For that the rows travel as one struct,
+    and are unpacked by a generator, through which Catalyst pushes neither filters nor column pruning.
+    """
+    shared = rows.select(F.struct("*").alias("row")).repartition("row.seq")
+    state = aggregate(shared.select(F.inline(F.array("row")))).select(F.struct("*").alias("state"))
+    return shared.unionByName(state, allowMissingColumns=True)
+
+
+def split_state(load: Load, output: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two halves of a batch of ``beside_state``. It is staged first, so that the state is updated only once."""
+    staged = load.stage(output)
+    return staged.where("row.seq IS NOT NULL").select("row.*"), staged.where("row.seq IS NULL").select("state.*")
+
+
+def within_spans(spans: DataFrame, arrival: str) -> Column:
+    """A condition that holds for every ``arrival`` number between the two columns of some row of ``spans``.
+
+    Spans are merged by the order of magnitude of their age. So at most 64 ranges are collected, and one old span does
+    not bring in all that lies between it and the recent ones.
+    """
+    spans = spans.toDF("low", "high")
+    age = spans.select(F.max("high")).scalar().cast("double") - F.col("high")
+    ranges = spans.groupBy(F.floor(F.log2(age + 1))).agg(F.min("low"), F.max("high")).collect()
+    return F.expr(" OR ".join(f"{arrival} BETWEEN {low} AND {high}" for _, low, high in ranges) or "false")
 
 
 def near_times(times: DataFrame, reach: str, first_day: str, last_day: str) -> Column:

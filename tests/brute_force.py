@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -185,6 +185,51 @@ def assert_fastest_routes(rows: list[dict], links: dict[tuple[str, str], int]) -
         assert sum(links[link] for link in pairwise(route)) == row["total_seconds"]
 
 
+def _check_destination_sorting(rows, data_dir):
+    links = {(row["from_hub"], row["to_hub"]): row["median_seconds"] for row in stated(data_dir, "hub_leg_times")}
+    cities = {row["warehouse_id"]: row["city"].strip().upper() for row in query(data_dir, "FROM warehouses")}
+    goals = {row["awb"]: row["recipient_city"].strip().upper() for row in query(data_dir, "FROM parcel_orders")}
+    chains = {link: (seconds, link[1]) for link, seconds in links.items()}
+    for via, start, end in product(cities, repeat=3):
+        if (start, via) in chains and (via, end) in chains:
+            detour = (chains[start, via][0] + chains[via, end][0], chains[start, via][1])
+            chains[start, end] = min(chains.get((start, end), detour), detour)
+    expected = []
+    for scan in query(data_dir, "SELECT scan_id, resi AS awb, warehouse_id FROM hub_scans"):
+        hub, serving = scan["warehouse_id"], [hub for hub, city in cities.items() if city == goals.get(scan["awb"]) != ""]
+        ways = [(chains[hub, end][0], end, chains[hub, end][1]) for end in serving if (hub, end) in chains]
+        reasons = {"unknown_order": scan["awb"] not in goals, "unknown_hub": hub not in cities, "unserved": not serving}
+        reasons |= {"local": hub in serving, "no_route": not ways, "forward": True}
+        outcome = next(reason for reason, applies in reasons.items() if applies)
+        seconds, end, step = min(ways) if outcome == "forward" else (None, None, None)
+        expected.append(scan | dict(outcome=outcome, destination_hub=end, next_hub=step, remaining_seconds=seconds))
+    assert_same_rows(rows, expected)
+
+
+def _check_waybill_dossier(rows, data_dir):
+    def keyed(rows: list[dict], key: str) -> dict[str, dict]:
+        return defaultdict(lambda: defaultdict(lambda: None), {row[key]: row for row in rows})
+
+    orders, parcels = keyed(query(data_dir, "FROM parcel_orders"), "awb"), keyed(stated(data_dir, "hub_inbound"), "awb")
+    dispatches = keyed(run_calls(data_dir)[2].values(), "awb")
+    couriers = keyed(stated(data_dir, "courier_roster_merge"), "courier_id")
+    adds = sorted(stated(data_dir, "manifest_loading"), key=lambda row: row["call_id"])
+    loads = keyed([row for row in adds if row["outcome"] == "loaded"], "awb")
+    manifests = keyed(stated(data_dir, "manifest_lifecycle"), "manifest_id")
+    scans = keyed([row for row in stated(data_dir, "tracking_timeline") if row["state"] == "active"], "awb")
+    expected = []
+    for awb in {*orders, *parcels}:
+        courier, manifest, scan = couriers[dispatches[awb]["courier_id"]], manifests[loads[awb]["manifest_id"]], scans[awb]
+        record = {"awb": awb} | pick([orders[awb]], "service_type tarif_total created_at")[0]
+        record |= dict(parcel_status=parcels[awb]["status"], warehouse_id=parcels[awb]["warehouse_id"])
+        record |= dict(dispatch_status=dispatches[awb]["status"], courier_id=dispatches[awb]["courier_id"])
+        record |= dict(courier_name=courier["name"], vehicle_type=courier["vehicle_type"])
+        record |= pick([manifest], "manifest_id truck_id")[0] | dict(manifest_status=manifest["status"])
+        record |= dict(last_activity=scan["activity_code"], last_location=scan["location_code"])
+        expected.append(record | dict(last_scanned_at=scan["scanned_at"]))
+    assert_same_rows(rows, expected)
+
+
 def _check_duration_model_fit(rows, data_dir):
     training = stated(data_dir, "duration_training_set")
     coefficients = [] if len(training) < 3 else fit(training).tolist()
@@ -331,6 +376,8 @@ CHECKS = {
     "dispatch_event_publish": _check_dispatch_event_publish,
     "nearest_courier_matching": _check_nearest_courier_matching,
     "fastest_hub_routes": _check_fastest_hub_routes,
+    "destination_sorting": _check_destination_sorting,
+    "waybill_dossier": _check_waybill_dossier,
     "duration_model_fit": _check_duration_model_fit,
     "duration_scoring": _check_duration_scoring,
     "rolling_duration_predictions": _check_rolling_duration_predictions,

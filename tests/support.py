@@ -49,7 +49,9 @@ def add_rows(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
         if name in tables or not table_dir.exists():
             table_dir.mkdir(parents=True, exist_ok=True)
             part = table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet"
-            pq.write_table(_arrow(StructType.fromDDL(schema), tables.pop(name, [])), part)
+            # A running stream must not see a file before it is whole.
+            pq.write_table(_arrow(StructType.fromDDL(schema), tables.pop(name, [])), folder / "draft")
+            (folder / "draft").rename(part)
     assert not tables
     return str(folder)
 
@@ -172,3 +174,8 @@ def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def scan_metric(result: DataFrame, metric: str) -> int:
+    """A figure of the only scan of a query that was collected and has no adaptive plan."""
+    return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(metric).value()

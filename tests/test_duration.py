@@ -134,3 +134,24 @@ def test_the_stream_learns_from_earlier_deliveries_only_in_any_batches(spark, tm
         errors[row["method"]].append(abs(row["score_hours"] - actual[row["awb"]]))
     assert len(errors["model"]) > 25
     assert np.mean(errors["model"]) < 1 < 10 < np.mean(errors["heuristic"])
+
+
+def test_a_late_delivery_rewinds_the_training_to_the_last_version_before_it(spark, tmp_path):
+    def delivery(seq: int, awb: str, hours: float) -> dict:
+        return message(seq, "tracking", awb=awb, activity_code="DELIVERED", timestamp=at(hours).isoformat())
+
+    output = str(tmp_path / "out")
+    add_rows(tmp_path, parcel_orders=[order(awb, distance=100.0 * n) for n, awb in enumerate("ABCDE", 1)])
+    files = [
+        [*(message(n, "order", awb=awb) for n, awb in enumerate("ABC")), delivery(10, "A", 20), delivery(11, "B", 30)],
+        [message(25, "order", awb="D"), delivery(30, "C", 40), delivery(31, "A", 25)],
+        [delivery(20, "C", 70), delivery(21, "A", 5)],
+        [message(40, "order", awb="E"), delivery(41, "B", 33)],
+    ]
+    for messages in files:
+        data = add_rows(tmp_path, bus_messages=messages)
+        scores = stream_model_retraining(spark, data, output, feed=Files())
+    assert by_key(scores, "seq", "method")[25] == "model"
+    verify("stream_model_retraining", scores, data)
+    verify("duration_model_fit", stored(spark, output, "duration_model"), data)
+    assert set(by_key(stored(spark, output, "state/model_versions"), "seq", "training_rows")) == {11, 31, 41}

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import json
+import random
+import re
+import time
 from datetime import datetime
 
 import pytest
 from pytest import approx
 
 from parcelflow.functions.places import city_code, location
-from parcelflow.functions.tariff import Tariff
+from parcelflow.functions.tariff import CONGESTION_FACTORS, Tariff
+from parcelflow.functions.text import strip_space
 from parcelflow.operators import orders, pricing
-from parcelflow.plans.orders import order_intake, tariff_quotes
+from parcelflow.plans.orders import order_intake, tariff_quotes, tariff_repricing
 from parcelflow.sources.schemas import OPERATIONAL_SCHEMAS
-from tests.support import START, add_rows, at, by_key, frame, order, rows_of, stored
+from tests.brute_force import verify
+from tests.support import START, add_rows, at, by_key, final_plan, frame, order, rows_of, stored
 
 ORDERS = OPERATIONAL_SCHEMAS["parcel_orders"]
 
@@ -126,6 +131,42 @@ def test_city_codes_and_locations(spark):
     assert by_key(placed, "city", "code", "province", "city_kabupaten") == expected
 
 
+def test_stripping_takes_linear_time_in_a_run_of_inner_spaces(spark):
+    padded = spark.range(1).selectExpr("concat('\t\u00a0a', repeat(' ', 1000000 + int(id)), 'b \u3000') AS text")
+    started = time.monotonic()
+    assert padded.select(strip_space("text")).first()[0] == "a" + " " * 1_000_000 + "b"
+    assert time.monotonic() - started < 60
+
+
+def test_ten_thousand_zones_equal_trying_each_one(spark):
+    dice = random.Random(1)
+
+    def text(shortest: int, longest: int) -> str:
+        return "".join(dice.choices("abcdefghiÉé .%😀", k=dice.randint(shortest, longest)))
+
+    zones = [(text(5, 12), dice.uniform(0.5, 2)) for _ in range(10_000)] + [("Q", 3.0), ("xy", 4.0), ("a\nb", 5.0)]
+    places = [(text(0, 30) + dice.choice(zones)[0].upper() * (n % 2) + text(0, 9), text(0, 9)) for n in range(600)]
+    places += [("", ""), ("q", ""), ("x", "y"), ("a", "b"), ("", "xyz"), ("A\nB", ""), ("f" * 100_000 + "xy", "")] * 2
+    shipments = frame(spark, "id int, recipient_address string, recipient_city string", [(-1,), *((n, *p) for n, p in enumerate(places))])
+    table = frame(spark, "name string, factor double", [*zones, zones[0], (None, 9.0), ("a", None)])
+    priced = pricing.zone_surcharge(shipments, table)
+    assert not re.search("NestedLoop|Cartesian|Python", final_plan(priced))
+
+    lowered, expected = [(name.lower(), factor) for name, factor in zones], {-1: 1}
+    for number, place in enumerate(places):
+        address, city = map(str.lower, place)
+        expected[number] = max((factor for name, factor in lowered if name in address or name in city), default=1)
+    assert by_key(priced, "id", "zone_multiplier") == expected
+    assert set(by_key(pricing.zone_surcharge(shipments, table.limit(0)), "id", "zone_multiplier").values()) == {1}
+
+
+@pytest.mark.parametrize("job", [tariff_quotes, tariff_repricing])
+def test_the_usual_zones_give_the_same_prices_from_a_table(spark, sample_data, tmp_path, job):
+    frame(spark, "name string, factor double", CONGESTION_FACTORS.items()).write.parquet(str(tmp_path / "zones"))
+    data, tariff = str(sample_data / "sf0.01"), Tariff(congestion_factors={}, congestion_table=str(tmp_path / "zones"))
+    assert verify(job.__name__, job(spark, data, tariff=tariff), data)
+
+
 def test_waybills_step_around_those_issued_by_anyone(spark, tmp_path):
     prefix, output = "BDG250305080000", str(tmp_path / "out")
     taken = [order(prefix + serial) for serial in ("0000", "0002", "0003", "0006")]

@@ -2,19 +2,37 @@
 
 from __future__ import annotations
 
+import shutil
+from datetime import date
+
 import pytest
 from pytest import approx
 
 from parcelflow.cli import jobs
 from parcelflow.operators.shipments import SHIPMENT_SCHEMA
 from parcelflow.plans import star_tables
+from parcelflow.plans.maintenance import compact_tables, read_table
 from parcelflow.plans.publish import publish_star
+from parcelflow.plans.reports import revenue_report
 from parcelflow.plans.star import star_schema_load, upgrade_shipment_fact
 from parcelflow.sources.database import open_database
-from parcelflow.sources.store import Store
+from parcelflow.sources.store import Store, in_months_of
 from tests.brute_force import verify
 from tests.messy import messy_tables
-from tests.support import add_rows, assert_same_rows, at, by_key, courier, frame, message, order, rows_of, running_ahead
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    at,
+    by_key,
+    courier,
+    final_plan,
+    frame,
+    message,
+    order,
+    rows_of,
+    running_ahead,
+    stated,
+)
 
 
 def announce(seq: int, awb: str) -> dict:
@@ -129,6 +147,34 @@ def test_reports_are_the_same_from_a_stored_star(check_on_star, name):
     check_on_star(name=name)
 
 
+def test_one_month_is_read_without_opening_the_files_of_any_other(spark, merged, tmp_path):
+    data, star, march = merged["data"], shutil.copytree(merged["store"].root, tmp_path / "star"), date(2025, 3, 17)
+    others = [file for file in star.glob("fact_*/*/month=*/*.parquet") if file.parent.name != "month=202503"]
+    for file in others:
+        # Deliberately corrupted for the test, so that opening it would fail.
+        file.write_bytes(b"not Parquet")
+    expected = [row for row in stated(data, "revenue_report") if (row["year"], row["month_num"]) == (2025, 3)]
+    assert others and expected
+    assert_same_rows(revenue_report(spark, data, star_dir=str(star), month=march), expected)
+    assert_same_rows(revenue_report(spark, data, month=march), expected)
+    notified = [row["seq"] for row in stated(data, "fact_notification") if row["date_key"] // 100 == 202503]
+    by_month = read_table(spark, str(star), table="fact_notification", month=march)
+    by_rows = Store(spark, str(star)).read(star_tables.FACT_NOTIFICATION, where=in_months_of(by_month))
+    assert sorted(by_key(by_month, "seq", "awb")) == sorted(by_key(by_rows, "seq", "awb")) == sorted(notified)
+
+
+def test_reading_a_merged_fact_regroups_only_its_newer_parts(merged):
+    plan = final_plan(merged["store"].read(star_tables.FACT_SHIPMENT)).split("== Initial Plan ==")[0]
+    assert plan.index("LeftAnti") < plan.index("FileScan") < plan.index("Exchange")
+
+
+def test_a_compacted_star_keeps_its_rows_and_its_months(spark, merged, tmp_path):
+    star = shutil.copytree(merged["store"].root, tmp_path / "star")
+    compact_tables(spark, str(star))
+    assert_same_rows(read_table(spark, str(star), table="fact_shipment"), rows_of(merged["store"].read(star_tables.FACT_SHIPMENT)))
+    assert len(list(star.glob("fact_shipment/*-m/month=*"))) > 1
+
+
 def test_a_stored_star_is_published_whole(spark, merged):
     with open_database(spark) as database:
         publish_star(spark, merged["store"].root, database_url=database.url)

@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.cli import jobs
+from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Mode, Store, Table
-from parcelflow.streaming.feeds import Files
-from parcelflow.streaming.state import StreamLoad, near_times
+from parcelflow.streaming.feeds import Files, Replay
+from parcelflow.streaming.monitoring import list_batches, read_stream_state
+from parcelflow.streaming.state import near_times, within_spans
+from parcelflow.streaming.waybills import follow_waybills
 from tests.brute_force import verify
 from tests.messy import messy_tables
-from tests.support import add_rows, by_key, running_ahead, settings
+from tests.support import add_rows, by_key, message, running_ahead, scan_metric, settings
 
 KEYED = Table("state/keyed", Mode.UPSERT, ("id",), "id bigint, day date")
+# The tables that each stream keeps for itself beside Spark's state store.
 STREAMS_WITH_KEYED_STATE = {
-    "star_schema_stream": ["state/waybill_progress"],
-    "stream_shipment_state": ["state/waybill_progress"],
-    "stream_dashboard_metrics": ["state/progress", "state/tallied_shipments"],
-    "stream_model_retraining": ["state/standings"],
-    "stream_event_dedup": ["state/first_arrivals"],
-    "stream_notification_throttle": ["state/passed_per_hour"],
+    "star_schema_stream": {"state/message_log", "state/early_events", "state/service_usage"},
+    "stream_shipment_state": {"state/early_events"},
+    "stream_dashboard_metrics": {"state/tallies", "state/tallied_shipments"},
+    "stream_event_dedup": set(),
+    "stream_notification_throttle": set(),
 }
 
 
@@ -31,37 +33,29 @@ def rows(spark, ids: range, day: int):
     return spark.range(ids.start, ids.stop, 1, 1).withColumn("day", F.lit(date(2025, 1, day)))
 
 
-@pytest.mark.parametrize("history", [1000, 10_000])
-def test_a_look_up_reads_only_the_last_load_and_its_own_keys(spark, monkeypatch, history):
-    store, fed, newest_rows = Store(spark), [], StreamLoad._newest_rows
+def test_one_query_holds_the_state_of_all_topics_and_decodes_each_message_once(spark, tmp_path):
+    topics = ["order"] * 50 + ["shipping", "tracking"]
+    data = add_rows(tmp_path, bus_messages=[message(n, topic, awb=f"W{n % 50}") for n, topic in enumerate(topics)])
+    session, output, runs, touched = spark.newSession(), str(tmp_path / "out"), set(), []
 
-    def counted(load, table, request, checkpoint):
-        fed.append(request.count())
-        return newest_rows(load, table, request, checkpoint)
+    def inspect(_, batch) -> None:
+        [query] = session.streams.active
+        plan = query._jsq.streamingQuery().lastExecution().executedPlan().toString()
+        assert plan.count("StateStoreSave") == 1 and sum("from_json" in step for step in plan.splitlines()) == 1
+        runs.add(query.runId)
+        touched.append(by_key(batch.progress, "awb", "opened_seq", "notified"))
 
-    monkeypatch.setattr(StreamLoad, "_newest_rows", counted)
-    store.save(KEYED, rows(spark, range(history), 1))
-    with store.load(StreamLoad) as load:
-        load.look_up(KEYED, spark.range(1))
-        load.write(KEYED, rows(spark, range(1), 2), removed=spark.range(1, 2))
-    with store.load(StreamLoad) as load:
-        found = by_key(load.look_up(KEYED, spark.range(-1, 3)), "id", "day")
-    assert found == {0: date(2025, 1, 2), 2: date(2025, 1, 1)}
-    assert fed == [history + 1, 2 + 4]
+    feed = Replay(rows_per_batch=50, min_batches=1)
+    follow_waybills("test", feed, OperationalTables(session, data), Store(session, output), None, inspect)
+    assert len(runs) == 1 and touched[1] == {"W0": (0, 1), "W1": (1, 1)}
+    assert by_key(list_batches(spark, output), "batch", "state_rows", "state_rows_updated") == {0: (50, 50), 1: (50, 2)}
 
 
-def test_a_look_up_that_failed_half_way_is_repeated(spark, monkeypatch):
-    def crash(*_: object) -> None:
-        raise OSError("simulated crash")
-
-    store = Store(spark)
-    store.save(KEYED, rows(spark, range(5), 1))
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        patch.setattr(StreamLoad, "stage", crash)
-        with store.load(StreamLoad) as load:
-            load.look_up(KEYED, spark.range(2))
-    with store.load(StreamLoad) as load:
-        assert by_key(load.look_up(KEYED, spark.range(4, 6)), "id", "day") == {4: date(2025, 1, 1)}
+def test_an_old_span_does_not_bring_in_the_arrivals_between_it_and_the_recent_ones(spark):
+    store, log = Store(spark), Table("log", Mode.APPEND, KEYED.key, KEYED.columns)
+    store.save(log, spark.range(0, 1200, 1, 12).withColumn("day", F.lit(date(2025, 1, 1))))
+    near = store.read(log, where=within_spans(spark.sql("VALUES (5L, 7L), (1150L, 1160L), (1190L, 1199L)"), "id"))
+    assert len(near.collect()) == 3 + 11 + 10 and scan_metric(near, "numOutputRows") == 200
 
 
 @pytest.mark.parametrize("days", [2, 12])
@@ -72,8 +66,7 @@ def test_a_range_of_days_skips_the_files_of_all_others(spark, days):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         recent = store.read(KEYED, where=F.col("day") >= date(2025, 1, days))
         assert len(recent.collect()) == 100
-    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 100
+    assert scan_metric(recent, "numOutputRows") == 100
 
 
 def test_a_straggler_does_not_bring_in_the_days_between_it_and_its_batch(spark):
@@ -84,30 +77,27 @@ def test_a_straggler_does_not_bring_in_the_days_between_it_and_its_batch(spark):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         near = store.read(KEYED, where=near_times(times, "30 MINUTES", "day", "day"))
         assert {row["day"].day for row in near.collect()} == {2, 3, 12}
-    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 300
+    assert scan_metric(near, "numOutputRows") == 300
     assert store.read(KEYED, where=near_times(times.limit(0), "30 MINUTES", "day", "day")).isEmpty()
 
 
 @pytest.fixture(scope="module")
-def check_old_state_is_not_read(request, spark, tmp_path_factory):
+def check_state_is_kept_once(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("state")
 
     def check(name: str) -> None:
-        job, tables, folder, output = jobs()[name], messy_tables(seed=5), root / name, str(root / name / "out")
+        tables, folder, output = messy_tables(seed=5), root / name, str(root / name / "out")
         log = sorted(tables.pop("bus_messages"))
-        job(spark, add_rows(folder, **tables, bus_messages=log[:800]), output, feed=Files(rows_per_batch=700))
-        store = Store(spark, output)
-        for table in STREAMS_WITH_KEYED_STATE[name]:
-            for file in Path(output, table, store.parts(store.tables[table])[0]).glob("*.parquet"):
-                # Deliberately corrupted for the test, so that reading it would fail.
-                file.write_bytes(b"not Parquet")
-        data = add_rows(folder, bus_messages=log[800:])
-        assert verify(name, job(spark, data, output, feed=Files()), data)
+        add_rows(folder, **tables, bus_messages=log[300:])
+        data = add_rows(folder, bus_messages=log[:300])
+        assert verify(name, jobs()[name](spark, data, output, feed=Files(files_per_batch=1)), data)
+        own = {table for table in Store(spark, output).tables if table.startswith("state/")}
+        assert own == STREAMS_WITH_KEYED_STATE[name]
+        assert read_stream_state(spark, output).count() == by_key(list_batches(spark, output), "batch", "state_rows")[1]
 
     yield from running_ahead(request, check)
 
 
 @pytest.mark.parametrize("name", STREAMS_WITH_KEYED_STATE)
-def test_a_batch_does_not_read_the_state_files_of_old_batches(check_old_state_is_not_read, name):
-    check_old_state_is_not_read(name=name)
+def test_the_state_store_alone_carries_a_stream_over_a_late_file(check_state_is_kept_once, name):
+    check_state_is_kept_once(name=name)

@@ -11,13 +11,16 @@ from pyspark.errors import StreamingQueryException
 
 from parcelflow.sources.files import Folder
 from parcelflow.sources.kafka import KafkaBus
+from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Store
+from parcelflow.streaming.consumer import run_stream
 from parcelflow.streaming.couriers import courier_positions, stream_courier_shifts
 from parcelflow.streaming.feeds import Files, Kafka, Replay
 from parcelflow.streaming.intake import stream_bounded_intake
+from parcelflow.streaming.monitoring import list_batches
 from parcelflow.streaming.notifications import stream_event_dedup
 from parcelflow.streaming.shipments import stream_pickup_deadline
-from parcelflow.streaming.tracking import stream_hub_throughput
+from parcelflow.streaming.tracking import stream_hub_throughput, stream_scan_log
 from tests.support import add_rows, at, by_key, frame, message, stored
 
 
@@ -84,7 +87,7 @@ def test_a_resumed_replay_takes_rows_stored_late_and_corrects_its_choice(spark,
     assert kept(C=3, D=7) == {"A": 1, "B": 5, "C": 3, "D": 7}
     assert kept(A=2, B=4) == {"A": 1, "B": 4, "C": 3, "D": 7}
     assert by_key(stored(spark, output, "overtaken_messages"), "seq", "seq") == {5: 5}
-    with pytest.raises(ValueError, match="belongs to the stream 'event_dedup from files'"):
+    with pytest.raises(ValueError, match="belongs to the stream 'event_dedup from a replay'"):
         stream_bounded_intake(spark, str(tmp_path), output)
 
 
@@ -107,15 +110,39 @@ def test_a_backlog_is_cut_in_arrival_order_and_resumed_with_another_limit(spark,
     output, create_text = str(tmp_path / "out"), Folder.create_text
 
     def crash_in_the_third_load(folder: Folder, name: str, text: str) -> None:
-        if name.endswith("3.json"):
+        if folder.path.endswith("_loads") and name.endswith("3.json"):
             raise OSError("simulated crash")
         create_text(folder, name, text)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
         patch.setattr(Folder, "create_text", crash_in_the_third_load)
-        stream_bounded_intake(spark, data, output, feed=Files(rows_per_batch=3))
-    landed = by_key(stream_bounded_intake(spark, data, output, feed=Files(rows_per_batch=8)), "seq", "batch_id")
-    assert landed == dict(enumerate([1] * 3 + [2] * 3 + [3] * 8 + [4] * 6))
+        stream_bounded_intake(spark, data, output, feed=Replay(rows_per_batch=3))
+    add_rows(tmp_path, bus_messages=[message(-1, "order")])
+    resumed = stream_bounded_intake(spark, data, output, feed=Replay(rows_per_batch=8, min_batches=1))
+    assert by_key(resumed, "seq", "batch_id") == dict(enumerate([1] * 3 + [2] * 3 + [3] * 3 + [4] * 7 + [5] * 4)) | {-1: 4}
+
+
+def test_a_backlog_is_read_in_place_by_one_query(spark, tmp_path):
+    for first in range(0, 600, 100):
+        data = add_rows(tmp_path, bus_messages=[message(seq, "order") for seq in range(first, first + 100)])
+    session, batches = spark.newSession(), []
+
+    def inspect(_, rows) -> None:
+        arrivals, [query] = sorted(row.seq for row in rows.collect()), session.streams.active
+        plan = query._jsq.streamingQuery().lastExecution().executedPlan()
+        assert "Exchange hash" not in plan.toString() and "Exchange range" not in plan.toString()
+        batches.append((query.runId, arrivals, plan.collectLeaves().head().metrics().apply("numOutputRows").value()))
+
+    run_stream("test", Replay(rows_per_batch=200), OperationalTables(session, data), "bus_messages", Store(session), inspect)
+    assert batches == [(batches[0][0], list(range(first, first + 200)), 200) for first in (0, 200, 400)]
+
+
+def test_files_are_admitted_by_their_bytes(spark, tmp_path):
+    for seq in range(4):
+        data = add_rows(tmp_path, bus_messages=[message(seq, "tracking", resi_id="W")])
+    size = max(file.stat().st_size for file in (tmp_path / "bus_messages.parquet").iterdir())
+    stream_scan_log(spark, data, str(tmp_path / "out"), feed=Files(bytes_per_batch=2 * size))
+    assert by_key(list_batches(spark, str(tmp_path / "out")), "batch", "messages") == {0: 2, 1: 2}
 
 
 def test_kafka_records_keep_their_order_and_the_limit(spark, tmp_path, monkeypatch):
@@ -139,3 +166,26 @@ def test_kafka_records_keep_their_order_and_the_limit(spark, tmp_path, monkeypat
     payloads, batches = zip(*landed(("shipping", 70_000, 0, -60)))
     assert payloads == tuple(str(record[:3]) for record in [*first, ("shipping", 70_000, 0)])
     assert Counter(batches) == {1: 4, 2: 3, 3: 1}
+
+
+def test_a_stream_with_state_reads_from_kafka_and_survives_a_crash(spark, tmp_path, monkeypatch):
+    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    records = [(None, b'{"event_id": "E%d"}' % (n % 3), "order", 0, n, at(n).replace(tzinfo=UTC)) for n in range(4)]
+    broker, output, create_text = str(tmp_path / "broker"), str(tmp_path / "out"), Folder.create_text
+    frame(spark, columns, records).write.parquet(broker)
+
+    def read_events(bus: KafkaBus, *_, **__):
+        return bus.to_messages(spark.readStream.schema(columns).parquet(broker))
+
+    def crash_in_the_second_load(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith("_loads") and name.endswith("2.json"):
+            raise OSError("simulated crash")
+        create_text(folder, name, text)
+
+    monkeypatch.setattr(KafkaBus, "read_events", read_events)
+    feed = Kafka(KafkaBus("unused"), rows_per_batch=2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
+        patch.setattr(Folder, "create_text", crash_in_the_second_load)
+        stream_event_dedup(spark, "unused", output, feed=feed)
+    kept = stream_event_dedup(spark, "unused", output, feed=feed)
+    assert by_key(kept, "event_id", "received_at") == {"E0": at(0), "E1": at(1), "E2": at(2)}
