@@ -22,17 +22,15 @@ from parcelflow.operators.skew import join_skewed
 
 def orphan_events(events: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
     """The events that changed no shipment, with the ``reason`` and whether the shipment ``opens_later``."""
-    return unapplied_events(events, openings(events).join(orders, "awb", "left_semi"), couriers)
+    orphans = unapplied_events(events, openings(events).join(orders, "awb", "left_semi"), couriers)
+    return orphans.select("seq", "topic", "awb", "courier_id", "reason", "opens_later")
 
 
 def unapplied_events(events: DataFrame, shipments: DataFrame, couriers: DataFrame) -> DataFrame:
     """``orphan_events`` among some of the events, given the ``opened_seq`` of their ``shipments``."""
     opened = shipments.select("awb", "opened_seq")
     judged = join_skewed(attach_couriers(events, couriers), opened, "awb", "left").selectExpr(
-        "seq",
-        "topic",
-        "awb",
-        "courier_id",
+        *events.columns,
         """CASE WHEN topic = 'order' THEN if(opened_seq IS NULL, 'unknown_order', NULL)
                 WHEN topic = 'shipping' AND NOT known_courier THEN 'unknown_courier'
                 WHEN opened_seq IS NULL OR opened_seq > seq THEN 'no_shipment' END AS reason""",

@@ -77,12 +77,12 @@ def enrich_events(
 
 def waybill_progress(events: DataFrame, couriers: DataFrame) -> DataFrame:
     """One progress row per waybill, opened or not."""
-    return merge_progress(progress_steps(events, couriers))
+    return merge_progress(progress_steps(attach_couriers(events, couriers)))
 
 
-def progress_steps(events: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Each event as a progress row of its own."""
-    return attach_couriers(events, couriers).selectExpr(
+def progress_steps(events: DataFrame) -> DataFrame:
+    """Each event of ``attach_couriers`` as a progress row of its own."""
+    return events.selectExpr(
         "awb",
         "if(topic = 'order', seq, NULL) AS opened_seq",
         "if(topic = 'order', seq, NULL) AS last_order_seq",

@@ -1,7 +1,7 @@
 """The stored star schema: its tables, the step that merges messages into them, and reading them back.
 
-A first load, a later merge and each batch of the stream all write the same ``star_changes``. Those are only the rows
-that their messages touch, and give the same tables however the messages are divided between loads.
+A first load, a later merge and each batch of the stream all run ``write_messages`` and ``write_shipments``. Those write
+only the rows that their messages touch, and give the same tables however the messages are divided between loads.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from parcelflow.functions.tariff import IS_EXPRESS
 from parcelflow.operators import dimensions, shipments
 from parcelflow.operators.messages import decode_events, interpret_events, unusable_messages, usable_events
 from parcelflow.operators.skew import join_skewed
+from parcelflow.session import in_background
 from parcelflow.sources.database import Relation
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
@@ -161,9 +162,11 @@ def write_star(store: Store, messages: DataFrame, tables: OperationalTables) ->
 def merge_messages(load: Load, messages: DataFrame, tables: OperationalTables) -> None:
     """Apply new raw messages to all facts and dimensions, and quarantine the unusable ones."""
     log = load.write(MESSAGE_LOG, log_entries(messages))
-    progress = load.write(WAYBILL_PROGRESS, _advance_waybills(load, usable_events(log), tables.couriers))
-    touched = stage_facts(load, shipments.touched_shipments(progress, tables.orders, tables.parcels))
-    load.write_all(star_changes(load, log, touched, tables.warehouses))
+    events = usable_events(log)
+    with in_background(tables.spark, lambda: write_messages(load, log)):
+        progress = load.write(WAYBILL_PROGRESS, _advance_waybills(load, events, tables.couriers))
+        touched = stage_facts(load, shipments.touched_shipments(progress, tables.orders, tables.parcels))
+        write_shipments(load, events, touched, tables.warehouses)
 
 
 def log_entries(messages: DataFrame) -> DataFrame:
@@ -182,25 +185,35 @@ def stage_facts(load: Load, states: DataFrame) -> DataFrame:
     return load.stage(keyed.selectExpr(*stored, *for_dimensions))
 
 
-def star_changes(load: Load, log: DataFrame, touched: DataFrame, warehouses: DataFrame) -> dict[Table, DataFrame]:
-    """What new entries of the message ``log``, and the facts that they have ``touched``, write to each table."""
-    store, events = load.store, usable_events(log)
-    notifications = shipments.fact_notification(events).withColumn("etl_loaded_at", _start_of(load))
+def write_messages(load: Load, log: DataFrame) -> None:
+    """Write the tables that follow from new entries of the message ``log`` alone."""
+    notifications = shipments.fact_notification(usable_events(log)).withColumn("etl_loaded_at", _start_of(load))
+    load.write_all(
+        {
+            FACT_NOTIFICATION: dimensions.with_notification_type_key(notifications),
+            DIM_NOTIFICATION_TYPE: dimensions.dim_notification_type(notifications),
+            QUARANTINE: unusable_messages(log),
+        }
+    )
+
+
+def write_shipments(load: Load, events: DataFrame, touched: DataFrame, warehouses: DataFrame) -> None:
+    """Write the staged facts that new events have ``touched``, and the dimension rows of both."""
+    store = load.store
     usage = dimensions.service_usage(touched, store.read(SERVICE_USAGE))
-    dates = dimensions.fact_dates(touched, notifications)
+    dates = dimensions.fact_dates(touched, shipments.fact_notification(events))
     if not store.parts(DIM_DATE):
         dates = dates.union(dimensions.calendar_dates(store.spark))
-    return {
-        FACT_SHIPMENT: touched.withColumn("last_load", F.lit(load.number)),
-        FACT_NOTIFICATION: dimensions.with_notification_type_key(notifications),
-        DIM_DATE: dimensions.dim_date(dates),
-        DIM_LOCATION: dimensions.dim_location(touched),
-        DIM_WAREHOUSE: dimensions.dim_warehouse(touched.select("first_hub"), events, warehouses),
-        DIM_SERVICE: dimensions.dim_service(usage),
-        DIM_NOTIFICATION_TYPE: dimensions.dim_notification_type(notifications),
-        SERVICE_USAGE: usage,
-        QUARANTINE: unusable_messages(log),
-    }
+    load.write_all(
+        {
+            FACT_SHIPMENT: touched.withColumn("last_load", F.lit(load.number)),
+            DIM_DATE: dimensions.dim_date(dates),
+            DIM_LOCATION: dimensions.dim_location(touched),
+            DIM_WAREHOUSE: dimensions.dim_warehouse(touched.select("first_hub"), events, warehouses),
+            DIM_SERVICE: dimensions.dim_service(usage),
+            SERVICE_USAGE: usage,
+        }
+    )
 
 
 def _start_of(load: Load) -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.session import is_local
 
+# The library knows by other means which of its tables are whole.
+NO_SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 class Folder:
     """A folder on whatever storage its path names. It need not exist yet."""
@@ -122,7 +125,7 @@ def materialize(rows: DataFrame, folder: str | None = None, reader: SparkSession
     """
     spark = reader or rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_MARK).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

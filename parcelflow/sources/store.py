@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from parcelflow.session import side_by_side
-from parcelflow.sources.files import Folder, checkpoint_folder, materialize, scratch_folder
+from parcelflow.sources.files import NO_SUCCESS_MARK, Folder, checkpoint_folder, materialize, scratch_folder
 
 # So many parts that stand for equally many loads are merged into one. The number of a table's parts, and how often
 # a row is rewritten, then grow only with the logarithm of the number of loads.
@@ -204,7 +204,7 @@ def _newest(table: Table, changes: DataFrame, oldest_part: str) -> DataFrame:
 def _save(table: Table, rows: DataFrame, path: str) -> None:
     if table.monthly:
         rows = rows.selectExpr("*", f"{_MONTH} AS month").hint("rebalance", "month")
-    rows.write.save(path, table.format, partitionBy="month" if table.monthly else None)
+    rows.write.save(path, table.format, partitionBy="month" if table.monthly else None, **NO_SUCCESS_MARK)
 
 
 class Load:

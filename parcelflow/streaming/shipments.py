@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from parcelflow.operators.pickup_deadlines import PICKUP_HOURS, first_orders, wa
 from parcelflow.operators.shipment_audits import unapplied_events
 from parcelflow.plans import star_tables
 from parcelflow.plans.dashboard import DASHBOARD
-from parcelflow.session import side_by_side
+from parcelflow.session import in_background, side_by_side
 from parcelflow.sources.operational import OperationalTables, ServiceDatabases
 from parcelflow.sources.store import Load, Mode, Store, Table, in_months_of
 from parcelflow.streaming.consumer import Feed, run_stream
@@ -73,18 +76,23 @@ def star_schema_stream(
 ) -> DataFrame:
     """Keep all facts and dimensions of the star current as messages arrive."""
     tables, store = OperationalTables(spark, data_dir, databases), Store(spark, output_dir)
-
-    def merge(load: Load, batch: WaybillBatch) -> None:
-        _merge_into_star(load, batch, star_tables.stage_facts(load, batch.counted_shipments(store)), tables)
-
     star_tables.create_star(store)
-    follow_waybills("star_schema", feed, tables, store, index_dir, merge)
+    follow_waybills("star_schema", feed, tables, store, index_dir, partial(_merge_into_star, tables))
     return shipments.as_shipment_rows(star_tables.resolved_shipments(store.read))
 
 
-def _merge_into_star(load: Load, batch: WaybillBatch, touched: DataFrame, tables: OperationalTables) -> None:
-    logs = {star_tables.MESSAGE_LOG: batch.log, EARLY_EVENTS: batch.early_events()}
-    load.write_all(star_tables.star_changes(load, batch.log, touched, tables.warehouses) | logs)
+def _merge_into_star(
+    tables: OperationalTables, load: Load, batch: WaybillBatch, *also: Callable[[DataFrame], None]
+) -> None:
+    """Write a batch to the star. What is ``also`` done with its touched shipments runs at the same time."""
+    with in_background(
+        tables.spark,
+        lambda: star_tables.write_messages(load, batch.log),
+        lambda: load.write_all({star_tables.MESSAGE_LOG: batch.log, EARLY_EVENTS: batch.early_events()}),
+    ):
+        touched = star_tables.stage_facts(load, batch.counted_shipments(load.store))
+        write = partial(star_tables.write_shipments, load, batch.events, warehouses=tables.warehouses)
+        side_by_side(tables.spark, *(partial(use, touched) for use in (write, *also)))
 
 
 def stream_consumer_health(
@@ -104,21 +112,16 @@ def stream_consumer_health(
     tables, store = OperationalTables(spark, data_dir, databases), Store(spark, output_dir)
 
     def merge_and_account(load: Load, batch: WaybillBatch) -> None:
-        touched = star_tables.stage_facts(load, batch.counted_shipments(store))
-        side_by_side(
-            spark,
-            lambda: _refresh_dashboard(load, batch.events, touched),
-            lambda: _account(load, batch, touched, tables.couriers),
-            lambda: _merge_into_star(load, batch, touched, tables),
-        )
+        refresh, account = partial(_refresh_dashboard, load, batch.events), partial(_account, tables, load, batch)
+        _merge_into_star(tables, load, batch, refresh, account)
 
     star_tables.create_star(store)
     follow_waybills("consumer_health", feed, tables, store, index_dir, merge_and_account)
     return store.read(CONSUMER_HEALTH)
 
 
-def _account(load: Load, batch: WaybillBatch, touched: DataFrame, couriers: DataFrame) -> None:
-    store, events = load.store, batch.events
+def _account(tables: OperationalTables, load: Load, batch: WaybillBatch, touched: DataFrame) -> None:
+    store, events, couriers = load.store, batch.events, tables.couriers
     entries = [consumer_health.taken(batch.log), consumer_health.orphaned(unapplied_events(events, touched, couriers))]
     # Unless the batch was stored late, the files' statistics skip all early events.
     overtaken = store.read(EARLY_EVENTS, where=F.col("seq") > events.select(F.min("seq")).scalar())

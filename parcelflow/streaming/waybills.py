@@ -7,7 +7,7 @@ rows only. They are fetched by key for each batch, so those stored while the str
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -39,12 +39,11 @@ _INDEX_SLACK = 0.1
 
 
 class WaybillBatch(NamedTuple):
-    """A batch's interpreted messages, the new state of the waybills that they name, and those orders and parcels."""
+    """A batch's interpreted messages, the new state of the waybills that they name, and the ``INDEXED_TABLES``."""
 
     log: DataFrame
     progress: DataFrame
-    orders: DataFrame
-    parcels: DataFrame
+    indexes: Sequence[WaybillIndex]
 
     @property
     def events(self) -> DataFrame:
@@ -53,7 +52,9 @@ class WaybillBatch(NamedTuple):
 
     def shipments(self) -> DataFrame:
         """The touched shipments as they now stand."""
-        return shipments.with_hubs(shipments.shipment_states(self.progress, self.orders), self.parcels)
+        fetches = (partial(index.fetch, self.progress) for index in self.indexes)
+        orders, parcels = side_by_side(self.log.sparkSession, *fetches)
+        return shipments.with_hubs(shipments.shipment_states(self.progress, orders), parcels)
 
     def early_events(self) -> DataFrame:
         """What this batch adds to ``EARLY_EVENTS``."""
@@ -63,14 +64,17 @@ class WaybillBatch(NamedTuple):
 
     def counted_shipments(self, store: Store) -> DataFrame:
         """``shipments`` with their ``notification_count``, for a stream that keeps ``EARLY_EVENTS``."""
+        touched, early = side_by_side(store.spark, self.shipments, partial(self._count_early_events, store))
+        counted = touched.join(early, "awb", "left")
+        return counted.withColumn("notification_count", F.expr("notified - coalesce(count, 0)"))
+
+    def _count_early_events(self, store: Store) -> DataFrame:
         preceded = self.progress.where("first_seq < opened_seq").select("awb", "first_seq", "opened_seq")
         events = self.events.select("awb", "seq")
         if store.parts(EARLY_EVENTS):
             stored = store.read(EARLY_EVENTS, where=within_spans(preceded.drop("awb"), "seq"))
             events = events.union(stored.select("awb", "seq"))
-        early = join_skewed(events, preceded, "awb").where("seq < opened_seq").groupBy("awb").count()
-        counted = self.shipments().join(early, "awb", "left")
-        return counted.withColumn("notification_count", F.expr("notified - coalesce(count, 0)"))
+        return join_skewed(events, preceded, "awb").where("seq < opened_seq").groupBy("awb").count()
 
 
 def open_index(tables: OperationalTables, name: str, store: Store, index_dir: str | None) -> WaybillIndex:
@@ -95,9 +99,7 @@ def follow_waybills(
         return beside_state(log_entries(messages), lambda log: _running_progress(usable_events(log), couriers))
 
     def write(load: Load, output: DataFrame) -> None:
-        log, progress = split_state(load, output)
-        fetched = side_by_side(spark, *(partial(index.result().fetch, progress) for index in indexes))
-        write_batch(load, WaybillBatch(log, progress, *fetched))
+        write_batch(load, WaybillBatch(*split_state(load, output), [index.result() for index in indexes]))
 
     openings = (partial(open_index, tables, table, store, index_dir) for table in INDEXED_TABLES)
     with in_background(spark, *openings) as indexes:
@@ -106,10 +108,14 @@ def follow_waybills(
 
 def _running_progress(events: DataFrame, couriers: DataFrame) -> DataFrame:
     """``waybill_progress``, and the stamp of the order event that was seen first, which a late one cannot change."""
+    # Without adaptive execution, the events that name no courier are spread by their arrival numbers.
+    spread = events.selectExpr("*", "if(courier_id IS NULL, seq, xxhash64(courier_id)) AS salt")
+    roster = couriers.selectExpr("courier_id", "vehicle_type", "true AS known_courier", "xxhash64(courier_id) AS salt")
+    steps = shipments.progress_steps(spread.join(roster, ["salt", "courier_id"], "left"))
     loaded_at = f"timestampadd(MICROSECOND, {BATCH_TIME}, TIMESTAMP_NTZ '1970-01-01')"
     stamp = F.when(F.isnotnull("opened_seq"), F.struct(*named(etl_loaded_at=loaded_at, shipment_key="opened_seq")))
     return shipments.merge_progress(
-        shipments.progress_steps(events, couriers).withColumn("stamp", stamp),
+        steps.withColumn("stamp", stamp),
         first_seq="min(last_seq)",
         notified="count_if(opened_seq IS NULL)",
         inserted="min(stamp)",

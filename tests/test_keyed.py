@@ -46,7 +46,7 @@ def test_a_few_keys_read_a_page_each_however_large_the_table_is(spark, indexed,
     found = indexed[size][0].fetch(waybill_list(spark, wanted))
     assert sorted(row.awb for row in found.collect()) == sorted(wanted)
     assert scan_metric(found, "numOutputRows") <= len(wanted) * ROWS_PER_PAGE
-    assert scan_metric(found, "numFiles") <= len(wanted)
+    assert sum(len(task.files()) for task in found._jdf.queryExecution().toRdd().partitions()) <= len(wanted)
 
 
 def test_the_bloom_filters_answer_for_unknown_keys_that_sort_among_known_ones(spark, indexed):

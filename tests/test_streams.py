@@ -126,6 +126,7 @@ def test_a_backlog_is_read_in_place_by_one_query(spark, tmp_path):
     for first in range(0, 600, 100):
         data = add_rows(tmp_path, bus_messages=[message(seq, "order") for seq in range(first, first + 100)])
     session, batches = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.enabled", "false")
 
     def inspect(_, rows) -> None:
         arrivals, [query] = sorted(row.seq for row in rows.collect()), session.streams.active
