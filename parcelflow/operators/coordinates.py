@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.functions.columns import named
 from parcelflow.functions.places import city_form
 from parcelflow.operators.nearest import nearest_join
 from parcelflow.operators.skew import join_skewed, middle_values
@@ -27,11 +26,13 @@ def city_centres(parties: DataFrame, warehouses: DataFrame) -> DataFrame:
     """For each city with a hub, the exact median point of the parties that name it. Medians ignore stray points."""
     served = warehouses.select(city_form("city").alias("form")).where("form <> ''")
     values = join_skewed(parties.where(_USABLE), served, "form", "left_semi").selectExpr(
-        "form", "concat(role, awb) AS party", "stack(2, 'latitude', latitude, 'longitude', longitude) AS (axis, degrees)"
+        "form",
+        "concat(role, awb) AS party",
+        "stack(2, 'latitude', latitude, 'longitude', longitude) AS (axis, degrees)",
     )
     middles = middle_values(materialize(values), ["form", "axis"], "degrees", "party")
-    medians = {axis: f"max((lower_middle + upper_middle) / 2) FILTER (WHERE axis = '{axis}')" for axis in ("latitude", "longitude")}
-    return middles.groupBy("form").agg(*named(**medians))
+    median = F.expr("max((lower_middle + upper_middle) / 2)")
+    return middles.groupBy("form").pivot("axis", ["latitude", "longitude"]).agg(median)
 
 
 def verify_coordinates(parties: DataFrame, centres: DataFrame) -> DataFrame:

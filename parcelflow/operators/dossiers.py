@@ -11,21 +11,25 @@ from parcelflow.operators.skew import join_skewed
 def courier_parts(dispatches: DataFrame, roster: DataFrame) -> DataFrame:
     """Each dispatched waybill's status, and its courier as the roster has them now."""
     couriers = roster.selectExpr("courier_id", "name AS courier_name", "vehicle_type")
-    return join_skewed(dispatches.selectExpr("awb", "status AS dispatch_status", "courier_id"), couriers, "courier_id", "left")
+    assigned = dispatches.selectExpr("awb", "status AS dispatch_status", "courier_id")
+    return join_skewed(assigned, couriers, "courier_id", "left")
 
 
 def truck_parts(loaded: DataFrame, manifests: DataFrame) -> DataFrame:
     """The manifest on which each waybill was loaded last, with its truck and status."""
     last = loaded.groupBy("awb").agg(*named(manifest_id="max_by(manifest_id, call_id)"))
-    return join_skewed(last, manifests.selectExpr("manifest_id", "truck_id", "status AS manifest_status"), "manifest_id")
+    trucks = manifests.selectExpr("manifest_id", "truck_id", "status AS manifest_status")
+    return join_skewed(last, trucks, "manifest_id")
 
 
 def scan_parts(log: DataFrame) -> DataFrame:
     """Each waybill's latest scan. It is found before the shuffle, so neither copies nor a much used label matter."""
     latest = log.groupBy("awb").agg(*named(scan="max(struct(scanned_at, scan_id, activity_code, location_code))"))
-    return latest.select(
+    return latest.selectExpr(
         "awb",
-        *named(last_activity="scan.activity_code", last_location="scan.location_code", last_scanned_at="scan.scanned_at"),
+        "scan.activity_code AS last_activity",
+        "scan.location_code AS last_location",
+        "scan.scanned_at AS last_scanned_at",
     )
 
 

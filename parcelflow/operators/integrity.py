@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import named
+from parcelflow.functions.text import null_as_blank
 
 
 class Link(NamedTuple):
-    """A column of ids of the kind ``target``. The rows for which the SQL condition ``carried`` holds should have one."""
+    """A column of ids of the kind ``target``, in the rows for which the SQL condition ``carried`` holds."""
 
     source_table: str
     source_column: str
@@ -52,8 +53,7 @@ def linked_values(
     sources = []
     for table in dict.fromkeys(link.source_table for link in links):
         own = [link for link in links if link.source_table == table]
-        values = (F.when(F.expr(link.carried), F.coalesce(link.source_column, F.lit(""))) for link in own)
-        rows = read(table).select(*(value.alias(link.source_column) for value, link in zip(values, own)), _copy_id(table))
+        rows = read(table).select(*map(_carried_value, own), _copy_id(table))
         entries = (_names(link).withField("value", F.col(link.source_column)) for link in own)
         sources.append((rows.distinct() if table in _COPY_IDS else rows).select(F.inline(F.array(*entries))))
     carried = reduce(DataFrame.union, sources).where("value IS NOT NULL")
@@ -76,5 +76,9 @@ def _names(link: Link) -> Column:
     return F.struct(*(F.lit(getattr(link, field)).alias(field) for field in (*_LINK, "target")))
 
 
+def _carried_value(link: Link) -> Column:
+    return F.when(F.expr(link.carried), null_as_blank(link.source_column)).alias(link.source_column)
+
+
 def _copy_id(table: str) -> Column:
     return F.expr(f"{_COPY_IDS.get(table, 'NULL')} AS copy_id")

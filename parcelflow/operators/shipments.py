@@ -95,7 +95,7 @@ def progress_steps(events: DataFrame) -> DataFrame:
 
 
 def merge_progress(progress: DataFrame, earlier: DataFrame | None = None, **extra: str) -> DataFrame:
-    """Reduce progress rows, and the ``earlier`` ones of other periods, to one per waybill, with ``extra`` aggregates."""
+    """Reduce progress rows, and ``earlier`` ones of other periods, to one per waybill, with ``extra`` aggregates."""
     steps = progress if earlier is None else progress.union(earlier.selectExpr(*progress.columns))
     latest = {name: f"max({name})" for name in _LATEST_WINS}
     return steps.groupBy("awb").agg(*named(opened_seq="min(opened_seq)", **latest, **extra))

@@ -32,11 +32,12 @@ def waybill_dossier(spark: SparkSession, data_dir: str, output_dir: str | None =
     assigned = dispatch.assignments(dispatch.replay_dispatch(calls, tables.couriers))
     dispatches = dispatch.dispatch_state(dispatch.with_confirmations(assigned, calls), store.read_parts(DISPATCHES, []))
     couriers = roster.courier_roster(roster.initial_roster(tables.couriers), roster.roster_changes(calls))
+    loaded = manifests.loaded_parcels(truck_calls, tables.parcels)
     records = dossiers.compile_dossiers(
         tables.orders,
         hubs.apply_inbound(hubs.unscanned(tables.parcels), tables.hub_scans),
         dossiers.courier_parts(dispatches, couriers),
-        dossiers.truck_parts(manifests.loaded_parcels(truck_calls, tables.parcels), manifests.manifest_state(truck_calls)),
+        dossiers.truck_parts(loaded, manifests.manifest_state(truck_calls)),
         dossiers.scan_parts(accepted_scans(tables.tracking_scans)),
     )
     with store.load() as load:

@@ -18,7 +18,7 @@ from parcelflow.sources.files import materialize
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.schemas import OPERATIONAL_SCHEMAS
 from parcelflow.sources.store import Mode, Store, Table
-from parcelflow.sources.waybill_index import INDEXED_TABLES, WaybillIndex
+from parcelflow.sources.waybill_index import INDEXED_TABLES, WaybillIndex, orders_and_parcels
 
 NEW_ORDERS = Table("orders", Mode.APPEND, ("awb",), OPERATIONAL_SCHEMAS["parcel_orders"])
 BOOKINGS = Table(
@@ -115,7 +115,7 @@ def index_waybills(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     """
     tables = OperationalTables(spark, data_dir)
     side_by_side(spark, *(WaybillIndex(tables, name, output_dir).refresh for name in INDEXED_TABLES))
-    counts = (tables.read(name).select(F.lit(name).alias("name"), F.count("*").alias("rows")) for name in INDEXED_TABLES)
+    counts = (tables.read(name).selectExpr(f"'{name}' AS name", "count(*) AS rows") for name in INDEXED_TABLES)
     return DataFrame.union(*counts)
 
 
@@ -129,10 +129,8 @@ def waybill_lookup(
     """Look up the order and the parcel status of the given waybills, by default of all that a hub scanned."""
     tables = OperationalTables(spark, data_dir)
     wanted = orders.waybill_list(spark, tables.hub_scans if waybills is None else waybills)
-    if not index_dir:
-        return orders.lookup_waybills(wanted, tables.orders, tables.parcels)
-    wanted = materialize(wanted)
-    return orders.lookup_waybills(wanted, *(WaybillIndex(tables, name, index_dir).fetch(wanted) for name in INDEXED_TABLES))
+    wanted = materialize(wanted) if index_dir else wanted
+    return orders.lookup_waybills(wanted, *orders_and_parcels(tables, wanted, index_dir))
 
 
 def tariff_repricing(spark: SparkSession, data_dir: str, *, tariff: Tariff = CURRENT_TARIFF) -> DataFrame:

@@ -21,6 +21,7 @@ from parcelflow.session import in_background
 from parcelflow.sources.database import Relation
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.store import Load, Mode, Store, Table
+from parcelflow.sources.waybill_index import orders_and_parcels
 
 DIM_DATE = Table(
     "dim_date",
@@ -149,24 +150,24 @@ def create_star(store: Store) -> None:
             load.create(*(relation.table for relation in RELATIONS))
 
 
-def write_star(store: Store, messages: DataFrame, tables: OperationalTables) -> None:
+def write_star(store: Store, messages: DataFrame, tables: OperationalTables, index_dir: str | None = None) -> None:
     """Merge those of ``messages`` that the star has not seen. If there are none, a stored star stays as it is."""
     if "stream" in store.notes:
         raise ValueError(f"{store.root} belongs to the stream {store.notes['stream']!r}, which alone knows its state")
     unseen = store.unseen(MESSAGE_LOG, messages)
     if not (store.parts(MESSAGE_LOG) and unseen.isEmpty()):
         with store.load() as load:
-            merge_messages(load, unseen, tables)
+            merge_messages(load, unseen, tables, index_dir)
 
 
-def merge_messages(load: Load, messages: DataFrame, tables: OperationalTables) -> None:
+def merge_messages(load: Load, messages: DataFrame, tables: OperationalTables, index_dir: str | None) -> None:
     """Apply new raw messages to all facts and dimensions, and quarantine the unusable ones."""
     log = load.write(MESSAGE_LOG, log_entries(messages))
     events = usable_events(log)
     with in_background(tables.spark, lambda: write_messages(load, log)):
         progress = load.write(WAYBILL_PROGRESS, _advance_waybills(load, events, tables.couriers))
-        touched = stage_facts(load, shipments.touched_shipments(progress, tables.orders, tables.parcels))
-        write_shipments(load, events, touched, tables.warehouses)
+        touched = shipments.touched_shipments(progress, *orders_and_parcels(tables, progress, index_dir))
+        write_shipments(load, events, stage_facts(load, touched), tables.warehouses)
 
 
 def log_entries(messages: DataFrame) -> DataFrame:

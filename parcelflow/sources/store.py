@@ -198,7 +198,8 @@ def _newest(table: Table, changes: DataFrame, oldest_part: str) -> DataFrame:
     newest = newest.selectExpr(*table.key, "newest.*")
     if not table.monthly:
         return newest
-    return changes.where(is_bulk).join(newer, list(table.key), "left_anti").selectExpr(*table.key, *values).union(newest)
+    unchanged = changes.where(is_bulk).join(newer, list(table.key), "left_anti")
+    return unchanged.selectExpr(*table.key, *values).union(newest)
 
 
 def _save(table: Table, rows: DataFrame, path: str) -> None:
@@ -221,7 +222,7 @@ class Load:
 
     def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows that a table had before this load for the keys in ``keys``, staged for cheap further use."""
-        rows = self.store.read(table, keys.select(*table.key).distinct(), in_months_of(keys) if table.monthly else None)
+        rows = self.store.read(table, only=keys.select(*table.key).distinct())
         return self.stage(rows) if self.store.parts(table) else rows
 
     def clear(self, *tables: Table) -> None:

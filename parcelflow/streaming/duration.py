@@ -63,7 +63,7 @@ def stream_model_retraining(
     """Refit the delivery-time model after every delivery event, and score each order event with the newest model.
 
     The model knows the shipments that stood as delivered at that moment; until there are three, the rule of thumb
-    applies. Neither the size of the batches nor the order of the files changes the last model or, in the end, any score.
+    applies. In the end, neither the size of the batches nor the order of the files changes the model or any score.
     """
     tables, store = OperationalTables(spark, data_dir), Store(spark, output_dir)
     orders = open_index(tables, "parcel_orders", store, index_dir)
@@ -93,7 +93,8 @@ def _score_and_retrain(tables: OperationalTables, index: WaybillIndex, load: Loa
     version = _version(store.spark, max(last, newest) if is_late else last, learned)
 
     load.clear(MODEL)
-    load.write_all({ARRIVAL_PREDICTIONS: scores} | ({MODEL: model_rows(store.spark, learned.model)} if learned.model else {}))
+    model = {MODEL: model_rows(store.spark, learned.model)} if learned.model else {}
+    load.write_all({ARRIVAL_PREDICTIONS: scores} | model)
     for table, rows in {STANDINGS: standings, VERSIONS: version}.items():
         load.write(table, rows, removed=undone(table).join(rows, list(table.key), "left_anti"))
 
@@ -101,7 +102,8 @@ def _score_and_retrain(tables: OperationalTables, index: WaybillIndex, load: Loa
 def _learned(version: Row | None) -> Learned:
     if version is None:
         return Learned()
-    return Learned(version.sums, version.coefficients and DurationModel(tuple(version.coefficients), version.training_rows))
+    model = version.coefficients and DurationModel(tuple(version.coefficients), version.training_rows)
+    return Learned(version.sums, model)
 
 
 def _version(spark: SparkSession, seq: int, learned: Learned) -> DataFrame:

@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, count, islice, pairwise
+from itertools import chain, islice, pairwise
 from time import sleep
 from typing import NamedTuple
 
@@ -92,7 +92,8 @@ class Replay:
         log = Folder(tables.spark, f"{consumer.folder}/admitted")
         earlier = [[_Stretch(**entry) for entry in json.loads(log.read_text(name))] for name in log.names()]
         interrupted = [] if consumer.has_finished(len(earlier) - 1) else earlier[-1:]
-        batches = zip(count(len(earlier) - len(interrupted)), chain(interrupted, self._cut(tables, table, log, earlier)))
+        pending = chain(interrupted, self._cut(tables, table, log, earlier))
+        batches = enumerate(pending, len(earlier) - len(interrupted))
         # Each batch opens the footers of all files that its query knows, so a query is given a bounded share of them.
         while share := dict(islice(batches, _BATCHES_PER_START)):
             _admit(consumer, tables, table, log, share)
@@ -189,7 +190,7 @@ class Kafka:
                         step(partial(landed.publish, draft, name))
 
             step(None)
-            fetcher = Consumer(spark, f"{consumer.folder}/kafka", lambda records: records.writeStream.foreachBatch(land))
+            fetcher = Consumer(spark, f"{consumer.folder}/kafka", lambda topics: topics.writeStream.foreachBatch(land))
             fetcher.run(self.bus.read_events(spark, maxOffsetsPerTrigger=str(self.rows_per_batch)), self.interval)
 
     def _cut(self, records: DataFrame, fetch: int, landed: Folder, scratch: str) -> Iterator[tuple[str, DataFrame]]:

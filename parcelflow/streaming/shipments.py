@@ -203,8 +203,8 @@ def stream_pickup_deadline(
 
 def _with_first_orders(messages: DataFrame) -> DataFrame:
     """All other messages only move the clock, so they pass as tracking messages with nothing to decode."""
-    matters = F.col("topic").isin("order", "shipping")
-    emptied = {"topic": F.when(matters, F.col("topic")).otherwise("tracking"), "payload": F.when(matters, F.col("payload"))}
+    matters = "topic IN ('order', 'shipping')"
+    emptied = {"topic": F.expr(f"if({matters}, topic, 'tracking')"), "payload": F.expr(f"if({matters}, payload, NULL)")}
     log = star_tables.log_entries(messages.withColumns(emptied)).select("seq", "topic", "received_at", "awb", "reason")
     return beside_state(log, lambda rows: first_orders(rows.where("reason IS NULL")))
 

@@ -196,7 +196,8 @@ def _check_destination_sorting(rows, data_dir):
             chains[start, end] = min(chains.get((start, end), detour), detour)
     expected = []
     for scan in query(data_dir, "SELECT scan_id, resi AS awb, warehouse_id FROM hub_scans"):
-        hub, serving = scan["warehouse_id"], [hub for hub, city in cities.items() if city == goals.get(scan["awb"]) != ""]
+        hub, goal = scan["warehouse_id"], goals.get(scan["awb"])
+        serving = [code for code, city in cities.items() if city and city == goal]
         ways = [(chains[hub, end][0], end, chains[hub, end][1]) for end in serving if (hub, end) in chains]
         reasons = {"unknown_order": scan["awb"] not in goals, "unknown_hub": hub not in cities, "unserved": not serving}
         reasons |= {"local": hub in serving, "no_route": not ways, "forward": True}
@@ -219,7 +220,8 @@ def _check_waybill_dossier(rows, data_dir):
     scans = keyed([row for row in stated(data_dir, "tracking_timeline") if row["state"] == "active"], "awb")
     expected = []
     for awb in {*orders, *parcels}:
-        courier, manifest, scan = couriers[dispatches[awb]["courier_id"]], manifests[loads[awb]["manifest_id"]], scans[awb]
+        courier, manifest = couriers[dispatches[awb]["courier_id"]], manifests[loads[awb]["manifest_id"]]
+        scan = scans[awb]
         record = {"awb": awb} | pick([orders[awb]], "service_type tarif_total created_at")[0]
         record |= dict(parcel_status=parcels[awb]["status"], warehouse_id=parcels[awb]["warehouse_id"])
         record |= dict(dispatch_status=dispatches[awb]["status"], courier_id=dispatches[awb]["courier_id"])

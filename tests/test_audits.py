@@ -24,8 +24,9 @@ def test_points_are_compared_with_the_median_centres_of_cities_with_a_hub(spark,
         "off the globe": ("North", 91.0, 1.0),
     }
     nowhere = dict(recipient_lat=0.0, recipient_lng=0.0)
-    orders = [order(awb, **dict(zip(("sender_city", "sender_lat", "sender_lng"), at)), **nowhere) for awb, at in senders.items()]
-    assert {row["outcome"] for row in rows_of(coordinate_verification(spark, add_rows(tmp_path, parcel_orders=orders)))} == {"unchecked"}
+    orders = [order(awb, sender_city=c, sender_lat=y, sender_lng=x, **nowhere) for awb, (c, y, x) in senders.items()]
+    without_hubs = coordinate_verification(spark, add_rows(tmp_path, parcel_orders=orders))
+    assert {row["outcome"] for row in rows_of(without_hubs)} == {"unchecked"}
 
     data = add_rows(tmp_path, warehouses=[hub("N", "NORTH"), hub("S", "south"), hub("W", "West")])
     checked = coordinate_verification(spark, data).where("role = 'sender'")
@@ -48,17 +49,19 @@ def test_dangling_ids_are_stored_and_copies_count_once(spark, tmp_path):
     assert counts.pop(("tracking_scans", "resi_id")) == (5, 2, 1, 2, 1)
     assert counts.pop(("tracking_scans", "location_code")) == (5, 0, 5, 0, 0)
     assert list(counts.values()) == [(0,) * 5] * 10
-    assert by_key(stored(spark, tmp_path / "out", "dangling_values"), "value", "source_column", "rows") == {"w": ("resi_id", 2)}
+    dangling = stored(spark, tmp_path / "out", "dangling_values")
+    assert by_key(dangling, "value", "source_column", "rows") == {"w": ("resi_id", 2)}
 
 
 def test_parcels_take_the_fastest_way_and_ties_go_to_the_smallest_id(spark, tmp_path):
     links = [("A", "C", 5), ("C", "Y", 5), ("A", "Y", 10), ("A", "B", 1), ("B", "Y", 10), ("A", "Z", 10), ("B", "Z", 9)]
-    scans = {1: ("far", "A"), 2: ("far", "B"), 3: ("far", "Z"), 4: ("home", "Y"), 5: ("blank", "C"), 6: ("far", "a"), 7: (None, "A")}
+    scans = [("far", "A"), ("far", "B"), ("far", "Z"), ("home", "Y"), ("blank", "C"), ("far", "a"), (None, "A")]
+    goals = {"far": " goal", "home": "Start", "blank": ""}
     data = add_rows(
         tmp_path,
-        parcel_orders=[order(awb, recipient_city=city) for awb, city in {"far": " goal", "home": "Start", "blank": ""}.items()],
+        parcel_orders=[order(awb, recipient_city=city) for awb, city in goals.items()],
         warehouses=[hub("A", "Start"), hub("B", "Middle"), hub("C", " "), hub("Y", "Goal"), hub("Z", "GOAL")],
-        hub_scans=[(number, at(), *scan) for number, scan in scans.items()],
+        hub_scans=[(number, at(), *scan) for number, scan in enumerate(scans, 1)],
     )
     tables = OperationalTables(spark, data)
     legs = frame(spark, "from_hub string, to_hub string, median_seconds bigint", [*links, ("Z", "Y", 50)])

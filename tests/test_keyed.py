@@ -13,6 +13,7 @@ from parcelflow.cli import main
 from parcelflow.operators.orders import waybill_list
 from parcelflow.plans.dossiers import fetch_dossiers, waybill_dossier
 from parcelflow.plans.orders import index_waybills, waybill_lookup
+from parcelflow.plans.star import star_schema_load
 from parcelflow.sources.keyed import MAX_FILTER_KEYS, ROWS_PER_PAGE
 from parcelflow.sources.operational import OperationalTables
 from parcelflow.sources.schemas import OPERATIONAL_SCHEMAS
@@ -35,7 +36,8 @@ def indexed(spark, tmp_path_factory):
         data, waybills = str(tmp_path_factory.mktemp("indexed")), spark.range(size).selectExpr("concat('W', id) AS awb")
         waybills.join(template).write.parquet(f"{data}/parcel_orders.parquet")
         waybills.selectExpr("awb AS resi", "'WH-A' AS warehouse_id").write.parquet(f"{data}/inbound_packages.parquet")
-        assert by_key(index_waybills(spark, data, f"{data}/index"), "name", "rows") == dict.fromkeys(INDEXED_TABLES, size)
+        counts = by_key(index_waybills(spark, data, f"{data}/index"), "name", "rows")
+        assert counts == dict.fromkeys(INDEXED_TABLES, size)
         indexes[size] = [WaybillIndex(OperationalTables(spark, data), name, f"{data}/index") for name in INDEXED_TABLES]
     return indexes
 
@@ -74,10 +76,11 @@ def exchanges(result: DataFrame) -> list[str]:
     return found
 
 
-def test_the_sample_look_up_is_the_same_through_an_index(spark, sample_data, tmp_path):
+def test_the_sample_gives_the_same_look_ups_and_star_through_an_index(spark, sample_data, tmp_path):
     data = str(sample_data / "sf0.01")
     index_waybills(spark, data, str(tmp_path))
-    assert verify("waybill_lookup", waybill_lookup(spark, data, index_dir=str(tmp_path)), data)
+    for job in (waybill_lookup, star_schema_load):
+        assert verify(job.__name__, job(spark, data, index_dir=str(tmp_path)), data)
 
 
 def test_an_index_sees_added_and_replaced_files(spark, tmp_path):

@@ -82,4 +82,5 @@ def test_a_replay_with_an_interval_works_off_each_new_backlog(spark, tmp_path, m
         stream_bounded_intake(spark, data, output, feed=Replay(interval="1 minute", rows_per_batch=2, min_batches=1))
     assert pauses == [60] * 3
     assert by_key(stored(spark, output, "raw_messages"), "seq", "batch_id") == {9: 1, 0: 2, 1: 2, 2: 3}
-    assert by_key(list_batches(spark, output), "batch", "messages", "too_slow") == {0: (1, False), 1: (2, False), 2: (1, False)}
+    log = by_key(list_batches(spark, output), "batch", "messages", "too_slow")
+    assert log == {0: (1, False), 1: (2, False), 2: (1, False)}

@@ -147,7 +147,8 @@ def test_ten_thousand_zones_equal_trying_each_one(spark):
     zones = [(text(5, 12), dice.uniform(0.5, 2)) for _ in range(10_000)] + [("Q", 3.0), ("xy", 4.0), ("a\nb", 5.0)]
     places = [(text(0, 30) + dice.choice(zones)[0].upper() * (n % 2) + text(0, 9), text(0, 9)) for n in range(600)]
     places += [("", ""), ("q", ""), ("x", "y"), ("a", "b"), ("", "xyz"), ("A\nB", ""), ("f" * 100_000 + "xy", "")] * 2
-    shipments = frame(spark, "id int, recipient_address string, recipient_city string", [(-1,), *((n, *p) for n, p in enumerate(places))])
+    rows = [(-1, None, None), *((number, *place) for number, place in enumerate(places))]
+    shipments = frame(spark, "id int, recipient_address string, recipient_city string", rows)
     table = frame(spark, "name string, factor double", [*zones, zones[0], (None, 9.0), ("a", None)])
     priced = pricing.zone_surcharge(shipments, table)
     assert not re.search("NestedLoop|Cartesian|Python", final_plan(priced))

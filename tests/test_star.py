@@ -171,7 +171,8 @@ def test_reading_a_merged_fact_regroups_only_its_newer_parts(merged):
 def test_a_compacted_star_keeps_its_rows_and_its_months(spark, merged, tmp_path):
     star = shutil.copytree(merged["store"].root, tmp_path / "star")
     compact_tables(spark, str(star))
-    assert_same_rows(read_table(spark, str(star), table="fact_shipment"), rows_of(merged["store"].read(star_tables.FACT_SHIPMENT)))
+    before = merged["store"].read(star_tables.FACT_SHIPMENT)
+    assert_same_rows(read_table(spark, str(star), table="fact_shipment"), rows_of(before))
     assert len(list(star.glob("fact_shipment/*-m/month=*"))) > 1
 
 

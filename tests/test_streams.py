@@ -119,7 +119,8 @@ def test_a_backlog_is_cut_in_arrival_order_and_resumed_with_another_limit(spark,
         stream_bounded_intake(spark, data, output, feed=Replay(rows_per_batch=3))
     add_rows(tmp_path, bus_messages=[message(-1, "order")])
     resumed = stream_bounded_intake(spark, data, output, feed=Replay(rows_per_batch=8, min_batches=1))
-    assert by_key(resumed, "seq", "batch_id") == dict(enumerate([1] * 3 + [2] * 3 + [3] * 3 + [4] * 7 + [5] * 4)) | {-1: 4}
+    batches = [4] + [1] * 3 + [2] * 3 + [3] * 3 + [4] * 7 + [5] * 4
+    assert by_key(resumed, "seq", "batch_id") == dict(enumerate(batches, -1))
 
 
 def test_a_backlog_is_read_in_place_by_one_query(spark, tmp_path):
@@ -134,7 +135,8 @@ def test_a_backlog_is_read_in_place_by_one_query(spark, tmp_path):
         assert "Exchange hash" not in plan.toString() and "Exchange range" not in plan.toString()
         batches.append((query.runId, arrivals, plan.collectLeaves().head().metrics().apply("numOutputRows").value()))
 
-    run_stream("test", Replay(rows_per_batch=200), OperationalTables(session, data), "bus_messages", Store(session), inspect)
+    tables = OperationalTables(session, data)
+    run_stream("test", Replay(rows_per_batch=200), tables, "bus_messages", Store(session), inspect)
     assert batches == [(batches[0][0], list(range(first, first + 200)), 200) for first in (0, 200, 400)]
 
 
