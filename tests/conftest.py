@@ -24,6 +24,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny plans, on which the optimizing compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Each broadcast, sort and aggregate holds at least one page, however few rows it has.
+            "spark.buffer.pageSize": "256k",
             "spark.ui.showConsoleProgress": "false",
         },
     )
