@@ -3,6 +3,9 @@
 This is the NB-weighted linear model of Wang and Manning (2012). Spark counts the documents of each label that hold
 each hashed n-gram, and MLlib fits the weights, so the training texts never leave the executors. The model is bounded
 by the number of hash buckets and travels with the tasks; scoring needs no shuffle.
+
+Every text is read as half-overlapping windows and is as toxic as its worst one. So no amount of clean text can drown a
+toxic passage. A label does not say where its passage is, so in training a text stands for its most suspicious window.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelflow.functions.columns import ColumnOrName
-from parcelflow.llm.batches import firsts, lists_of, owners, sliced_udf, slices
+from parcelflow.llm.batches import firsts, lists_of, offsets_of, owners, sliced_udf, slices
 from parcelflow.llm.expressions import text_or_empty
 from parcelflow.llm.sampling import labelled_sample
 from parcelflow.sources.files import materialize
@@ -28,9 +31,8 @@ from parcelflow.sources.files import materialize
 THRESHOLD = 0.7
 _BUCKET_BITS = 22
 _SLICE_BYTES = 256 << 10
-# Evidence is divided by the root of a text's length in thousands of characters. The upper bound keeps a long clean
-# text from drowning a toxic passage.
-_LENGTH_BOUNDS = (0.3, 2.0)
+# A window starts every so many characters and is twice as long.
+_STRIDE = 500
 # Each repeat of an n-gram adds less evidence than the one before, and all together weigh less than this many.
 _MAX_REPEAT_WEIGHT = 3
 
@@ -48,7 +50,6 @@ class Training:
     orders: tuple[int, ...] = (4, 5, 6, 7)
     min_ratio: float = 1.0
     min_evidence: float = 11.0
-    max_features: int = 1 << 17
     regularization: float = 0.005
     iterations: int = 40
 
@@ -68,19 +69,34 @@ class ToxicityModel:
         return sliced_udf(self._scores, "double", _SLICE_BYTES)(text_or_empty(text))
 
     def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows, columns and values of the texts' sparse feature matrix, row by row.
+        """The rows, columns and values of a sparse matrix with each text's window of the most naive Bayes evidence."""
+        windows, columns, values, bounds = self._window_features(texts)
+        evidence = np.bincount(windows, values.clip(min=0), bounds[-1])
+        rows = owners(np.diff(bounds))
+        chosen = np.isin(windows, np.lexsort((-evidence, rows))[bounds[:-1]])
+        return rows[windows[chosen]], columns[chosen], values[chosen]
+
+    def _window_features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A sparse matrix with a row for each window, and the bounds of each text's rows.
 
-        Repeats count, which tells a text that keeps using one insult from one that holds its letters by chance.
+        Repeats count, which tells a passage that keeps using one insult from one that holds its letters by chance.
         """
-        rows, buckets, repeats, lengths = _count_ngrams(texts, self.orders, self._is_feature)
+        rows, places, buckets, lengths = _ngrams(texts, self.orders, self._is_feature)
+        bounds = offsets_of(np.maximum((lengths - 1) // _STRIDE, 1))
+        later = bounds[rows] + places // _STRIDE
+        in_later, in_earlier = later < bounds[rows + 1], later > bounds[rows]
+        windows, buckets, repeats = _tally(
+            np.concatenate((later[in_later], later[in_earlier] - 1)),
+            np.concatenate((buckets[in_later], buckets[in_earlier])),
+        )
         columns = np.searchsorted(self.buckets, buckets)
         evidence = self.ratios[columns] * _MAX_REPEAT_WEIGHT * repeats / (repeats + _MAX_REPEAT_WEIGHT - 1)
-        return rows, columns, evidence / np.sqrt(np.clip(lengths / 1000, *_LENGTH_BOUNDS))[rows]
+        return windows, columns, evidence, bounds
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        rows, columns, values = self.features(texts)
-        margins = self.intercept + np.bincount(rows, values * self.weights[columns], len(texts))
-        return pa.array(0.5 + 0.5 * np.tanh(margins / 2))
+        windows, columns, values, bounds = self._window_features(texts)
+        margins = self.intercept + np.bincount(windows, values * self.weights[columns], bounds[-1])
+        return pa.array(0.5 + 0.5 * np.tanh(np.maximum.reduceat(margins, bounds[:-1]) / 2))
 
     @cached_property
     def _is_feature(self) -> np.ndarray:
@@ -114,7 +130,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score``, and ``predicted`` as 1 from ``threshold`` on and else 0, replacing columns so named.
 
-    Only the text is an input; a null or empty one gets the score of a text without evidence. Repeated rows stay.
+    Only the text is an input; a null or empty one gets the score of a text without evidence. Repeated rows stay, and
+    an empty table gives no rows.
     """
     scored = docs.withColumn("score", model.score(text))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -132,7 +149,8 @@ def _log_count_ratios(sample: DataFrame, training: Training) -> ToxicityModel:
         holders = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
-                rows, buckets, *_ = _count_ngrams(batch["text"][part], training.orders)
+                rows, _, buckets, _ = _ngrams(batch["text"][part], training.orders)
+                rows, buckets, _ = _tally(rows, buckets)
                 cells = batch["label"].to_numpy()[part][rows] << _BUCKET_BITS | buckets
                 np.add.at(holders.ravel(), cells, np.int32(1))
         seen = np.flatnonzero(holders.any(axis=0)).astype(np.int32)
@@ -151,8 +169,6 @@ def _log_count_ratios(sample: DataFrame, training: Training) -> ToxicityModel:
     telling = (
         counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
         .where((F.abs("ratio") >= training.min_ratio) & (F.col("evidence") >= training.min_evidence))
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(training.max_features)
         .toArrow()
         .sort_by("bucket")
     )
@@ -179,24 +195,30 @@ def _vectors(sample: DataFrame, model: ToxicityModel) -> DataFrame:
     return sample.mapInArrow(vectorize, StructType().add("label", "integer").add("features", VectorUDT()))
 
 
-def _count_ngrams(
+def _ngrams(
     texts: pa.Array, orders: tuple[int, ...], wanted: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted pairs of a text's row and a ``wanted`` bucket of its n-grams, their counts, and the texts' lengths.
+    """The row, place and bucket of each n-gram whose bucket is ``wanted``, and the texts' lengths.
 
     Texts are read in lower case, with one space around each word.
     """
     plain = [f" {' '.join(text.lower().split())} " for text in texts.to_pylist()]
     lengths = np.array([len(text) for text in plain])
     characters, row = np.frombuffer("".join(plain).encode("utf-32-le"), "<u4"), owners(lengths)
-    hashes, keys = np.ones(len(characters) + 1, np.uint32), []
+    hashes, found = np.ones(len(characters) + 1, np.uint32), []
     for order in range(1, max(orders) + 1):
         hashes = hashes[:-1] * np.uint32(0x01000193) + characters[order - 1 :]
         if order in orders:
             buckets = hashes * np.uint32(0x9E3779B1) >> (32 - _BUCKET_BITS)
             starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
             starts = starts[row[starts] == row[starts + order - 1]]
-            keys.append(row[starts] << _BUCKET_BITS | buckets[starts])
-    ordered = np.sort(np.concatenate(keys))
+            found.append((starts, buckets[starts]))
+    starts, buckets = map(np.concatenate, zip(*found))
+    return row[starts], starts - offsets_of(lengths)[row[starts]], buckets, lengths
+
+
+def _tally(rows: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of row and bucket in order, and how often each occurs."""
+    ordered = np.sort(rows << _BUCKET_BITS | buckets)
     distinct = np.flatnonzero(firsts(ordered))
-    return *np.divmod(ordered[distinct], 1 << _BUCKET_BITS), np.diff(distinct, append=len(ordered)), lengths
+    return *np.divmod(ordered[distinct], 1 << _BUCKET_BITS), np.diff(distinct, append=len(ordered))

@@ -6,11 +6,13 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from parcelflow.llm.queries import toxicity_scores
-from parcelflow.llm.toxicity import Training, drop_toxic, fit_toxicity_model, score_toxicity
+from parcelflow.llm import queries
+from parcelflow.llm.queries import read_table, toxicity_scores
+from parcelflow.llm.toxicity import Training, _ngrams, drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.support import (
     INSULTS,
     ODD_TEXTS,
@@ -38,8 +40,40 @@ def model(spark):
     return fit_toxicity_model(with_clashes(docs, "label", "toxic"), with_clashes(frame(spark, LABELS, labels), "text"))
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample_data):
-    result = toxicity_scores(spark, str(sample_data / "sf0.1"))
+@pytest.fixture(scope="module")
+def sample_run(spark, sample_data):
+    """The result on the sample, and the model behind it."""
+    models = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(queries, "score_toxicity", lambda *given: models.append(given[1]) or score_toxicity(*given))
+        return toxicity_scores(spark, str(sample_data / "sf0.1")), models[0]
+
+
+def test_scores_equal_reading_one_window_after_another(sample_data, sample_run):
+    result, model = sample_run
+    scored, weights = by_key(result, "doc_id", "score"), dict(zip(model.buckets, model.ratios * model.weights))
+    for row in sample_table(sample_data, "documents", "sf0.1")[:150]:
+        _, places, buckets, [length] = _ngrams(pa.array([row["text"]]), model.orders)
+        starts = range(0, max(length - 500, 1), 500)
+        windows = (Counter(buckets[(places >= start) & (places < start + 1000)]) for start in starts)
+        worst = max(sum(weights.get(bucket, 0) * 3 * n / (n + 2) for bucket, n in window.items()) for window in windows)
+        assert scored[row["doc_id"]] == pytest.approx(1 / (1 + np.exp(-model.intercept - worst)))
+
+
+def test_real_clean_text_does_not_drown_a_toxic_document(spark, sample_data, sample_run):
+    result, model = sample_run
+    texts = by_key(read_table(spark, str(sample_data / "sf0.1"), "documents"), "doc_id", "text")
+    flagged = by_key(result, "doc_id", "predicted")
+    labels = [row for row in sample_table(sample_data, "labels", "sf0.1") if is_held_out(row["doc_id"])]
+    clean = " ".join(texts[row["doc_id"]] for row in labels if not (row["toxic"] or flagged[row["doc_id"]]))[:120_000]
+    buried = [f"{clean} {texts[row['doc_id']]}" for row in labels if row["toxic"] and flagged[row["doc_id"]]]
+    scored = score_toxicity(documents(spark, [clean, *buried]), model).select("doc_id", "predicted")
+    alone, *behind = (predicted for _, predicted in sorted(scored.collect()))
+    assert alone == 0 and np.mean(behind) >= 0.95
+
+
+def test_held_out_accuracy_on_the_sample(sample_data, sample_run):
+    result, _ = sample_run
     assert plan_of(result).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(result)
     scored = by_key(result, "doc_id", "held_out", "score", "predicted")
     assert len(scored) == len(sample_table(sample_data, "documents", "sf0.1"))
@@ -65,7 +99,7 @@ def test_features_are_scaled_by_log_count_ratios(spark):
         for gram in holders[0] + holders[1]
     }
     assert sorted(model.ratios) == pytest.approx(sorted(ratios.values()))
-    assert model.features(pa.array(["aa", "cc"]))[2] * math.sqrt(0.3) == pytest.approx([ratios[" aa "], ratios[" cc "]])
+    assert model.features(pa.array(["aa", "cc"]))[2] == pytest.approx([ratios[" aa "], ratios[" cc "]])
 
 
 def test_repeats_add_evidence_up_to_a_bound(model):
@@ -73,7 +107,8 @@ def test_repeats_add_evidence_up_to_a_bound(model):
         return model.features(pa.array([f"0 {INSULTS[0]} 0 " * repeats + "0" * 2000]))[2].sum()
 
     assert evidence(0) == 0 < evidence(1)
-    assert [evidence(repeats) / evidence(1) for repeats in (2, 4, 50_000)] == pytest.approx([1.5, 2, 3], rel=1e-3)
+    assert [evidence(repeats) / evidence(1) for repeats in (2, 4, 58)] == pytest.approx([1.5, 2, 2.9], rel=1e-3)
+    assert evidence(58) < evidence(50_000) < 3 * evidence(1)
 
 
 def test_odd_texts_are_clean_and_insults_count_wherever_they_stand(spark, model):
