@@ -10,6 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The symbol that stands between texts. It shuts both gates and proposes nothing, which sets the state to zero.
+BORDER = 256
+_BORDER_INPUTS = (-1e4, -1e4, 0)
 _DIRECTIONS = (slice(None), slice(None, None, -1))
 
 
@@ -45,12 +48,13 @@ class Network(NamedTuple):
             at_inputs, result.recurrent[side] = self._unroll(side, tapes[side], from_outputs)
             for gate, unit in np.ndindex(3, at_inputs.shape[-1]):
                 shares = at_inputs[gate, ..., unit].ravel()
-                result.inputs[side, gate, :, unit] = np.bincount(segments[order].ravel(), shares, 256)
+                result.inputs[side, gate, :, unit] = np.bincount(segments[order].ravel(), shares, BORDER)[:BORDER]
         return result
 
     def _run(self, side: int, segments: np.ndarray, tape: list | None = None) -> np.ndarray:
         """One direction's state after each byte. ``tape`` records what ``_unroll`` needs."""
-        inputs, recurrent = self.inputs[side], self.recurrent[side]
+        inputs, recurrent = np.pad(self.inputs[side], ((0, 0), (0, 1), (0, 0))), self.recurrent[side]
+        inputs[:, BORDER].T[:] = _BORDER_INPUTS
         states = np.empty((*segments.shape, inputs.shape[-1]), inputs.dtype)
         state = np.zeros_like(states[0])
         for position, column in enumerate(segments):

@@ -1,30 +1,37 @@
 """Language identification by a bidirectional gated recurrent network over bytes.
 
-The network is fitted on a bounded sample and then travels with the tasks, so predicting needs no shuffle. It reads
-a whole text as consecutive segments, as it did in training, and labels every byte. A document's probabilities are the
-mean over its bytes. Segments of equal length let a very long text be read as fast as many short ones.
+The network is fitted on a bounded sample and then travels with the tasks, so predicting needs no shuffle. It labels
+every byte of a text, and a document's probabilities are the mean over its bytes. Texts lie end to end and are read as
+overlapping stretches, so a very long one is as fast as many short ones. A stretch's margins only bring up its states,
+which by then agree with those of one unbroken pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import ColumnOrName
-from parcelflow.llm.batches import firsts, flat_bytes, lists_of, offsets_of, owners, ranges, sliced_udf
+from parcelflow.llm.batches import firsts, flat_bytes, lists_of, offsets_of, owners, sliced_udf
 from parcelflow.llm.expressions import text_or_empty
-from parcelflow.llm.gru import Network, train
+from parcelflow.llm.gru import BORDER, Network, train
 from parcelflow.llm.sampling import labelled_sample
+from parcelflow.operators.skew import join_skewed
+from parcelflow.sources.files import materialize
 
 UNDETERMINED = "und"
 _SEGMENT_BYTES = 64
-_SEGMENTS_AT_ONCE = 1024
+_STRETCH_BYTES = 1024
+_MARGIN_BYTES = 64
+_STRETCHES_AT_ONCE = 512
+_TIMES_TO_KNOW = 3
 _SLICE_BYTES = 4 << 20
 _SPAN_SLICE_BYTES = 256 << 10
 
@@ -33,13 +40,12 @@ _SPAN_SLICE_BYTES = 256 << 10
 class Training:
     """The size of the network and of its training.
 
-    The sample holds about ``documents_per_language`` documents of each language and at most ``max_documents`` in all.
-    Each gives one excerpt of up to ``excerpt_chars`` characters, from a place that a hash of the text picks.
+    The sample holds about ``documents_per_language`` whole documents of each language and at most ``max_documents``
+    in all. The executors draw the segments for all steps from anywhere in those texts.
     """
 
     documents_per_language: int = 2000
     max_documents: int = 50_000
-    excerpt_chars: int = 512
     units: int = 8
     steps: int = 200
     batch_segments: int = 96
@@ -47,12 +53,26 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Doubt:
+    """When a text is in none of a model's languages. The network alone cannot tell, as it must always choose one.
+
+    Evidence is counted in bytes: the byte triples unknown from training beyond the share ``max_unknown`` of the text,
+    or what the likeliest language falls short of ``min_score`` over all bytes. More than ``tolerance`` rejects a text.
+    """
+
+    max_unknown: float = 0.3
+    min_score: float = 0.4
+    tolerance: float = 12.0
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network and the language of each of its classes, in text order."""
+    """A trained network, the language of each of its classes in text order, and the byte triples that it has met."""
 
     languages: tuple[str, ...]
     network: Network
+    triples: np.ndarray
 
     def predict(self, text: ColumnOrName) -> Column:
         """A struct of the likeliest language ``lang`` and its pooled probability ``score``; of equal ones, the first.
@@ -76,24 +96,43 @@ class LanguageModel:
     def pooled_probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, each language's mean probability over all its bytes. An empty text has zeros."""
         data, bounds = flat_bytes(texts)
-        sums = np.zeros((len(texts), len(self.languages)))
-        for text, probabilities, filled in self._read(data, bounds):
-            np.add.at(sums, text, (probabilities * filled).sum(axis=1).T)
+        sums, first = np.zeros((len(texts), len(self.languages))), 0
+        for probabilities in self._read(data, bounds):
+            inside = (bounds - first).clip(0, probabilities.shape[1])
+            present = np.flatnonzero(np.diff(inside))
+            sums[present] += np.add.reduceat(probabilities, inside[present], axis=1).T
+            first += probabilities.shape[1]
         return sums / np.maximum(np.diff(bounds), 1)[:, None]
 
-    def _read(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For some segments at a time: their texts, probabilities by language, place and segment, and real bytes."""
-        counts = -(-np.diff(bounds) // _SEGMENT_BYTES)
-        text = owners(counts)
-        starts = bounds[text] + _SEGMENT_BYTES * ranges(0, counts)
-        for first in range(0, len(starts), _SEGMENTS_AT_ONCE):
-            part = slice(first, first + _SEGMENTS_AT_ONCE)
-            segments, filled = _segments(data, starts[part], bounds[text[part] + 1])
-            yield text[part], self.network.probabilities(segments), filled
+    def accepts(self, doubt: Doubt, texts: pa.Array) -> pa.Array:
+        """Whether each text passes for one of the languages."""
+        data, bounds = flat_bytes(texts)
+        unknown, lengths = np.flatnonzero(~self._is_known[_triples(data)]), np.diff(bounds)
+        strange = np.searchsorted(unknown, bounds[1:] - 2) - np.searchsorted(unknown, bounds[:-1])
+        unsure = (doubt.min_score - self.pooled_probabilities(texts).max(axis=1)) * lengths
+        return pa.array(np.maximum(strange - doubt.max_unknown * lengths, unsure) <= doubt.tolerance)
+
+    @cached_property
+    def _is_known(self) -> np.ndarray:
+        table = np.zeros(1 << 24, bool)
+        table[self.triples] = True
+        return table
+
+    def _read(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """The probabilities by language and byte, for one run of the texts' bytes after another."""
+        symbols = np.insert(data.astype(np.int16), bounds, BORDER)
+        padding = _MARGIN_BYTES, _MARGIN_BYTES + -len(symbols) % _STRETCH_BYTES
+        symbols = np.pad(symbols, padding, constant_values=BORDER)
+        stretches = sliding_window_view(symbols, _STRETCH_BYTES + 2 * _MARGIN_BYTES)[::_STRETCH_BYTES]
+        core = slice(_MARGIN_BYTES, -_MARGIN_BYTES)
+        for first in range(0, len(stretches), _STRETCHES_AT_ONCE):
+            some = stretches[first : first + _STRETCHES_AT_ONCE]
+            probabilities = self.network.probabilities(some.T.astype(np.intp, order="C"))[:, core].transpose(0, 2, 1)
+            yield probabilities.reshape(len(self.languages), -1).compress(some[:, core].ravel() != BORDER, axis=1)
 
     def _spans(self, reach: int, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
-        by_byte = (probabilities.T[filled.T] for _, probabilities, filled in self._read(data, bounds))
+        by_byte = (probabilities.T for probabilities in self._read(data, bounds))
         totals = np.concatenate([np.zeros((1, len(self.languages))), *by_byte]).cumsum(axis=0)
         places = np.flatnonzero(data & 0xC0 != 0x80)
         char_bounds = np.searchsorted(places, bounds)
@@ -122,23 +161,24 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     labelled = docs.where(F.isnotnull("lang"))
     labels = labelled.select("doc_id", F.col("lang").alias("label"))
     sample = labelled_sample(labelled, labels, training.documents_per_language, training.max_documents)
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))) + 1
-    excerpts = sample.withColumn("text", F.substring("text", start.cast("int"), training.excerpt_chars))
-    rows = excerpts.where(_has_letter(F.col("text"))).toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
+    rows = _draw_segments(materialize(sample.where(_has_letter(F.col("text")))), training).toArrow()
+    rows = rows.sort_by([("label", "ascending"), ("segment", "ascending")])
 
     random = np.random.default_rng(training.seed)
     if not rows.num_rows:
-        return LanguageModel((UNDETERMINED,), Network.untrained(1, 1, random))
+        return LanguageModel((UNDETERMINED,), Network.untrained(1, 1, random), np.empty(0, np.int32))
     languages, counts = np.unique(rows["label"].to_numpy(), return_counts=True)
-    batches = _batches(rows["text"].combine_chunks(), counts, training.batch_segments, random)
+    segments = rows["segment"].combine_chunks()
     network = Network.untrained(training.units, len(languages), random)
-    return LanguageModel(tuple(languages), train(network, batches, training.steps, training.rate))
+    network = train(network, _batches(segments, counts, training.batch_segments, random), training.steps, training.rate)
+    triples, times = np.unique(_triples(flat_bytes(segments)[0]), return_counts=True)
+    return LanguageModel(tuple(languages), network, triples[times >= _TIMES_TO_KNOW])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` as ``LanguageModel.predict`` gives them, replacing columns so named.
 
-    Only the text is an input. Rows are independent, so repeated ones stay.
+    Only the text is an input. Rows are independent, so repeated ones stay and an empty table gives no rows.
     """
     predicted = docs.withColumn("lang_pred", model.predict(text))
     return predicted.withColumns({"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")})
@@ -152,41 +192,54 @@ def language_spans(docs: DataFrame, model: LanguageModel, *, text: str = "text",
     return docs.withColumn(output, model.spans(text))
 
 
-def keep_identified(
-    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.4, short_chars: int = 64, text: str = "text"
-) -> DataFrame:
-    """The unchanged rows whose language is determined with at least ``min_score``.
+def keep_identified(docs: DataFrame, model: LanguageModel, doubt: Doubt = Doubt(), *, text: str = "text") -> DataFrame:
+    """The unchanged rows that pass for one of the model's languages, by the same rule at every length.
 
-    A few words fit many languages, so a text of up to ``short_chars`` characters stays whatever its score. Null texts
-    and those without a letter always go. A model that had nothing to learn from rejects no others.
+    Null texts and those without a letter always go. A model that had nothing to learn from rejects no others.
     """
+    lettered = docs.where(_has_letter(F.col(text)))
     if model.languages == (UNDETERMINED,):
-        return docs.where(_has_letter(F.col(text)))
-    prediction = model.predict(text)
-    needed = F.when(F.length(text) > short_chars, min_score).otherwise(0.0)
-    return docs.where((prediction["lang"] != UNDETERMINED) & (prediction["score"] >= needed))
+        return lettered
+    return lettered.where(sliced_udf(partial(model.accepts, doubt), "boolean", _SLICE_BYTES)(text_or_empty(text)))
 
 
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One column of bytes from each start, padded with spaces beyond its text's end, and which bytes are real."""
-    places = starts + np.arange(_SEGMENT_BYTES)[:, None]
-    filled = places < ends
-    return np.where(filled, data.take(places, mode="clip"), ord(" ")), filled
+def _triples(data: np.ndarray) -> np.ndarray:
+    wide = data.astype(np.int32)
+    return wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
+
+
+def _draw_segments(sample: DataFrame, training: Training) -> DataFrame:
+    """About as many segments as training takes, equally many per language, from places that the texts' hashes pick."""
+    sizes = sample.groupBy("label").count()
+    per_language = F.try_divide(F.lit(training.steps * training.batch_segments), sizes.select(F.count("*")).scalar())
+    quotas = sizes.select("label", F.ceil(per_language / F.col("count")).cast("int").alias("draws"))
+    texts = join_skewed(sample.select("label", F.col("text").cast("binary").alias("data")), quotas, "label")
+
+    def segment(key: Column, draw: Column) -> Column:
+        return F.substr("data", F.pmod(F.xxhash64(key, draw), F.length("data")).cast("int") + 1, F.lit(_SEGMENT_BYTES))
+
+    keys = F.array_repeat(F.xxhash64("data", F.lit(training.seed)), F.col("draws"))
+    return texts.select("label", F.explode(F.transform(keys, segment)).alias("segment"))
 
 
 def _batches(
-    excerpts: pa.Array, counts: np.ndarray, size: int, random: np.random.Generator
+    segments: pa.Array, counts: np.ndarray, size: int, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Random segments of excerpts that are sorted by language, with every real byte's target."""
-    data, bounds = flat_bytes(excerpts)
+    """Columns of bytes from segments that are sorted by language, with every real byte's target.
+
+    Each column switches from one random segment to another, which teaches the network to let go of what it has read.
+    """
+    (data, bounds), positions = flat_bytes(segments), np.arange(_SEGMENT_BYTES)[:, None]
     while True:
-        language = random.integers(len(counts), size=size)
-        excerpt = offsets_of(counts)[language] + random.integers(counts[language])
-        first, end = bounds[excerpt], bounds[excerpt + 1]
-        segments, filled = _segments(data, random.integers(first, end), end)
+        languages = random.integers(len(counts), size=(2, size))
+        pairs = offsets_of(counts)[languages] + random.integers(counts[languages])
+        switched = positions >= random.integers(_SEGMENT_BYTES, size=size)
+        language, chosen = np.where(switched, *languages), np.where(switched, *pairs)
+        filled = bounds[chosen] + positions < bounds[chosen + 1]
+        symbols = np.where(filled, data.take(bounds[chosen] + positions, mode="clip"), np.intp(BORDER))
         targets = (np.arange(len(counts))[:, None, None] == language) & filled
-        yield segments, (targets / filled.sum()).astype(np.float32)
+        yield symbols, (targets / filled.sum()).astype(np.float32)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import string
 import zlib
 
 import numpy as np
@@ -10,7 +12,7 @@ import pytest
 
 from parcelflow.llm.gru import Network
 from parcelflow.llm.language import Training, fit_language_model, identify_languages, keep_identified, language_spans
-from parcelflow.llm.queries import document_languages
+from parcelflow.llm.queries import document_languages, read_table
 from parcelflow.llm.sampling import labelled_sample
 from tests.llm.support import ODD_TEXTS, SYLLABLES, documents, plan_of, prose, sample_table, with_clashes, write_corpus
 from tests.support import by_key, frame, rows_of
@@ -97,11 +99,33 @@ def test_filter_keeps_clean_documents_unchanged(spark, model):
     assert rows_of(keep_identified(docs, model)) == rows_of(docs)[:2]
 
 
-def test_only_texts_long_enough_to_judge_go_for_a_low_score(spark, model):
-    docs = documents(spark, ["A.", "a" * 64, "a" * 65, "12", "", None])
-    kept = keep_identified(docs, model, min_score=1.1)
-    assert plan_of(kept).count("ArrowEvalPython") == 1
-    assert rows_of(kept) == rows_of(docs)[:2]
+def test_foreign_text_and_gibberish_go_and_the_sample_stays(spark, sample_data):
+    docs = read_table(spark, str(sample_data / "sf0.01"), "documents")
+    model, dice = fit_language_model(docs), random.Random(1)
+    gibberish = " ".join("".join(dice.choices(string.ascii_lowercase, k=dice.randint(2, 9))) for _ in range(60))
+    russian = "Это довольно длинное предложение о погоде, городе и людях, которые в нём живут."
+    arabic = "هذه جملة طويلة تتحدث عن الطقس والمدينة والناس الذين يعيشون فيها."
+    strangers = keep_identified(documents(spark, [gibberish, russian, russian * 2000, arabic, "Qx."]), model)
+    assert plan_of(strangers).count("ArrowEvalPython") == 1
+    assert by_key(strangers, "doc_id", "text") == {4: "Qx."}
+    assert keep_identified(docs, model).count() >= 0.99 * docs.count()
+
+
+def test_stretches_equal_one_unbroken_pass_over_each_text(model):
+    def states(side: int, data: bytes) -> list[np.ndarray]:
+        found = [np.zeros(network.inputs.shape[-1])]
+        for byte in data:
+            driven, recalled = network.inputs[side, :, byte], found[-1] @ network.recurrent[side]
+            update, reset = 1 / (1 + np.exp(-driven[:2] - recalled[:2]))
+            found.append(update * found[-1] + (1 - update) * np.tanh(driven[2] + reset * recalled[2]))
+        return found[1:]
+
+    network, mixed = model.network, " ".join(prose(n, 100, language) for n, language in enumerate([*SYLLABLES] * 3))
+    texts = ["a", prose(1, 900, "ru"), "zu", mixed, prose(2, 30, "de")]
+    for text, pooled in zip(texts, model.pooled_probabilities(pa.array(texts))):
+        forward, backward = states(0, text.encode()), states(1, text.encode()[::-1])[::-1]
+        odds = np.exp(forward @ network.outputs[0].T + backward @ network.outputs[1].T + network.bias)
+        assert pooled == pytest.approx((odds / odds.sum(axis=1, keepdims=True)).mean(axis=0), abs=1e-4)
 
 
 def test_the_model_does_not_depend_on_the_layout(spark):
