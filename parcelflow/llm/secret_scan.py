@@ -137,8 +137,10 @@ def redacted(text: ColumnOrName, scanner: Scanner = Scanner(), marker: str = "[R
 
 
 def redact_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
-    """Redact each row's ``text`` and bring its ``n_chars`` up to date. Rows without a secret stay as they are."""
+    """Redact each row's ``text`` and bring any ``n_chars`` up to date. Rows without a secret stay as they are."""
     text = redacted("text", scanner)
+    if "n_chars" not in docs.columns:
+        return docs.withColumn("text", text)
     length = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))
     return docs.withColumns({"text": text, "n_chars": length})
 

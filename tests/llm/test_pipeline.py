@@ -8,8 +8,8 @@ import corpus_pipeline
 from parcelflow.llm.packing import Capacity
 from parcelflow.llm.queries import PACKING_TOKENIZER, read_table
 from parcelflow.sources.files import materialize
-from tests.llm.support import SYLLABLES, insulting, prose, with_clashes, write_corpus
-from tests.llm.test_bpe import library
+from tests.llm.support import SYLLABLES, documents, insulting, prose, with_clashes, write_corpus
+from tests.llm.test_bpe import library, library_ids
 from tests.llm.test_packing import count_valid_sequences, grouped
 from tests.support import by_key, rows_of
 
@@ -18,18 +18,18 @@ def test_each_stage_acts_on_its_own_cases_only(spark, tmp_path):
     languages = list(SYLLABLES) * 60
     clean = {n: (prose(n, 4000 if n == 0 else 80, languages[n]), languages[n]) for n in range(120)}
     toxic = {n: (insulting(n, 80, languages[n]), languages[n]) for n in range(120, 180)}
-    letterless = {200: (None, None), 201: ("", "en"), 202: ("12 34 !!", "en")}
+    foreign = {200: (None, None), 201: ("", "en"), 202: ("12 34 !!", "en"), 203: ("日本語のテキスト" * 9, None)}
     copies = {210: clean[1], 211: (clean[0][0].upper() + " the end", "en")}
     # The password is made up for the test.
     leaky = {220: (prose(220, 40) + " password=hunter22", None)}
-    texts = clean | toxic | letterless | copies | leaky
+    texts = clean | toxic | foreign | copies | leaky
     rows = [(doc_id, text, lang, None, text and len(text) or None) for doc_id, (text, lang) in texts.items()]
     labels = [(doc_id, int(doc_id in toxic)) for doc_id in clean | toxic if doc_id % 5]
     data_dir = write_corpus(spark, tmp_path, documents=[*rows, rows[2]], labels=labels)
 
     docs = with_clashes(read_table(spark, data_dir, "documents"), "score", "fingerprint", "secrets", "length")
     columns, expected = docs.dtypes, set(texts)
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [toxic, letterless, copies, {}]):
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, [toxic, foreign, copies, {}]):
         docs, expected = materialize(stage(spark, docs, data_dir)), expected - set(gone)
         assert docs.dtypes == columns and {row["doc_id"] for row in rows_of(docs)} == expected
 
@@ -43,5 +43,20 @@ def test_each_stage_acts_on_its_own_cases_only(spark, tmp_path):
     } == final
 
 
+def test_a_whole_run_judges_and_packs_very_long_texts(spark, tmp_path):
+    texts = [prose(0, 60_000), *(prose(n, 80) for n in range(1, 100)), *(insulting(n, 80) for n in range(100, 140))]
+    texts.append(f"{prose(140, 60_000)} {insulting(141, 20)}")
+    rows, labels = [(n, text, "en") for n, text in enumerate(texts)], [(n, int(n >= 100)) for n in range(1, 140)]
+    pieces = rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=rows, labels=labels)))
+    lengths = {doc_id: sum(p["length"] for p in parts) for doc_id, parts in grouped(pieces, "doc_id", "piece").items()}
+    assert lengths == {n: len(library_ids(PACKING_TOKENIZER, text)) + 1 for n, text in enumerate(texts[:100])}
+
+
+def test_secrets_are_masked_in_documents_without_a_length(spark):
+    # The password is made up for the test.
+    masked = corpus_pipeline.mask_secrets(spark, documents(spark, ["password=hunter22", None]), "unused")
+    assert by_key(masked, "doc_id", "text") == {0: "[REDACTED]", 1: None}
+
+
 def test_empty_corpus(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path))) == []
