@@ -82,7 +82,8 @@ def fill_in_middle(
         F.substr(data, at["middle_start"] + 1, at["suffix_start"] - at["middle_start"]),
     )
     prefix, suffix, middle = (F.concat(F.lit(mark), part.cast("string")) for mark, part in zip(settings.marks, pieces))
-    moved = F.when(form == "psm", F.concat(prefix, suffix, middle)).when(form == "spm", F.concat(suffix, prefix, middle))
+    psm, spm = F.concat(prefix, suffix, middle), F.concat(suffix, prefix, middle)
+    moved = F.when(form == "psm", psm).when(form == "spm", spm)
     return planned.withColumns(
         {
             "output": moved.otherwise(F.col("output.text")),
@@ -95,7 +96,7 @@ def fill_in_middle(
 
 
 def restore_texts(examples: DataFrame, settings: Infilling = Infilling(), *, restored: str = "restored") -> DataFrame:
-    """Add the original text as ``restored``, rebuilt from ``output`` and ``form`` alone, replacing a column so named."""
+    """Add the original text, rebuilt from ``output`` and ``form`` alone, in place of any column ``restored``."""
     prefix_mark, suffix_mark, middle_mark = settings.marks
 
     def between(mark: str, next_mark: str) -> Column:
