@@ -20,18 +20,27 @@ from parcelflow.sources.files import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score 0.7 or more for toxicity. Without labels of both kinds, all stay."""
+    """Drop the documents that score 0.7 or more for toxicity. Without labels of both kinds, all stay.
+
+    A text of any length is judged by its worst passage. Null and empty texts hold no evidence, and so stay.
+    """
     model = fit_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model)
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's languages, as are all null, empty and letterless ones."""
+    """Drop the documents that are in none of the corpus's languages, as are all null, empty and letterless ones.
+
+    Every byte of a text counts, however long it is. A text that mixes the corpus's languages stays.
+    """
     return keep_identified(docs, fit_language_model(read_table(spark, sf_dir, "documents")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of repeated rows, copies and near copies: that with the smallest id."""
+    """Keep one row of each group of repeated rows, copies and near copies: that with the smallest id.
+
+    Texts of any length are fingerprinted whole. Null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=4, max_distance=4))
 
 
@@ -41,7 +50,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every document, with its token ids, their checksum and its place in a sequence."""
+    """One row per piece of every document, with its token ids, their checksum and its place in a sequence.
+
+    A null or empty text is one piece, the end mark. A text that is longer than a sequence is cut into several.
+    """
     packed = pack_documents(docs, load_vocabulary(PACKING_TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("tokens").alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "tokens")
