@@ -62,8 +62,7 @@ def assign(points: np.ndarray, codebook: np.ndarray, drift: np.ndarray, known: S
     bounds[unsure] = np.minimum(measured, bounds[unsure, -1:])
 
     entries, bounds = Shortlists(entries, bounds).resized(rivals)
-    found, errors[lost] = _search(points[lost], codebook)
-    entries[lost], bounds[lost] = found.resized(rivals)
+    (entries[lost], bounds[lost]), errors[lost] = _search(points[lost], codebook, rivals)
     return Assignment(Shortlists(entries, np.nextafter(bounds.astype(np.float32), np.float32(0))), errors, failed)
 
 
@@ -73,14 +72,23 @@ def _lowered(known: Shortlists, drift: np.ndarray) -> np.ndarray:
     return np.minimum.accumulate((known.bounds - moved)[:, ::-1], axis=1)[:, ::-1].clip(min=0)
 
 
-def _search(points: np.ndarray, codebook: np.ndarray) -> tuple[Shortlists, np.ndarray]:
+def _search(points: np.ndarray, codebook: np.ndarray, rivals: int) -> tuple[Shortlists, np.ndarray]:
     """Estimate all distances by one matrix product, and verify those that its rounding cannot tell from the least."""
     left, right = points.astype(float), codebook.astype(float)
-    sizes = _squared_norms(left)[:, None] + _squared_norms(right)
-    estimates, slack = sizes - 2 * left @ right.T, sizes.max(axis=1, keepdims=True) * points.shape[1] * _ROUNDING
-    doubtful = estimates <= estimates.min(axis=1, keepdims=True) + 2 * slack
-    entries = np.broadcast_to(np.arange(len(codebook)), estimates.shape)
-    return _verify(points, codebook, entries, np.sqrt((estimates - slack).clip(min=0)), doubtful)
+    own, theirs = _squared_norms(left)[:, None], _squared_norms(right)
+    estimates, slack = left @ (-2 * right.T), (own + theirs.max() + 1) * (points.shape[1] + 1) * _ROUNDING
+    estimates += theirs
+    estimates += own
+    # Each estimate carries its entry in its last byte, well within the slack, so that a plain sort orders both.
+    bits = np.abs(estimates, out=estimates).view(np.int64)
+    bits &= ~0xFF
+    bits |= np.arange(len(codebook))
+    bits.sort(axis=1)
+    doubtful = estimates <= estimates[:, :1] + 2 * slack
+    listed = min(max(rivals + 1, doubtful.any(axis=0).sum()), len(codebook))
+    lower = np.column_stack((np.sqrt((estimates[:, : listed + 1] - slack).clip(min=0)), np.full(len(points), np.inf)))
+    found, errors = _verify(points, codebook, bits[:, :listed] & 0xFF, lower[:, :listed], doubtful[:, :listed])
+    return Shortlists(found.entries, np.minimum(found.bounds, lower[:, listed, None])).resized(rivals), errors
 
 
 def _verify(

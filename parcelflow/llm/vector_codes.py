@@ -96,15 +96,16 @@ def compress_vectors(
     table gives no rows and empty codebooks.
     """
     others = rows.drop(vector, "code", "error").columns
-    values = F.col(vector).cast("array<double>")
-    finite = rows.where(F.forall(values, lambda x: F.abs(x) < math.inf)).select(
-        F.struct(*(rows[f"`{name.replace('`', '``')}`"] for name in others)).alias("row"), values.alias("values")
-    )
+    values = F.col(vector).cast("array<double>").alias("values")
+    packed = rows.select(F.struct(*(f"`{name.replace('`', '``')}`" for name in others)).alias("row"), values)
+    magnitude = F.greatest(F.array_max("values"), -F.array_min("values"), F.lit(0))
+    # The search for NaN gives null for a vector that holds a null.
+    finite = packed.where(~F.array_contains("values", math.nan) & (magnitude < math.inf))
     commonest = finite.groupBy(F.size("values").alias("length")).count().orderBy(F.desc("count"), "length").first()
     dimensions = commonest["length"] if commonest else 0
     width = -(-dimensions // settings.parts)
     largest = (math.isqrt(2**63 // max(dimensions, 1)) // 2 - 1) / settings.scale
-    fits = (F.size("values") == dimensions) & F.forall("values", lambda x: F.abs(x) < largest)
+    fits = (F.size("values") == dimensions) & (magnitude < largest)
     padding = F.array_repeat(F.lit(0), width * settings.parts - dimensions)
     whole = F.concat(F.transform("values", lambda x: F.floor(x * settings.scale).cast("int")), padding)
     points = finite.where(fits).select("row", whole.alias("components"))
