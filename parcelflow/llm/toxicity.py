@@ -33,6 +33,8 @@ _BUCKET_BITS = 22
 _SLICE_BYTES = 256 << 10
 # A window starts every so many characters and is twice as long.
 _STRIDE = 500
+# Evidence is divided by the root of a window's length, as if that were longer by so many characters.
+_LENGTH_PRIOR = 200
 # Each repeat of an n-gram adds less evidence than the one before, and all together weigh less than this many.
 _MAX_REPEAT_WEIGHT = 3
 
@@ -91,7 +93,9 @@ class ToxicityModel:
         )
         columns = np.searchsorted(self.buckets, buckets)
         evidence = self.ratios[columns] * _MAX_REPEAT_WEIGHT * repeats / (repeats + _MAX_REPEAT_WEIGHT - 1)
-        return windows, columns, evidence, bounds
+        rows = owners(np.diff(bounds))[windows]
+        filled = np.minimum(lengths[rows] - (windows - bounds[rows]) * _STRIDE, 2 * _STRIDE)
+        return windows, columns, evidence * np.sqrt((2 * _STRIDE + _LENGTH_PRIOR) / (filled + _LENGTH_PRIOR)), bounds
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         windows, columns, values, bounds = self._window_features(texts)

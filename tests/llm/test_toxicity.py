@@ -54,10 +54,12 @@ def test_scores_equal_reading_one_window_after_another(sample_data, sample_run):
     scored, weights = by_key(result, "doc_id", "score"), dict(zip(model.buckets, model.ratios * model.weights))
     for row in sample_table(sample_data, "documents", "sf0.1")[:150]:
         _, places, buckets, [length] = _ngrams(pa.array([row["text"]]), model.orders)
-        starts = range(0, max(length - 500, 1), 500)
-        windows = (Counter(buckets[(places >= start) & (places < start + 1000)]) for start in starts)
-        worst = max(sum(weights.get(bucket, 0) * 3 * n / (n + 2) for bucket, n in window.items()) for window in windows)
-        assert scored[row["doc_id"]] == pytest.approx(1 / (1 + np.exp(-model.intercept - worst)))
+        margins = []
+        for start in range(0, max(length - 500, 1), 500):
+            window = Counter(buckets[(places >= start) & (places < start + 1000)])
+            evidence = sum(weights.get(bucket, 0) * 3 * n / (n + 2) for bucket, n in window.items())
+            margins.append(model.intercept + evidence * math.sqrt(1200 / (min(length - start, 1000) + 200)))
+        assert scored[row["doc_id"]] == pytest.approx(1 / (1 + np.exp(-max(margins))))
 
 
 def test_real_clean_text_does_not_drown_a_toxic_document(spark, sample_data, sample_run):
@@ -99,7 +101,8 @@ def test_features_are_scaled_by_log_count_ratios(spark):
         for gram in holders[0] + holders[1]
     }
     assert sorted(model.ratios) == pytest.approx(sorted(ratios.values()))
-    assert model.features(pa.array(["aa", "cc"]))[2] == pytest.approx([ratios[" aa "], ratios[" cc "]])
+    unscaled = model.features(pa.array(["aa", "cc"]))[2] * math.sqrt((len(" aa ") + 200) / 1200)
+    assert unscaled == pytest.approx([ratios[" aa "], ratios[" cc "]])
 
 
 def test_repeats_add_evidence_up_to_a_bound(model):
