@@ -1,4 +1,4 @@
-"""Learned binary codes of vectors, and the multi-index over their substrings that one task builds and probes."""
+"""Learned binary codes of vectors, the cells that keep similar ones together, and the multi-index that tasks probe."""
 
 from __future__ import annotations
 
@@ -37,6 +37,54 @@ class Rotation:
         return (vectors - self.centre) @ self.planes > 0
 
 
+@dataclass(frozen=True)
+class Cells:
+    """Divides all codes among their nearest ``pivots``, which are some of the ``sampled`` codes of indexed rows."""
+
+    pivots: np.ndarray
+    sampled: np.ndarray
+
+    @classmethod
+    def fit(cls, bits: np.ndarray, count: int) -> Cells:
+        """Each pivot is the code farthest from all earlier ones (Gonzalez, 1985), so small clusters get one too.
+
+        The cells are numbered along a walk from each pivot to the nearest one left, which keeps a cluster's together.
+        """
+        sampled, chosen, gaps = _words(bits), [], np.full(len(bits), bits.shape[1])
+        while len(chosen) < count and gaps.any():
+            chosen.append(gaps.argmax())
+            gaps = np.minimum(gaps, _distances(sampled[:, chosen[-1:]], sampled)[0])
+        pivots, walk = sampled[:, chosen], [0]
+        between = _distances(pivots, pivots).astype(float)
+        while len(walk) < len(chosen):
+            between[:, walk[-1]] = np.inf
+            walk.append(between[walk[-1]].argmin())
+        return cls(pivots[:, walk], sampled)
+
+    def __len__(self) -> int:
+        return self.pivots.shape[1]
+
+    def homes(self, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each code's cell, and its distance from the pivot."""
+        distances = _distances(_words(bits), self.pivots)
+        return distances.argmin(axis=1), distances.min(axis=1)
+
+    def reach(self, bits: np.ndarray, wanted: int, margin: int) -> np.ndarray:
+        """Each query's radius among the sampled codes. Its radius among all codes can only be smaller."""
+        if wanted > self.sampled.shape[1]:
+            return np.full(len(bits), bits.shape[1])
+        distances = np.partition(_distances(_words(bits), self.sampled), wanted - 1, axis=1)
+        return np.minimum(distances[:, wanted - 1].astype(int) + margin, bits.shape[1])
+
+    def within(self, bits: np.ndarray, reach: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+        """For each query, which cells can hold a code within its ``reach``, by the triangle inequality.
+
+        A cell's codes lie within its spread of the pivot, and no nearer to the query's own pivot than to that one.
+        """
+        distances, reach = _distances(_words(bits), self.pivots), reach[:, None]
+        return (distances - spreads <= reach) & (distances - distances.min(axis=1, keepdims=True) <= 2 * reach)
+
+
 class MultiIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012): one hash table for each substring of the codes.
 
@@ -52,11 +100,11 @@ class MultiIndex:
         self._bounds = [offsets_of(np.bincount(table, minlength=1 << substring_bits)) for table in keys]
         self._flipped_bits = np.bitwise_count(np.arange(1 << substring_bits))
 
-    def search(self, bits: np.ndarray, wanted: int, margin: int) -> np.ndarray:
-        """For each query, which codes lie within its radius: ``margin`` bits beyond its ``wanted``-th nearest code."""
+    def search(self, bits: np.ndarray, wanted: int, margin: int, reach: np.ndarray) -> np.ndarray:
+        """For each query, the codes at most ``margin`` bits beyond its ``wanted``-th nearest, and within ``reach``."""
         keys, words, length = self._keys(bits), _words(bits), bits.shape[1]
         distances = np.full((len(bits), self._size), _UNSEEN, np.uint16)
-        histograms, radii = np.zeros((len(bits), length + 1), np.int64), np.full(len(bits), length)
+        histograms, radii = np.zeros((len(bits), length + 1), np.int64), reach
         for step in range(length + 1):
             if step > radii.max():
                 break
@@ -66,7 +114,7 @@ class MultiIndex:
             found = sum(np.bitwise_count(a[query] ^ b[row]).astype(np.uint16) for a, b in zip(words, self._words))
             distances[query, row] = found
             np.add.at(histograms.ravel(), query * (length + 1) + found, 1)
-            radii = np.minimum((histograms.cumsum(axis=1) < wanted).sum(axis=1) + margin, length)
+            radii = np.minimum((histograms.cumsum(axis=1) < wanted).sum(axis=1) + margin, reach)
         return distances <= radii[:, None]
 
     def _probe(self, keys: np.ndarray, queries: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +134,11 @@ def _words(bits: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.packbits(padded, axis=1).view(np.uint64).T)
 
 
+def _distances(words: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The differing bits of each code, in rows, and each other one."""
+    return sum(np.bitwise_count(ours[:, None] ^ theirs).astype(np.int16) for ours, theirs in zip(words, others))
+
+
 def _nearest_orthogonal(matrix: np.ndarray) -> np.ndarray:
     left, _, right = np.linalg.svd(matrix, full_matrices=False)
     return left @ right

@@ -1,26 +1,36 @@
 """Approximate nearest neighbours by cosine, through multi-index hashing of learned binary codes.
 
-Spark deals the vectors by a hash of their ids into shards, and the queries into blocks, so copies of one vector spread
-evenly and no task holds more than one shard and one block. A task indexes its shard, retrieves every code within
-each query's Hamming radius and reranks those by their floats. The shards' best are then merged per query.
+Every vector is coded once and stored. Similar codes share a cell, and the cells are laid end to end and cut into shards
+of equal size, so even the copies of one vector spread evenly. A query is sent, by an equi-join, only to the shards that
+can hold a code within its Hamming radius. A task holds one shard and one block of its visitors: it probes the shard's
+substring tables for every code within the radius and reranks those by their floats.
+
+How much that saves depends on the data. Among clusters, a query visits the shards of its own. Among evenly spread
+vectors the nearest are hardly nearer than the rest, and no shard can be ruled out.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from parcelflow.llm.batches import flat_values, owners, ranges
-from parcelflow.llm.hamming_index import MultiIndex, Rotation
+from parcelflow.llm.batches import binaries, flat_bytes, lists_of, offsets_of, sliced_udf
+from parcelflow.llm.cosines import Vectors
+from parcelflow.llm.hamming_index import Cells, MultiIndex, Rotation
+from parcelflow.operators.skew import join_skewed
 from parcelflow.session import shuffle_partitions
+from parcelflow.sources.files import materialize
 
 _QUERIES_AT_ONCE = 64
-_FOUND = "query_id long, vec_id long, score double"
+_COMPONENTS_AT_ONCE = 1 << 14
+_CELLS_PER_SHARD = 64
+_FOUND = "query_id long, vec_id long, score double, reranked long"
 
 
 @dataclass(frozen=True)
@@ -29,8 +39,8 @@ class Search:
 
     A code has ``substrings`` times ``substring_bits`` bits; substrings work best near ``log2(shard_rows)`` bits. A
     query's radius lies ``margin`` bits beyond the code of its last wanted neighbour, so it is small where neighbours
-    are close. A larger margin raises recall and cost. The rotation is fitted on at most ``sample_rows`` vectors, but
-    all are indexed. ``shard_rows`` is also the number of queries in a block.
+    are close. A larger margin raises recall and cost. The rotation and up to ``cells`` pivots are fitted on at most
+    ``sample_rows`` vectors, but all are indexed. ``shard_rows`` is also the number of queries in a block.
     """
 
     substrings: int = 16
@@ -38,6 +48,85 @@ class Search:
     margin: int = 16
     sample_rows: int = 8192
     shard_rows: int = 8192
+    cells: int = 1024
+
+    @property
+    def bits(self) -> int:
+        """The length of a code."""
+        return self.substrings * self.substring_bits
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """The stored ``rows`` with their codes and cells, and each cell's size and spread. It serves any set of queries."""
+
+    rows: DataFrame
+    search: Search
+    rotation: Rotation
+    cells: Cells
+    sizes: np.ndarray
+    spreads: np.ndarray
+
+    @classmethod
+    def build(cls, vectors: DataFrame, search: Search = Search()) -> VectorIndex | None:
+        """Index the vectors as ``nearest_neighbours`` reads them; None if none takes part."""
+        vectors = _usable(vectors)
+        count, width = vectors.agg(F.count("*"), F.mode(F.size("embedding"), deterministic=True)).first()
+        if not count:
+            return None
+        sample = Vectors.of(_sample(vectors, count, search.sample_rows), width).directions()
+        rotation = Rotation.fit(np.unique(sample, axis=0), search.bits)
+        wanted_cells = min(search.cells, _CELLS_PER_SHARD * math.ceil(count / search.shard_rows))
+        cells = Cells.fit(rotation.bits(sample), wanted_cells)
+        rows = _stored(vectors, partial(_place, rotation, cells), "code binary, cell int, gap int")
+        sizes, spreads = np.zeros((2, len(cells)), np.int64)
+        for cell, size, spread in rows.groupBy("cell").agg(F.count("*"), F.max("gap")).collect():
+            sizes[cell], spreads[cell] = size, spread
+        return cls(rows, search, rotation, cells, sizes, spreads)
+
+    def nearest(self, queries: DataFrame, k: int) -> DataFrame:
+        """The result of ``nearest_neighbours``."""
+        return _ranked(self._found(self._visits(queries, k), k), k)
+
+    def effort(self, queries: DataFrame, k: int) -> DataFrame:
+        """For each ``query_id``, the ``shards`` that its search visits and the vectors that are ``reranked``."""
+        visits = self._visits(queries, k)
+        steps = visits.selectExpr("vec_id AS query_id", "1 AS shards", "0 AS reranked")
+        steps = steps.union(self._found(visits, k).selectExpr("query_id", "0", "reranked"))
+        return steps.groupBy("query_id").agg(*(F.sum(name).alias(name) for name in ("shards", "reranked")))
+
+    def _visits(self, queries: DataFrame, k: int) -> DataFrame:
+        """One row for each query and each ``shard`` within its ``reach``."""
+        # One code more than k, since the query's own may be among them.
+        route = partial(_route, self.rotation, self.cells, self.sizes, self.spreads, k + 1, self.search.margin)
+        routed = _stored(_usable(queries), route, "code binary, reach int, cells array<int>")
+
+        def shards_of(cell: Column) -> Column:
+            return F.sequence(self._shard(cell, F.lit(0)), self._shard(cell, F.lit(-1)))
+
+        shard = F.explode(F.array_distinct(F.flatten(F.transform("cells", shards_of))))
+        return routed.select("vec_id", "embedding", "code", "reach", shard.alias("shard"))
+
+    def _shard(self, cell: Column, place: Column) -> Column:
+        """The shard at a ``place`` within a cell, which is taken modulo the cell's size."""
+        starts, total = offsets_of(self.sizes), int(self.sizes.sum())
+        shard_rows = math.ceil(total / math.ceil(total / self.search.shard_rows))
+        return F.floor((_longs(starts)[cell] + F.pmod(place, _longs(self.sizes)[cell])) / shard_rows)
+
+    def _found(self, visits: DataFrame, k: int) -> DataFrame:
+        """The best ``k`` of each visit. A shard is read once per block of its visitors, and not at all without any."""
+        tasks, spread = shuffle_partitions(visits.sparkSession), F.xxhash64("vec_id")
+        blocks = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / self.search.shard_rows).alias("blocks")))
+
+        def grouped(rows: DataFrame, block: Column) -> GroupedData:
+            dealt = join_skewed(rows, blocks, "shard").withColumn("block", block).drop("blocks")
+            return dealt.toDF(*dealt.columns).repartition(tasks, "shard", "block").groupBy("shard", "block")
+
+        members = self.rows.select("vec_id", "embedding", "code", self._shard(F.col("cell"), spread).alias("shard"))
+        visitors = grouped(visits, F.pmod(spread, "blocks"))
+        hosts = grouped(members, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        search = partial(_search_shard, k, len(self.rotation.centre), self.search)
+        return visitors.cogroup(hosts).applyInArrow(lambda block, shard: search(block, shard), _FOUND)
 
 
 def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int, search: Search = Search()) -> DataFrame:
@@ -46,33 +135,21 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int, search: S
     Of both tables, only ``vec_id`` and ``embedding`` are read. The score is the exact cosine in double precision, and
     ties go to the smaller id. A vector with the query's own id is no candidate. Rows take no part if their id is null,
     or their vector is null, empty, zero or has a null or non-finite component. Shorter vectors count as padded with
-    zeros. Rows that share an id count as one, with the first of their vectors in the order of the components.
+    zeros, and a very long one takes only its own room. Rows that share an id count as one, with the first of their
+    vectors in the order of the components. If either table is empty, so is the result.
     """
-    spark, queries, vectors = vectors.sparkSession, _usable(queries), _usable(vectors)
-    extents = [rows.agg(F.count("*"), F.max(F.size("embedding"))).first() for rows in (queries, vectors)]
-    (query_rows, vector_rows), widths = zip(*extents)
-    if not (query_rows and vector_rows):
-        return _ranked(spark.createDataFrame([], _FOUND), k)
-    rotation = _fit_rotation(vectors, vector_rows, max(widths), search)
-    blocks, shards = (math.ceil(rows / search.shard_rows) for rows in (query_rows, vector_rows))
-
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
-        rows = _one_per_id(rows).withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        return rows.repartition(shuffle_partitions(spark), "block", "shard").groupBy("block", "shard")
-
-    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, k, rotation, search)
-
-    pairs = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(vectors, "shard", shards, "block", blocks))
-    return _ranked(pairs.applyInArrow(search_shard, _FOUND), k)
+    index = VectorIndex.build(vectors, search)
+    return index.nearest(queries, k) if index else _ranked(vectors.sparkSession.createDataFrame([], _FOUND), k)
 
 
 def measure_recall(queries: DataFrame, vectors: DataFrame, k: int, search: Search = Search()) -> float:
     """The share of the true neighbours that ``search`` finds, against a search whose radius takes in every vector."""
-    exhaustive = replace(search, margin=search.substrings * search.substring_bits)
-    found = nearest_neighbours(queries, vectors, k, search).select("query_id", "vec_id", F.lit(1.0).alias("found"))
-    compared = nearest_neighbours(queries, vectors, k, exhaustive).join(found, ["query_id", "vec_id"], "left")
+    index = VectorIndex.build(vectors, search)
+    if not index:
+        return 1.0
+    exhaustive = replace(index, search=replace(search, margin=search.bits))
+    found = index.nearest(queries, k).select("query_id", "vec_id", F.lit(1.0).alias("found"))
+    compared = exhaustive.nearest(queries, k).join(found, ["query_id", "vec_id"], "left")
     return compared.agg(F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))).first()[0]
 
 
@@ -88,43 +165,69 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _fit_rotation(vectors: DataFrame, rows: int, width: int, search: Search) -> Rotation:
-    place = (F.xxhash64("vec_id", F.lit("sample")) / 2.0**64 + 0.5) * rows
-    drawn = _one_per_id(vectors.where(place <= search.sample_rows))
-    sample = drawn.orderBy(place, "vec_id").limit(search.sample_rows).toArrow()
-    distinct = np.unique(_unit(_matrix(sample["embedding"], width)), axis=0)
-    return Rotation.fit(distinct, search.substrings * search.substring_bits)
+def _sample(vectors: DataFrame, count: int, size: int) -> pa.Array:
+    """The vectors of at least one and at most ``size`` ids, drawn by a hash."""
+    place = (F.xxhash64("vec_id", F.lit("sample")) / 2.0**64 + 0.5) * count
+    # Where a few ids own all rows, the first draw can miss them all.
+    for drawn in (vectors.where(place <= size), vectors):
+        if sample := _one_per_id(drawn).orderBy(place, "vec_id").limit(size).toArrow():
+            break
+    return sample["embedding"].combine_chunks()
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, rotation: Rotation, search: Search) -> pa.Table:
+def _stored(rows: DataFrame, describe: partial, fields: str) -> DataFrame:
+    """One row per id, with the ``fields`` that ``describe`` computes from its vector."""
+    described = sliced_udf(describe, f"struct<{fields}>", _COMPONENTS_AT_ONCE)("embedding").alias("described")
+    return materialize(_one_per_id(rows).select("*", described).select("vec_id", "embedding", "described.*"))
+
+
+def _place(rotation: Rotation, cells: Cells, embeddings: pa.Array) -> pa.Array:
+    bits = rotation.bits(Vectors.of(embeddings, len(rotation.centre)).directions())
+    homes, gaps = (values.astype(np.int32) for values in cells.homes(bits))
+    return pa.record_batch({"code": _codes(bits), "cell": homes, "gap": gaps}).to_struct_array()
+
+
+def _route(
+    rotation: Rotation, cells: Cells, sizes: np.ndarray, spreads: np.ndarray, wanted: int, margin: int, rows: pa.Array
+) -> pa.Array:
+    bits = rotation.bits(Vectors.of(rows, len(rotation.centre)).directions())
+    parts = np.split(bits, range(_QUERIES_AT_ONCE, len(bits), _QUERIES_AT_ONCE))
+    reach = np.concatenate([cells.reach(part, wanted, margin) for part in parts]).astype(np.int32)
+    near = cells.within(bits, reach, spreads) & (sizes > 0)
+    listed = lists_of(np.nonzero(near)[1].astype(np.int32), offsets_of(near.sum(axis=1)))
+    return pa.record_batch({"code": _codes(bits), "reach": reach, "cells": listed}).to_struct_array()
+
+
+def _search_shard(k: int, width: int, search: Search, block: pa.Table, shard: pa.Table) -> pa.Table:
+    """Each visitor's best in the shard. The first of them tells how many vectors were reranked."""
     query_ids, ids = (rows["vec_id"].to_numpy() for rows in (block, shard))
-    queries, vectors = (_matrix(rows["embedding"], len(rotation.centre)) for rows in (block, shard))
-    found = [(query_ids[:0], ids[:0], np.empty(0))]
-    if len(ids):
-        index, norms = MultiIndex(rotation.bits(_unit(vectors)), search.substring_bits), np.linalg.norm(vectors, axis=1)
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+    found = [(query_ids[:0], ids[:0], np.empty(0), ids[:0])]
+    if len(query_ids) and len(ids):
+        queries, vectors = (Vectors.of(rows["embedding"].combine_chunks(), width) for rows in (block, shard))
+        query_bits, bits = (_bits(rows["code"].combine_chunks(), search.bits) for rows in (block, shard))
+        index, reach = MultiIndex(bits, search.substring_bits), block["reach"].to_numpy()
+        for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
             part = slice(first, first + _QUERIES_AT_ONCE)
-            # One code more than k, since the query's own may be among them.
-            retrieved = index.search(rotation.bits(_unit(queries[part])), k + 1, search.margin)
-            for query_id, query, within in zip(query_ids[part], queries[part], retrieved):
-                rows = np.flatnonzero(within & (ids != query_id))
-                # Unlike a matrix product, this sum gives equal vectors bit for bit the same score.
-                scores = (vectors[rows] * query).sum(axis=1) / (norms[rows] * math.sqrt(np.square(query).sum()))
+            for query, within in enumerate(index.search(query_bits[part], k + 1, search.margin, reach[part]), first):
+                rows = np.flatnonzero(within & (ids != query_ids[query]))
+                scores = vectors.cosines(rows, queries, query)
                 best = np.lexsort((ids[rows], -scores))[:k]
-                found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+                reranked = (np.arange(len(best)) == 0) * len(rows)
+                found.append((np.full(len(best), query_ids[query]), ids[rows[best]], scores[best], reranked))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score", "reranked"])
+
+
+def _codes(bits: np.ndarray) -> pa.Array:
+    packed = np.packbits(bits, axis=1)
+    return binaries(packed.ravel(), np.arange(len(packed) + 1) * packed.shape[1]).cast(pa.binary())
 
 
-def _matrix(embeddings: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows of doubles, each scaled by a power of two, which is exact and keeps squares in range."""
-    values, bounds = flat_values(embeddings.combine_chunks())
-    matrix = np.zeros((len(embeddings), width))
-    matrix[owners(np.diff(bounds)), ranges(0, np.diff(bounds))] = values
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _bits(codes: pa.Array, length: int) -> np.ndarray:
+    return np.unpackbits(flat_bytes(codes)[0].reshape(len(codes), -1), axis=1, count=length)
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _longs(values: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

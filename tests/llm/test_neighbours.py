@@ -7,8 +7,8 @@ import math
 import numpy as np
 import pytest
 
-from parcelflow.llm.hamming_index import MultiIndex, Rotation
-from parcelflow.llm.neighbours import Search, measure_recall, nearest_neighbours
+from parcelflow.llm.hamming_index import Cells, MultiIndex, Rotation
+from parcelflow.llm.neighbours import Search, VectorIndex, measure_recall, nearest_neighbours
 from parcelflow.llm.queries import embedding_neighbours
 from tests.llm.support import sample_table, with_clashes, write_corpus
 from tests.support import frame, rows_of
@@ -59,8 +59,42 @@ def test_measured_recall_is_the_true_one(spark):
 def test_probing_retrieves_every_code_within_the_radius(length, substring_bits, margin):
     codes, queries = np.split(np.random.default_rng(3).random((540, length)) < 0.5, [500])
     distances = (queries[:, None] != codes).sum(axis=2)
-    radii = np.sort(distances, axis=1)[:, [2]] + margin
-    assert np.array_equal(MultiIndex(codes, substring_bits).search(queries, 3, margin), distances <= radii)
+    radii, index = np.sort(distances, axis=1)[:, 2] + margin, MultiIndex(codes, substring_bits)
+    for reach in (np.full(len(queries), length), np.arange(len(queries))):
+        assert np.array_equal(index.search(queries, 3, margin, reach), distances <= np.minimum(radii, reach)[:, None])
+
+
+@pytest.mark.parametrize("noise", [0.0, 0.04, 0.15, 0.5])
+def test_no_cell_with_a_code_inside_the_radius_over_all_rows_is_ruled_out(noise):
+    chance = np.random.default_rng(5)
+    codes = (chance.random((20, 96)) < 0.5)[chance.integers(20, size=2000)] ^ (chance.random((2000, 96)) < noise)
+    cells, queries = Cells.fit(codes[:300], 40), codes[-100:]
+    homes, gaps = cells.homes(codes)
+    spreads = np.array([gaps[homes == cell].max() for cell in range(len(cells))])
+    distances, reach = (queries[:, None] != codes).sum(axis=2), cells.reach(queries, 6, 4)
+    visited = cells.within(queries, reach, spreads)[:, homes]
+    assert (reach >= np.sort(distances, axis=1)[:, 5] + 4).all() and visited[distances <= reach[:, None]].all()
+    assert noise > 0.04 or visited.mean() < 0.1
+
+
+@pytest.mark.parametrize("clusters", [8, 32])
+def test_a_query_visits_as_few_shards_however_many_other_clusters_there_are(spark, clusters):
+    chance, count = np.random.default_rng(6), 100 * clusters
+    vectors = chance.normal(size=(clusters, 48)).repeat(100, axis=0) + 0.2 * chance.normal(size=(count, 48))
+    table = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    index, queries = VectorIndex.build(table, Search(shard_rows=100)), table.where("vec_id % 50 = 0")
+    assert checked_recall(rows_of(index.nearest(queries, 5)), vectors, range(0, count, 50)) >= 0.99
+    shards, reranked = index.effort(queries, 5).selectExpr("avg(shards)", "max(reranked)").first()
+    assert shards <= 3 and 5 <= reranked < 100
+
+
+def test_very_long_vectors_are_scored_whole_and_widen_no_other(spark):
+    short, long = np.random.default_rng(7).normal(size=(4, 8)), np.random.default_rng(8).normal(size=200_000)
+    rows = [long.tolist(), long[:150_000].tolist(), *short.tolist()]
+    table = frame(spark, SCHEMA, enumerate(rows))
+    index, padded = VectorIndex.build(table), np.array([np.pad(row, (0, len(long) - len(row))) for row in rows])
+    assert len(index.rotation.centre) == 8
+    assert checked_recall(rows_of(index.nearest(table, 5)), padded, range(6)) == 1
 
 
 def test_learning_the_rotation_brings_vectors_nearer_to_their_codes():
