@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, deque
 from itertools import takewhile
 
 import pyarrow.parquet as pq
@@ -48,6 +48,23 @@ def test_a_row_passes_only_full_shards_on_its_way_clockwise(spark, ring):
         assert all(loads[shard] == capacities[shard] for shard in passed)
 
 
+def test_the_query_equals_walking_the_ring_row_by_row(spark, tmp_path):
+    result = document_shards(spark, write_corpus(spark, tmp_path, documents=[(n, "") for n in range(3001)]))
+    rows = rows_of(result.selectExpr("shard", "xxhash64(doc_id) AS at"))
+    (hashes, owners), room = zip(*Ring(40).points(spark)), [76] + [75] * 39
+    homes = [bisect_left(hashes, row["at"]) % len(hashes) for row in rows]
+    # Rows between the same two points are interchangeable, so each is known by its first point alone.
+    walkers, expected = deque((home, home) for home in sorted(homes)), Counter()
+    while walkers:
+        home, point = walkers.popleft()
+        if room[owners[point]]:
+            room[owners[point]] -= 1
+            expected[home, owners[point]] += 1
+        else:
+            walkers.append((home, (point + 1) % len(owners)))
+    assert Counter(zip(homes, (row["shard"] for row in rows))) == expected
+
+
 @pytest.mark.parametrize(("slack", "most_moved"), [(0.0, 0.09), (0.25, 0.035)])
 def test_one_more_shard_moves_few_rows(spark, slack, most_moved):
     rows = spark.range(20_000).toDF("doc_id")
