@@ -2,8 +2,10 @@
 
 A fingerprint is split into blocks of bits. Two that differ in at most ``max_distance`` bits agree in all but that many
 blocks, so they share a bucket for at least one choice of the remaining blocks. Only the fingerprints of a bucket are
-compared. Nothing is capped: copies collapse into one fingerprint first, a crowded bucket is cut into tiles that
-different tasks compare, and a task hands on a spanning forest of the links that it finds, not all pairs.
+compared, and the keys widen with the corpus, so each fingerprint meets a bounded number of others by chance.
+
+Nothing is capped: copies collapse into one fingerprint first, a crowded bucket is cut into tiles that different tasks
+compare, and a task hands on a spanning forest of the links that it finds, not all pairs.
 """
 
 from __future__ import annotations
@@ -36,24 +38,30 @@ _FOREST_LINKS = 1 << 16
 class SimHash:
     """When documents are near duplicates, and how the search for them is divided.
 
-    ``blocks`` and ``tile_size`` never change the result. More blocks mean more but emptier buckets: at distance 4, six
-    give 15 keys of about 21 bits per fingerprint, which suits up to billions of distinct texts, and seven give 35 keys
-    of 27 bits. ``tile_size`` is the number of a bucket's fingerprints that are expected in one row.
+    Only ``shingle_words`` and ``max_distance`` bear on the result. A search takes the fewest blocks, from ``blocks``
+    up, with which a fingerprint meets at most ``chance_meetings`` unrelated ones. At distance 4, six give 15 keys of
+    about 21 bits and serve 160 million distinct texts; eight give 70 keys of 32 bits and serve 60 billion.
+    ``tile_size`` is the number of a bucket's fingerprints that are expected in one row.
     """
 
     shingle_words: int = 4
     max_distance: int = 4
     blocks: int = 6
     tile_size: int = 2048
+    chance_meetings: int = 1024
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_distance < self.blocks <= 64 or min(self.shingle_words, self.tile_size) < 1:
             raise ValueError("need 0 <= max_distance < blocks <= 64, and positive shingle_words and tile_size")
 
-    def masks(self) -> list[int]:
-        """For each choice of the blocks that must agree, their bits as a signed 64-bit integer."""
-        blocks = [sum(1 << bit for bit in range(first, 64, self.blocks)) for first in range(self.blocks)]
-        unsigned = map(sum, combinations(blocks, self.blocks - self.max_distance))
+    def masks(self, distinct: int) -> list[int]:
+        """For each choice of the blocks that must agree, their bits as a signed integer, given so many fingerprints."""
+        for count in range(self.blocks, 65):
+            blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
+            unsigned = list(map(sum, combinations(blocks, count - self.max_distance)))
+            # Once a fingerprint has more keys than meetings, further keys cost more than they save.
+            if sum(distinct / 2 ** mask.bit_count() for mask in unsigned) <= max(self.chance_meetings, len(unsigned)):
+                break
         return [mask - (mask >> 63 << 64) for mask in unsigned]
 
 
@@ -105,7 +113,8 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def close_links(distinct: DataFrame, settings: SimHash) -> DataFrame:
     """Links ``a``, ``b`` that connect the values of ``fingerprint`` exactly as all their close pairs would."""
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in settings.masks()]
+    masks = settings.masks(distinct.count())
+    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     filed = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
     shared = filed.groupBy("bucket").count().where("count > 1")
     strips = (

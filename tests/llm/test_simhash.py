@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -60,6 +61,33 @@ def test_crowded_buckets_lose_no_link(spark, settings):
     assert pairs and smallest_reachable(values, links) == smallest_reachable(values, pairs)
 
 
+@pytest.mark.parametrize("distinct", [10**6, 10**8, 10**9, 10**10, 10**11, 10**12])
+def test_keys_widen_with_the_corpus_and_still_cover_every_close_pair(distinct):
+    masks, chance = [mask % 2**64 for mask in SimHash().masks(distinct)], random.Random(distinct)
+    assert sum(distinct / 2 ** mask.bit_count() for mask in masks) <= SimHash().chance_meetings and len(masks) <= 210
+    for _ in range(500):
+        differing = sum(1 << bit for bit in chance.sample(range(64), 4))
+        assert any(not mask & differing for mask in masks)
+
+
+@pytest.mark.parametrize("distinct", [4000, 40_000, 400_000])
+def test_comparisons_per_fingerprint_stay_bounded_as_the_corpus_grows(distinct):
+    values = np.random.default_rng(distinct).integers(-(2**63), 2**63, distinct)
+    masks = SimHash(blocks=5, chance_meetings=8).masks(distinct)
+    sizes = np.concatenate([np.unique(values & mask, return_counts=True)[1] for mask in masks])
+    assert (sizes * (sizes - 1)).sum() / distinct <= 8
+
+
+def test_widened_keys_lose_no_link(spark):
+    chance, settings = random.Random(6), SimHash(blocks=5, chance_meetings=1)
+    originals = [chance.getrandbits(63) for _ in range(5000)]
+    pairs = [(value, value ^ sum(1 << bit for bit in chance.sample(range(63), 4))) for value in originals]
+    values = [value for pair in pairs for value in pair]
+    assert len(settings.masks(len(values))) > len(settings.masks(0))
+    links = close_links(frame(spark, "fingerprint long", zip(values)), settings).collect()
+    assert set(map(frozenset, links)) == set(map(frozenset, pairs))
+
+
 def test_a_clique_gives_far_fewer_links_than_pairs(spark):
     values = [(1 << a) | (1 << b) for a, b in combinations(range(40), 2)]
     assert close_links(frame(spark, "fingerprint long", zip(values)), SimHash()).count() <= 16 * len(values)
