@@ -60,10 +60,12 @@ def serve_in_order(
 ) -> DataFrame:
     """Let pickups take from a materialized table of ``free_spells`` in call order. A pickup counts as ``load`` rows.
 
-    A call depends on all earlier ones of its zone, so a zone's calls are cut into chapters that follow one another.
-    Each row is written once, to the first chapter that can use it. A chapter then reads only its own rows and the
-    unused spells handed on by the one before, so the work is linear in the log. ``context`` rows are for the rule's
-    ``equip``. They span calls as spells do, but are never used up.
+    A call depends on the earlier ones of its zone only back to the last moment at which nobody was free. Counting finds
+    such moments without matching, and cuts a large zone there into episodes that run side by side.
+
+    An episode's calls are cut into chapters that follow one another. Each row is written to the first chapter that can
+    use it. A chapter then reads only its own rows and the unused spells handed on by the one before, so the work is
+    linear in the log. ``context`` rows are for the rule's ``equip``. They span calls as spells do, but are not used up.
     """
     spark, key = pickups.sparkSession, [*rule.courier_key, "kind"]
     sides = {"pickup": pickups, "spell": spells, "context": spells.limit(0) if context is None else context}
@@ -73,7 +75,12 @@ def serve_in_order(
         return rows.where(F.col("kind") == kind).select(*sides[kind].columns)
 
     with checkpoint_folder(spark).create_for_block() as scratch:
-        for chapter, rows in materialize_apart(_with_chapters(sides, match_rows(spark) // 2), "chapter", scratch):
+        timeline = _with_chapters(sides, match_rows(spark) // 2)
+        if context is not None:
+            timeline = _with_lasting_context(materialize(timeline, scratch))
+        # From here on, each episode counts as a zone of its own.
+        timeline = timeline.withColumn("zone", F.concat_ws(":", "episode", "zone")).drop("episode")
+        for chapter, rows in materialize_apart(timeline, "chapter", scratch):
             starts = side(rows, "pickup").groupBy("zone").agg(*named(first_call="min(call_id)"))
             offers = join_skewed(reduce(DataFrame.unionByName, handed_on, rows), starts, "zone")
             offers = materialize(offers.where("free_until > first_call").drop("first_call"), scratch)
@@ -82,17 +89,44 @@ def serve_in_order(
             _knock_out(side(rows, "pickup"), side(offers, "spell"), equipped).write.parquet(path)
             taken = spark.read.schema(rule.schema).parquet(path).withColumn("kind", F.lit("spell"))
             handed_on = [offers.join(taken, key, "left_anti")]
-    return spark.read.schema(rule.schema).parquet(served).drop("chapter")
+    return spark.read.schema(rule.schema).parquet(served).drop("chapter", "zone")
 
 
 def _with_chapters(sides: dict[str, DataFrame], size: int) -> DataFrame:
-    """All sides in one table, each row with its ``kind`` and the ``chapter`` of the zone's next pickup."""
+    """All sides in one table, each row with its ``kind``, and the ``episode`` and ``chapter`` of the next pickup.
+
+    A zone's shortfall is its pickups so far less its spells so far. Whenever that is at its peak, each spell has been
+    followed by enough pickups to use it up, whichever they chose, so an episode can begin. At most one begins per
+    ``size`` of load, which keeps a small zone in one piece.
+    """
     kinds = (rows.withColumn("kind", F.lit(kind)) for kind, rows in sides.items())
     timeline = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds).withColumns(
-        {"turn": F.coalesce("call_id", "free_from"), "load": F.least(F.zeroifnull("load"), F.lit(size))}
+        {
+            "turn": F.coalesce("call_id", "free_from"),
+            "load": F.least(F.zeroifnull("load"), F.lit(size)),
+            "demand": F.expr("CASE kind WHEN 'pickup' THEN 1 WHEN 'spell' THEN -1 ELSE 0 END"),
+        }
+    )
+    counted = (
+        in_order(timeline, ["zone"], ["turn", "courier_id", "kind"])
+        .running_sum("total", "load")
+        .running_sum("shortfall", "demand")
+        .then()
+        .running_max("peak", F.expr("struct(shortfall - demand AS shortfall, total - load AS total)"))
     )
-    summed = in_order(timeline, ["zone"], ["turn", "courier_id"]).running_sum("total", "load").rows
-    return summed.withColumn("chapter", F.expr(f"(total - load) DIV {size}")).drop("turn", "total")
+    places = f"peak.total DIV {size} AS episode", f"(total - load) DIV {size} - episode AS chapter"
+    return counted.rows.selectExpr(*timeline.drop("turn", "demand").columns, *places)
+
+
+def _with_lasting_context(timeline: DataFrame) -> DataFrame:
+    """Copy a context row that outlasts its episode to the later ones in which its courier is free meanwhile."""
+    ends = timeline.groupBy("zone", "episode").agg(*named(last_call="max(call_id)"))
+    lasting = join_skewed(timeline.where("kind = 'context'"), ends, ["zone", "episode"]).where("free_until > last_call")
+    spells = timeline.where("kind = 'spell' AND episode > 0")
+    returns = spells.groupBy("zone", "courier_id", *named(later="episode")).agg(*named(since="min(free_from)"))
+    copies = join_skewed(lasting, returns, ["zone", "courier_id"]).where("later > episode AND since < free_until")
+    moved = copies.withColumns({"episode": F.col("later"), "chapter": F.lit(0)})
+    return timeline.union(moved.select(*timeline.columns))
 
 
 def match_closest_pairs(pickups: DataFrame, couriers: DataFrame) -> DataFrame:

@@ -113,6 +113,41 @@ def test_large_zones_are_matched_exactly_in_several_passes(check_large_zone, cas
     check_large_zone(case=case)
 
 
+def busy_zone(rushes: int) -> dict[str, list]:
+    """Made-up tables of one zone in which couriers report free in waves, and rushes of pickups mostly use them up."""
+    tables, dice = messy_tables(seed=9), random.Random(rushes)
+    ids, waybills = [row[0] for row in tables["couriers"]], [row["awb"] for row in tables["parcel_orders"]]
+    calls = []
+    for _ in range(rushes):
+        statuses = ["AVAILABLE"] * 7 + ["OFFLINE"]
+        wave = [("set_status", dice.choice(ids), None, None, None, status, None, None, None) for status in statuses]
+        rush = [("dispatch", None, None, None, "Bandung", None, None, dice.choice(waybills), None) for _ in range(10)]
+        calls += dice.sample(wave + rush[:4], 12) + rush[4:]
+    times = sorted(dice.choice(tables["courier_pings"])[1] for _ in calls)
+    times[::7] = dice.sample(times[::7], len(times[::7]))
+    return tables | {
+        "couriers": [(name, "", "", "Bandung", "OFFLINE", "VAN") for name in ids],
+        "shipping_calls": [(number, time, *call) for number, (time, call) in enumerate(zip(times, calls))],
+    }
+
+
+@pytest.mark.parametrize(
+    ("job", "rushes"), [("dispatch_replay", 10), ("dispatch_replay", 160), ("live_nearest_dispatch", 160)]
+)
+def test_the_passes_of_a_busy_zone_do_not_grow_with_its_log(spark, tmp_path, monkeypatch, job, rushes):
+    session, knock_out, passes = spark.newSession(), matching._knock_out, []
+    session.conf.set(MATCH_ROWS, "38")
+
+    def counted(pickups, *others):
+        passes.append(pickups.sparkSession is session)
+        return knock_out(pickups, *others)
+
+    monkeypatch.setattr(matching, "_knock_out", counted)
+    data = add_rows(tmp_path, **busy_zone(rushes))
+    verify(job, jobs()[job](session, data), data)
+    assert 2 <= sum(passes) <= 3, "one chapter after another would take a pass for every two rushes"
+
+
 def test_a_big_merchant_and_a_big_depot_take_few_passes(spark, monkeypatch):
     session, certain_pairs, passes = spark.newSession(), matching._certain_pairs, []
     session.conf.set(MATCH_ROWS, "40")
