@@ -30,7 +30,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
     """Add the token ids of each whole text as the column ``output``, replacing one so named.
 
     A null or empty text has no ids. The strings of added tokens, such as an end-of-text mark, become their ids, but
-    none is put in. Rows are independent, so repeated ones stay.
+    none is put in. Rows are independent, so repeated ones stay and an empty table gives no rows.
     """
     encode = sliced_udf(Encoder(vocabulary).encode, "array<int>", ENCODE_SLICE_BYTES)
     return docs.withColumn(output, encode(text_or_empty(text)))

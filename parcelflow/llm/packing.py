@@ -82,7 +82,7 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: Capacity = Capacity())
     Offsets leave no gaps, and columns of those two names are replaced. Equally long pieces are placed in the order of
     their ids and equally good sequences are taken oldest first, so the result does not depend on the input's layout.
     A null length counts as 0, and a piece that is longer than a sequence raises an error. A column ``salt`` is used up
-    in dealing the pieces of one id into different pools.
+    in dealing the pieces of one id into different pools. An empty table gives no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     pool = F.pmod(F.xxhash64("doc_id", "piece", "salt" if "salt" in pieces.columns else F.lit(None)), F.lit(pools))

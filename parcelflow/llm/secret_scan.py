@@ -116,7 +116,7 @@ def find_secrets(
 
     Known forms are matched leftmost and without overlap, each kind on its own. Entropy adds every candidate with a
     random-looking window, as a whole, unless it is on the allow list or other spans cover it already. A null or empty
-    text has no secrets. Rows are independent, so repeated ones stay.
+    text has no secrets. Rows are independent, so repeated ones stay and an empty table gives no rows.
     """
     scan = sliced_udf(
         lambda texts: pa.array(map(scanner.scan, texts.to_pylist()), _SPANS),

@@ -69,7 +69,8 @@ def simhash_components(docs: DataFrame, settings: SimHash = SimHash()) -> DataFr
     """Each row's ``doc_id``, bigint ``fingerprint`` and ``component_id``: the smallest id that links lead to.
 
     Only ``doc_id`` and ``text`` are read. Null, empty and blank texts have fingerprint 0 and are linked like any other.
-    Repeated rows stay. A row without an id links others as usual, but never names a component.
+    Repeated rows stay. A row without an id links others as usual, but never names a component. An empty table gives
+    no rows.
     """
     prints = materialize(fingerprints(docs, settings.shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

@@ -31,6 +31,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default
     with its own. ``*`` stands for any run of characters within the host or the path, and a null or empty host or
     path for any. Rules without a verdict are ignored. The longest fitting rule wins; among equally long ones, 'block'
     beats 'allow', and then the last in text order. If none fits, ``rule`` is null and the verdict is ``default``.
+    An empty table gives no rows.
     """
     host, path = (F.regexp_extract(text_or_empty(url), _HOST_AND_PATH, group) for group in (1, 2))
     located = pages.withColumns({"host": ascii_lower(host), "path": path}).drop("rule", "verdict")

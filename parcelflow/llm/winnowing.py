@@ -46,7 +46,7 @@ def winnow(
 
     It lists the kept grams in text order, as their ``position`` in tokens from 0 and their bigint ``hash``. A text
     shorter than a gram or a window is one as a whole, so only null, empty and blank texts have an empty list. Equal
-    texts have equal fingerprints, and repeated rows stay.
+    texts have equal fingerprints, repeated rows stay, and an empty table gives no rows.
     """
     tokens = F.regexp_extract_all(text_or_empty(text), F.lit(settings.token), 0)
     grams = let(F.transform(tokens, lambda token: F.xxhash64(token)), lambda hashes: _roll(hashes, settings.gram))

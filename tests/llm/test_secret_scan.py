@@ -49,12 +49,38 @@ def test_sample_and_odd_texts_have_exactly_the_known_forms(spark, sample_data, t
         assert found[doc_id] == (counts["assign"], counts["access"], counts["hex"], digest, listed)
 
 
+def entropies(text: str, window: int) -> list[float]:
+    windows = [Counter(text[first : first + window]) for first in range(len(text) - window + 1)]
+    return [-sum(n / window * math.log2(n / window) for n in counts.values()) for counts in windows]
+
+
+def all_spans(text: str) -> str:
+    spans = base_spans(text)
+    for kind, characters, window, min_bits in Scanner().classes:
+        for run in re.finditer(f"{characters}+", text):
+            covered = all(any(start <= at < end for _, start, end in spans) for at in range(*run.span()))
+            allowed = any(re.fullmatch(pattern, run[0]) for pattern in Scanner().allow_list)
+            if max(entropies(run[0], window), default=0) >= min_bits and not (covered or allowed):
+                spans.append((kind, *run.span()))
+    return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+
+
+def test_the_spans_that_entropy_adds_equal_counting_every_window(spark, tmp_path):
+    chance = random.Random(2)
+    alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF", "09af"]
+    words = ["".join(chance.choices(chance.choice(alphabets), k=chance.randint(15, 45))) for _ in range(400)]
+    words += [*TRICKY, RANDOM_KEY + "EXAMPLE", "é😀"] * 10
+    texts = [" ".join(chance.sample(words, 8)) for _ in range(200)]
+    found = secret_findings(spark, write_corpus(spark, tmp_path, documents=list(enumerate(texts))))
+    expected = dict(enumerate(map(all_spans, texts)))
+    assert all(kind in "".join(expected.values()) for kind, *_ in Scanner().classes)
+    assert by_key(found, "doc_id", "spans") == expected
+
+
 @settings(deadline=None, database=None)
 @given(text=st.text("abcdef", min_size=8, max_size=60), window=st.integers(1, 8))
 def test_incremental_entropy_equals_counting_each_window(text, window):
-    windows = [Counter(text[first : first + window]) for first in range(len(text) - window + 1)]
-    expected = [-sum(n / window * math.log2(n / window) for n in counts.values()) for counts in windows]
-    assert list(window_entropies(text, window)) == pytest.approx(expected, abs=1e-9)
+    assert list(window_entropies(text, window)) == pytest.approx(entropies(text, window), abs=1e-9)
 
 
 @pytest.mark.parametrize(
